@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.numbers import exceeds, ratio
+from forecourt.functions.numbers import ratio, strays
 from forecourt.models.eras import COUNTRY_DATE
 from forecourt.models.graph import PriceModels
 from forecourt.models.long_table import long_rows
@@ -27,9 +27,7 @@ def currency_rates(staged: DataFrame, countries: DataFrame) -> DataFrame:
     counted = with_group_facts(
         tally(rates, key, "quoted", hot=hot), key, hot=hot, rate=quantile("quoted", MEDIAN)
     )
-    dissents = exceeds("quoted", Fraction(101, 100), "rate") | exceeds(
-        "rate", Fraction(100, 99), "quoted"
-    )
+    dissents = strays("quoted", Fraction(1, 100), "rate")
     return counted.groupBy(*key).agg(
         F.sum("copies").alias("countries"),
         F.max("rate").alias("rate"),

@@ -27,7 +27,7 @@ def rank_countries(grid: DataFrame, *, hot: bool) -> DataFrame:
     price = F.col("price").cast("double")
     offers = quotes(grid).select(*MARKET, "country_code", "price")
     compared = ranked(offers, MARKET, "price", hot=hot, countries=F.count("*"), mean=F.avg(price))
-    week_before = Window.partitionBy(*SERIES).orderBy("date").rangeBetween(-7, -7)
+    week_before = Window.partitionBy(*SERIES).orderBy(F.unix_date("date")).rangeBetween(-7, -7)
     return compared.select(
         *offers.columns,
         F.col("rank").alias("price_rank"),

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 
-from forecourt.functions.numbers import number
 from forecourt.operators.groups import latest
 from forecourt.products import RECENT_NUMBERS
 
@@ -20,8 +19,3 @@ def keyed(updates: DataFrame) -> DataFrame:
 def winners(updates: DataFrame) -> DataFrame:
     """The last received update of each row, withdrawals included."""
     return latest(keyed(updates), UPDATE_KEY, UPDATE_ORDER)
-
-
-def with_numbers(updates: DataFrame) -> DataFrame:
-    """The updates with their rate and prices as numbers instead of text."""
-    return updates.withColumns({name: number(name) for name in RECENT_NUMBERS})

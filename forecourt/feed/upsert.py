@@ -14,7 +14,7 @@ from forecourt.models.eras import COUNTRY_DATE
 from forecourt.models.staging import both_sides
 from forecourt.operators.parallel import together
 from forecourt.products import RECENT_NUMBERS
-from forecourt.sources.dataset import BY_YEAR, Dataset, Version, open_target
+from forecourt.sources.dataset import Dataset, Version, by_period, open_target
 from forecourt.sources.tables import RECENT, UPDATES, WITH_TAXES, WO_TAXES, Sources, Tables
 
 APPLIED_UPDATES = "applied_updates"
@@ -45,13 +45,13 @@ def _stage_side(taxes: bool, deciding: DataFrame, initial: Tables, dataset: Data
     name, own = RECENT[taxes], deciding.where(F.col("taxes") == taxes)
     if name in dataset and dataset.versions[name].layout.partition_by:
         return dataset.stage_rewrite(name, own, lambda rows: apply_winners(rows, own))
-    # The first merge writes the whole table, by year, so that later ones can leave most of it be.
+    # The first merge writes the whole table, by date, so that later ones can leave most of it be.
     rows = dataset[name] if name in dataset else initial[name]
-    merged = apply_winners(rows.select(*_ROW), own)
-    return dataset.stage(name, merged.hint("rebalance", "date"), BY_YEAR)
+    return dataset.stage(name, apply_winners(rows.select(*_ROW), own), by_period(dataset.spark))
 
 
-def _stage_keyless(updates: DataFrame, dataset: Dataset) -> Version:
+def stage_keyless(updates: DataFrame, dataset: Dataset) -> Version:
+    """Stage the table of updates that lack a date or a country, each update once."""
     keyless = updates.where(f"NOT ({HAS_KEY})").select(*UPDATE_COLUMNS).distinct()
     if KEYLESS_UPDATES in dataset:
         keyless = keyless.join(dataset[KEYLESS_UPDATES], "update_id", "left_anti")
@@ -70,7 +70,7 @@ def merge_updates(updates: DataFrame, initial: Tables, dataset: Dataset) -> None
         dataset.spark,
         partial(_stage_side, True, deciding, initial, dataset),
         partial(_stage_side, False, deciding, initial, dataset),
-        partial(_stage_keyless, updates, dataset),
+        partial(stage_keyless, updates, dataset),
         deciding.selectExpr("string(date)").distinct().collect,
     )
     stale = {row[0] for row in dates}.union(dataset.progress.get(STALE_DATES, []))

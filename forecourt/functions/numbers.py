@@ -79,6 +79,11 @@ def exceeds(value: str, multiple: Fraction, base: str) -> Column:
     )
 
 
+def strays(value: str, tolerance: Fraction, base: str) -> Column:
+    """Whether value is further from a positive base than that share of it, compared exactly."""
+    return exceeds(value, 1 + tolerance, base) | exceeds(base, 1 / (1 - tolerance), value)
+
+
 def ratio(dividend: str, divisor: str) -> Column:
     """The unrounded quotient of two numbers, as a double."""
     return F.expr(f"try_divide(double({dividend}), double({divisor}))")

@@ -66,7 +66,7 @@ def _grid(extremes: DataFrame) -> DataFrame:
         *[F.col(source).alias(name) for source, name in zip(highest, PRICE_COLUMNS)],
         count_filled(highest).alias("prices"),
         F.expr(f"coalesce({differing}, false)").alias("ambiguous"),
-    ).where("prices > 0")
+    )
 
 
 def quotes(grid: DataFrame) -> DataFrame:

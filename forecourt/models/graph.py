@@ -141,4 +141,4 @@ def long_to_wide_prices(spark: SparkSession, source_dir: str) -> DataFrame:
 
     `prices` counts the filled price columns; `ambiguous` tells that one of them had rivals.
     """
-    return PriceModels.of(spark, source_dir).country_prices
+    return PriceModels.of(spark, source_dir).country_prices.where("prices > 0")

@@ -30,14 +30,16 @@ SIDE_COLUMNS = [*COUNTRY_DATE, "exchange_rate", "taxes", *PRODUCT_KEYS]
 _LABELS = ["date", "country_name", "country_code", "currency_code", "euro_exch_rate", "taxes"]
 
 
-def archive_sides(in_euros: DataFrame) -> DataFrame:
-    """Each old-era row as a gross and a net side."""
+def archive_sides(
+    archive: DataFrame, keep: Sequence[str] = (*COUNTRY_DATE, "exchange_rate")
+) -> DataFrame:
+    """Each old-era row as a gross and a net side, with the columns in `keep`."""
     cells = ", ".join(
         ", ".join([str(taxes), *[f"{key}_{side}" for key in PRODUCT_KEYS]])
         for taxes, side in SIDES.items()
     )
     sides = F.expr(f"stack(2, {cells})").alias("taxes", *PRODUCT_KEYS)
-    return in_euros.select(*COUNTRY_DATE, "exchange_rate", sides)
+    return archive.select(*keep, sides)
 
 
 def recent_sides(staged: DataFrame) -> DataFrame:
@@ -58,15 +60,14 @@ def recent_sides(staged: DataFrame) -> DataFrame:
     return partnered.withColumn("exchange_rate", rate).select(*SIDE_COLUMNS)
 
 
-def label_countries(sides: DataFrame, countries: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
+def label_countries(sides: DataFrame, countries: DataFrame) -> DataFrame:
     """Give each side the lookup's code, name and currency, which are null for an unlisted code.
 
-    A rate of exactly 1 marks the euro whatever the lookup says. `also_on` names further join
-    columns of both inputs, such as a salt.
+    A rate of exactly 1 marks the euro whatever the lookup says.
     """
     lookup = countries.withColumn("listed_code", F.col("country_code"))
     currency = F.when(F.col("exchange_rate") == 1, "EUR").otherwise(F.col("currency_code"))
-    return sides.join(lookup, ["country_code", *also_on], "left").select(
+    return sides.join(lookup, "country_code", "left").select(
         "date",
         "country_name",
         F.col("listed_code").alias("country_code"),

@@ -24,8 +24,11 @@ def price_units() -> Column:
 
 
 def melt_products(wide: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per non-null value of the six product columns, as `product` and `price`."""
-    return wide.unpivot(list(keep), PRODUCT_KEYS, "product", "price").where("price IS NOT NULL")
+    """One row per non-null value of the six product columns, as `product` and `price`.
+
+    A generator, unlike `unpivot`, lets Spark remember how the wide rows were partitioned.
+    """
+    return wide.select(*keep, per_product(price="{}")).where("price IS NOT NULL")
 
 
 def per_product(**templates: str) -> Column:

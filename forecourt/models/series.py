@@ -16,9 +16,20 @@ from forecourt.products import PRICE_COLUMNS, PRODUCT_KEYS
 SERIES = ["country_code", "product"]
 
 
-def _highest(rows: DataFrame, columns: list[str]) -> DataFrame:
-    highest = [F.expr(f"if(max({name}) > 0, max({name}), NULL) AS {name}") for name in columns]
-    return rows.where("date IS NOT NULL").groupBy(*COUNTRY_DATE).agg(*highest)
+def highest(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per country and date, with each column's highest value if that is positive."""
+    maxima = [F.expr(f"if(max({name}) > 0, max({name}), NULL) AS {name}") for name in columns]
+    return rows.where("date IS NOT NULL").groupBy(*COUNTRY_DATE).agg(*maxima)
+
+
+def by_country(daily: DataFrame) -> DataFrame:
+    """Shuffle rows by country while still wide, so that work per series needs no more shuffles."""
+    return daily.repartition("country_code").withColumn("day", F.unix_date("date"))
+
+
+def as_doubles(staged: DataFrame) -> DataFrame:
+    """The rows with floating-point prices, for statistics that need no exact decimals."""
+    return staged.withColumns({key: F.expr(f"double({key})") for key in PRODUCT_KEYS})
 
 
 def by_week(staged: DataFrame) -> DataFrame:
@@ -28,25 +39,30 @@ def by_week(staged: DataFrame) -> DataFrame:
 
 def prices(staged: DataFrame) -> DataFrame:
     """`date`, `country_code`, `product` and `price` of one staged table."""
-    return melt_products(_highest(staged, PRODUCT_KEYS), COUNTRY_DATE)
+    return melt_products(highest(staged, PRODUCT_KEYS), COUNTRY_DATE)
 
 
 def price_series(staged: DataFrame) -> DataFrame:
-    """`prices`, shuffled while still wide, so that work per series needs no further shuffle."""
-    return melt_products(_highest(staged, PRODUCT_KEYS).repartition("country_code"), COUNTRY_DATE)
+    """`prices` with the `day` number of each date, ready for `along_series`."""
+    return melt_products(by_country(highest(staged, PRODUCT_KEYS)), [*COUNTRY_DATE, "day"])
 
 
-def gross_and_net_series(with_taxes: DataFrame, wo_taxes: DataFrame) -> DataFrame:
-    """Like `price_series` for both tables side by side: `gross` and `net`, one of which is set."""
+def gross_and_net(with_taxes: DataFrame, wo_taxes: DataFrame) -> DataFrame:
+    """The prices of both staged tables as twelve columns per country and date, paired or not."""
     rows = both_sides(
         with_taxes.selectExpr(*COUNTRY_DATE, *side_prices(True)),
         wo_taxes.selectExpr(*COUNTRY_DATE, *side_prices(False)),
     )
-    wide = _highest(rows, PRICE_COLUMNS).repartition("country_code")
-    melted = wide.select(*COUNTRY_DATE, per_product(gross="{}_with_taxes", net="{}_wo_taxes"))
+    return highest(rows, PRICE_COLUMNS)
+
+
+def gross_and_net_series(with_taxes: DataFrame, wo_taxes: DataFrame) -> DataFrame:
+    """Like `price_series` for both tables side by side: `gross` and `net`, one of which is set."""
+    sides = per_product(gross="{}_with_taxes", net="{}_wo_taxes")
+    melted = by_country(gross_and_net(with_taxes, wo_taxes)).select(*COUNTRY_DATE, "day", sides)
     return melted.where("gross IS NOT NULL OR net IS NOT NULL")
 
 
 def along_series() -> WindowSpec:
     """A series in date order. Range frames on it count days."""
-    return Window.partitionBy(*SERIES).orderBy("date")
+    return Window.partitionBy(*SERIES).orderBy("day")

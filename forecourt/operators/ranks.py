@@ -6,6 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.functions.numbers import lower_median
 from forecourt.operators.groups import attach, with_group_facts
 from forecourt.operators.ordered import group_sum, scan, sum_before
 
@@ -35,8 +36,10 @@ def quantile(value: str, share: Fraction) -> Column:
 
 def lower_medians(rows: DataFrame, keys: Sequence[str], value: str, *, hot: bool) -> DataFrame:
     """One row per group, with the lower median of its values in `median`."""
-    counted = tally(rows, keys, value, hot=hot)
-    return counted.groupBy(*keys).agg(quantile(value, MEDIAN).alias("median"))
+    if hot:
+        counted = tally(rows, keys, value, hot=True)
+        return counted.groupBy(*keys).agg(quantile(value, MEDIAN).alias("median"))
+    return rows.groupBy(*keys).agg(lower_median(F.collect_list(value)).alias("median"))
 
 
 def ranked(

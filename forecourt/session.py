@@ -20,14 +20,17 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.forecourt.maxGroupRows", "500000"))
 
 
-def max_broadcast_bytes(spark: SparkSession) -> int:
-    """The largest measured lookup that a stream may broadcast."""
-    return int(spark.conf.get("spark.forecourt.maxBroadcastBytes", str(32 << 20)))
+def partition_period(spark: SparkSession) -> str:
+    """The stretch of dates that a new table keeps in one folder. Updates rewrite whole folders."""
+    period = spark.conf.get("spark.forecourt.partitionPeriod", "year")
+    if period not in ("year", "month", "week"):
+        raise ValueError(f"spark.forecourt.partitionPeriod is {period}, not year, month or week.")
+    return period
 
 
-def max_batch_bytes(spark: SparkSession) -> str:
+def max_batch_bytes(spark: SparkSession) -> int:
     """How much landed data one micro-batch takes at most. It always takes at least one file."""
-    return spark.conf.get("spark.forecourt.maxBatchBytes", "64g")
+    return int(spark.conf.get("spark.forecourt.maxBatchBytes", str(64 << 30)))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forecourt.session import partition_period
 from forecourt.sources.files import Folder
 from forecourt.sources.scratch import scratch_folder
 
@@ -47,9 +48,12 @@ class Layout:
 
 
 FLAT = Layout()
-BY_YEAR = Layout("year", "year(date)")
-BY_MONTH = Layout("month", "trunc(date, 'month')")
-BY_WEEK = Layout("week", "trunc(date, 'week')")
+
+
+def by_period(spark: SparkSession, day: str = "date") -> Layout:
+    """One folder per year, month or week of a date column, as the session's setting says."""
+    period = partition_period(spark)
+    return Layout(period, f"year({day})" if period == "year" else f"trunc({day}, '{period}')")
 
 
 @dataclass(frozen=True)
@@ -103,7 +107,19 @@ class Dataset:
     def stage(
         self, name: str, rows: DataFrame, layout: Layout = FLAT, order: Sequence[Column] = ()
     ) -> Version:
-        """Write the rows where no reader looks yet, each file sorted by `order`."""
+        """Write the rows where no reader looks yet, each file sorted by `order`.
+
+        Rows in no particular order are first gathered by partition, so that few files are written.
+        Spark splits a partition again if it is too large for one task.
+        """
+        if layout.partition_by and not order:
+            rows = rows.withColumn("_folder", layout.partition())
+            rows = rows.hint("rebalance", "_folder").drop("_folder")
+        return self._write(name, rows, layout, order)
+
+    def _write(
+        self, name: str, rows: DataFrame, layout: Layout, order: Sequence[Column] = ()
+    ) -> Version:
         folder = f"data/{name}-{uuid.uuid4().hex}"
         schema = rows.schema.jsonValue()
         split_by = [layout.partition_name] if layout.partition_by else []
@@ -126,7 +142,7 @@ class Dataset:
 
         The SQL expression `route` names each row's table; `tables` gives each table's columns.
         """
-        staged = self.stage(next(iter(tables)), rows, Layout("table", route))
+        staged = self._write(next(iter(tables)), rows, Layout("table", route))
         return {
             name: Version(
                 StructType([rows.schema[column] for column in columns]).jsonValue(),
@@ -154,6 +170,16 @@ class Dataset:
         rows = change(self.read(current.only(partitions)))
         return self.stage(name, rows, current.layout, order).added_to(current.without(partitions))
 
+    def stage_upsert(self, name: str, rows: DataFrame, keys: DataFrame, layout: Layout) -> Version:
+        """Stage the table with `rows` in place of all that it held for the given `keys`."""
+        if name not in self:
+            return self.stage(name, rows, layout)
+
+        def replaced(stored: DataFrame) -> DataFrame:
+            return rows.unionByName(stored.join(keys, keys.columns, "left_anti"))
+
+        return self.stage_rewrite(name, keys, replaced)
+
     def commit(
         self, tables: Mapping[str, Version | None], progress: Mapping[str, Any] | None = None
     ) -> None:

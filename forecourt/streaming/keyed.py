@@ -1,0 +1,55 @@
+"""Keeping a stored result current by recomputing only the keys that a micro-batch touches."""
+
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from forecourt.sources.dataset import Dataset, Version, by_period
+
+
+class Remembered(NamedTuple):
+    """A batch's facts as written to a job's append-only log, and what it held for their keys."""
+
+    log: Version
+    keys: DataFrame
+    earlier: DataFrame
+    arrived: DataFrame
+
+    def all_facts(self) -> DataFrame:
+        return self.earlier.unionByName(self.arrived)
+
+
+def remember(
+    facts: DataFrame, dataset: Dataset, log: str, key: list[str], day: str = "date"
+) -> Remembered:
+    """Stage the log with the facts added. Only partitions that they fall in are looked at."""
+    stored = dataset.versions.get(log)
+    added = dataset.stage(log, facts, stored.layout if stored else by_period(dataset.spark, day))
+    arrived = dataset.read(added)
+    keys = arrived.select(*key).distinct()
+    earlier = arrived.limit(0)
+    if stored:
+        earlier = dataset.read(stored.only(added.folders)).join(keys, key, "left_semi")
+    return Remembered(added.added_to(stored), keys, earlier, arrived)
+
+
+class KeyedTable(NamedTuple):
+    """A table in which the rows of a `key` depend only on the updates with that key.
+
+    `facts` reduces a batch to what must be remembered, and `report` turns all facts of some keys
+    into their rows. Both tables are partitioned by the key's date column, `day`.
+    """
+
+    name: str
+    key: list[str]
+    facts: Callable[[DataFrame], DataFrame]
+    report: Callable[[DataFrame], DataFrame]
+    day: str = "date"
+
+    def stage(self, batch: DataFrame, dataset: Dataset) -> dict[str, Version]:
+        log = f"{self.name}_log"
+        known = remember(self.facts(batch), dataset, log, self.key, self.day)
+        rows = self.report(known.all_facts())
+        table = dataset.stage_upsert(self.name, rows, known.keys, known.log.layout)
+        return {log: known.log, self.name: table}

@@ -1,0 +1,69 @@
+"""Loading workbooks as they land, so that each publisher's newest good edition is the stored one."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from forecourt.loads.workbooks import (
+    EDITION_ORDER,
+    IS_ACCEPTED,
+    WORKBOOK_VERDICTS,
+    WorkbookLoad,
+    newest_editions,
+)
+from forecourt.operators.parallel import together
+from forecourt.session import shuffle_partitions
+from forecourt.sheets.headers import Alias, read_aliases
+from forecourt.sources.dataset import Dataset, Layout, Version, open_target
+from forecourt.sources.scratch import materialize
+from forecourt.sources.tables import RECENT, WITH_TAXES, WO_TAXES, Sources
+from forecourt.streaming.runner import run_stream
+
+
+def stage_landed(
+    grid: DataFrame, aliases: list[Alias], notices: DataFrame, dataset: Dataset
+) -> dict[str, Version]:
+    """Judge the workbooks not seen before, and swap in those that are now a publisher's newest."""
+    if WORKBOOK_VERDICTS in dataset:
+        notices = notices.join(dataset[WORKBOOK_VERDICTS], "workbook_id", "left_anti")
+    landed = materialize(notices.distinct())
+    load = WorkbookLoad(landed, grid.join(landed, "workbook_id", "left_semi"), aliases)
+    verdicts = dataset.stage_append(WORKBOOK_VERDICTS, load.verdicts)
+
+    promoted = newest_editions(dataset.read(verdicts)).join(landed, "workbook_id", "left_semi")
+    rows, publishers = load.rows_of(promoted, "publisher_id"), promoted.select("publisher_id")
+    # Only the buckets of publishers with a new edition are rewritten.
+    buckets = Layout("bucket", f"pmod(xxhash64(publisher_id), {shuffle_partitions(dataset.spark)})")
+    swaps = [
+        partial(dataset.stage_upsert, name, rows.where(F.col("taxes") == taxes), publishers, buckets)
+        for taxes, name in RECENT.items()
+    ]
+    raw = dict(zip(RECENT.values(), together(dataset.spark, *swaps)))
+    return {**raw, WORKBOOK_VERDICTS: verdicts}
+
+
+def describe_publishers(dataset: Dataset) -> DataFrame:
+    """Per publisher its editions, the current one, and the rows that the raw tables hold of it."""
+    accepted = F.expr(IS_ACCEPTED)
+    editions = dataset[WORKBOOK_VERDICTS].groupBy("publisher_id").agg(
+        F.count("*").alias("editions"),
+        F.count_if(~accepted).alias("rejected"),
+        F.max(F.when(accepted, F.struct(*EDITION_ORDER)))["workbook_id"].alias("current_id"),
+    )
+    stored = dataset[WITH_TAXES].unionByName(dataset[WO_TAXES]).groupBy("publisher_id").agg(
+        F.count_if("taxes").alias("with_rows"),
+        F.count_if(~F.col("taxes")).alias("wo_rows"),
+        F.max("date").alias("newest_date"),
+    )
+    return editions.join(stored, "publisher_id", "left").fillna(0, ["with_rows", "wo_rows"])
+
+
+def stream_workbook_loads(
+    spark: SparkSession, source_dir: str, target: str | None = None
+) -> DataFrame:
+    """Load each landed workbook once. An older edition that lands late replaces nothing."""
+    sources, dataset = Sources(spark, source_dir), open_target(spark, target)
+    step = partial(stage_landed, sources["sheet_rows"], read_aliases(sources["header_aliases"]))
+    run_stream(sources.stream("workbooks"), dataset, "workbook_loads", step)
+    return describe_publishers(dataset)
