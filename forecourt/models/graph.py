@@ -136,6 +136,11 @@ def recent_prices_wide(spark: SparkSession, source_dir: str) -> DataFrame:
     return _as_view("recent_prices_wide", PriceModels.of(spark, source_dir).recent_wide)
 
 
+def harmonize_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The long table without storing it. A filter on its date reaches the scans of the sources."""
+    return PriceModels.of(spark, source_dir).long_prices
+
+
 def long_to_wide_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     """The long table's prices as one row per listed country and date, over both eras.
 

@@ -1,0 +1,133 @@
+"""Folders of spreadsheet files, in the old or the new format, as a grid of text cells.
+
+A task only unpacks a file into flat entries: its cells, shared strings, styles and number formats.
+Joins then give the cells their text and an aggregation puts the rows together, so the work on one
+large workbook is shared by all tasks.
+"""
+
+import struct
+import zipfile
+import zlib
+from collections.abc import Iterator
+from itertools import islice
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from forecourt.session import shuffle_partitions
+from forecourt.sources import xls, xlsx
+from forecourt.sources.scratch import materialize
+
+# For a cell, `part` is its sheet and `number` its row. A shared string or a number format has its
+# own `number`, and a style has that of its format.
+_ENTRY = pa.schema(
+    {
+        "file": pa.string(),
+        "kind": pa.string(),
+        "part": pa.string(),
+        "number": pa.int64(),
+        "position": pa.int32(),
+        "style": pa.int32(),
+        "text": pa.string(),
+    }
+)
+_ENTRIES_PER_BATCH = 1024
+_DAMAGE = (ValueError, LookupError, EOFError, RuntimeError, struct.error, zipfile.BadZipFile, zlib.error)
+
+# The numbers of the built-in date and time formats.
+_DATE_FORMATS = [*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)]
+_FORMAT_LITERALS = r'"[^"]*"|\[[^\]]*\]|[\\_*].'
+
+
+class Spreadsheets(NamedTuple):
+    """`grid` has `file`, `sheet`, `row_idx` and `cells`; `files` has `modified_at` and any `fault`."""
+
+    grid: DataFrame
+    files: DataFrame
+
+
+def _entries(content: bytes) -> Iterator[tuple]:
+    try:
+        if content.startswith(xls.SIGNATURE):
+            yield from xls.unpack(content)
+        elif content.startswith(xlsx.SIGNATURE):
+            yield from xlsx.unpack(content)
+        else:
+            raise ValueError("not a spreadsheet")
+    except _DAMAGE as damage:
+        yield "fault", None, None, None, None, str(damage) or type(damage).__name__
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            entries = _entries(content.as_py())
+            while some := list(islice(entries, _ENTRIES_PER_BATCH)):
+                yield pa.record_batch([[path.as_py()] * len(some), *map(list, zip(*some))], _ENTRY)
+
+
+def _date_styles(entries: DataFrame) -> DataFrame:
+    """The styles that show a number as a date, with the `epoch` that their file counts from."""
+    formats = entries.where("kind = 'format'").select("file", "number", "text")
+    late = entries.where("kind = 'dates_from_1904'").selectExpr("file", "true AS late")
+    shows_date = F.regexp_replace("text", _FORMAT_LITERALS, "").rlike("(?i)[dmyhs]")
+    return (
+        entries.where("kind = 'style'")
+        .select("file", "style", "number")
+        .join(formats, ["file", "number"], "left")
+        .where(F.coalesce(shows_date, F.col("number").isin(_DATE_FORMATS)))
+        .join(late, "file", "left")
+        .selectExpr("file", "style", "if(late, DATE'1904-01-01', DATE'1899-12-30') AS epoch")
+        .distinct()
+    )
+
+
+def _grid(entries: DataFrame) -> DataFrame:
+    strings = entries.where("kind = 'string'").selectExpr("file", "number AS item", "text AS shared")
+    # Other cells get a key that matches nothing, and that differs so as to spread them out.
+    cells = entries.where("kind IN ('shared', 'text', 'number', 'flag')").selectExpr(
+        "*",
+        "if(kind = 'shared', try_cast(text AS bigint), -1 - number) AS item",
+        "if(kind = 'number', try_cast(text AS double), NULL) AS value",
+    )
+    shown = """CASE
+        WHEN kind = 'shared' THEN shared
+        WHEN kind = 'flag' THEN if(text = '0', 'False', 'True')
+        WHEN value IS NULL THEN text
+        WHEN epoch IS NOT NULL AND value BETWEEN 0 AND 2958465
+        THEN string(to_timestamp_ntz(epoch) + make_dt_interval(0, 0, 0, round(value * 86400)))
+        ELSE format_number(value, '0.' || repeat('#', 30)) END AS text"""
+    placed = F.map_from_entries(F.collect_list(F.struct("position", "text")))
+    return (
+        cells.join(strings, ["file", "item"], "left")
+        .join(_date_styles(entries), ["file", "style"], "left")
+        .selectExpr("file", "part AS sheet", "number AS row_idx", "position", shown)
+        .dropna()
+        .groupBy("file", "sheet", "row_idx")
+        .agg(placed.alias("placed"), F.max("position").alias("last"))
+        .withColumn("cells", F.expr("transform(sequence(0, last), position -> placed[position])"))
+        .drop("placed", "last")
+    )
+
+
+def read_spreadsheets(spark: SparkSession, folder: str) -> Spreadsheets:
+    """Decode every `.xls`, `.xlsx` and `.xlsm` file under a folder, going by its content.
+
+    Numbers become plain decimal text, dates `YYYY-MM-DD HH:MM:SS` and flags `True` or `False`; a
+    formula gives its stored result. Blank rows are absent. A damaged file gives no rows but a fault.
+    """
+    reader = spark.read.format("binaryFile")
+    files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS]{,[xXmM]}")
+    unpacked = files.select("path", "content").mapInArrow(_unpack, from_arrow_schema(_ENTRY))
+    # Pieces of one file are dealt out to all tasks before the costly parsing of their XML.
+    dealt = materialize(unpacked.repartition(shuffle_partitions(spark), "file", "part", "number"))
+    entries = dealt.unionByName(materialize(xlsx.parse(dealt.where("kind = 'xml'"))))
+
+    faults = dealt.where("kind = 'fault'").selectExpr("file", "text AS fault")
+    listed = files.selectExpr("path AS file", "modificationTime AS modified_at")
+    return Spreadsheets(
+        _grid(entries).join(faults, "file", "left_anti"), listed.join(faults, "file", "left")
+    )

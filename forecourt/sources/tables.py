@@ -74,6 +74,10 @@ class SourceError(ValueError):
     """A source table is absent or does not have its declared columns."""
 
 
+def declared_schema(name: str) -> str:
+    return ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[name].items())
+
+
 def require_columns(name: str, rows: DataFrame) -> DataFrame:
     """Return the rows if they have every declared column of the named source, else raise."""
     found = dict(rows.dtypes)
@@ -109,8 +113,7 @@ class Sources:
 
     def stream(self, name: str) -> DataFrame:
         """The source as a stream of its files, with the declared schema."""
-        schema = ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[name].items())
-        reader = self.spark.readStream.schema(schema)
+        reader = self.spark.readStream.schema(declared_schema(name))
         reader = reader.option("maxBytesPerTrigger", max_batch_bytes(self.spark))
         # A file that is copied in with an old modification time is still new to the stream.
         reader = reader.option("maxFileAge", "36500d")

@@ -1,0 +1,117 @@
+"""The zipped XML spreadsheet format. Python unzips it and cuts it up; Spark parses the pieces."""
+
+import io
+import re
+import zipfile
+from collections.abc import Iterator
+from functools import partial, reduce
+from typing import IO
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SIGNATURE = b"PK"
+
+_BOOK, _LINKS = "xl/workbook.xml", "xl/_rels/workbook.xml.rels"
+_STYLES, _STRINGS, _SHEETS = "xl/styles.xml", "xl/sharedStrings.xml", "xl/worksheets/"
+_PIECE_BYTES = 64 << 10
+
+_OPTIONS = {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false"}
+_RICH_TEXT = "struct<t: string, r: array<struct<t: string>>>"
+_CELL = f"struct<_r: string, _t: string, _s: int, v: string, `is`: {_RICH_TEXT}>"
+
+
+def _pieces(part: IO[bytes], tag: bytes) -> Iterator[tuple[int, str]]:
+    """Runs of whole elements as small documents, each with the number of elements before it."""
+    element = re.compile(rb"<((?:\w+:)?%b)\b[^>]*?(?:/>|>.*?</\1>)" % tag, re.DOTALL)
+    pending, before = b"", 0
+    while block := part.read(max(_PIECE_BYTES, len(pending))):
+        pending += block
+        if found := list(element.finditer(pending)):
+            yield before, f"<piece>{pending[found[0].start() : found[-1].end()].decode()}</piece>"
+            pending, before = pending[found[-1].end() :], before + len(found)
+
+
+def unpack(content: bytes) -> Iterator[tuple]:
+    """The file's XML in pieces, as entries of (kind, part, number, position, style, text)."""
+    with zipfile.ZipFile(io.BytesIO(content)) as package:
+        if _BOOK not in package.namelist():
+            raise ValueError("no workbook in the file")
+        for name in package.namelist():
+            if name in (_BOOK, _LINKS, _STYLES):
+                yield "xml", name, 0, None, None, package.read(name).decode("utf-8-sig")
+            elif name.startswith((_STRINGS, _SHEETS)) and name.endswith(".xml"):
+                for before, xml in _pieces(package.open(name), b"si" if name == _STRINGS else b"row"):
+                    yield "xml", name, before, None, None, xml
+
+
+def _parsed(pieces: DataFrame, part: str, schema: str) -> DataFrame:
+    document = F.from_xml("text", schema, _OPTIONS).alias("xml")
+    return pieces.where(F.col("part").startswith(part)).select("file", "part", "number", document)
+
+
+def _plain_text(rich: str) -> str:
+    """SQL for the text of all runs, with escapes such as `_x000D_` turned back into characters."""
+    joined = f"concat_ws('', {rich}.t, {rich}.r.t)"
+    return rf"url_decode(regexp_replace(url_encode({joined}), r'_x00([0-7]\p{{XDigit}})_', '%$1'))"
+
+
+def _cells(pieces: DataFrame, sheets: DataFrame) -> DataFrame:
+    rows = _parsed(pieces, _SHEETS, f"row array<struct<_r: bigint, c: array<{_CELL}>>>")
+    # A reference such as AB12 starts with up to three letters. Without one, cells count up.
+    letters = "lpad(rtrim('0123456789', cell._r), 3, '@')"
+    column = " + ".join(f"{26 ** (3 - at)} * (ascii(substr({letters}, {at})) - 64)" for at in (1, 2, 3))
+    return (
+        rows.join(sheets, ["file", "part"])
+        .selectExpr("file", "sheet", "number", "posexplode(xml.row) AS (row_no, row)")
+        .selectExpr("*", "posexplode(row.c) AS (cell_no, cell)")
+        .selectExpr(
+            "file",
+            """CASE nvl(cell._t, 'n') WHEN 'n' THEN 'number' WHEN 's' THEN 'shared'
+               WHEN 'b' THEN 'flag' WHEN 'e' THEN 'error' ELSE 'text' END AS kind""",
+            "sheet AS part",
+            "nvl(row._r - 1, number + row_no) AS number",
+            f"nvl({column} - 1, cell_no) AS position",
+            "nvl(cell._s, 0) AS style",
+            f"if(cell.`is` IS NULL, cell.v, {_plain_text('cell.`is`')}) AS text",
+        )
+    )
+
+
+def parse(pieces: DataFrame) -> DataFrame:
+    """Turn XML pieces into the same entries that the old format is unpacked to."""
+    book = _parsed(
+        pieces,
+        _BOOK,
+        "workbookPr struct<_date1904: string>, "
+        "sheets struct<sheet: array<struct<_name: string, _id: string>>>",
+    )
+    links = _parsed(pieces, _LINKS, "Relationship array<struct<_Id: string, _Target: string>>")
+    sheets = (
+        book.selectExpr("file", "inline(xml.sheets.sheet) AS (sheet, link)")
+        .join(links.selectExpr("file", "inline(xml.Relationship) AS (link, path)"), ["file", "link"])
+        .selectExpr("file", "sheet", "regexp_replace(path, '^(/xl/)?', 'xl/') AS part")
+    )
+    styles = _parsed(
+        pieces,
+        _STYLES,
+        "numFmts struct<numFmt: array<struct<_numFmtId: bigint, _formatCode: string>>>, "
+        "cellXfs struct<xf: array<struct<_numFmtId: bigint>>>",
+    )
+    strings = _parsed(pieces, _STRINGS, f"si array<{_RICH_TEXT}>").selectExpr(
+        "file", "number", "posexplode(xml.si) AS (item_no, item)"
+    )
+    entries = [
+        _cells(pieces, sheets),
+        strings.selectExpr(
+            "file", "'string' AS kind", "number + item_no AS number", f"{_plain_text('item')} AS text"
+        ),
+        styles.selectExpr("file", "'format' AS kind", "inline(xml.numFmts.numFmt) AS (number, text)"),
+        styles.selectExpr(
+            "file", "'style' AS kind", "posexplode(xml.cellXfs.xf._numFmtId) AS (style, number)"
+        ),
+        book.where("xml.workbookPr._date1904 IN ('1', 'true')").selectExpr(
+            "file", "'dates_from_1904' AS kind"
+        ),
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
