@@ -3,6 +3,7 @@
 The statements lie in the `sql` folder beside each job's code. They are written for clarity and share
 no logic with the Spark jobs, so that the two can be checked against each other. A statement may
 select from another one by its name, and use an expression of `functions/sql` as `@name{a; b}`.
+`@afresh{name}` repeats a whole statement in place, so that it sees source tables redefined there.
 """
 
 import re
@@ -20,6 +21,8 @@ def _texts() -> dict[str, str]:
 
 
 def _filled_in(use: re.Match) -> str:
+    if use[1] == "afresh":
+        return statement(use[2])
     arguments = use[2].split(";")
     return re.sub(r"\$(\d)", lambda slot: arguments[int(slot[1]) - 1].strip(), _texts()[use[1]])
 
