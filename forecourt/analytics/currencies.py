@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from forecourt.functions.numbers import ratio, strays
 from forecourt.models.eras import COUNTRY_DATE
 from forecourt.models.graph import PriceModels
-from forecourt.models.long_table import long_rows
+from forecourt.models.reshape import product_at
+from forecourt.models.sides import has_price, melt_sides
 from forecourt.operators.groups import attach, has_hot_group, with_group_facts
 from forecourt.operators.ranks import MEDIAN, quantile, tally
-from forecourt.sources.scratch import materialize
 
 
 def currency_rates(staged: DataFrame, countries: DataFrame) -> DataFrame:
@@ -37,16 +37,16 @@ def currency_rates(staged: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
-def in_national_currency(long_prices: DataFrame, max_age_days: int = 28) -> DataFrame:
+def in_national_currency(labelled_sides: DataFrame, max_age_days: int = 28) -> DataFrame:
     """Each price of a listed country divided by its rate, or by the latest one in the same currency."""
-    listed = long_prices.where("country_code IS NOT NULL")
+    listed = labelled_sides.where("country_code IS NOT NULL")
     own = F.when(
         F.col("euro_exch_rate") > 0,
         F.struct(F.col("euro_exch_rate").alias("rate_used"), F.col("date").alias("rate_date")),
     )
     # One row per country, currency and day: the as-of search runs on these, not on the prices.
     money = ["country_code", "currency_code"]
-    days = listed.groupBy(*money, "date").agg(
+    days = listed.where(has_price()).groupBy(*money, "date").agg(
         F.max("euro_exch_rate").alias("euro_exch_rate"),
         F.expr("bool_or((euro_exch_rate > 0) IS NOT TRUE) AS needed"),
     )
@@ -56,11 +56,15 @@ def in_national_currency(long_prices: DataFrame, max_age_days: int = 28) -> Data
         .where(F.col("needed") & (F.datediff("date", "borrowed.rate_date") <= max_age_days))
         .drop("needed")
     )
-    return (
-        attach(listed, borrowed, [*money, "date"])
-        .withColumn("rate", F.coalesce(own, "borrowed"))
-        .select(*COUNTRY_DATE, "product_name", "taxes", "currency_code", "price", "rate.*")
-        .withColumn("national_price", ratio("price", "rate_used"))
+    rated = attach(listed, borrowed, [*money, "date"]).withColumn("rate", F.coalesce(own, "borrowed"))
+    return melt_sides(rated, [*money, "date", "taxes", "rate"]).select(
+        *COUNTRY_DATE,
+        product_at("name").alias("product_name"),
+        "taxes",
+        "currency_code",
+        "price",
+        "rate.*",
+        ratio("price", "rate.rate_used").alias("national_price"),
     )
 
 
@@ -72,6 +76,4 @@ def weekly_currency_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def national_currency_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Express long-table prices in national money, borrowing a recent rate where one is absent."""
-    # The long rows are read twice, so the costly part of making them is done once, while wide.
-    sides = PriceModels.of(spark, source_dir).labelled_sides.where("country_code IS NOT NULL")
-    return in_national_currency(long_rows(materialize(sides)))
+    return in_national_currency(PriceModels.of(spark, source_dir).labelled_sides)

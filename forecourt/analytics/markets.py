@@ -98,13 +98,13 @@ def chained_index(grid: DataFrame) -> DataFrame:
 def weekly_country_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rank countries from cheapest to dearest for every date, product and tax side."""
     models = PriceModels.of(spark, source_dir)
-    return rank_countries(models.country_prices, hot=models.has_hot_date())
+    return rank_countries(models.country_prices, hot=models.has_hot_key("date"))
 
 
 def weekly_price_dispersion(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure how far prices lie apart across countries on each date, with exact quantiles."""
     models = PriceModels.of(spark, source_dir)
-    return dispersion(models.country_prices, hot=models.has_hot_date())
+    return dispersion(models.country_prices, hot=models.has_hot_key("date"))
 
 
 def chained_price_index(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -72,7 +72,7 @@ def seasonal_profile(grid: DataFrame) -> DataFrame:
     months = (
         quotes_by_country(grid)
         .groupBy(*SERIES, F.year("date").alias("year"), F.month("date").alias("month"))
-        .agg(lower_median(F.collect_list(F.col("price").cast("double"))).alias("typical"))
+        .agg(lower_median("collect_list(double(price))").alias("typical"))
     )
     return (
         months.withColumns(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.numbers import difference, gross_price, ratio
+from forecourt.functions.numbers import difference, gross_price_sql, ratio
 from forecourt.models.eras import COUNTRY_DATE
 from forecourt.models.graph import PriceModels
 from forecourt.models.reshape import per_product, product_name
@@ -23,7 +23,7 @@ def tax_breakdown(archive_as_published: DataFrame) -> DataFrame:
     measures = per_product(
         net_price="{}_wo_taxes", excise="{}_excise", vat_percent="{}_vat", published="{}_with_taxes"
     )
-    gross = F.coalesce("published", gross_price("net_price", "excise", "vat_percent"))
+    gross = F.coalesce("published", F.expr(gross_price_sql("net_price", "excise", "vat_percent")))
     return (
         archive_as_published.select(*COUNTRY_DATE, measures)
         .withColumns({"gross_price": gross, "gross_imputed": F.isnull("published")})

@@ -29,7 +29,7 @@ def country_profiles(models: PriceModels) -> DataFrame:
     # One row per calendar day at most, which also bounds a country's lists of ratios.
     market = F.broadcast(medians.groupBy("date").agg(by_axis.alias("market")))
     levels = [
-        lower_median(F.expr(f"collect_list(own[{axis}] / market[{axis}])"))
+        lower_median(f"collect_list(own[{axis}] / market[{axis}])")
         for axis in range(len(PRICE_COLUMNS))
     ]
     return (

@@ -5,8 +5,8 @@ decimal(38,9) values keeps six. Counted in thousandths, six decimals are exactly
 wanted, so the arithmetic here works in thousandths and scales back at the end. Rounding is always
 half away from zero, and a result that does not fit is null rather than an error.
 
-The helpers that are applied to dozens of columns at once take column names or SQL expressions and
-build one SQL expression each, which keeps the time spent building a plan short.
+The helpers take column names or SQL expressions and build one SQL expression each, which keeps the
+time spent building a plan short. Those that end in `_sql` return its text, so that they nest.
 """
 
 from fractions import Fraction
@@ -22,22 +22,26 @@ _CASTABLE = rf"^\s*+[+-]?+(?![0.]++[eE]){_MANTISSA}(?:[eE][+-]?+0*\d{{1,5}})?+\s
 _VANISHING = rf"^\s*+[+-]?+(?={_MANTISSA}[eE])(?:[0.]++[eE][+-]?+|[\d.]++[eE]-)\d++\s*+\z"
 
 
-def number(text: str) -> Column:
-    """The number in a text column, or null if the text is anything else.
+def number_sql(text: str) -> str:
+    """The number in a text, or null if the text is anything else.
 
     Commas are thousands separators wherever they stand. ASCII padding, a sign and an exponent are
     allowed; digits of other scripts, footnote signs and more than 29 integer digits are not.
     """
     bare = f"replace({text}, ',')"
-    return F.expr(
+    return (
         f"CASE WHEN {bare} RLIKE r'{_CASTABLE}' THEN try_cast({bare} AS {NUMBER}) "
         f"WHEN {bare} RLIKE r'{_VANISHING}' THEN cast(0 AS {NUMBER}) END"
     )
 
 
+def number(text: str) -> Column:
+    return F.expr(number_sql(text))
+
+
 def numbers(names: list[str]) -> list[Column]:
     """`number` of each named column, under the same name."""
-    return [number(name).alias(name) for name in names]
+    return [F.expr(f"{number_sql(name)} AS {name}") for name in names]
 
 
 def count_filled(names: list[str]) -> Column:
@@ -45,18 +49,17 @@ def count_filled(names: list[str]) -> Column:
     return F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in names))
 
 
-def _from_thousandths(thousandths: str, decimals: int) -> Column:
-    return F.expr(f"try_cast(round({thousandths}, {decimals - 3}) * 0.001 AS {NUMBER})")
+def _from_thousandths(thousandths: str, decimals: int) -> str:
+    return f"try_cast(round({thousandths}, {decimals - 3}) * 0.001 AS {NUMBER})"
 
 
-def quotient(dividend: str, divisor: str, decimals: int) -> Column:
+def quotient_sql(dividend: str, divisor: str, decimals: int) -> str:
     """The quotient rounded to nine decimals, then to `decimals` (six at most); null for zero."""
-    return _from_thousandths(
-        f"try_divide(cast({dividend} AS {NUMBER}) * 1000, {divisor})", decimals
-    )
+    thousandths = f"try_divide(cast({dividend} AS {NUMBER}) * 1000, {divisor})"
+    return _from_thousandths(thousandths, decimals)
 
 
-def gross_price(net: str, excise: str, vat_percent: str) -> Column:
+def gross_price_sql(net: str, excise: str, vat_percent: str) -> str:
     """(net + excise) x (1 + vat / 100) in cents, each step first rounded to nine decimals."""
     taxable = f"try_add({net} * 1000, {excise} * 1000)"
     factor = f"try_cast(round({vat_percent}, 7) + 100 AS {NUMBER}) / 100"
@@ -89,6 +92,6 @@ def ratio(dividend: str, divisor: str) -> Column:
     return F.expr(f"try_divide(double({dividend}), double({divisor}))")
 
 
-def lower_median(values: Column) -> Column:
+def lower_median(values: str) -> Column:
     """The middle element of an array, the lower of the two if its length is even."""
-    return F.get(F.sort_array(values), F.shiftright(F.size(values) - 1, 1))
+    return F.expr(f"get(sort_array({values}), shiftright(size({values}) - 1, 1))")

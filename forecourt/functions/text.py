@@ -1,7 +1,4 @@
-"""Missing marks and strict readings of cell text."""
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+"""Missing marks and strict readings of cell text. Each helper takes and returns SQL text."""
 
 # What spreadsheet and data-frame tools write for "no value"; matched exactly.
 MISSING_MARKS = (
@@ -16,21 +13,16 @@ _INTEGER_TEXT = r"^ *[+-]?\d{1,18} *\z"
 
 
 def present_sql(text: str, marks: tuple[str, ...] = MISSING_MARKS) -> str:
-    """SQL for the text expression itself, or null where it is a missing mark."""
+    """The text itself, or null where it is a missing mark."""
     listed = ", ".join(f"'{mark}'" for mark in marks)
     return f"if({text} IN ({listed}), NULL, {text})"
 
 
-def present(text: str, marks: tuple[str, ...] = MISSING_MARKS) -> Column:
-    """The text column itself, or null where it is a missing mark."""
-    return F.expr(present_sql(text, marks))
-
-
-def day_of(text: Column) -> Column:
+def day_sql(text: str) -> str:
     """The day of `YYYY-MM-DD` or `YYYY-MM-DD HH:MM:SS`; null for other text or impossible days."""
-    return F.when(text.rlike(_DATE_TEXT), F.substring(text, 1, 10).try_cast("date"))
+    return f"if({text} RLIKE r'{_DATE_TEXT}', try_cast(left({text}, 10) AS date), NULL)"
 
 
-def integer_of(text: Column) -> Column:
+def integer_sql(text: str) -> str:
     """A signed integer of up to 18 digits, spaces around it allowed; null for other text."""
-    return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("bigint"))
+    return f"if({text} RLIKE r'{_INTEGER_TEXT}', try_cast({text} AS bigint), NULL)"

@@ -2,10 +2,10 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import day_of, integer_of, present
+from forecourt.functions.text import day_sql, integer_sql, present_sql
 from forecourt.operators.groups import attach
 from forecourt.products import ARCHIVE_MEASURES
 from forecourt.sources.dataset import Dataset, open_target
@@ -13,23 +13,20 @@ from forecourt.sources.tables import ARCHIVE, EXTRACT_MEASURES, Sources
 
 FILE_VERDICTS = "archive_file_verdicts"
 
-_log = logging.getLogger(__name__)
-
+# For each strictly typed column, why its cell stops the load; null if it does not.
+_FAULTS = {
+    "bulnum": f"""CASE WHEN {present_sql("bulnum")} IS NULL THEN 'missing'
+                       WHEN {integer_sql("bulnum")} IS NULL THEN 'not_integer' END""",
+    "price_date": f"""CASE WHEN {present_sql("price_date")} IS NOT NULL
+                            AND {day_sql("price_date")} IS NULL THEN 'not_date' END""",
+}
 
-def _faults() -> dict[str, Column]:
-    """For each strictly typed column, why its cell stops the load; null if it does not."""
-    bulletin, day = present("bulnum"), present("price_date")
-    return {
-        "bulnum": F.when(bulletin.isNull(), "missing").when(
-            integer_of(F.col("bulnum")).isNull(), "not_integer"
-        ),
-        "price_date": F.when(day.isNotNull() & day_of(F.col("price_date")).isNull(), "not_date"),
-    }
+_log = logging.getLogger(__name__)
 
 
 def judge_files(extract: DataFrame) -> DataFrame:
     """One row per file: its size, its bad rows and whether it is `accepted`."""
-    bad_row = F.when(F.coalesce(*_faults().values()).isNotNull(), F.col("row_no"))
+    bad_row = F.expr(f"if(coalesce({', '.join(_FAULTS.values())}) IS NULL, NULL, row_no)")
     return extract.groupBy("file_id").agg(
         F.count("*").alias("file_rows"),
         F.count(bad_row).alias("bad_rows"),
@@ -40,24 +37,23 @@ def judge_files(extract: DataFrame) -> DataFrame:
 
 def offending_cells(extract: DataFrame) -> DataFrame:
     """One row per cell that stops the load, with the number of rows that its file has."""
-    faults = _faults()
-    cells = [part for name, fault in faults.items() for part in (F.lit(name), fault, F.col(name))]
-    stacked = F.stack(F.lit(len(faults)), *cells).alias("column_name", "reason", "cell_text")
-    offending = extract.select("file_id", "row_no", stacked).where("reason IS NOT NULL")
+    cells = ", ".join(f"'{name}', {fault}, {name}" for name, fault in _FAULTS.items())
+    stacked = f"stack({len(_FAULTS)}, {cells}) AS (column_name, reason, cell_text)"
+    offending = extract.selectExpr("file_id", "row_no", stacked).where("reason IS NOT NULL")
     return attach(offending, judge_files(extract).select("file_id", "file_rows"), ["file_id"])
 
 
 def as_raw_table(extract: DataFrame) -> DataFrame:
     """Extract rows under the raw table's names and types. Measures and the rate stay text."""
-    return extract.select(
+    return extract.selectExpr(
         "file_id",
         "row_no",
-        integer_of(F.col("bulnum")).alias("bulletin_number"),
-        present("country_id").alias("country_code"),
-        *[present(old).alias(new) for old, new in zip(EXTRACT_MEASURES, ARCHIVE_MEASURES)],
-        present("taux").alias("exchange_rate"),
-        day_of(F.col("price_date")).alias("date"),
-        F.col("euro_price").eqNullSafe("True").alias("price_in_euros"),
+        f"{integer_sql('bulnum')} AS bulletin_number",
+        f"{present_sql('country_id')} AS country_code",
+        *[f"{present_sql(old)} AS {new}" for old, new in zip(EXTRACT_MEASURES, ARCHIVE_MEASURES)],
+        f"{present_sql('taux')} AS exchange_rate",
+        f"{day_sql('price_date')} AS date",
+        "euro_price <=> 'True' AS price_in_euros",
     )
 
 

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import numbers
-from forecourt.loads.workbooks import EDITION_ORDER, WorkbookLoad
+from forecourt.loads.workbooks import EDITION_ORDER, IS_ACCEPTED, WorkbookLoad
 from forecourt.models.reshape import per_product
 from forecourt.operators.groups import has_hot_group
 from forecourt.operators.ordered import previous, scan
 from forecourt.products import PRODUCT_KEYS
+from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import Sources
 
 _COMPARISON = ["publisher_id", "previous_id", "later_id"]
@@ -21,11 +22,12 @@ def diff_editions(load: WorkbookLoad) -> DataFrame:
     Every row is sent to the (at most two) comparisons that its edition takes part in, and one
     aggregation lines up the old and the new prices, so no edition is joined to another.
     """
+    accepted = materialize(load.verdicts().where(IS_ACCEPTED).select("publisher_id", *EDITION_ORDER))
     editions = scan(
-        load.accepted.select("publisher_id", *EDITION_ORDER),
+        accepted,
         ["publisher_id"],
         EDITION_ORDER,
-        hot=has_hot_group(load.accepted, ["publisher_id"]),
+        hot=has_hot_group(accepted, ["publisher_id"]),
         previous_id=previous(F.col("workbook_id")),
     )
     members = (

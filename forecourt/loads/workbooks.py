@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.feed.upsert import APPLIED_UPDATES
-from forecourt.functions.text import day_of
+from forecourt.functions.text import day_sql
 from forecourt.operators.groups import latest
+from forecourt.operators.parallel import together
 from forecourt.products import RECENT_NUMBERS
-from forecourt.sheets.blocks import block_rows, row_day
-from forecourt.sheets.grid import BLOCK_SHEETS, RANGE_SHEETS, SHEET, in_block_sheet
+from forecourt.sheets.blocks import block_tables
+from forecourt.sheets.grid import IS_BLOCK_SHEET, IS_PRICE_SHEET, SHEET
 from forecourt.sheets.headers import Alias, read_aliases
-from forecourt.sheets.ranges import range_rows
+from forecourt.sheets.ranges import range_tables
+from forecourt.sheets.tables import read_tables
 from forecourt.sources.dataset import Dataset, open_target
 from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import WITH_TAXES, WO_TAXES, Sources, Tables
@@ -29,58 +31,8 @@ _RAW_COLUMNS = [*SHEET, "row_idx", "taxes", "date", "country_code", *RECENT_NUMB
 _log = logging.getLogger(__name__)
 
 
-def take_rows(workbooks: DataFrame, grid: DataFrame, aliases: list[Alias]) -> DataFrame:
-    """The rows of all four price sheets, with `date`, and `bad_text` where it cannot be read."""
-    rows = block_rows(grid, aliases).unionByName(range_rows(workbooks, grid, aliases))
-    dated = rows.withColumn("date", day_of(F.col("date_text")))
-    bad_text = F.when(F.isnull("date"), F.col("date_text"))
-    return dated.select(*_RAW_COLUMNS, bad_text.alias("bad_text"))
-
-
-def judge_workbooks(workbooks: DataFrame, grid: DataFrame, taken: DataFrame) -> DataFrame:
-    """The workbooks with their `verdict`, their row counts and the place of their first bad date."""
-    stored = [F.bool_or(F.col("sheet") == name) for name in (*BLOCK_SHEETS, *RANGE_SHEETS)]
-    dated = in_block_sheet() & row_day().isNotNull()
-    with_blocks = [F.bool_or((F.col("sheet") == name) & dated) for name in BLOCK_SHEETS]
-    shapes = grid.groupBy("workbook_id").agg(
-        F.least(*stored).alias("has_sheets"), F.least(*with_blocks).alias("has_blocks")
-    )
-    bad = F.when(F.isnotnull("bad_text"), F.struct("sheet", "row_idx", "bad_text"))
-    counts = taken.groupBy("workbook_id").agg(
-        F.count("*").alias("taken"), F.count(bad).alias("bad"), F.min(bad).alias("first_bad")
-    )
-    verdict = (
-        F.when(F.isnull("has_sheets"), "no_rows")
-        .when(~F.col("has_sheets"), "missing_sheet")
-        .when(~F.col("has_blocks"), "no_blocks")
-        .when(F.col("bad") > 0, "bad_date")
-        .otherwise("accepted")
-    )
-    return (
-        workbooks.join(shapes, "workbook_id", "left")
-        .join(counts, "workbook_id", "left")
-        .select(
-            "workbook_id",
-            "publisher_id",
-            "fetched_at",
-            verdict.alias("verdict"),
-            F.zeroifnull("taken").alias("taken_rows"),
-            F.zeroifnull("bad").alias("bad_rows"),
-            F.col("first_bad.sheet").alias("first_bad_sheet"),
-            F.col("first_bad.row_idx").alias("first_bad_row"),
-            F.col("first_bad.bad_text").alias("first_bad_text"),
-        )
-    )
-
-
-def newest_editions(verdicts: DataFrame) -> DataFrame:
-    """Each publisher's last fetched workbook among those that were accepted."""
-    accepted = verdicts.where(IS_ACCEPTED).select("publisher_id", *EDITION_ORDER)
-    return latest(accepted, ["publisher_id"], EDITION_ORDER)
-
-
 class WorkbookLoad:
-    """One reading of some workbooks. The sheets are parsed once, for verdicts and both tax sides."""
+    """One reading of some workbooks. Their tables are located once, for verdicts and both sides."""
 
     def __init__(self, workbooks: DataFrame, grid: DataFrame, aliases: list[Alias]):
         self._workbooks, self._grid, self._aliases = workbooks, grid, aliases
@@ -91,34 +43,79 @@ class WorkbookLoad:
         return cls(tables["workbooks"], tables["sheet_rows"], aliases)
 
     @cached_property
-    def _taken(self) -> DataFrame:
-        return materialize(take_rows(self._workbooks, self._grid, self._aliases))
+    def _tables(self) -> DataFrame:
+        ranges = range_tables(self._workbooks, self._grid, self._aliases)
+        return materialize(block_tables(self._grid, self._aliases).unionByName(ranges))
+
+    def _findings(self) -> DataFrame:
+        """Per workbook with any stored row: its sheets, its taken rows and its unreadable dates."""
+        unreadable = f"date_text IS NOT NULL AND {day_sql('date_text')} IS NULL"
+        taken = read_tables(self._tables, self._grid).selectExpr(
+            *SHEET, "true AS taken", f"if({unreadable}, struct(sheet, row_idx, date_text), NULL) AS bad"
+        )
+        stored = self._grid.selectExpr(*SHEET, f"{IS_PRICE_SHEET} AS priced")
+        started = self._tables.where(IS_BLOCK_SHEET).selectExpr(*SHEET, "true AS started")
+        facts = taken.unionByName(stored, True).unionByName(started, True)
+        return (
+            facts.groupBy(*facts.columns)
+            .count()
+            .groupBy("workbook_id")
+            .agg(
+                F.expr("count_if(priced) AS price_sheets"),
+                F.expr("count_if(started) AS sheets_with_blocks"),
+                F.expr("sum(if(taken, count, 0)) AS taken"),
+                F.expr("count(bad) AS bad"),
+                F.expr("min(bad) AS first_bad"),
+            )
+        )
 
-    @cached_property
     def verdicts(self) -> DataFrame:
-        return materialize(judge_workbooks(self._workbooks, self._grid, self._taken))
-
-    @property
-    def accepted(self) -> DataFrame:
-        return self.verdicts.where(IS_ACCEPTED)
+        """The workbooks with their `verdict`, their row counts and the place of their first bad date."""
+        return self._workbooks.join(self._findings(), "workbook_id", "left").selectExpr(
+            "workbook_id",
+            "publisher_id",
+            "fetched_at",
+            """CASE WHEN price_sheets IS NULL THEN 'no_rows'
+                    WHEN price_sheets < 4 THEN 'missing_sheet'
+                    WHEN sheets_with_blocks < 2 THEN 'no_blocks'
+                    WHEN bad > 0 THEN 'bad_date'
+                    ELSE 'accepted' END AS verdict""",
+            "zeroifnull(taken) AS taken_rows",
+            "zeroifnull(bad) AS bad_rows",
+            "first_bad.sheet AS first_bad_sheet",
+            "first_bad.row_idx AS first_bad_row",
+            "first_bad.date_text AS first_bad_text",
+        )
 
     def rows_of(self, editions: DataFrame, *carry: str) -> DataFrame:
         """The raw-table rows of the given workbooks, with the `carry` columns of `editions`."""
-        chosen = editions.select("workbook_id", *carry)
-        return self._taken.join(chosen, "workbook_id").select(*_RAW_COLUMNS, *carry)
+        tables = materialize(self._tables.join(editions.select("workbook_id", *carry), "workbook_id"))
+        rows = read_tables(tables, self._grid, *carry)
+        return rows.withColumn("date", F.expr(day_sql("date_text"))).select(*_RAW_COLUMNS, *carry)
+
+
+def newest_editions(verdicts: DataFrame) -> DataFrame:
+    """Each publisher's last fetched workbook among those that were accepted."""
+    accepted = verdicts.where(IS_ACCEPTED).select("publisher_id", *EDITION_ORDER)
+    return latest(accepted, ["publisher_id"], EDITION_ORDER)
 
 
 def load_workbooks(tables: Tables, dataset: Dataset, *, newest_only: bool = False) -> None:
     """Replace both recent raw tables together, and record every workbook's verdict."""
     load = WorkbookLoad.of(tables)
-    rows = load.rows_of(newest_editions(load.verdicts) if newest_only else load.accepted)
+    staged = dataset.stage(WORKBOOK_VERDICTS, load.verdicts())
+    verdicts = dataset.read(staged)
+    rows = load.rows_of(newest_editions(verdicts) if newest_only else verdicts.where(IS_ACCEPTED))
     route = f"if(taxes, '{WITH_TAXES}', '{WO_TAXES}')"
-    raw = dataset.stage_routed(rows, route, {WITH_TAXES: _RAW_COLUMNS, WO_TAXES: _RAW_COLUMNS})
-    verdicts = dataset.stage(WORKBOOK_VERDICTS, load.verdicts)
+    raw, rejected = together(
+        dataset.spark,
+        lambda: dataset.stage_routed(rows, route, dict.fromkeys([WITH_TAXES, WO_TAXES], rows.columns)),
+        verdicts.where(f"NOT {IS_ACCEPTED}").count,
+    )
     # The new tables hold none of the updates that were merged into the old ones.
-    dataset.commit({**raw, WORKBOOK_VERDICTS: verdicts, APPLIED_UPDATES: None})
-    if count := load.verdicts.where(f"NOT {IS_ACCEPTED}").count():
-        _log.warning("Rejected %d workbooks; see table %s.", count, WORKBOOK_VERDICTS)
+    dataset.commit({**raw, WORKBOOK_VERDICTS: staged, APPLIED_UPDATES: None})
+    if rejected:
+        _log.warning("Rejected %d workbooks; see table %s.", rejected, WORKBOOK_VERDICTS)
 
 
 def load_workbook_prices(
@@ -132,7 +129,4 @@ def load_workbook_prices(
 
 def workbook_load_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tell for every workbook whether the load would take it, and where its first fault is."""
-    sources = Sources(spark, source_dir)
-    workbooks, grid = sources["workbooks"], sources["sheet_rows"]
-    taken = take_rows(workbooks, grid, read_aliases(sources["header_aliases"]))
-    return judge_workbooks(workbooks, grid, taken).drop("publisher_id", "fetched_at")
+    return WorkbookLoad.of(Sources(spark, source_dir)).verdicts().drop("publisher_id", "fetched_at")

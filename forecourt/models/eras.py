@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.numbers import gross_price, quotient
+from forecourt.functions.numbers import gross_price_sql, quotient_sql
 from forecourt.products import ARCHIVE_MEASURES, PRODUCT_KEYS, SIDES
 
 CUTOFF = date(2005, 1, 1)
@@ -16,41 +16,44 @@ _AMOUNTS = [name for name in ARCHIVE_MEASURES if not name.endswith("_vat")]
 
 def before_cutoff() -> Column:
     """The dates for which the old source counts. A range reaches the scan; `year()` would not."""
-    return F.col("date") < F.lit(CUTOFF.isoformat()).cast("date")
+    return F.expr(f"date < DATE'{CUTOFF}'")
 
 
-def has_zero_rate() -> Column:
-    return F.col("exchange_rate").eqNullSafe(0)
+def has_zero_rate(rate: str = "exchange_rate") -> Column:
+    """Such a row of the old source cannot be converted, and is kept aside."""
+    return F.expr(f"{rate} <=> 0")
 
 
-def convert_to_euros(staged: DataFrame) -> DataFrame:
-    """Divide national amounts by the rate, to cents, and invert the rate to euros per unit.
+def in_euros_sql(amount: str, already_in_euros: str, rate: str) -> str:
+    """A national amount divided by the rate, to cents. One that is in euros stays unrounded."""
+    return f"if({already_in_euros}, {amount}, {quotient_sql(amount, rate, 2)})"
 
-    Amounts already in euros stay unrounded and VAT is a percentage, so neither is converted. Rows
-    with a zero rate cannot be converted and are left out.
-    """
-    in_euros = F.col("price_in_euros")
+
+def euro_rate_sql(rate: str) -> str:
+    """Euros per national unit, from the old source's units per euro."""
+    return quotient_sql("1", rate, 5)
+
+
+def convert_to_euros(staged: DataFrame) -> DataFrame:
+    """The old source's rows with their amounts and rate in euros. VAT, a percentage, stays."""
     converted = {
-        name: F.when(in_euros, F.col(name)).otherwise(quotient(name, "exchange_rate", 2))
-        for name in _AMOUNTS
+        name: f"{in_euros_sql(name, 'price_in_euros', 'exchange_rate')} AS {name}" for name in _AMOUNTS
     }
-    return staged.where(~has_zero_rate()).select(
+    return staged.where(~has_zero_rate()).selectExpr(
         *COUNTRY_DATE,
-        quotient("1", "exchange_rate", 5).alias("exchange_rate"),
-        *[converted[name].alias(name) if name in converted else name for name in ARCHIVE_MEASURES],
+        f"{euro_rate_sql('exchange_rate')} AS exchange_rate",
+        *[converted.get(name, name) for name in ARCHIVE_MEASURES],
     )
 
 
 def impute_gross(converted: DataFrame) -> DataFrame:
     """Fill each absent gross price from the net price, the excise duty and the VAT rate."""
-    return converted.withColumns(
-        {
-            f"{key}_with_taxes": F.coalesce(
-                f"{key}_with_taxes", gross_price(f"{key}_wo_taxes", f"{key}_excise", f"{key}_vat")
-            )
-            for key in PRODUCT_KEYS
-        }
-    )
+
+    def filled(key: str) -> Column:
+        computed = gross_price_sql(f"{key}_wo_taxes", f"{key}_excise", f"{key}_vat")
+        return F.expr(f"coalesce({key}_with_taxes, {computed})")
+
+    return converted.withColumns({f"{key}_with_taxes": filled(key) for key in PRODUCT_KEYS})
 
 
 def side_prices(taxes: bool) -> list[str]:

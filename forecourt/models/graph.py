@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.models import eras, long_table
+from forecourt.models import eras, long_table, sides
 from forecourt.models.country_prices import grid_from_eras
 from forecourt.models.staging import both_sides, raw_keys, stage_archive, stage_recent
 from forecourt.operators.groups import has_hot_group
@@ -67,12 +67,21 @@ class PriceModels:
     def recent_wide(self) -> DataFrame:
         return eras.pair_tax_sides(self.staged_with_taxes, self.staged_wo_taxes)
 
+    @cached_property
+    def archive_sides(self) -> DataFrame:
+        return sides.archive_sides(self.tables[ARCHIVE]).where(~eras.has_zero_rate("divisor"))
+
+    @cached_property
+    def recent_sides(self) -> DataFrame:
+        return sides.recent_sides(both_sides(self.tables[WITH_TAXES], self.tables[WO_TAXES]))
+
     @cached_property
     def labelled_sides(self) -> DataFrame:
-        """The long table's contents while they are still wide and may repeat."""
-        old = long_table.archive_sides(self.archive_in_euros)
-        recent = long_table.recent_sides(self.staged_recent)
-        return long_table.label_countries(old.unionByName(recent), self.countries)
+        """The long table's exact contents while they are still six prices to a row."""
+        old = self.archive_sides.where(eras.before_cutoff())
+        dated = old.unionByName(self.recent_sides.where("date IS NOT NULL"))
+        counting = sides.partnered(dated, hot=self.has_hot_key(*eras.COUNTRY_DATE))
+        return long_table.without_repeats(long_table.label_countries(counting, self.countries))
 
     @cached_property
     def long_prices(self) -> DataFrame:
@@ -84,9 +93,9 @@ class PriceModels:
             self.archive_in_euros, self.staged_with_taxes, self.staged_wo_taxes, self.countries
         )
 
-    def has_hot_date(self) -> bool:
-        """Whether so many rows share a date that comparisons across countries must be split."""
-        return has_hot_group(raw_keys(self.tables).where("date IS NOT NULL"), ["date"])
+    def has_hot_key(self, *key: str) -> bool:
+        """Whether too many dated raw rows for one task agree in `date`, `country_code` or both."""
+        return has_hot_group(raw_keys(self.tables).where("date IS NOT NULL"), key)
 
     def views(self) -> dict[str, DataFrame]:
         """The staging and era models by view name, in dependency order."""

@@ -1,17 +1,9 @@
-"""The long table: one distinct row per date, country, product, tax side and price.
-
-Rows stay wide, six prices each, through every join and are melted last. Each era is therefore
-parsed once, and the lookup is probed once per wide row instead of once per price.
-"""
-
-from collections.abc import Sequence
+"""The long table: one distinct row per date, country, product, tax side and price."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from forecourt.models.eras import COUNTRY_DATE
-from forecourt.models.reshape import melt_products, price_units, product_name
-from forecourt.products import PRODUCT_KEYS, SIDES
+from forecourt.models.reshape import product_at
+from forecourt.models.sides import as_sides, melt_sides
 
 LONG_COLUMNS = [
     "date",
@@ -24,62 +16,39 @@ LONG_COLUMNS = [
     "price",
     "taxes",
 ]
-# A "side" is the six prices that one row gives for one tax state.
-SIDE_COLUMNS = [*COUNTRY_DATE, "exchange_rate", "taxes", *PRODUCT_KEYS]
 
 _LABELS = ["date", "country_name", "country_code", "currency_code", "euro_exch_rate", "taxes"]
 
 
-def archive_sides(
-    archive: DataFrame, keep: Sequence[str] = (*COUNTRY_DATE, "exchange_rate")
-) -> DataFrame:
-    """Each old-era row as a gross and a net side, with the columns in `keep`."""
-    cells = ", ".join(
-        ", ".join([str(taxes), *[f"{key}_{side}" for key in PRODUCT_KEYS]])
-        for taxes, side in SIDES.items()
-    )
-    sides = F.expr(f"stack(2, {cells})").alias("taxes", *PRODUCT_KEYS)
-    return archive.select(*keep, sides)
-
-
-def recent_sides(staged: DataFrame) -> DataFrame:
-    """The staged recent rows that have a partner on the other tax side, with the gross side's rate.
-
-    A row needs little from its partners: a gross row only that one exists, a net row their
-    distinct rates. Joining to that, rather than to the partners themselves, gives the same distinct
-    prices without multiplying the copies of a repeated key by each other.
-    """
-    is_gross = F.col("taxes")
-    offers = staged.select(
-        *COUNTRY_DATE,
-        (~is_gross).alias("taxes"),
-        F.when(is_gross, F.col("exchange_rate")).alias("gross_rate"),
-    ).distinct()
-    rate = F.when(is_gross, F.col("exchange_rate")).otherwise(F.col("gross_rate"))
-    partnered = staged.join(offers.hint("merge"), [*COUNTRY_DATE, "taxes"])
-    return partnered.withColumn("exchange_rate", rate).select(*SIDE_COLUMNS)
-
-
 def label_countries(sides: DataFrame, countries: DataFrame) -> DataFrame:
     """Give each side the lookup's code, name and currency, which are null for an unlisted code.
 
     A rate of exactly 1 marks the euro whatever the lookup says.
     """
-    lookup = countries.withColumn("listed_code", F.col("country_code"))
-    currency = F.when(F.col("exchange_rate") == 1, "EUR").otherwise(F.col("currency_code"))
-    return sides.join(lookup, "country_code", "left").select(
-        "date",
-        "country_name",
-        F.col("listed_code").alias("country_code"),
-        currency.alias("currency_code"),
-        F.col("exchange_rate").alias("euro_exch_rate"),
-        "taxes",
-        *PRODUCT_KEYS,
+    lookup = countries.selectExpr(
+        "country_code", "country_code AS listed_code", "country_name", "currency_code"
     )
+    return sides.join(lookup, "country_code", "left").selectExpr(
+        "* EXCEPT (country_code, listed_code, currency_code, exchange_rate)",
+        "listed_code AS country_code",
+        "if(exchange_rate = 1, 'EUR', currency_code) AS currency_code",
+        "exchange_rate AS euro_exch_rate",
+    )
+
+
+def without_repeats(labelled: DataFrame) -> DataFrame:
+    """Labelled sides in which no long row occurs twice.
+
+    A listed country that has just its two sides on a date cannot repeat a price, and that is nearly
+    every one. Only the other weeks, and the unlisted countries, which all share the null code, have
+    to be melted and shuffled to find their repeats.
+    """
+    unrivalled = "week_sides + int(country_code IS NULL) = 2"
+    repeatable = melt_sides(labelled.where(f"NOT ({unrivalled})"), _LABELS)
+    return labelled.where(unrivalled).drop("week_sides").unionByName(as_sides(repeatable.distinct()))
 
 
-def long_rows(labelled_sides: DataFrame) -> DataFrame:
-    """The distinct prices of labelled sides. Product names are added after the shuffle."""
-    described = {"product_name": product_name(), "price_units": price_units()}
-    distinct = melt_products(labelled_sides, _LABELS).distinct()
-    return distinct.withColumns(described).select(*LONG_COLUMNS)
+def long_rows(labelled: DataFrame) -> DataFrame:
+    """One long row per price of the labelled sides, in their order."""
+    described = {"product_name": product_at("name"), "price_units": product_at("units")}
+    return melt_sides(labelled, _LABELS).withColumns(described).select(*LONG_COLUMNS)

@@ -8,19 +8,16 @@ from pyspark.sql import functions as F
 from forecourt.products import PRODUCT_KEYS, PRODUCTS
 
 
-def _described(attribute: str) -> Column:
-    cases = " ".join(f"WHEN '{each.key}' THEN '{getattr(each, attribute)}'" for each in PRODUCTS)
-    return F.expr(f"CASE product {cases} END")
+def product_at(attribute: str) -> Column:
+    """The `key`, `name` or `units` of the product at column `position` of the catalogue."""
+    values = ", ".join(f"'{getattr(product, attribute)}'" for product in PRODUCTS)
+    return F.expr(f"elt(position + 1, {values})")
 
 
 def product_name() -> Column:
     """The display name of the key in column `product`."""
-    return _described("name")
-
-
-def price_units() -> Column:
-    """The quantity that prices of the key in column `product` are for."""
-    return _described("units")
+    cases = " ".join(f"WHEN '{product.key}' THEN '{product.name}'" for product in PRODUCTS)
+    return F.expr(f"CASE product {cases} END")
 
 
 def melt_products(wide: DataFrame, keep: Sequence[str]) -> DataFrame:

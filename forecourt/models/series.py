@@ -12,6 +12,7 @@ from forecourt.models.eras import COUNTRY_DATE, side_prices
 from forecourt.models.reshape import melt_products, per_product
 from forecourt.models.staging import both_sides
 from forecourt.products import PRICE_COLUMNS, PRODUCT_KEYS
+from forecourt.session import shuffle_partitions
 
 SERIES = ["country_code", "product"]
 
@@ -24,7 +25,8 @@ def highest(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 def by_country(daily: DataFrame) -> DataFrame:
     """Shuffle rows by country while still wide, so that work per series needs no more shuffles."""
-    return daily.repartition("country_code").withColumn("day", F.unix_date("date"))
+    tasks = shuffle_partitions(daily.sparkSession)
+    return daily.repartition(tasks, "country_code").withColumn("day", F.unix_date("date"))
 
 
 def as_doubles(staged: DataFrame) -> DataFrame:

@@ -29,8 +29,8 @@ def stage_recent(raw: DataFrame) -> DataFrame:
 
 def both_sides(with_taxes: DataFrame, wo_taxes: DataFrame) -> DataFrame:
     """The gross and the net table as one, told apart by a leading `taxes` flag."""
-    gross = with_taxes.select(F.lit(True).alias("taxes"), "*")
-    net = wo_taxes.select(F.lit(False).alias("taxes"), "*")
+    gross = with_taxes.drop("taxes").selectExpr("true AS taxes", "*")
+    net = wo_taxes.drop("taxes").selectExpr("false AS taxes", "*")
     return gross.unionByName(net, allowMissingColumns=True)
 
 

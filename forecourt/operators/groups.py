@@ -12,11 +12,18 @@ from pyspark.sql import functions as F
 
 from forecourt.session import max_group_rows
 
+_BUCKETS = 4096
+
 
 def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether any group is too large for one task. Only the key columns are read."""
-    limit = max_group_rows(rows.sparkSession)
-    return not rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
+    """Whether any group may be too large for one task.
+
+    Only the key columns are read, and they are counted into a fixed number of hash buckets, so next
+    to nothing is shuffled. A hot group lifts its bucket far above the average.
+    """
+    sizes = rows.groupBy(F.expr(f"pmod(hash({', '.join(keys)}), {_BUCKETS})")).count()
+    (excess,) = sizes.selectExpr(f"zeroifnull(max(count) - sum(count) / {_BUCKETS})").first()
+    return excess > max_group_rows(rows.sparkSession)
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

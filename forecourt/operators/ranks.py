@@ -39,7 +39,7 @@ def lower_medians(rows: DataFrame, keys: Sequence[str], value: str, *, hot: bool
     if hot:
         counted = tally(rows, keys, value, hot=True)
         return counted.groupBy(*keys).agg(quantile(value, MEDIAN).alias("median"))
-    return rows.groupBy(*keys).agg(lower_median(F.collect_list(value)).alias("median"))
+    return rows.groupBy(*keys).agg(lower_median(f"collect_list({value})").alias("median"))
 
 
 def ranked(

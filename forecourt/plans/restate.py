@@ -15,8 +15,9 @@ from forecourt.feed.upsert import STALE_DATES, merge_updates
 from forecourt.functions.dates import is_among
 from forecourt.loads.countries import corrected_lookup
 from forecourt.models.graph import PriceModels
-from forecourt.plans.build import LONG_TABLE, build, in_stored_ranges, stored_order
-from forecourt.sources.dataset import Dataset, open_target
+from forecourt.operators.parallel import together
+from forecourt.plans.build import LONG_TABLE, build, stage_long_table, stored_order
+from forecourt.sources.dataset import Dataset, open_target, partitions_of
 from forecourt.sources.tables import COUNTRIES, UPDATES, Sources
 
 
@@ -24,18 +25,18 @@ def restate_dates(models: PriceModels, dataset: Dataset, days: Sequence[date]) -
     """Replace the stored rows of the given days. Partitions without one are not rewritten."""
     if not days:
         return
-    restated = is_among("date", days)
-    fresh = models.long_prices.where(restated)
+    restated, stored = is_among("date", days), dataset.versions[LONG_TABLE]
     listed = [day.isoformat() for day in days]
-    touched = dataset.spark.range(1).select(
-        F.explode(F.split(F.lit(" ".join(listed)), " ").cast("array<date>")).alias("date")
-    )
-    version = dataset.stage_rewrite(
-        LONG_TABLE,
-        touched,
-        lambda stored: in_stored_ranges(stored.where(~restated).unionByName(fresh)),
-        stored_order(),
+    calendar = dataset.spark.sql("SELECT explode(split(?, ' ')::array<date>) AS date", [" ".join(listed)])
+    touched = partitions_of(calendar, stored.layout)
+    # The other days of those partitions are already in order, and are copied without a shuffle.
+    others = dataset.read(stored.only(touched)).where(~restated)
+    fresh, copied = together(
+        dataset.spark,
+        lambda: stage_long_table(models.labelled_sides.where(restated), dataset, stored.layout),
+        lambda: dataset.stage(LONG_TABLE, others, stored.layout, stored_order()),
     )
+    version = fresh.added_to(copied).added_to(stored.without(touched))
     still_stale = sorted(set(dataset.progress.get(STALE_DATES, [])).difference(listed))
     dataset.commit({LONG_TABLE: version}, {STALE_DATES: still_stale})
 

@@ -1,7 +1,7 @@
 """A long-table build in separately committed pieces, for runs too long to risk starting over.
 
-The first step parses, joins and labels the sources once and stores the result by piece. Each piece
-is then melted, ordered and committed with a note of progress. Pieces collect in a work table that
+The first step pairs and labels the sources once and stores the result by piece. Each piece
+is then ordered, melted and committed with a note of progress. Pieces collect in a work table that
 becomes the long table only when it is complete, and all come from one reading of the sources.
 """
 
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.models.graph import PriceModels
-from forecourt.models.long_table import long_rows
 from forecourt.plans.build import LONG_TABLE, stage_long_table
 from forecourt.sources.dataset import Dataset, Layout, open_target
 
@@ -43,15 +42,13 @@ def build_in_pieces(
 
     sides, pending = dataset.versions[prepared], dataset.progress[build_id]
     for done, piece in enumerate(pending, 1):
-        written = stage_long_table(long_rows(dataset.read(sides.only([piece]))), dataset)
+        written = stage_long_table(dataset.read(sides.only([piece])), dataset)
         if before_commit:
             before_commit(dataset.read(written))
         so_far = written.added_to(dataset.versions.get(pieces))
         dataset.commit({pieces: so_far}, {build_id: pending[done:]})
 
-    finished = dataset.versions.get(pieces) or stage_long_table(
-        long_rows(dataset[prepared]), dataset
-    )
+    finished = dataset.versions.get(pieces) or stage_long_table(dataset[prepared], dataset)
     dataset.commit({LONG_TABLE: finished, prepared: None, pieces: None})
     return pending
 

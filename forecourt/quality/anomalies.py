@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.expressions import once
 from forecourt.functions.numbers import exceeds, lower_median
 from forecourt.models.graph import PriceModels
 from forecourt.models.series import SERIES, along_series, price_series
@@ -38,11 +39,10 @@ def find_spikes(series: DataFrame, days: int = 28, factor: Fraction = Fraction(3
     direction = F.when(exceeds("price", factor, "local_median"), "high").when(
         exceeds("local_median", factor, "price"), "low"
     )
-    # Through a generator, the median is found once rather than inlined in each comparison.
-    summary = F.stack(F.lit(1), lower_median(F.col("nearby")), F.size("nearby").cast("bigint"))
     return (
         series.withColumn("nearby", nearby)
-        .select(*SERIES, "date", "price", summary.alias("local_median", "neighbours"))
+        .withColumn("local_median", once(lower_median("nearby")))
+        .selectExpr(*SERIES, "date", "price", "local_median", "bigint(size(nearby)) AS neighbours")
         .withColumn("direction", direction)
         .where("neighbours >= 3 AND direction IS NOT NULL")
     )

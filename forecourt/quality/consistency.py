@@ -5,41 +5,27 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.numbers import difference, exceeds, gross_price
-from forecourt.models.eras import COUNTRY_DATE, before_cutoff, convert_to_euros, impute_gross
+from forecourt.functions.expressions import once
+from forecourt.functions.numbers import difference, exceeds, gross_price_sql
+from forecourt.models.eras import COUNTRY_DATE, before_cutoff
 from forecourt.models.graph import PriceModels
-from forecourt.models.long_table import archive_sides, long_rows
-from forecourt.models.reshape import per_product
-from forecourt.products import PRODUCT_KEYS
+from forecourt.models.long_table import long_rows
+from forecourt.models.reshape import per_product, product_at
+from forecourt.models.sides import melt_sides
 
 
-def reconcile_eras(staged_archive: DataFrame, staged_recent: DataFrame) -> DataFrame:
+def reconcile_eras(archive_sides: DataFrame, recent_sides: DataFrame) -> DataFrame:
     """Each price that both sources give, whatever the cutoff, with the two values side by side."""
-    eras = staged_archive.selectExpr("date", "true AS is_old").unionByName(
-        staged_recent.selectExpr("date", "false AS is_old")
-    )
+    sides = archive_sides.unionByName(recent_sides).where("country_code IS NOT NULL")
+    old, recent = "FILTER (WHERE archived)", "FILTER (WHERE NOT archived)"
     # The eras barely overlap. As literals, the shared span reaches both scans before any parsing.
-    first, last = eras.selectExpr(
-        "string(min(if(is_old, NULL, date)))", "string(max(if(is_old, date, NULL)))"
-    ).first()
-    shared = F.col("date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
-    old = archive_sides(impute_gross(convert_to_euros(staged_archive)))
-    sides = old.withColumn("is_old", F.lit(True)).unionByName(
-        staged_recent.withColumn("is_old", F.lit(False))
-    )
-    highest = (
-        sides.where(shared & F.isnotnull("country_code"))
-        .groupBy(*COUNTRY_DATE, "taxes")
-        .agg(
-            *[F.expr(f"max(if(is_old, {key}, NULL)) AS old_{key}") for key in PRODUCT_KEYS],
-            *[F.expr(f"max(if(is_old, NULL, {key})) AS recent_{key}") for key in PRODUCT_KEYS],
-        )
-    )
-    prices = per_product(old_price="old_{}", recent_price="recent_{}")
+    span = sides.selectExpr(f"string(min(date) {recent})", f"string(max(date) {old})").first()
+    shared = F.col("date").between(*[F.lit(end).cast("date") for end in span])
     return (
-        highest.select(*COUNTRY_DATE, "taxes", prices)
-        .dropna(subset=["old_price", "recent_price"])
-        .select(*COUNTRY_DATE, "product", "taxes", "old_price", "recent_price")
+        melt_sides(sides.where(shared), [*COUNTRY_DATE, "taxes", "archived"])
+        .groupBy(*COUNTRY_DATE, product_at("key").alias("product"), "taxes")
+        .agg(F.expr(f"max(price) {old} AS old_price"), F.expr(f"max(price) {recent} AS recent_price"))
+        .dropna()
         .withColumn("difference", difference("recent_price", "old_price"))
         .withColumn("agrees", F.expr("coalesce(difference BETWEEN -0.01 AND 0.01, false)"))
         .withColumn("hidden_by_cutoff", ~before_cutoff())
@@ -59,8 +45,7 @@ def find_formula_mismatches(staged_archive: DataFrame) -> DataFrame:
     return (
         staged_archive.select(*row, measures)
         .where("published_gross IS NOT NULL")
-        # Through a generator, the formula is evaluated once rather than inlined in each comparison.
-        .withColumn("expected_gross", F.explode(F.array(gross_price("net", "excise", "vat"))))
+        .withColumn("expected_gross", once(F.expr(gross_price_sql("net", "excise", "vat"))))
         .where("published_gross <> expected_gross")
         .where((above[0] & above[1]) | (below[0] & below[1]))
         .select(*row, "product", "published_gross", "expected_gross")
@@ -95,7 +80,7 @@ def audit_currency_labels(labelled_sides: DataFrame, countries: DataFrame) -> Da
 def era_overlap_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare the old and the recent source wherever both price the same week."""
     models = PriceModels.of(spark, source_dir)
-    return reconcile_eras(models.staged_archive, models.staged_recent)
+    return reconcile_eras(models.archive_sides, models.recent_sides)
 
 
 def gross_formula_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:

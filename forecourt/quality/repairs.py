@@ -4,36 +4,39 @@ A cell is suspect if it has digits but is no number, or is far from the median o
 it. It gets a proposal only if one of the usual slips, undone, brings it close to that median.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.numbers import NUMBER, lower_median, number
+from forecourt.functions.expressions import once
+from forecourt.functions.numbers import NUMBER, lower_median, number, number_sql
 from forecourt.models.eras import COUNTRY_DATE
-from forecourt.models.long_table import archive_sides
-from forecourt.models.reshape import per_product
+from forecourt.models.reshape import product_at
 from forecourt.models.series import by_country
-from forecourt.products import PRODUCT_KEYS
-from forecourt.sources.tables import ARCHIVE, RECENT, Sources, Tables
+from forecourt.models.sides import archive_sides, recent_sides
+from forecourt.models.staging import both_sides
+from forecourt.products import PRODUCTS
+from forecourt.sources.scratch import materialize
+from forecourt.sources.tables import ARCHIVE, WITH_TAXES, WO_TAXES, Sources, Tables
 
 # Ratios to the local median: beyond the first a price is suspect, within the second it is mended.
 SUSPECT_RATIO, MENDED_RATIO = 1.5, 1.25
 NEARBY_DAYS, MIN_NEARBY_PRICES = 35, 3
 
 # Amounts in national money and in euros are separate series.
-_SIDE = ["source_table", "country_code", "taxes", "price_in_euros"]
+_SIDE = ["country_code", "taxes", "in_euros", "source_table"]
 _FIGURE = r"[-+]?\d[\d.,]*+(?:[eE][-+]?\d+)?"
 
 
 def raw_sides(tables: Tables) -> DataFrame:
     """The price texts of the three raw tables, six to a row, where date and country are known."""
-    old = archive_sides(tables[ARCHIVE], keep=[*COUNTRY_DATE, "price_in_euros"])
-    sides = [old.withColumn("source_table", F.lit(ARCHIVE))]
-    for taxes, name in RECENT.items():
-        labels = [f"'{name}' AS source_table", f"{taxes} AS taxes", "true AS price_in_euros"]
-        sides.append(tables[name].selectExpr(*COUNTRY_DATE, *labels, *PRODUCT_KEYS))
-    return reduce(DataFrame.unionByName, sides).dropna(subset=COUNTRY_DATE)
+    recent = recent_sides(both_sides(tables[WITH_TAXES], tables[WO_TAXES]))
+    return archive_sides(tables[ARCHIVE]).unionByName(recent).dropna(subset=COUNTRY_DATE).selectExpr(
+        f"if(archived, '{ARCHIVE}', if(taxes, '{WITH_TAXES}', '{WO_TAXES}')) AS source_table",
+        *COUNTRY_DATE,
+        "taxes",
+        "in_euros",
+        "prices",
+    )
 
 
 def _is_near(value: Column, ratio: float) -> Column:
@@ -42,24 +45,28 @@ def _is_near(value: Column, ratio: float) -> Column:
 
 def _suspect_days(sides: DataFrame) -> DataFrame:
     """The series and dates that have a suspect cell, with the `local_median` there."""
+    positions = range(len(PRODUCTS))
     # Unreadable digits count as 0, which is far from any median.
-    read = {
-        key: F.coalesce(number(key).cast("double"), F.when(F.col(key).rlike(r"\d"), 0.0))
-        for key in PRODUCT_KEYS
-    }
-    extremes = [F.expr(f"{end}({key}) AS {end}_{key}") for key in read for end in ("min", "max")]
-    days = by_country(sides.withColumns(read).groupBy(*_SIDE, "date").agg(*extremes))
-    series = days.select(*_SIDE, "date", "day", per_product(lowest="min_{}", highest="max_{}"))
-    along = Window.partitionBy(*_SIDE, "product").orderBy("day")
-    nearby = F.expr("collect_list(if(highest > 0, highest, NULL))")
+    read = [
+        rf"nvl(double({number_sql(f'prices[{at}]')}), if(prices[{at}] RLIKE r'\d', 0, NULL)) AS read_{at}"
+        for at in positions
+    ]
+    extremes = ", ".join(
+        f"struct(min(read_{at}) AS lowest, max(read_{at}) AS highest)" for at in positions
+    )
+    days = sides.selectExpr(*_SIDE, "date", *read).groupBy(*_SIDE, "date")
+    along = Window.partitionBy(*_SIDE, "position").orderBy("day")
+    nearby = F.expr("collect_list(if(read.highest > 0, read.highest, NULL))")
+    usual = [_is_near(F.col(f"read.{end}"), SUSPECT_RATIO) for end in ("lowest", "highest")]
     return (
-        series.where("highest IS NOT NULL")
+        by_country(days.agg(F.expr(f"array({extremes}) AS extremes")))
+        .selectExpr(*_SIDE, "date", "day", "posexplode(extremes) AS (position, read)")
+        .where("read.highest IS NOT NULL")
         .withColumn("nearby", nearby.over(along.rangeBetween(-NEARBY_DAYS, NEARBY_DAYS)))
         .where(F.size("nearby") >= MIN_NEARBY_PRICES)
-        # Through a generator, the median is found once rather than inlined in each comparison.
-        .withColumn("local_median", F.explode(F.array(lower_median(F.col("nearby")))))
-        .where(~_is_near(F.col("lowest"), SUSPECT_RATIO) | ~_is_near(F.col("highest"), SUSPECT_RATIO))
-        .select(*_SIDE, "date", "product", "local_median")
+        .withColumn("local_median", once(lower_median("nearby")))
+        .where(~(usual[0] & usual[1]))
+        .select(*_SIDE, "date", "position", "local_median")
     )
 
 
@@ -78,9 +85,9 @@ def _undone() -> dict[str, Column]:
 
 def propose_repairs(sides: DataFrame) -> DataFrame:
     """One row per distinct mistyped cell, with the `proposed_price` and the `slip` that it undoes."""
-    cells = sides.select(*_SIDE, "date", per_product(cell_text="{}"))
     suspects = (
-        cells.join(_suspect_days(sides), [*_SIDE, "date", "product"])
+        sides.join(materialize(_suspect_days(sides)), [*_SIDE, "date"])
+        .withColumns({"product": product_at("key"), "cell_text": F.expr("prices[position]")})
         .groupBy("source_table", *COUNTRY_DATE, "product", "taxes", "cell_text", "local_median")
         .agg(F.count("*").alias("cells"))
         .withColumn("read_price", number("cell_text"))

@@ -4,35 +4,33 @@ The load matches labels to tables by number and headers by exact text. Neither f
 publisher changes something: prices just go to the wrong country or disappear.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.expressions import text_sql
 from forecourt.functions.text import SHEET_MISSING_MARKS
-from forecourt.sheets.blocks import find_blocks, row_day, row_label, with_dated_rows
-from forecourt.sheets.grid import BLOCK_SHEETS, SHEET, in_block_sheet, is_range_header
+from forecourt.sheets.blocks import ROW_DAY, ROW_LABEL, find_blocks, with_dated_rows
+from forecourt.sheets.grid import BELOW_TITLE, IN_BLOCK_SHEET, IS_BLOCK_SHEET, IS_RANGE_HEADER, SHEET
 from forecourt.sheets.headers import Alias, read_aliases
 from forecourt.sources.tables import Sources
 
+_IS_BLOCK_HEADER = f"{IN_BLOCK_SHEET} AND get(cells, 1) = 'Date'"
+
 
 class LayoutError(ValueError):
     """A sheet's labels, header rows and blocks do not line up."""
 
 
-def _is_block_header() -> Column:
-    return in_block_sheet() & (F.get("cells", 1) == "Date")
-
-
 def audit_layout(grid: DataFrame) -> DataFrame:
     """Per block sheet, the numbers of labels, header rows and blocks, and whether they agree."""
-    below_title = F.col("row_idx") > 0
     by_day = (
-        grid.where(F.col("sheet").isin(BLOCK_SHEETS))
-        .groupBy(*SHEET, F.when(below_title, row_day()).alias("day"))
+        grid.where(IS_BLOCK_SHEET)
+        .groupBy(*SHEET, F.expr(f"if({BELOW_TITLE}, {ROW_DAY}, NULL) AS day"))
         .agg(
             F.count("*").alias("rows"),
             F.min("row_idx").alias("first_row"),
-            F.count(F.when(below_title, row_label())).alias("labels"),
-            F.count_if(_is_block_header()).alias("header_rows"),
+            F.expr(f"count_if({BELOW_TITLE} AND {ROW_LABEL} IS NOT NULL) AS labels"),
+            F.expr(f"count_if({_IS_BLOCK_HEADER}) AS header_rows"),
         )
     )
     first_dated = F.when(F.isnotnull("day"), F.col("first_row"))
@@ -59,7 +57,7 @@ def find_header_drift(grid: DataFrame, aliases: list[Alias]) -> DataFrame:
     """Header texts that the alias map lacks, each with the known header fewest edits away."""
     ignored = [*SHEET_MISSING_MARKS, *[alias.header for alias in aliases]]
     unknown = (
-        grid.where(_is_block_header() | is_range_header())
+        grid.where(f"{_IS_BLOCK_HEADER} OR {IS_RANGE_HEADER}")
         .select("workbook_id", F.explode("cells").alias("header"))
         .where(~F.col("header").isin(ignored))
         .groupBy("header")
@@ -68,13 +66,14 @@ def find_header_drift(grid: DataFrame, aliases: list[Alias]) -> DataFrame:
             F.count_distinct("workbook_id").alias("workbook_count"),
         )
     )
-    candidates = F.array(
-        *[
-            F.struct(F.levenshtein("header", F.lit(alias.header)), *map(F.lit, alias))
-            for alias in aliases
-        ]
-    ).cast("array<struct<distance:int, priority:int, header:string, column_name:string>>")
-    return unknown.withColumn("closest", F.array_min(candidates)).select(
+    candidates = ", ".join(
+        f"struct(levenshtein(header, {text_sql(known)}) AS distance, {priority} AS priority, "
+        f"{text_sql(known)} AS header, {text_sql(column_name)} AS column_name)"
+        for priority, known, column_name in aliases
+    )
+    kind = "struct<distance: int, priority: int, header: string, column_name: string>"
+    closest = F.expr(f"array_min(cast(array({candidates}) AS array<{kind}>))")
+    return unknown.withColumn("closest", closest).select(
         *unknown.columns,
         F.col("closest.header").alias("closest_header"),
         F.col("closest.column_name").alias("closest_column"),

@@ -3,157 +3,161 @@
 Each table lists its newest date first, so a table ("block") starts wherever the sheet's first date
 comes up again. Country labels stand apart from the tables and are matched to them by number.
 
-Only narrow marks are ever put in order. The cells reach their blocks by an equi-join on pages of
-the sheet, so even a sheet with a third of all rows is read by all tasks.
+Only narrow marks are ever put in order. The resulting index is stored before the cells are joined
+to it, so that Spark knows its size and shuffles the grid only if the index is large.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import SHEET_MISSING_MARKS, day_of, present
+from forecourt.functions.text import SHEET_MISSING_MARKS, day_sql, present_sql
 from forecourt.operators.groups import has_hot_group, with_group_facts
 from forecourt.operators.ordered import following, previous, scan, sum_before
-from forecourt.sheets.grid import GROSS, HEADER_TO_DATA, NET, SHEET, by_side, cell, in_block_sheet
-from forecourt.sheets.headers import Alias, column_positions, read_aliases, read_by_position
+from forecourt.sheets.grid import (
+    GROSS,
+    HEADER_TO_DATA,
+    IN_BLOCK_SHEET,
+    NET,
+    SHEET,
+    by_side_sql,
+    cell_sql,
+)
+from forecourt.sheets.headers import Alias, column_positions, read_aliases, texts_sql
+from forecourt.sheets.tables import TABLE_COLUMNS, join_rows, read_tables
+from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import Sources
 
-PAGE_ROWS = 256
+# The day in a row's date column, null if the row is not dated.
+ROW_DAY = day_sql("get(cells, 1)")
+# A row's country label. The net sheet has a column for it; the gross one uses the date's.
+ROW_LABEL = by_side_sql(f"if(get(cells, 1) RLIKE '^[A-Z]{{2}}', {cell_sql(1)}, NULL)", cell_sql(0))
 
 
-def row_day() -> Column:
-    """The day in a block sheet's date column, null if the row is not dated."""
-    return day_of(F.get("cells", 1))
-
-
-def row_label() -> Column:
-    """A row's country label. The net sheet has a column for it; the gross one uses the date's."""
-    among_dates = cell(1)
-    return by_side(F.when(among_dates.rlike("^[A-Z]{2}"), among_dates), cell(0))
-
-
-def find_blocks(grid: DataFrame) -> DataFrame:
-    """One row per block: its number, its first and last row, and its labels.
-
-    `label` and `label_row` belong to the label with the block's number; `nearest_label` is the last
-    one between the previous block's start and this block's.
-    """
-    rows = grid.where(in_block_sheet())
+def _markers(grid: DataFrame, is_header: str) -> DataFrame:
+    """The rows that start a block, hold a label or may hold headers, each placed among the others."""
+    rows = grid.where(IN_BLOCK_SHEET)
     hot = has_hot_group(rows, SHEET)
-    marks = rows.select(*SHEET, "row_idx", row_day().alias("day"), row_label().alias("label"))
-    dated_row = F.when(F.isnotnull("day"), F.col("row_idx"))
-    marks = with_group_facts(
-        marks, SHEET, hot=hot, first_day=F.min_by("day", dated_row), last_dated=F.max(dated_row)
+    marks = rows.selectExpr(
+        *SHEET,
+        "row_idx",
+        f"{ROW_DAY} AS day",
+        f"{ROW_LABEL} AS label",
+        f"if({is_header}, cells, NULL) AS cells",
     )
+    dated_row = "if(day IS NULL, NULL, row_idx)"
+    marks = with_group_facts(
+        marks,
+        SHEET,
+        hot=hot,
+        first_day=F.expr(f"min_by(day, {dated_row})"),
+        last_dated=F.expr(f"max({dated_row})"),
+    ).selectExpr("*", "if(day = first_day, row_idx, NULL) AS start_row")
 
-    is_start, is_label = F.col("day") == F.col("first_day"), F.isnotnull("label")
-    start_row = F.when(is_start, F.col("row_idx"))
-    markers = scan(
-        marks.where(is_start | is_label),
+    def placed(name: str) -> Column:
+        return F.expr(f"if({name} IS NULL, NULL, struct(row_idx, {name}))")
+
+    return scan(
+        marks.where("start_row IS NOT NULL OR label IS NOT NULL OR cells IS NOT NULL"),
         SHEET,
         ["row_idx"],
         hot=hot,
-        starts_before=sum_before(is_start),
-        labels_before=sum_before(is_label),
-        next_start=following(start_row),
-        last_start=previous(start_row),
-        last_label=previous(F.when(is_label, F.struct("row_idx", "label"))),
+        starts_before=sum_before(F.isnotnull("start_row")),
+        labels_before=sum_before(F.isnotnull("label")),
+        next_start=following(F.col("start_row")),
+        last_start=previous(F.col("start_row")),
+        last_label=previous(placed("label")),
+        last_header=previous(placed("cells")),
     )
 
-    gap = by_side(GROSS.rows_between_blocks, NET.rows_between_blocks)
-    label_is_own = F.col("last_label.row_idx") > F.zeroifnull("last_start")
-    block = F.struct(
-        F.col("row_idx").alias("start_row"),
-        F.coalesce(F.col("next_start") - gap, F.col("last_dated") + 1).alias("end_row"),
-        F.when(label_is_own, F.col("last_label.label")).alias("nearest_label"),
-    )
-    label = F.struct("label", F.col("row_idx").alias("label_row"))
+
+def find_blocks(grid: DataFrame, is_header: str = "false") -> DataFrame:
+    """One row per block: its number, its header row, its first and last row, and its labels.
+
+    `label` and `label_row` belong to the label with the block's number; `nearest_label` is the last
+    one between the previous block's start and this block's. `cells` are those of the header row, if
+    that meets the SQL condition `is_header`.
+    """
+    gap = by_side_sql(GROSS.rows_between_blocks, NET.rows_between_blocks)
+    block = f"""struct(
+        start_row - {HEADER_TO_DATA} AS header_row,
+        start_row,
+        coalesce(next_start - {gap}, last_dated + 1) AS end_row,
+        if(last_label.row_idx > zeroifnull(last_start), last_label.label, NULL) AS nearest_label,
+        if(last_header.row_idx = start_row - {HEADER_TO_DATA}, last_header.cells, NULL) AS cells)"""
     # One row can be both a start and a label, with a different number in each role.
-    as_start = [F.col("starts_before") + 1, F.when(is_start, block), F.lit(None)]
-    as_label = [F.col("labels_before") + 1, F.lit(None), F.when(is_label, label)]
-    roles = F.stack(F.lit(2), *as_start, *as_label).alias("block_no", "block", "labelled")
+    roles = f"""stack(2,
+        int(starts_before + 1), if(start_row IS NULL, NULL, {block}), NULL,
+        int(labels_before + 1), NULL, if(label IS NULL, NULL, struct(label, row_idx AS label_row))
+    ) AS (block_no, block, labelled)"""
     return (
-        markers.select(*SHEET, roles)
+        _markers(grid, is_header)
+        .selectExpr(*SHEET, roles)
         .groupBy(*SHEET, "block_no")
-        .agg(F.max("block").alias("block"), F.max("labelled").alias("labelled"))
+        .agg(F.expr("max(block) AS block"), F.expr("max(labelled) AS labelled"))
         .where("block IS NOT NULL")
-        .select(*SHEET, F.col("block_no").cast("int"), "labelled.*", "block.*")
-        .withColumn("header_row", F.col("start_row") - HEADER_TO_DATA)
+        .selectExpr(*SHEET, "block_no", "labelled.*", "block.*")
     )
 
 
-def _page(row: str) -> Column:
-    return F.expr(f"{row} div {PAGE_ROWS}")
-
-
-def _join_rows(blocks: DataFrame, rows: DataFrame, how: str = "inner") -> DataFrame:
-    """Join each block to the grid rows from its `start_row` to its `end_row`."""
-    pages = F.sequence(_page("start_row"), _page("greatest(start_row, end_row)"))
-    paged = blocks.withColumn("page", F.explode(pages)).hint("shuffle_hash")
-    rows = rows.withColumnsRenamed({name: f"row_{name}" for name in SHEET})
-    inside = [
-        *[F.col(name) == F.col(f"row_{name}") for name in SHEET],
-        F.col("page") == _page("row_idx"),
-        F.col("row_idx").between(F.col("start_row"), F.col("end_row")),
-    ]
-    return paged.join(rows, inside, how)
-
-
-def _with_row(blocks: DataFrame, rows: DataFrame, row: str, name: str) -> DataFrame:
-    """Add the cells of the sheet row that column `row` points at, null if it is not stored."""
-    pointed = rows.select(*SHEET, F.col("row_idx").alias(row), F.col("cells").alias(name))
-    return blocks.join(pointed.hint("merge"), [*SHEET, row], "left")
-
-
-def _labelled_blocks(grid: DataFrame) -> DataFrame:
-    blocks = find_blocks(grid).where("label IS NOT NULL").withColumnRenamed("label", "country_code")
-    return _with_row(blocks, grid.where(in_block_sheet()), "header_row", "headers")
-
-
 def with_dated_rows(blocks: DataFrame, grid: DataFrame) -> DataFrame:
     """Add `dated_rows`, the number of weekly rows that each block holds."""
-    dated = grid.where(in_block_sheet() & row_day().isNotNull()).select(*SHEET, "row_idx")
-    joined = _join_rows(blocks, dated, "left")
+    dated = grid.where(f"{IN_BLOCK_SHEET} AND {ROW_DAY} IS NOT NULL").select(*SHEET, "row_idx")
+    joined = join_rows(blocks.hint("shuffle_hash"), dated, "left")
     return joined.groupBy(*blocks.columns).agg(F.count("row_idx").alias("dated_rows"))
 
 
-def block_rows(grid: DataFrame, aliases: list[Alias]) -> DataFrame:
-    """Every stored row of a labelled block, with its cells under canonical column names."""
-    blocks = _labelled_blocks(grid).withColumn("positions", column_positions("headers", aliases))
-    return read_by_position(_join_rows(blocks, grid.where(in_block_sheet())))
+def block_tables(grid: DataFrame, aliases: list[Alias]) -> DataFrame:
+    """Every block as a table to read. One that is left without a label has no country."""
+    has_known_header = f"arrays_overlap(cells, {texts_sql(alias.header for alias in aliases)})"
+    named = {"country_code": F.col("label"), "positions": column_positions(aliases)}
+    return find_blocks(grid, has_known_header).withColumns(named).select(*TABLE_COLUMNS)
 
 
 def block_cells(grid: DataFrame, header_aliases: DataFrame) -> DataFrame:
     """Every value of a labelled block that stands under a header, known to the alias map or not."""
-    rows = grid.where(in_block_sheet())
-    blocks = _labelled_blocks(grid).withColumn("units_row", F.col("header_row") + 1)
-    cells = _join_rows(_with_row(blocks, rows, "units_row", "units"), rows).select(
-        "*", F.posexplode("cells").alias("position", "text")
+    rows = grid.where(IN_BLOCK_SHEET)
+    heads = find_blocks(grid).where("label IS NOT NULL").selectExpr(
+        *SHEET,
+        "struct(label AS country_code, start_row, end_row) AS body",
+        "header_row AS start_row",
+        "header_row + 1 AS end_row",
     )
-    described = cells.withColumns(
-        {
-            "header": cell("position", "headers"),
-            "unit": cell("position", "units"),
-            "value": present("text", SHEET_MISSING_MARKS),
-        }
-    ).where("header IS NOT NULL AND value IS NOT NULL")
-    return described.join(header_aliases, "header", "left").select(
-        *SHEET, "row_idx", "position", "country_code", "header", "column_name", "unit", "value"
+    tables = (
+        join_rows(materialize(heads), rows)
+        .groupBy(*SHEET, "body")
+        .agg(
+            F.expr("max(if(row_idx = start_row, cells, NULL)) AS headers"),
+            F.expr("max(if(row_idx = end_row, cells, NULL)) AS units"),
+        )
+        .select(*SHEET, "body.*", "headers", "units")
+    )
+    place = [*SHEET, "row_idx", "position", "country_code"]
+    return (
+        join_rows(materialize(tables), rows)
+        .selectExpr("*", "posexplode(cells) AS (position, text)")
+        .selectExpr(
+            *place,
+            f"{cell_sql('position', 'headers')} AS header",
+            f"{cell_sql('position', 'units')} AS unit",
+            f"{present_sql('text', SHEET_MISSING_MARKS)} AS value",
+        )
+        .where("header IS NOT NULL AND value IS NOT NULL")
+        .join(header_aliases, "header", "left")
+        .select(*place, "header", "column_name", "unit", "value")
     )
 
 
 def block_sheet_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Split the stacked sheets into labelled rows, each table read by its own header."""
     sources = Sources(spark, source_dir)
-    return block_rows(sources["sheet_rows"], read_aliases(sources["header_aliases"]))
+    grid = sources["sheet_rows"].where(IN_BLOCK_SHEET)
+    return read_tables(materialize(block_tables(grid, read_aliases(sources["header_aliases"]))), grid)
 
 
 def sheet_block_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """Index the country tables of every stacked sheet: label, header row, first and last row."""
     grid = Sources(spark, source_dir)["sheet_rows"]
-    blocks = find_blocks(grid).select(
-        *SHEET, "block_no", "label", "label_row", "header_row", "start_row", "end_row"
-    )
-    return with_dated_rows(blocks, grid)
+    return with_dated_rows(find_blocks(grid).drop("nearest_label", "cells"), grid)
 
 
 def sheet_cells_long(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,13 +1,11 @@
 """The cell grid of the history workbooks and the fixed layout of their four price sheets.
 
-A grid has one row per sheet row: `workbook_id`, `sheet`, `row_idx` and the text array `cells`.
+A grid has one row per sheet row: `workbook_id`, `sheet`, `row_idx` and the text array `cells`. The
+conditions on its rows are SQL text.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from forecourt.functions.text import SHEET_MISSING_MARKS, present_sql
 
 SHEET = ["workbook_id", "sheet"]
@@ -28,35 +26,22 @@ NET = SideLayout("Prices wo taxes, per CTR", 7, "Prices wo taxes, UK", 7)
 HEADER_TO_DATA = 2
 RANGE_DATA_ROWS = 790
 
-BLOCK_SHEETS = [GROSS.block_sheet, NET.block_sheet]
-RANGE_SHEETS = [GROSS.range_sheet, NET.range_sheet]
-
-
-def cell_sql(position: int | str, cells: str = "cells") -> str:
-    """SQL for the cell at a position from 0; null if it is beyond the row or a missing mark."""
-    return present_sql(f"get({cells}, {position})", SHEET_MISSING_MARKS)
-
-
-def cell(position: int | str, cells: str = "cells") -> Column:
-    return F.expr(cell_sql(position, cells))
+IS_BLOCK_SHEET = f"sheet IN ('{GROSS.block_sheet}', '{NET.block_sheet}')"
+IS_RANGE_SHEET = f"sheet IN ('{GROSS.range_sheet}', '{NET.range_sheet}')"
+IS_GROSS_SHEET = f"sheet IN ('{GROSS.block_sheet}', '{GROSS.range_sheet}')"
+IS_PRICE_SHEET = f"({IS_BLOCK_SHEET} OR {IS_RANGE_SHEET})"
+BELOW_TITLE = "row_idx > 0"
+IN_BLOCK_SHEET = f"{IS_BLOCK_SHEET} AND {BELOW_TITLE}"
 
 
-def is_gross_sheet() -> Column:
-    return F.col("sheet").isin(GROSS.block_sheet, GROSS.range_sheet)
+def by_side_sql(gross: str | int, net: str | int) -> str:
+    return f"if({IS_GROSS_SHEET}, {gross}, {net})"
 
 
-def by_side(gross: Column | int, net: Column | int) -> Column:
-    return F.when(is_gross_sheet(), gross).otherwise(net)
+RANGE_HEADER_ROW = by_side_sql(GROSS.range_header_row, NET.range_header_row)
+IS_RANGE_HEADER = f"{IS_RANGE_SHEET} AND row_idx = {RANGE_HEADER_ROW}"
 
 
-def in_block_sheet() -> Column:
-    """Rows of the block sheets below their title row."""
-    return F.col("sheet").isin(BLOCK_SHEETS) & (F.col("row_idx") > 0)
-
-
-def range_header_row() -> Column:
-    return by_side(GROSS.range_header_row, NET.range_header_row)
-
-
-def is_range_header() -> Column:
-    return F.col("sheet").isin(RANGE_SHEETS) & (F.col("row_idx") == range_header_row())
+def cell_sql(position: int | str, cells: str = "cells") -> str:
+    """The cell at a position from 0; null if it is beyond the row or a missing mark."""
+    return present_sql(f"get({cells}, {position})", SHEET_MISSING_MARKS)

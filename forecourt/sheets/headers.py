@@ -1,12 +1,14 @@
 """Reading a table's rows by its own header row."""
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.expressions import text_sql
 from forecourt.products import RECENT_NUMBERS
-from forecourt.sheets.grid import SHEET, cell_sql, is_gross_sheet
+from forecourt.sheets.grid import IS_GROSS_SHEET, SHEET, cell_sql
 
 # The alias map is hand-written configuration. A table beyond this size is taken for a mistake.
 MAX_ALIASES = 10_000
@@ -23,35 +25,36 @@ class Alias(NamedTuple):
 
 def read_aliases(header_aliases: DataFrame) -> list[Alias]:
     """The map from header texts to columns, preferred headers first."""
-    rows = header_aliases.select(*Alias._fields).limit(MAX_ALIASES + 1).collect()
+    rows = header_aliases.select(*Alias._fields).head(MAX_ALIASES + 1)
     if len(rows) > MAX_ALIASES:
         raise ValueError(f"header_aliases has more than {MAX_ALIASES} rows")
     return sorted(Alias(*row) for row in rows)
 
 
-def column_positions(headers: str, aliases: list[Alias]) -> Column:
-    """A struct with, for each column, the positions that feed it: by priority, then left to right.
+def texts_sql(texts: Iterable[str]) -> str:
+    return f"cast(array({', '.join(map(text_sql, texts))}) AS array<string>)"
 
-    It is worked out once per table, so that data rows only have to index their cells.
+
+def column_positions(aliases: list[Alias]) -> Column:
+    """For a row's `cells` as headers, a struct of the positions that feed each column.
+
+    Positions go by priority, then from left to right. They are worked out once per table, so that
+    data rows only have to index their cells.
     """
 
-    def positions(column_name: str) -> Column:
+    def positions(column_name: str) -> str:
         known = [alias for alias in aliases if alias.column_name == column_name]
-        entries = [F.lit(part) for alias in known for part in (alias.header, alias.priority)]
-        priorities = F.create_map(*entries).cast("map<string,int>")
-        found = F.transform(
-            headers,
-            lambda header, at: F.struct(
-                F.try_element_at(priorities, header).alias("priority"), at.alias("position")
-            ),
-        )
-        return F.sort_array(F.filter(found, lambda each: each["priority"].isNotNull()))["position"]
+        entries = ", ".join(f"{text_sql(alias.header)}, {alias.priority}" for alias in known)
+        priority = f"try_element_at(cast(map({entries}) AS map<string, int>), header)"
+        found = f"transform(cells, (header, at) -> struct({priority} AS priority, at AS position))"
+        return f"sort_array(filter({found}, each -> each.priority IS NOT NULL)).position"
 
-    return F.struct(*[positions(name).alias(field) for name, field in _FIELDS.items()])
+    fields = ", ".join(f"{positions(name)} AS {field}" for name, field in _FIELDS.items())
+    return F.expr(f"struct({fields})")
 
 
-def read_by_position(rows: DataFrame) -> DataFrame:
-    """Turn grid rows that carry `positions` and a `country_code` into named text columns.
+def read_by_position(rows: DataFrame, *carry: str) -> DataFrame:
+    """Turn grid rows that have `positions` and a `country_code` into named text columns.
 
     Each column takes the first cell that is not missing among its positions.
     """
@@ -61,5 +64,7 @@ def read_by_position(rows: DataFrame) -> DataFrame:
         of_several = f"get(array_compact(transform({at}, at -> {cell_sql('at')})), 0)"
         return f"if(size({at}) > 1, {of_several}, {cell_sql(f'get({at}, 0)')}) AS {field}"
 
-    fields = [F.expr(first_present(field)) for field in _FIELDS.values()]
-    return rows.select(*SHEET, "row_idx", is_gross_sheet().alias("taxes"), "country_code", *fields)
+    fields = map(first_present, _FIELDS.values())
+    return rows.selectExpr(
+        *SHEET, "row_idx", f"{IS_GROSS_SHEET} AS taxes", "country_code", *fields, *carry
+    )

@@ -8,6 +8,7 @@ gives the units. Captions belong to the table below them, and the shortest one i
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.expressions import once
 from forecourt.functions.text import SHEET_MISSING_MARKS, present_sql
 from forecourt.operators.groups import has_hot_group
 from forecourt.operators.ordered import following, previous, scan, sum_before
@@ -39,8 +40,7 @@ def _alias_of(header: Column, aliases: list[Alias]) -> Column:
 def classify_rows(grid: DataFrame, aliases: list[Alias]) -> DataFrame:
     """The `kind` of every row that is not blank. Only rows without data keep their cells."""
     present = f"transform(cells, text -> {present_sql('text', SHEET_MISSING_MARKS)})"
-    # Through a generator, each of these is evaluated once however often it is used below.
-    measured = grid.withColumn("cells", F.explode(F.array(F.expr(present)))).selectExpr(
+    measured = grid.withColumn("cells", once(F.expr(present))).selectExpr(
         "*",
         f"""stack(1,
             array_compact(cells),

@@ -1,37 +1,38 @@
 """Sheets that hold one country's table at a fixed place."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forecourt.sheets.grid import (
+    GROSS,
     HEADER_TO_DATA,
+    IS_RANGE_HEADER,
+    IS_RANGE_SHEET,
+    NET,
     RANGE_DATA_ROWS,
-    RANGE_SHEETS,
+    RANGE_HEADER_ROW,
     SHEET,
-    is_range_header,
-    range_header_row,
 )
-from forecourt.sheets.headers import Alias, column_positions, read_aliases, read_by_position
+from forecourt.sheets.headers import Alias, column_positions, read_aliases
+from forecourt.sheets.tables import TABLE_COLUMNS, read_tables
 from forecourt.sources.tables import Sources
 
 
-def range_rows(workbooks: DataFrame, grid: DataFrame, aliases: list[Alias]) -> DataFrame:
-    """Every stored row in the data range of the listed workbooks, under canonical column names."""
-    headers = grid.where(is_range_header()).select(
-        *SHEET, column_positions("cells", aliases).alias("positions")
+def range_tables(workbooks: DataFrame, grid: DataFrame, aliases: list[Alias]) -> DataFrame:
+    """The data range of both such sheets of each listed workbook, whether or not it has headers."""
+    headers = grid.where(IS_RANGE_HEADER).withColumn("positions", column_positions(aliases))
+    sheets = f"explode(array('{GROSS.range_sheet}', '{NET.range_sheet}')) AS sheet"
+    start_row = f"bigint({RANGE_HEADER_ROW} + {HEADER_TO_DATA})"
+    return (
+        workbooks.selectExpr("workbook_id", "range_code AS country_code", sheets)
+        .selectExpr("*", f"{start_row} AS start_row", f"{start_row} + {RANGE_DATA_ROWS - 1} AS end_row")
+        .join(headers, SHEET, "left")
+        .select(*TABLE_COLUMNS)
     )
-    tables = workbooks.select(
-        "workbook_id",
-        F.col("range_code").alias("country_code"),
-        F.explode(F.lit(RANGE_SHEETS)).alias("sheet"),
-    ).join(headers, SHEET, "left")
-    data_row = F.col("row_idx") - range_header_row() - HEADER_TO_DATA
-    rows = grid.where(F.col("sheet").isin(RANGE_SHEETS) & data_row.between(0, RANGE_DATA_ROWS - 1))
-    return read_by_position(rows.join(tables.hint("shuffle_hash"), SHEET))
 
 
 def range_sheet_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Read each single-country sheet's fixed row range, tagged with the workbook's country."""
     sources = Sources(spark, source_dir)
-    aliases = read_aliases(sources["header_aliases"])
-    return range_rows(sources["workbooks"], sources["sheet_rows"], aliases)
+    grid = sources["sheet_rows"].where(IS_RANGE_SHEET)
+    tables = range_tables(sources["workbooks"], grid, read_aliases(sources["header_aliases"]))
+    return read_tables(tables, grid)

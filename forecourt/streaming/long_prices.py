@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.functions.numbers import numbers
 from forecourt.models.eras import COUNTRY_DATE
 from forecourt.models.long_table import LONG_COLUMNS, label_countries, long_rows
+from forecourt.models.sides import recent_sides
 from forecourt.operators.groups import attach
-from forecourt.products import RECENT_NUMBERS
 from forecourt.sources.dataset import Dataset, Version, by_period, open_target, partitions_of
 from forecourt.sources.tables import COUNTRIES, UPDATES, Sources
 from forecourt.streaming.runner import run_stream
@@ -15,15 +14,14 @@ SUBMITTED_PRICES = "submitted_long_prices"
 
 
 def submitted_sides(updates: DataFrame, countries: DataFrame) -> DataFrame:
-    """The dated submissions with their numbers and country labels. It works on streams too."""
+    """The dated submissions as labelled sides. It works on streams too."""
     submitted = updates.where("date IS NOT NULL AND NOT withdrawn")
-    sides = submitted.select(*COUNTRY_DATE, "taxes", *numbers(RECENT_NUMBERS))
-    return label_countries(sides, countries)
+    return label_countries(recent_sides(submitted), countries)
 
 
 def stage_new_rows(sides: DataFrame, dataset: Dataset) -> dict[str, Version]:
     """Stage the table with those long rows of the batch that its partitions do not hold yet."""
-    rows = long_rows(sides)
+    rows = long_rows(sides).distinct()
     if stored := dataset.versions.get(SUBMITTED_PRICES):
         nearby = dataset.read(stored.only(partitions_of(sides, stored.layout)))
         # Narrowing the stored rows to the batch's country weeks keeps the others out of the shuffle.

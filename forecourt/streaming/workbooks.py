@@ -29,7 +29,7 @@ def stage_landed(
         notices = notices.join(dataset[WORKBOOK_VERDICTS], "workbook_id", "left_anti")
     landed = materialize(notices.distinct())
     load = WorkbookLoad(landed, grid.join(landed, "workbook_id", "left_semi"), aliases)
-    verdicts = dataset.stage_append(WORKBOOK_VERDICTS, load.verdicts)
+    verdicts = dataset.stage_append(WORKBOOK_VERDICTS, load.verdicts())
 
     promoted = newest_editions(dataset.read(verdicts)).join(landed, "workbook_id", "left_semi")
     rows, publishers = load.rows_of(promoted, "publisher_id"), promoted.select("publisher_id")
