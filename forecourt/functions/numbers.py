@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 NUMBER = "decimal(38,9)"
 
 _MANTISSA = r"(?:\d++\.?+\d*+|\.\d++)"
-_CASTABLE = rf"^\s*+[+-]?+(?![0.]++[eE]){_MANTISSA}(?:[eE][+-]?+0*\d{{1,5}})?+\s*+\z"
+_ANY_FORM = rf"\s*+[+-]?+(?![0.]++[eE]){_MANTISSA}(?:[eE][+-]?+0*\d{{1,5}})?+\s*+"
+# The usual form is tried first, because it is much quicker to match.
+_CASTABLE = rf"^(?:\d+\.\d+|{_ANY_FORM})\z"
 # Zero with an exponent, or an exponent so low that nothing is left. The cast refuses these.
 _VANISHING = rf"^\s*+[+-]?+(?={_MANTISSA}[eE])(?:[0.]++[eE][+-]?+|[\d.]++[eE]-)\d++\s*+\z"
 

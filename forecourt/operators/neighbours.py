@@ -7,7 +7,6 @@ reaches. Every task works on one cell, and keeps only the best few candidates pe
 
 import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -74,35 +73,41 @@ def _closest(visitors: pd.DataFrame, residents: pd.DataFrame, count: int) -> tup
     return np.concatenate(positions), np.concatenate(distances)
 
 
-def _settle(tree: CellTree, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for points in batches:
-        yield points.assign(home=tree.home(np.stack(points["vector"])))
+def _visits(points: DataFrame, tree: CellTree, count: int) -> DataFrame:
+    """One row per point and `cell` that it has to search, with its `home` cell and its `radius`."""
 
+    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(home=tree.home(np.stack(batch["vector"])))
 
-def _plan_visits(tree: CellTree, count: int, residents: pd.DataFrame) -> pd.DataFrame:
-    _, distances = _closest(residents, residents, count + 1)
-    radii = distances[:, -1] + (_MARGIN if len(residents) > count else np.inf)
-    at, cells = tree.reach(np.stack(residents["vector"]), radii)
-    return residents.iloc[at].assign(cell=cells, radius=radii[at])
+    def set_out(residents: pd.DataFrame) -> pd.DataFrame:
+        _, distances = _closest(residents, residents, count + 1)
+        radii = distances[:, -1] + (_MARGIN if len(residents) > count else np.inf)
+        at, cells = tree.reach(np.stack(residents["vector"]), radii)
+        return residents.iloc[at].assign(cell=cells, radius=radii[at])
 
-
-def _receive(count: int, visitors: pd.DataFrame) -> pd.DataFrame:
-    residents = visitors[visitors["home"] == visitors["cell"]].sort_values("id")
-    if residents.empty:
-        return pd.DataFrame()
-    positions, distances = _closest(visitors, residents, count + 1)
-    at, place = np.nonzero(distances <= visitors[["radius"]].to_numpy())
-    return pd.DataFrame(
-        {
-            "id": visitors["id"].to_numpy()[at],
-            "neighbour": residents["id"].to_numpy()[positions[at, place]],
-            "distance": distances[at, place],
-        }
-    )
+    settled = "id string, vector array<double>, home bigint"
+    homes = points.select("id", "vector").mapInPandas(settle, settled).groupBy("home")
+    return homes.applyInPandas(set_out, f"{settled}, cell bigint, radius double")
 
 
 def _search(points: DataFrame, count: int, cell_size: int) -> DataFrame:
     """Candidate pairs that include each point's `count` nearest others."""
+
+    def receive(visitors: pd.DataFrame) -> pd.DataFrame:
+        residents = visitors[visitors["home"] == visitors["cell"]].sort_values("id")
+        if residents.empty:
+            return pd.DataFrame()
+        positions, distances = _closest(visitors, residents, count + 1)
+        at, place = np.nonzero(distances <= visitors[["radius"]].to_numpy())
+        return pd.DataFrame(
+            {
+                "id": visitors["id"].to_numpy()[at],
+                "neighbour": residents["id"].to_numpy()[positions[at, place]],
+                "distance": distances[at, place],
+            }
+        )
+
     found = "id string, neighbour string, distance double"
     total = points.count()
     if not total:
@@ -110,16 +115,8 @@ def _search(points: DataFrame, count: int, cell_size: int) -> DataFrame:
     depth = min((total // cell_size).bit_length(), _MAX_DEPTH)
     sample = points.orderBy(F.xxhash64("id")).select("vector").head(_SAMPLE_PER_CELL << depth)
     tree = CellTree(np.array([row.vector for row in sample]), depth)
-    settled = "id string, vector array<double>, home bigint"
-    return (
-        points.select("id", "vector")
-        .mapInPandas(partial(_settle, tree), settled)
-        .groupBy("home")
-        .applyInPandas(partial(_plan_visits, tree, count), f"{settled}, cell bigint, radius double")
-        .groupBy("cell")
-        .applyInPandas(partial(_receive, count), found)
-        .where("id <> neighbour")
-    )
+    cells = _visits(points, tree, count).groupBy("cell")
+    return cells.applyInPandas(receive, found).where("id <> neighbour")
 
 
 def nearest_neighbours(points: DataFrame, count: int, cell_size: int = 256) -> DataFrame:

@@ -20,6 +20,10 @@ def _texts() -> dict[str, str]:
     return {file.stem: re.sub(r"(?m)^--.*\n", "", file.read_text("utf-8")).strip() for file in files}
 
 
+def statement_names() -> list[str]:
+    return sorted(_texts())
+
+
 def _filled_in(use: re.Match) -> str:
     if use[1] == "afresh":
         return statement(use[2])

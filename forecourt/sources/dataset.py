@@ -82,7 +82,7 @@ class Version:
 
 
 class Dataset:
-    """The tables under one path, as of the moment of opening or of this object's last commit."""
+    """The tables under one path, as they were when it was opened, plus its own commits."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -189,12 +189,12 @@ class Dataset:
             overtaken = [name for name in tables if versions.get(name) != self.versions.get(name)]
             if overtaken:
                 raise ConcurrentWriteError(f"{', '.join(overtaken)} changed in {self.path}")
-            versions = {name: each for name, each in {**versions, **tables}.items() if each}
-            recorded = {**recorded, **(progress or {})}
-            described = {name: asdict(each) for name, each in versions.items()}
-            state = json.dumps({"tables": described, "progress": recorded})
-            self._folder.publish_text(_commit_file(commits + 1), state)
-            self.commits, self.versions, self.progress = commits + 1, versions, recorded
+            described = {name: asdict(each) for name, each in {**versions, **tables}.items() if each}
+            state = {"tables": described, "progress": {**recorded, **(progress or {})}}
+            self._folder.publish_text(_commit_file(commits + 1), json.dumps(state))
+            self.commits = commits + 1
+            self.versions = {name: each for name, each in {**self.versions, **tables}.items() if each}
+            self.progress = {**self.progress, **(progress or {})}
 
     def replace(self, name: str, rows: DataFrame, layout: Layout = FLAT) -> DataFrame:
         """Replace one table whole, wait for the write and return the stored rows."""

@@ -11,6 +11,7 @@ import zlib
 from collections.abc import Iterator
 from itertools import islice
 from typing import NamedTuple
+from xml.parsers.expat import ExpatError
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +36,17 @@ _ENTRY = pa.schema(
     }
 )
 _ENTRIES_PER_BATCH = 1024
-_DAMAGE = (ValueError, LookupError, EOFError, RuntimeError, struct.error, zipfile.BadZipFile, zlib.error)
+# What unpacking a damaged, encrypted or foreign file can raise.
+_DAMAGE = (
+    EOFError,
+    ExpatError,
+    LookupError,
+    RuntimeError,
+    ValueError,
+    struct.error,
+    zipfile.BadZipFile,
+    zlib.error,
+)
 
 # The numbers of the built-in date and time formats.
 _DATE_FORMATS = [*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)]

@@ -6,6 +6,7 @@ import zipfile
 from collections.abc import Iterator
 from functools import partial, reduce
 from typing import IO
+from xml.parsers import expat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,9 @@ def unpack(content: bytes) -> Iterator[tuple]:
         if _BOOK not in package.namelist():
             raise ValueError("no workbook in the file")
         for name in package.namelist():
+            if name.endswith((".xml", ".rels")):
+                # Spark would quietly read damaged XML as null.
+                expat.ParserCreate().ParseFile(io.BufferedReader(package.open(name), _PIECE_BYTES))
             if name in (_BOOK, _LINKS, _STYLES):
                 yield "xml", name, 0, None, None, package.read(name).decode("utf-8-sig")
             elif name.startswith((_STRINGS, _SHEETS)) and name.endswith(".xml"):
