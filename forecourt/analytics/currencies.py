@@ -9,6 +9,7 @@ from forecourt.functions.numbers import ratio, strays
 from forecourt.models.eras import COUNTRY_DATE
 from forecourt.models.graph import PriceModels
 from forecourt.models.reshape import product_at
+from forecourt.models.series import by_date
 from forecourt.models.sides import has_price, melt_sides
 from forecourt.operators.groups import attach, has_hot_group, with_group_facts
 from forecourt.operators.ranks import MEDIAN, quantile, tally
@@ -24,9 +25,8 @@ def currency_rates(staged: DataFrame, countries: DataFrame) -> DataFrame:
         .join(countries.select("country_code", "currency_code"), "country_code")
     )
     key, hot = ["currency_code", "date"], has_hot_group(staged, ["date"])
-    counted = with_group_facts(
-        tally(rates, key, "quoted", hot=hot), key, hot=hot, rate=quantile("quoted", MEDIAN)
-    )
+    counted = tally(rates if hot else by_date(rates), key, "quoted", hot=hot)
+    counted = with_group_facts(counted, key, hot=hot, rate=quantile("quoted", MEDIAN))
     dissents = strays("quoted", Fraction(1, 100), "rate")
     return counted.groupBy(*key).agg(
         F.sum("copies").alias("countries"),

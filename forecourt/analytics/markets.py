@@ -9,54 +9,58 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import week_of
 from forecourt.functions.numbers import ratio
-from forecourt.models.country_prices import SERIES, quotes, quotes_by_country
+from forecourt.models.country_prices import PRODUCT_AND_SIDE, SERIES, named, per_measure, positive
 from forecourt.models.graph import PriceModels
+from forecourt.models.series import by_country, by_date, by_week
 from forecourt.operators.ranks import MEDIAN, quantile, ranked, tally
+from forecourt.products import PRICE_COLUMNS
 from forecourt.sources.scratch import materialize
 
-MARKET = ["date", "product_name", "taxes"]
+MARKET = ["date", "measure"]
+
+
+def _offers(grid: DataFrame) -> DataFrame:
+    return grid.select("date", "country_code", per_measure(price="{}")).where("price > 0")
 
 
 def rank_countries(grid: DataFrame, *, hot: bool) -> DataFrame:
     """Each price's rank in its market, its ratio to the market mean and its rank a week earlier."""
-    if hot:
-        # Split markets read the grid three times: for the means, for the ranks and for the rows.
-        grid = materialize(grid)
-    price = F.col("price").cast("double")
-    offers = quotes(grid).select(*MARKET, "country_code", "price")
-    compared = ranked(offers, MARKET, "price", hot=hot, countries=F.count("*"), mean=F.avg(price))
+    # Split markets read the grid three times: for the means, for the ranks and for the rows.
+    offers = _offers(materialize(grid) if hot else by_date(grid))
+    mean = F.avg(F.col("price").cast("double"))
+    compared = ranked(offers, MARKET, "price", hot=hot, countries=F.count("*"), mean=mean)
     week_before = Window.partitionBy(*SERIES).orderBy(F.unix_date("date")).rangeBetween(-7, -7)
-    return compared.select(
-        *offers.columns,
-        F.col("rank").alias("price_rank"),
+    return named(compared.withColumn("previous_rank", F.max("rank").over(week_before))).selectExpr(
+        "date",
+        *PRODUCT_AND_SIDE,
+        "country_code",
+        "price",
+        "rank AS price_rank",
         "countries",
-        (price / F.col("mean")).alias("ratio_to_mean"),
-        F.max("rank").over(week_before).alias("previous_rank"),
+        "double(price) / mean AS ratio_to_mean",
+        "previous_rank",
     )
 
 
 def dispersion(grid: DataFrame, *, hot: bool) -> DataFrame:
     """Exact deciles, median and extremes of each market, and the countries at the extremes."""
-    counted = tally(quotes(grid), MARKET, "price", F.min("country_code").alias("country"), hot=hot)
-    is_cheapest = F.col("below") == 0
-    is_dearest = F.col("below") + F.col("copies") == F.col("peers")
-    return (
-        counted.groupBy(*MARKET)
-        .agg(
-            F.sum("copies").alias("countries"),
-            F.min("price").alias("min_price"),
-            quantile("price", Fraction(1, 10)).alias("p10"),
-            quantile("price", MEDIAN).alias("median"),
-            quantile("price", Fraction(9, 10)).alias("p90"),
-            F.max("price").alias("max_price"),
-            F.min(F.when(is_cheapest, F.col("country"))).alias("cheapest_country"),
-            F.min(F.when(is_dearest, F.col("country"))).alias("dearest_country"),
-            F.expr("sum(double(price) * copies) / sum(copies) AS mean_price"),
-        )
-        .withColumn("spread_ratio", ratio("p90", "p10"))
-    )
+    offers = _offers(grid if hot else by_date(grid))
+    counted = tally(offers, MARKET, "price", F.min("country_code").alias("country"), hot=hot)
+    figures = {
+        "countries": F.sum("copies"),
+        "min_price": F.min("price"),
+        "p10": quantile("price", Fraction(1, 10)),
+        "median": quantile("price", MEDIAN),
+        "p90": quantile("price", Fraction(9, 10)),
+        "max_price": quantile("price", Fraction(1)),
+        "cheapest_country": F.expr("min(country) FILTER (WHERE below = 0)"),
+        "dearest_country": F.expr("min(country) FILTER (WHERE below + copies = peers)"),
+        "mean_price": F.expr("sum(double(price) * copies) / sum(copies)"),
+    }
+    markets = counted.groupBy(*MARKET).agg(*[figure.alias(name) for name, figure in figures.items()])
+    spread_ratio = ratio("p90", "p10").alias("spread_ratio")
+    return named(markets).select("date", *PRODUCT_AND_SIDE, *figures, spread_ratio)
 
 
 def chained_index(grid: DataFrame) -> DataFrame:
@@ -65,29 +69,29 @@ def chained_index(grid: DataFrame) -> DataFrame:
     Every country's moves are added up by the week that they start from. The latest such week is
     the only one that can be the market's previous week, so no join with a calendar is needed.
     """
-    product = ["product_name", "taxes"]
-    own_weeks = Window.partitionBy(*SERIES).orderBy("week")
+    earlier = "lag({}) IGNORE NULLS OVER (PARTITION BY country_code ORDER BY date)".format
     moves = (
-        quotes_by_country(grid)
-        .groupBy(*SERIES, week_of("date").alias("week"))
-        .agg(F.max(F.col("price").cast("double")).alias("price"))
-        .select(
-            *product,
-            "week",
-            F.lag("week").over(own_weeks).alias("since"),
-            F.log(F.col("price") / F.lag("price").over(own_weeks)).alias("move"),
+        by_country(by_week(positive(grid, "double")))
+        .groupBy("country_code", "date")
+        .agg(*[F.expr(f"ln(max({name})) AS {name}") for name in PRICE_COLUMNS])
+        .selectExpr(
+            "*",
+            *[f"{earlier(name)} AS {name}_before" for name in PRICE_COLUMNS],
+            *[f"{earlier(f'nvl2({name}, date, NULL)')} AS {name}_since" for name in PRICE_COLUMNS],
         )
-        .groupBy(*product, "week", "since")
-        .agg(F.count("move").alias("countries"), F.avg("move").alias("move"))
-        .groupBy(*product, "week")
-        .agg(F.max(F.struct("since", "countries", "move")).alias("step"))
+        .select("date", per_measure(log="{}", before="{}_before", since="{}_since"))
+        .where("log IS NOT NULL")
+        .groupBy("measure", F.col("date").alias("week"), "since")
+        .agg(F.expr("count(before) AS countries"), F.expr("avg(log - before) AS move"))
+        .groupBy("measure", "week")
+        .agg(F.expr("max(struct(since, countries, move)) AS step"))
     )
-    # From here on there is one row per product, tax side and calendar week.
-    all_weeks = Window.partitionBy(*product).orderBy("week")
+    # From here on there is one row per measure and calendar week.
+    all_weeks = Window.partitionBy("measure").orderBy("week")
     linked = F.when(F.col("step.since") == F.lag("week").over(all_weeks), F.col("step"))
     move = F.zeroifnull("step.move")
-    return moves.withColumn("step", linked).select(
-        *product,
+    return named(moves.withColumn("step", linked)).select(
+        *PRODUCT_AND_SIDE,
         "week",
         F.zeroifnull("step.countries").alias("matched"),
         F.exp(move).alias("link"),

@@ -4,37 +4,42 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import difference, lower_median
-from forecourt.models.country_prices import SERIES, quotes_by_country
+from forecourt.models.country_prices import PRODUCT_AND_SIDE, SERIES, named, per_measure, positive
 from forecourt.models.graph import PriceModels
+from forecourt.models.series import by_country
+from forecourt.products import PRICE_COLUMNS
 
 PERIODS = ("month", "quarter", "year")
 
 
 def price_board(grid: DataFrame) -> DataFrame:
     """Per series its last price, the one before it and the range of its last 52 weeks."""
-    newest_first = Window.partitionBy(*SERIES).orderBy(F.desc("date"))
-    recent = F.col("days_old") < 52 * 7
-    last, before = (f"max(if(place = {place}, price, NULL))" for place in (1, 2))
-    return (
-        quotes_by_country(grid)
-        .withColumns(
-            {
-                "place": F.row_number().over(newest_first),
-                "days_old": F.datediff(F.first("date").over(newest_first), "date"),
-            }
-        )
-        .where(recent | (F.col("place") == 2))
-        .groupBy(*SERIES, "country_name", "price_units")
+    history = "PARTITION BY country_code ORDER BY date"
+    whole_history = f"{history} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    days = by_country(positive(grid)).selectExpr(
+        "*",
+        *[f"max(nvl2({x}, day, NULL)) OVER ({whole_history}) AS {x}_last" for x in PRICE_COLUMNS],
+        *[f"lead(nvl2({x}, day, NULL)) IGNORE NULLS OVER ({history}) AS {x}_next" for x in PRICE_COLUMNS],
+    )
+    placed = per_measure(price="{}", age="{}_last - day", is_previous="{}_next = {}_last")
+    recent = f"age < {52 * 7}"
+    last, before = (f"max(price) FILTER (WHERE {which})" for which in ("age = 0", "is_previous"))
+    board = (
+        days.select("country_code", "country_name", "date", placed)
+        .where(f"price IS NOT NULL AND ({recent} OR is_previous)")
+        .groupBy(*SERIES, "country_name")
         .agg(
             F.max("date").alias("date"),
             F.expr(last).alias("price"),
-            F.expr("max(if(place = 2, date, NULL))").alias("previous_date"),
+            F.expr("max(date) FILTER (WHERE is_previous)").alias("previous_date"),
             F.expr(before).alias("previous_price"),
             difference(last, before).alias("change"),
-            F.min(F.when(recent, F.col("price"))).alias("low_52_weeks"),
-            F.max(F.when(recent, F.col("price"))).alias("high_52_weeks"),
+            F.expr(f"min(price) FILTER (WHERE {recent})").alias("low_52_weeks"),
+            F.expr(f"max(price) FILTER (WHERE {recent})").alias("high_52_weeks"),
         )
     )
+    figures = board.drop(*SERIES, "country_name").columns
+    return named(board).select("country_code", *PRODUCT_AND_SIDE, "country_name", "price_units", *figures)
 
 
 def period_averages(grid: DataFrame) -> DataFrame:
@@ -42,11 +47,17 @@ def period_averages(grid: DataFrame) -> DataFrame:
 
     Prices are added up once, by country and month; the five coarser groupings combine those sums.
     """
-    months = quotes_by_country(grid).groupBy(*SERIES, F.trunc("date", "month").alias("month")).agg(
-        F.count("*").alias("prices"),
-        F.sum(F.col("price").cast("double")).alias("total"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
+    months = (
+        by_country(positive(grid))
+        .select("country_code", F.trunc("date", "month").alias("month"), per_measure(price="{}"))
+        .where("price IS NOT NULL")
+        .groupBy(*SERIES, "month")
+        .agg(
+            F.count("*").alias("prices"),
+            F.sum(F.col("price").cast("double")).alias("total"),
+            F.min("price").alias("min_price"),
+            F.max("price").alias("max_price"),
+        )
     )
     groupings = [
         f"'{period}', trunc(month, '{period}'), {scope}"
@@ -54,37 +65,35 @@ def period_averages(grid: DataFrame) -> DataFrame:
         for scope in ("country_code", "NULL")
     ]
     stacked = f"stack({len(groupings)}, {', '.join(groupings)}) AS (period, period_start, scope)"
-    return (
-        months.selectExpr("*", stacked)
-        .groupBy("period", "period_start", "product_name", "taxes", F.col("scope").alias("country_code"))
-        .agg(
-            F.sum("prices").alias("prices"),
-            (F.sum("total") / F.sum("prices")).alias("mean_price"),
-            F.min("min_price").alias("min_price"),
-            F.max("max_price").alias("max_price"),
-        )
+    figures = {
+        "prices": F.sum("prices"),
+        "mean_price": F.sum("total") / F.sum("prices"),
+        "min_price": F.min("min_price"),
+        "max_price": F.max("max_price"),
+    }
+    groups = months.selectExpr("*", stacked).groupBy("period", "period_start", "measure", "scope")
+    averages = groups.agg(*[figure.alias(name) for name, figure in figures.items()])
+    return named(averages).selectExpr(
+        "period", "period_start", *PRODUCT_AND_SIDE, "scope AS country_code", *figures
     )
 
 
 def seasonal_profile(grid: DataFrame) -> DataFrame:
     """The mean ratio of each month's median price to its year's level, over complete years."""
     year = Window.partitionBy(*SERIES, "year")
-    months = (
-        quotes_by_country(grid)
-        .groupBy(*SERIES, F.year("date").alias("year"), F.month("date").alias("month"))
-        .agg(lower_median("collect_list(double(price))").alias("typical"))
-    )
-    return (
-        months.withColumns(
-            {
-                "months": F.count("*").over(year),
-                "ratio": F.col("typical") / F.avg("typical").over(year),
-            }
-        )
+    medians = [lower_median(f"collect_list({name})").alias(name) for name in PRICE_COLUMNS]
+    factors = (
+        by_country(positive(grid, "double"))
+        .groupBy("country_code", F.year("date").alias("year"), F.month("date").alias("month"))
+        .agg(*medians)
+        .select("country_code", "year", "month", per_measure(typical="{}"))
+        .where("typical IS NOT NULL")
+        .withColumns({"months": F.count("*").over(year), "level": F.avg("typical").over(year)})
         .where("months = 12")
-        .groupBy("product_name", "taxes", "month")
-        .agg(F.count("*").alias("country_years"), F.avg("ratio").alias("seasonal_factor"))
+        .groupBy("measure", "month")
+        .agg(F.expr("count(*) AS country_years"), F.expr("avg(typical / level) AS seasonal_factor"))
     )
+    return named(factors).select(*PRODUCT_AND_SIDE, "month", "country_years", "seasonal_factor")
 
 
 def latest_price_board(spark: SparkSession, source_dir: str) -> DataFrame:

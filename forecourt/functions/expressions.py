@@ -1,6 +1,7 @@
-"""Two small aids for writing expressions."""
+"""Small aids for writing expressions."""
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,3 +18,8 @@ def once(costly: Column) -> Column:
 def text_sql(text: str) -> str:
     """A SQL literal for any text. Braces are escaped too, or `${name}` would be substituted."""
     return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
+
+
+def texts_sql(texts: Iterable[str]) -> str:
+    """A SQL literal for an array of texts, which may be empty."""
+    return f"cast(array({', '.join(map(text_sql, texts))}) AS array<string>)"

@@ -5,15 +5,18 @@ because after this step a country has at most one row per calendar day, however
 itself in the sources, and so its history safely fits one task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.numbers import count_filled
+from forecourt.functions.numbers import NUMBER, count_filled
 from forecourt.models.eras import COUNTRY_DATE, side_prices
+from forecourt.models.reshape import stacked
 from forecourt.models.staging import both_sides
 from forecourt.products import PRICE_COLUMNS, PRODUCTS, SIDES
 
-SERIES = ["country_code", "product_name", "taxes"]
+# A `measure` is the number of a price column. It stands in for the longer names until the end.
+SERIES = ["country_code", "measure"]
+PRODUCT_AND_SIDE = ["product_name", "taxes"]
 
 _CELLS = {f"{each.key}_{side}": (each, taxes) for taxes, side in SIDES.items() for each in PRODUCTS}
 
@@ -69,16 +72,21 @@ def _grid(extremes: DataFrame) -> DataFrame:
     )
 
 
-def quotes(grid: DataFrame) -> DataFrame:
-    """One row per positive price of the grid, with its product and tax side."""
-    cells = ", ".join(
-        f"'{product.name}', '{product.units}', {taxes}, {name}"
-        for name, (product, taxes) in _CELLS.items()
-    )
-    stacked = f"stack({len(_CELLS)}, {cells}) AS (product_name, price_units, taxes, price)"
-    return grid.selectExpr(*COUNTRY_DATE, "country_name", stacked).where("price > 0")
+def positive(grid: DataFrame, kind: str = NUMBER) -> DataFrame:
+    """The grid with only its prices above zero, in the given type."""
+    prices = [f"if({name} > 0, cast({name} AS {kind}), NULL) AS {name}" for name in PRICE_COLUMNS]
+    return grid.selectExpr(*COUNTRY_DATE, "country_name", *prices)
+
 
+def per_measure(**templates: str) -> Column:
+    """A generator of twelve rows: `measure`, and each SQL template with `{}` for its column."""
+    return stacked("measure", dict(enumerate(PRICE_COLUMNS)), templates)
 
-def quotes_by_country(grid: DataFrame) -> DataFrame:
-    """`quotes`, shuffled while still wide, so that work per series needs no further shuffle."""
-    return quotes(grid.repartition("country_code"))
+
+def named(rows: DataFrame) -> DataFrame:
+    """Add the `product_name`, `price_units` and `taxes` that each row's `measure` stands for."""
+    described = ", ".join(
+        f"struct('{product.name}' AS product_name, '{product.units}' AS price_units, {taxes} AS taxes)"
+        for product, taxes in _CELLS.values()
+    )
+    return rows.selectExpr("*", f"inline(array(array({described})[measure]))")

@@ -1,6 +1,6 @@
 """From one column per product to one row per product, in a single pass."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +33,13 @@ def per_product(**templates: str) -> Column:
 
     For example, `per_product(net="{}_wo_taxes", gross="{}_with_taxes")`.
     """
+    return stacked("product", {key: key for key in PRODUCT_KEYS}, templates)
+
+
+def stacked(tag: str, stems: Mapping[int | str, str], templates: Mapping[str, str]) -> Column:
+    """A generator of one row per stem: its `tag`, and each SQL template with `{}` for the stem."""
     cells = ", ".join(
-        ", ".join([f"'{key}'", *[template.replace("{}", key) for template in templates.values()]])
-        for key in PRODUCT_KEYS
+        ", ".join([repr(value), *[template.replace("{}", stem) for template in templates.values()]])
+        for value, stem in stems.items()
     )
-    return F.expr(f"stack({len(PRODUCT_KEYS)}, {cells})").alias("product", *templates)
+    return F.expr(f"stack({len(stems)}, {cells})").alias(tag, *templates)

@@ -23,10 +23,22 @@ def highest(rows: DataFrame, columns: list[str]) -> DataFrame:
     return rows.where("date IS NOT NULL").groupBy(*COUNTRY_DATE).agg(*maxima)
 
 
+def _gathered(wide: DataFrame, key: str, *order: str) -> DataFrame:
+    tasks = shuffle_partitions(wide.sparkSession)
+    return wide.repartition(tasks, key).sortWithinPartitions(key, *order)
+
+
 def by_country(daily: DataFrame) -> DataFrame:
-    """Shuffle rows by country while still wide, so that work per series needs no more shuffles."""
-    tasks = shuffle_partitions(daily.sparkSession)
-    return daily.repartition(tasks, "country_code").withColumn("day", F.unix_date("date"))
+    """Line each country's rows up while they are still wide, and number their `day`.
+
+    Work per series then needs no further shuffle, and finds the melted rows nearly sorted.
+    """
+    return _gathered(daily, "country_code", "date").withColumn("day", F.unix_date("date"))
+
+
+def by_date(daily: DataFrame) -> DataFrame:
+    """The same for work across countries. No date may be hot."""
+    return _gathered(daily, "date")
 
 
 def as_doubles(staged: DataFrame) -> DataFrame:

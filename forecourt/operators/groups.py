@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from forecourt.session import max_group_rows
 
-_BUCKETS = 4096
+_BUCKETS = 1024
 
 
 def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
@@ -21,9 +21,9 @@ def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     Only the key columns are read, and they are counted into a fixed number of hash buckets, so next
     to nothing is shuffled. A hot group lifts its bucket far above the average.
     """
-    sizes = rows.groupBy(F.expr(f"pmod(hash({', '.join(keys)}), {_BUCKETS})")).count()
-    (excess,) = sizes.selectExpr(f"zeroifnull(max(count) - sum(count) / {_BUCKETS})").first()
-    return excess > max_group_rows(rows.sparkSession)
+    buckets = rows.groupBy(F.expr(f"pmod(hash({', '.join(keys)}), {_BUCKETS})")).count()
+    sizes = [size for _, size in buckets.collect()]
+    return max(sizes, default=0) - sum(sizes) / _BUCKETS > max_group_rows(rows.sparkSession)
 
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -12,14 +12,15 @@ from forecourt.sources.files import size_of
 _SMALL_INPUT_BYTES = 32 << 20
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal out a table of a few small files to all cores, ahead of costly per-row work.
+def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Deal the rows of a few small files out to all cores, ahead of costly work on each row.
 
     Larger tables are scanned in parallel anyway and are returned as they are, without a shuffle.
+    `source` is the table whose files count, if the rows are a stream or are joined to others.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
+    files = (rows if source is None else source).inputFiles()
     if 0 < len(files) < min(cores, 8) and size_of(spark, files) < _SMALL_INPUT_BYTES:
         return rows.repartition(min(cores, 64))
     return rows

@@ -13,25 +13,27 @@ from forecourt.operators.ordered import group_sum, scan, sum_before
 MEDIAN = Fraction(1, 2)
 
 
+def _roughly(value: str) -> Column:
+    """A key to sort by before the value itself: doubles compare much faster than long decimals."""
+    return F.col(value).cast("double")
+
+
 def tally(rows: DataFrame, keys: Sequence[str], value: str, *extra: Column, hot: bool) -> DataFrame:
     """One row per group and distinct non-null value, with any `extra` aggregates of its rows.
 
     `copies` counts the rows that have the value, `below` those of the group with a smaller one and
     `peers` all rows of the group.
     """
-    rows = rows.where(F.isnotnull(value))
-    if not hot:
-        # One shuffle then serves the count, the window and the caller's per-group aggregate.
-        rows = rows.repartition(*keys)
-    counted = rows.groupBy(*keys, value).agg(F.count("*").alias("copies"), *extra)
-    copies = F.col("copies")
-    return scan(counted, keys, [value], hot=hot, below=sum_before(copies), peers=group_sum(copies))
+    values = rows.where(F.isnotnull(value)).groupBy(*keys, _roughly(value).alias("_rough"), value)
+    counted, copies = values.agg(F.count("*").alias("copies"), *extra), F.col("copies")
+    folds = {"below": sum_before(copies), "peers": group_sum(copies)}
+    return scan(counted, keys, ["_rough", value], hot=hot, **folds).drop("_rough")
 
 
 def quantile(value: str, share: Fraction) -> Column:
     """Aggregate over a group's tally: the value at position ceil(share x peers), counted from 1."""
-    reached = F.col("below") * share.denominator < F.col("peers") * share.numerator
-    return F.max(F.when(reached, F.col(value)))
+    position = f"((peers * {share.numerator} - 1) div {share.denominator})"
+    return F.expr(f"max(if({position} - below BETWEEN 0 AND copies - 1, {value}, NULL))")
 
 
 def lower_medians(rows: DataFrame, keys: Sequence[str], value: str, *, hot: bool) -> DataFrame:
@@ -49,10 +51,13 @@ def ranked(
 
     The smallest value has rank 1; equal values share a rank and leave a gap after it.
     """
-    described = with_group_facts(rows, keys, hot=hot, **aggregates) if aggregates else rows
     if hot:
+        described = with_group_facts(rows, keys, hot=True, **aggregates) if aggregates else rows
         counted = tally(rows, keys, value, hot=True)
         ranks = counted.select(*keys, value, (F.col("below") + 1).alias("rank"))
         return attach(described, ranks, [*keys, value])
-    rank = F.rank().over(Window.partitionBy(*keys).orderBy(value))
-    return described.withColumn("rank", rank.cast("bigint"))
+    ascending = Window.partitionBy(*keys).orderBy("_rough", value)
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    facts = {name: aggregate.over(whole) for name, aggregate in aggregates.items()}
+    facts["rank"] = F.rank().over(ascending).cast("bigint")
+    return rows.withColumn("_rough", _roughly(value)).withColumns(facts).drop("_rough")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import number
+from forecourt.operators.parallel import spread
 from forecourt.products import ARCHIVE_NUMBERS, RECENT_NUMBERS
 from forecourt.sources.tables import ARCHIVE, WITH_TAXES, WO_TAXES, Sources
 
@@ -51,7 +52,7 @@ def unreadable_number_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show for each number column of the raw tables what staging will lose, and the value range."""
     sources = Sources(spark, source_dir)
     profiles = [
-        profile_number_cells(table, sources[table], columns)
+        profile_number_cells(table, spread(sources[table]), columns)
         for table, columns in NUMBER_COLUMNS.items()
     ]
     return reduce(DataFrame.unionByName, profiles)

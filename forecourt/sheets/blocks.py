@@ -10,6 +10,7 @@ to it, so that Spark knows its size and shuffles the grid only if the index is l
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.expressions import texts_sql
 from forecourt.functions.text import SHEET_MISSING_MARKS, day_sql, present_sql
 from forecourt.operators.groups import has_hot_group, with_group_facts
 from forecourt.operators.ordered import following, previous, scan, sum_before
@@ -22,7 +23,7 @@ from forecourt.sheets.grid import (
     by_side_sql,
     cell_sql,
 )
-from forecourt.sheets.headers import Alias, column_positions, read_aliases, texts_sql
+from forecourt.sheets.headers import Alias, column_positions, read_aliases
 from forecourt.sheets.tables import TABLE_COLUMNS, join_rows, read_tables
 from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import Sources

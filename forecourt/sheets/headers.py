@@ -1,6 +1,5 @@
 """Reading a table's rows by its own header row."""
 
-from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -31,10 +30,6 @@ def read_aliases(header_aliases: DataFrame) -> list[Alias]:
     return sorted(Alias(*row) for row in rows)
 
 
-def texts_sql(texts: Iterable[str]) -> str:
-    return f"cast(array({', '.join(map(text_sql, texts))}) AS array<string>)"
-
-
 def column_positions(aliases: list[Alias]) -> Column:
     """For a row's `cells` as headers, a struct of the positions that feed each column.
 

@@ -5,10 +5,10 @@ The first heading of a run that looks like a header opens a table, and the headi
 gives the units. Captions belong to the table below them, and the shortest one is its label.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.expressions import once
+from forecourt.functions.expressions import once, text_sql, texts_sql
 from forecourt.functions.text import SHEET_MISSING_MARKS, present_sql
 from forecourt.operators.groups import has_hot_group
 from forecourt.operators.ordered import following, previous, scan, sum_before
@@ -20,52 +20,52 @@ from forecourt.sources.tables import Sources
 # A caption of more words is a title or a note rather than the name of a country.
 MAX_LABEL_WORDS = 2
 
-_DATE_LIKE = r"^\s*(?:\d{4}[-/.]\d\d?[-/.]\d\d?|\d\d?[-/.]\d\d?[-/.]\d{4})(?!\d)"
-_FIGURE_LIKE = r"^\s*[-+]?\d[\d.,]*+\s*\z"
+# These are matched against a whole row, in which every cell stands between two separators.
+_SEPARATOR = "\x1f"
+_DATE_CELL = r"\x1f\s*+(?:\d{4}[-/.]\d\d?[-/.]\d\d?|\d\d?[-/.]\d\d?[-/.]\d{4})(?!\d)"
+_FIGURE_CELL = r"\x1f\s*+[-+]?\d[\d.,]*+\s*+(?=\x1f)"
 _WORD = r"\p{L}{3}"
 
 
-def _spelling(text: Column) -> Column:
-    """A header without what publishers vary freely: case, spacing and punctuation."""
-    return F.regexp_replace(F.lower(text), r"[^\p{L}\d<>]", "")
-
-
-def _alias_of(header: Column, aliases: list[Alias]) -> Column:
-    """The column that a header stands for, however it is spelt; null if it is unknown."""
-    spellings = F.array(*[_spelling(F.lit(alias.header)) for alias in aliases])
-    columns = F.lit([alias.column_name for alias in aliases]).cast("array<string>")
-    return F.get(columns, (F.array_position(spellings, _spelling(header)) - 1).cast("int"))
+def _alias_sql(header: str, aliases: list[Alias]) -> str:
+    """The column that a header stands for whatever its case, spacing and punctuation, or null."""
+    spelling = r"regexp_replace(lower({}), r'[^\pL\d<>]', '')".format
+    known = ", ".join(spelling(text_sql(alias.header)) for alias in aliases)
+    columns = texts_sql(alias.column_name for alias in aliases)
+    return f"get({columns}, int(array_position(array({known}), {spelling(header)})) - 1)"
 
 
 def classify_rows(grid: DataFrame, aliases: list[Alias]) -> DataFrame:
     """The `kind` of every row that is not blank. Only rows without data keep their cells."""
+    line = F.expr(f"'{_SEPARATOR}' || array_join(cells, '{_SEPARATOR}', '') || '{_SEPARATOR}'")
+    date_at = F.expr(f"regexp_instr(line, r'{_DATE_CELL}')")
+    has_figures = f"""if(date_at > 0, line RLIKE r'{_FIGURE_CELL}',
+                                      regexp_count(line, r'{_FIGURE_CELL}') > 1)"""
     present = f"transform(cells, text -> {present_sql('text', SHEET_MISSING_MARKS)})"
-    measured = grid.withColumn("cells", once(F.expr(present))).selectExpr(
-        "*",
-        f"""stack(1,
-            array_compact(cells),
-            size(filter(cells, text -> text RLIKE r'{_FIGURE_LIKE}')),
-            int(array_position(transform(cells, text -> text RLIKE r'{_DATE_LIKE}'), true)) - 1
-        ) AS (texts, figures, date_position)""",
-    )
-    kind = F.expr(
-        """CASE WHEN figures > 1 OR date_position >= 0 AND (figures > 0 OR size(texts) = 1)
-                THEN 'data'
-                WHEN date_position >= 0 THEN 'note'
-                WHEN size(texts) > 1 THEN 'heading'
-                ELSE 'caption' END"""
-    )
-    known = F.exists("texts", lambda text: _alias_of(text, aliases).isNotNull())
-    wordy = F.size(F.filter(F.array_distinct("texts"), lambda text: text.rlike(_WORD))) >= 3
-    is_kind = {name: F.col("kind") == name for name in ("data", "heading", "caption")}
-    return measured.where("size(texts) > 0").withColumn("kind", kind).select(
-        *SHEET,
-        "row_idx",
-        "kind",
-        F.when(is_kind["data"], F.nullif("date_position", F.lit(-1))).alias("date_position"),
-        F.when(is_kind["heading"], F.col("cells")).alias("cells"),
-        F.when(is_kind["heading"], known | wordy).otherwise(False).alias("like_header"),
-        F.when(is_kind["caption"], F.get("texts", 0)).alias("caption"),
+    kind = """CASE WHEN cells IS NULL OR date_at > 0 AND size(texts) = 1 THEN 'data'
+                   WHEN date_at > 0 THEN 'note'
+                   WHEN size(texts) > 1 THEN 'heading'
+                   WHEN size(texts) = 1 THEN 'caption' END"""
+    known = f"exists(texts, text -> {_alias_sql('text', aliases)} IS NOT NULL)"
+    wordy = f"size(filter(array_distinct(texts), text -> text RLIKE r'{_WORD}')) >= 3"
+    date_position = f"date_at - length(replace(left(line, date_at), '{_SEPARATOR}')) - 1"
+    return (
+        grid.where("size(cells) > 0")
+        .withColumn("line", line)
+        .withColumn("date_at", date_at)
+        .withColumn("cells", once(F.expr(f"if({has_figures}, NULL, {present})")))
+        .withColumn("texts", F.array_compact("cells"))
+        .withColumn("kind", F.expr(kind))
+        .where("kind IS NOT NULL")
+        .selectExpr(
+            *SHEET,
+            "row_idx",
+            "kind",
+            f"if(kind = 'data' AND date_at > 0, {date_position}, NULL) AS date_position",
+            "if(kind = 'heading', cells, NULL) AS cells",
+            f"kind = 'heading' AND ({known} OR {wordy}) AS like_header",
+            "if(kind = 'caption', texts[0], NULL) AS caption",
+        )
     )
 
 
@@ -109,7 +109,7 @@ def find_tables(grid: DataFrame, aliases: list[Alias]) -> DataFrame:
 def describe_columns(tables: DataFrame, aliases: list[Alias]) -> DataFrame:
     """One row per named column of each table, with what it holds and how that was `matched`."""
     header, holds_dates = F.col("header"), F.col("position") == F.col("date_position")
-    by_header = _alias_of(header, aliases)
+    by_header = F.expr(_alias_sql("header", aliases))
     matched = (
         F.when(header.isin([alias.header for alias in aliases]), "exactly")
         .when(by_header.isNotNull(), "by_spelling")

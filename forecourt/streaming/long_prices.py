@@ -6,6 +6,7 @@ from forecourt.models.eras import COUNTRY_DATE
 from forecourt.models.long_table import LONG_COLUMNS, label_countries, long_rows
 from forecourt.models.sides import recent_sides
 from forecourt.operators.groups import attach
+from forecourt.operators.parallel import spread
 from forecourt.sources.dataset import Dataset, Version, by_period, open_target, partitions_of
 from forecourt.sources.tables import COUNTRIES, UPDATES, Sources
 from forecourt.streaming.runner import run_stream
@@ -39,6 +40,6 @@ def stream_long_prices(
     The tax sides are not paired, and a correction adds rows without removing earlier ones.
     """
     sources, dataset = Sources(spark, source_dir), open_target(spark, target)
-    sides = submitted_sides(sources.stream(UPDATES), sources[COUNTRIES])
+    sides = submitted_sides(spread(sources.stream(UPDATES), sources[UPDATES]), sources[COUNTRIES])
     run_stream(sides, dataset, SUBMITTED_PRICES, stage_new_rows)
     return dataset[SUBMITTED_PRICES]
