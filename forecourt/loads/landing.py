@@ -15,7 +15,7 @@ from forecourt.operators.groups import first_rows, has_hot_group
 from forecourt.operators.ordered import scan, sum_before
 from forecourt.sources.dataset import Dataset, open_target
 from forecourt.sources.files import Folder
-from forecourt.sources.spreadsheets import Spreadsheets, read_spreadsheets
+from forecourt.spreadsheets.reader import Spreadsheets, read_spreadsheets
 from forecourt.sources.tables import COUNTRIES, EXTRACT_COLUMNS, SourceError, declared_schema
 
 UNREADABLE_FILES = "unreadable_files"

@@ -34,10 +34,15 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table's files are written: one subfolder per value of a SQL expression, if any."""
+    """How a table's files are written: one subfolder per value of a SQL expression, if any.
+
+    Rows in no particular order are first gathered by the column `gather_by`, which that expression
+    depends on, so that not every task writes to every subfolder.
+    """
 
     partition_name: str | None = None
     partition_by: str | None = None
+    gather_by: str | None = None
     file_format: str = "parquet"
     options: dict[str, str] = field(default_factory=dict)
 
@@ -53,7 +58,7 @@ FLAT = Layout()
 def by_period(spark: SparkSession, day: str = "date") -> Layout:
     """One folder per year, month or week of a date column, as the session's setting says."""
     period = partition_period(spark)
-    return Layout(period, f"year({day})" if period == "year" else f"trunc({day}, '{period}')")
+    return Layout(period, f"year({day})" if period == "year" else f"trunc({day}, '{period}')", day)
 
 
 @dataclass(frozen=True)
@@ -107,19 +112,7 @@ class Dataset:
     def stage(
         self, name: str, rows: DataFrame, layout: Layout = FLAT, order: Sequence[Column] = ()
     ) -> Version:
-        """Write the rows where no reader looks yet, each file sorted by `order`.
-
-        Rows in no particular order are first gathered by partition, so that few files are written.
-        Spark splits a partition again if it is too large for one task.
-        """
-        if layout.partition_by and not order:
-            rows = rows.withColumn("_folder", layout.partition())
-            rows = rows.hint("rebalance", "_folder").drop("_folder")
-        return self._write(name, rows, layout, order)
-
-    def _write(
-        self, name: str, rows: DataFrame, layout: Layout, order: Sequence[Column] = ()
-    ) -> Version:
+        """Write the rows where no reader looks yet, each file sorted by `order`."""
         folder = f"data/{name}-{uuid.uuid4().hex}"
         schema = rows.schema.jsonValue()
         split_by = [layout.partition_name] if layout.partition_by else []
@@ -127,6 +120,8 @@ class Dataset:
             rows = rows.withColumn(layout.partition_name, layout.partition())
         if order:
             rows = rows.sortWithinPartitions(*split_by, *order)
+        elif layout.gather_by:
+            rows = rows.hint("rebalance", layout.gather_by)
         writer = rows.write.format(layout.file_format).options(**layout.options)
         writer.partitionBy(*split_by).save(f"{self.path}/{folder}")
         if not split_by:
@@ -142,7 +137,7 @@ class Dataset:
 
         The SQL expression `route` names each row's table; `tables` gives each table's columns.
         """
-        staged = self._write(next(iter(tables)), rows, Layout("table", route))
+        staged = self.stage(next(iter(tables)), rows, Layout("table", route))
         return {
             name: Version(
                 StructType([rows.schema[column] for column in columns]).jsonValue(),

@@ -34,7 +34,8 @@ def stage_landed(
     promoted = newest_editions(dataset.read(verdicts)).join(landed, "workbook_id", "left_semi")
     rows, publishers = load.rows_of(promoted, "publisher_id"), promoted.select("publisher_id")
     # Only the buckets of publishers with a new edition are rewritten.
-    buckets = Layout("bucket", f"pmod(xxhash64(publisher_id), {shuffle_partitions(dataset.spark)})")
+    bucket = f"pmod(hash(publisher_id), {shuffle_partitions(dataset.spark)})"
+    buckets = Layout("bucket", bucket, gather_by="publisher_id")
     swaps = [
         partial(dataset.stage_upsert, name, rows.where(F.col("taxes") == taxes), publishers, buckets)
         for taxes, name in RECENT.items()

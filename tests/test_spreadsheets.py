@@ -9,9 +9,9 @@ import pytest
 from forecourt.cli import main
 from forecourt.loads.landing import PUBLISHED_HEADERS, UNREADABLE_FILES, land_files
 from forecourt.plans.build import LONG_TABLE
-from forecourt.sources import xls
+from forecourt.spreadsheets import xls
 from forecourt.sources.dataset import Dataset
-from forecourt.sources.spreadsheets import read_spreadsheets
+from forecourt.spreadsheets.reader import read_spreadsheets
 from forecourt.sources.tables import EXTRACT_COLUMNS, SourceError
 from tests.building import bag, rows_of
 from tests.workbooks import price_sheets
