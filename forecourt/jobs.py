@@ -58,6 +58,7 @@ _ALL = (
     blocks.sheet_block_index,
     blocks.sheet_cells_long,
     inference.infer_sheet_layout,
+    inference.inferred_sheet_rows,
     ranges.range_sheet_rows,
     graph.stage_archive_prices,
     graph.stage_recent_prices,

@@ -1,9 +1,11 @@
 """How the models depend on each other, and the models that are offered as views.
 
-    raw_prices_1994            -> staged_archive    -> archive_in_euros -+
-    raw_prices_2005_with_taxes -> staged_with_taxes -+                   +-> long_prices
-    raw_prices_2005_wo_taxes   -> staged_wo_taxes   -+-> recent era -----+
-    country_codes -------------------------------------------------------+
+    raw_prices_1994            -> staged_archive    -> archive_in_euros
+    raw_prices_2005_with_taxes -> staged_with_taxes -+
+    raw_prices_2005_wo_taxes   -> staged_wo_taxes   -+-> recent_wide
+
+`long_prices` is the distinct, labelled melt of `archive_in_euros` and `recent_wide`. It applies their
+rules in a cheaper order, pairing first and parsing last, by way of `labelled_sides`.
 """
 
 from __future__ import annotations

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.session import max_group_rows
+from forecourt.sources.scratch import materialize
 
-_BUCKETS = 1024
+_BUCKETS = 4096
 
 
 def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
@@ -40,12 +41,19 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
 def with_group_facts(
     rows: DataFrame, keys: Sequence[str], *, hot: bool, **aggregates: Column
 ) -> DataFrame:
-    """Add to each row the named aggregates of its whole group."""
-    if hot:
-        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-        return attach(rows, rows.groupBy(*keys).agg(*named), keys)
-    group = Window.partitionBy(*keys)
-    return rows.withColumns({name: each.over(group) for name, each in aggregates.items()})
+    """Add to each row the named aggregates of its whole group.
+
+    The rows of a hot group are not shuffled at all. Such groups are few, so their aggregates are
+    stored first, and Spark sees that they are small enough to be sent to the rows instead.
+    """
+    windowed = {name: each.over(Window.partitionBy(*keys)) for name, each in aggregates.items()}
+    if not hot:
+        return rows.withColumns(windowed)
+    named = [each.alias(name) for name, each in aggregates.items()]
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("_size"), *named)
+    large = materialize(groups.where(F.col("_size") > max_group_rows(rows.sparkSession)).drop("_size"))
+    others = attach(rows, large, keys, "left_anti").withColumns(windowed)
+    return attach(rows, large, keys, "inner").unionByName(others)
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:

@@ -13,7 +13,7 @@ from forecourt.sheets.grid import IS_GROSS_SHEET, SHEET, cell_sql
 MAX_ALIASES = 10_000
 
 # The text columns that a sheet table gives, by their names in the alias map.
-_FIELDS = {"date": "date_text", **{name: name for name in RECENT_NUMBERS}}
+FIELDS = {"date": "date_text", **{name: name for name in RECENT_NUMBERS}}
 
 
 class Alias(NamedTuple):
@@ -44,7 +44,7 @@ def column_positions(aliases: list[Alias]) -> Column:
         found = f"transform(cells, (header, at) -> struct({priority} AS priority, at AS position))"
         return f"sort_array(filter({found}, each -> each.priority IS NOT NULL)).position"
 
-    fields = ", ".join(f"{positions(name)} AS {field}" for name, field in _FIELDS.items())
+    fields = ", ".join(f"{positions(name)} AS {field}" for name, field in FIELDS.items())
     return F.expr(f"struct({fields})")
 
 
@@ -59,7 +59,7 @@ def read_by_position(rows: DataFrame, *carry: str) -> DataFrame:
         of_several = f"get(array_compact(transform({at}, at -> {cell_sql('at')})), 0)"
         return f"if(size({at}) > 1, {of_several}, {cell_sql(f'get({at}, 0)')}) AS {field}"
 
-    fields = map(first_present, _FIELDS.values())
+    fields = map(first_present, FIELDS.values())
     return rows.selectExpr(
         *SHEET, "row_idx", f"{IS_GROSS_SHEET} AS taxes", "country_code", *fields, *carry
     )

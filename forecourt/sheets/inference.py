@@ -13,8 +13,10 @@ from forecourt.functions.text import SHEET_MISSING_MARKS, present_sql
 from forecourt.operators.groups import has_hot_group
 from forecourt.operators.ordered import following, previous, scan, sum_before
 from forecourt.operators.parallel import spread
-from forecourt.sheets.grid import SHEET
-from forecourt.sheets.headers import Alias, read_aliases
+from forecourt.sheets.grid import IS_BLOCK_SHEET, SHEET
+from forecourt.sheets.headers import FIELDS, Alias, read_aliases
+from forecourt.sheets.tables import TABLE_COLUMNS, read_tables
+from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import Sources
 
 # A caption of more words is a title or a note rather than the name of a country.
@@ -136,8 +138,32 @@ def describe_columns(tables: DataFrame, aliases: list[Alias]) -> DataFrame:
     )
 
 
+def read_inferred(columns: DataFrame, grid: DataFrame) -> DataFrame:
+    """The rows of the labelled tables that `describe_columns` found, under canonical column names.
+
+    Of several headers for one column, an exactly listed one comes first, then the leftmost.
+    """
+    ranked = "struct(matched <> 'exactly' AS guessed, position)"
+    positions = ", ".join(
+        f"sort_array(collect_list(if(column_name = '{name}', {ranked}, NULL))).position AS {field}"
+        for name, field in FIELDS.items()
+    )
+    tables = columns.groupBy(*SHEET, "label", "first_row", "last_row").agg(F.expr(f"struct({positions})"))
+    return read_tables(materialize(tables.toDF(*TABLE_COLUMNS)), grid)
+
+
 def infer_sheet_layout(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the tables, labels, headers and units of every sheet, even if its layout has changed."""
     sources = Sources(spark, source_dir)
     aliases = read_aliases(sources["header_aliases"])
     return describe_columns(find_tables(sources["sheet_rows"], aliases), aliases)
+
+
+def inferred_sheet_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Read the stacked sheets by their inferred layout, to rescue what the fixed one misreads.
+
+    A false or absent label, a late country, a short gap or a respelt header then harms no other table.
+    """
+    sources = Sources(spark, source_dir)
+    grid, aliases = sources["sheet_rows"].where(IS_BLOCK_SHEET), read_aliases(sources["header_aliases"])
+    return read_inferred(describe_columns(find_tables(grid, aliases), aliases), grid)

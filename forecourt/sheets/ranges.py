@@ -35,4 +35,4 @@ def range_sheet_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = Sources(spark, source_dir)
     grid = sources["sheet_rows"].where(IS_RANGE_SHEET)
     tables = range_tables(sources["workbooks"], grid, read_aliases(sources["header_aliases"]))
-    return read_tables(tables, grid)
+    return read_tables(tables.hint("shuffle_hash"), grid)

@@ -175,6 +175,14 @@ class Dataset:
 
         return self.stage_rewrite(name, keys, replaced)
 
+    def compacted(self, name: str, version: Version, max_folders: int = 64) -> Version:
+        """The same rows, with each partition that many appends have splintered staged anew."""
+        splintered = [key for key, paths in version.folders.items() if len(paths) > max_folders]
+        if not splintered:
+            return version
+        merged = self.stage(name, self.read(version.only(splintered)), version.layout)
+        return merged.added_to(version.without(splintered))
+
     def commit(
         self, tables: Mapping[str, Version | None], progress: Mapping[str, Any] | None = None
     ) -> None:

@@ -20,7 +20,9 @@ def run_stream(rows: DataFrame, dataset: Dataset, job: str, step: Step) -> None:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id > dataset.progress.get(job, -1):
-            dataset.commit(step(batch, dataset), {job: batch_id})
+            staged = step(batch, dataset)
+            tables = {name: dataset.compacted(name, version) for name, version in staged.items()}
+            dataset.commit(tables, {job: batch_id})
 
     writer = rows.writeStream.foreachBatch(apply).trigger(availableNow=True)
     writer.start(checkpointLocation=f"{dataset.path}/_streams/{job}").awaitTermination()

@@ -69,6 +69,16 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, setting,
     assert f"{period}=2019" in kept
 
 
+def test_only_splintered_partitions_are_compacted(spark, target):
+    dataset = Dataset(spark, target)
+    for rows in (dated(spark, y2020=1, y2021=2), dated(spark, y2021=3), dated(spark, y2021=3)):
+        dataset.commit({"prices": dataset.stage_append("prices", rows, by_period(spark))})
+    before = dataset.versions["prices"]
+    after = dataset.compacted("prices", before, max_folders=2)
+    assert (after.folders["2020"], len(after.folders["2021"])) == (before.folders["2020"], 1)
+    assert rows_of(dataset.read(after)) == rows_of(dataset.read(before))
+
+
 def test_named_targets_come_from_the_session(spark, setting, target):
     setting("spark.forecourt.target.dev", target)
     assert open_target(spark, "dev").path == target

@@ -49,7 +49,9 @@ def test_only_a_large_group_is_hot_however_many_small_ones_there_are(spark, sett
 
 
 @both_routes
-def test_group_facts_reach_every_row_even_under_a_null_key(rows, hot):
+@pytest.mark.parametrize("max_group_rows", [0, 100])
+def test_group_facts_reach_every_row_even_under_a_null_key(rows, setting, hot, max_group_rows):
+    setting("spark.forecourt.maxGroupRows", max_group_rows)
     found = with_group_facts(rows, ["key"], hot=hot, filled=F.count("value"))
     assert rows_of(found) == bag(*[(*row, len(group(row[0]))) for row in ROWS])
 

@@ -1,7 +1,6 @@
 """Reading, auditing and inferring sheet layouts on small grids."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from forecourt.sheets.audits import (
     LayoutError,
@@ -11,7 +10,7 @@ from forecourt.sheets.audits import (
 )
 from forecourt.sheets.blocks import block_sheet_rows, sheet_block_index, sheet_cells_long
 from forecourt.sheets.grid import GROSS, NET, SHEET
-from forecourt.sheets.inference import infer_sheet_layout
+from forecourt.sheets.inference import infer_sheet_layout, inferred_sheet_rows
 from forecourt.sheets.ranges import range_sheet_rows
 from tests.building import bag, rows_of, week
 from tests.workbooks import ALIASES, notice, sheet, stacked, table
@@ -131,3 +130,15 @@ def test_inference_finds_every_table_of_the_sound_sample_sheets(spark, data_dir)
     wanted = rows_of(known, *SHEET, "label", "header_row", "start_row")
     assert len(wanted) > 100
     assert rows_of(inferred, *SHEET, "label", "header_row", "first_row") == wanted
+
+
+def test_reading_by_inference_rescues_what_the_fixed_layout_misreads(spark, sources):
+    late = table("0", "2", headers=("Date", "GAS OIL"))
+    del late[2]
+    rows = stacked(True, AA=table("1"), BB=late, CC=table("3"))
+    rows[2] = [None, "VAT is counted in"]
+    folder = sources(sheet_rows=sheet(GROSS.block_sheet, rows), header_aliases=ALIASES)
+    columns = ["country_code", "date_text", "diesel"]
+    truth = bag(("AA", str(week(9)), "1"), ("BB", str(week(8)), "2"), ("CC", str(week(9)), "3"))
+    assert not truth <= rows_of(block_sheet_rows(spark, folder), *columns)
+    assert rows_of(inferred_sheet_rows(spark, folder), *columns) == truth
