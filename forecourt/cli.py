@@ -2,8 +2,10 @@
 
 import argparse
 import inspect
+import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,7 @@ from forecourt.sources.dataset import open_target
 
 _SOURCES = {"required": True, "help": "folder or dataset with the source tables"}
 _TARGET = "dataset to write to: a path, or dev or prod"
+_READERS = {date: date.fromisoformat, bool: json.loads, int: int, str: str}
 
 
 def _spark() -> SparkSession:
@@ -45,13 +48,24 @@ def _test(given: argparse.Namespace) -> int:
     return 0 if all_passed(results) else 1
 
 
+def _job_options(job: Callable, settings: Sequence[str]) -> dict:
+    """Read `name=value` settings as arguments of the job, each in the type of its default."""
+    defaults = {name: each.default for name, each in inspect.signature(job).parameters.items()}
+    readers = {name: _READERS[type(value)] for name, value in defaults.items() if type(value) in _READERS}
+    options = dict(setting.partition("=")[::2] for setting in settings)
+    if not options.keys() <= readers.keys():
+        raise SystemExit(f"The options of {job.__name__} are: {', '.join(readers) or 'none'}")
+    return {name: readers[name](text) for name, text in options.items()}
+
+
 def _run(given: argparse.Namespace) -> None:
     """Run a job and show its first rows. With a target, a report is stored under the job's name."""
-    spark, job = _spark(), JOBS[given.job]
+    job = JOBS[given.job]
+    options, spark = _job_options(job, given.option), _spark()
     if "target" in inspect.signature(job).parameters:
-        rows = job(spark, given.sources, target=given.target)
+        rows = job(spark, given.sources, target=given.target, **options)
     else:
-        rows = job(spark, given.sources)
+        rows = job(spark, given.sources, **options)
         if given.target:
             rows = open_target(spark, given.target).replace(given.job, rows)
     rows.show(given.show, truncate=False)
@@ -71,7 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="forecourt", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, action) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         added.set_defaults(action=action)
         return added
@@ -96,6 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--sources", **_SOURCES)
     run.add_argument("--target", help=_TARGET)
+    run.add_argument("--option", action="append", default=[], metavar="NAME=VALUE")
     run.add_argument("--show", type=int, default=20, help="how many rows to show")
 
     command("tables", _tables).add_argument("--target", required=True, help="a path, dev or prod")

@@ -25,7 +25,7 @@ _FAULTS = {
 _log = logging.getLogger(__name__)
 
 
-def judge_files(extract: DataFrame) -> DataFrame:
+def file_verdicts(extract: DataFrame) -> DataFrame:
     """One row per file: its size, its bad rows and whether it is `accepted`."""
     bad_row = F.expr(f"if(coalesce({', '.join(_FAULTS.values())}) IS NULL, NULL, row_no)")
     return extract.groupBy("file_id").agg(
@@ -41,7 +41,7 @@ def offending_cells(extract: DataFrame) -> DataFrame:
     cells = ", ".join(f"'{name}', {fault}, {name}" for name, fault in _FAULTS.items())
     stacked = f"stack({len(_FAULTS)}, {cells}) AS (column_name, reason, cell_text)"
     offending = extract.selectExpr("file_id", "row_no", stacked).where("reason IS NOT NULL")
-    return attach(offending, judge_files(extract).select("file_id", "file_rows"), ["file_id"])
+    return attach(offending, file_verdicts(extract).select("file_id", "file_rows"), ["file_id"])
 
 
 def as_raw_table(extract: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def as_raw_table(extract: DataFrame) -> DataFrame:
 
 def load_archive(extract: DataFrame, dataset: Dataset) -> None:
     """Replace the old raw table by the accepted files, and record every file's verdict."""
-    verdicts = dataset.stage(FILE_VERDICTS, judge_files(extract))
+    verdicts = dataset.stage(FILE_VERDICTS, file_verdicts(extract))
     rejected = dataset.read(verdicts).where("NOT accepted")
     rows = as_raw_table(spread(extract).join(rejected, "file_id", "left_anti"))
     dataset.commit({ARCHIVE: dataset.stage(ARCHIVE, rows), FILE_VERDICTS: verdicts})

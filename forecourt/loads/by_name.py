@@ -10,7 +10,8 @@ from forecourt.loads.workbooks import IS_ACCEPTED, WORKBOOK_VERDICTS, load_workb
 from forecourt.sources.dataset import Dataset, open_target
 from forecourt.sources.tables import ARCHIVE, RAW_TABLES, Sources
 
-OLD_SOURCE, RECENT_SOURCE = SOURCE_NAMES = ("raw_prices_1994", "raw_prices_2005")
+OLD_SOURCE = "raw_prices_1994"
+SOURCE_NAMES = (OLD_SOURCE, "raw_prices_2005")
 
 
 def load_source(

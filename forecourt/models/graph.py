@@ -12,14 +12,14 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from forecourt.models import eras, long_table, sides
 from forecourt.models.country_prices import grid_from_eras
 from forecourt.models.staging import both_sides, raw_keys, stage_archive, stage_recent
 from forecourt.operators.groups import has_hot_group
 from forecourt.operators.parallel import spread
-from forecourt.sources.tables import ARCHIVE, COUNTRIES, WITH_TAXES, WO_TAXES, Sources, Tables
+from forecourt.sources.tables import ARCHIVE, COUNTRIES, RAW_TABLES, WITH_TAXES, WO_TAXES, Sources, Tables
 
 
 class PriceModels:
@@ -32,6 +32,11 @@ class PriceModels:
     def of(cls, spark: SparkSession, source_dir: str) -> PriceModels:
         return cls(Sources(spark, source_dir))
 
+    def on_dates(self, wanted: Column) -> PriceModels:
+        """The same models over only the raw rows whose date meets a condition."""
+        raw = {name: self.tables[name].where(wanted) for name in RAW_TABLES}
+        return PriceModels({**raw, COUNTRIES: self.countries})
+
     @cached_property
     def countries(self) -> DataFrame:
         return self.tables[COUNTRIES]

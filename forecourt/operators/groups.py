@@ -59,7 +59,7 @@ def with_group_facts(
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:
     """The last row of each group by `order`, plus any `extra` aggregates of the group.
 
-    Being an aggregate, it is reduced before the shuffle, and it works on streams too.
+    Being an aggregate, it is reduced before the shuffle.
     """
     others = [name for name in rows.columns if name not in (*keys, *order)]
     grouped = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_latest"), *extra)

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forecourt.feed.upsert import STALE_DATES, merge_updates
 from forecourt.functions.dates import is_among
@@ -33,7 +32,7 @@ def restate_dates(models: PriceModels, dataset: Dataset, days: Sequence[date]) -
     others = dataset.read(stored.only(touched)).where(~restated)
     fresh, copied = together(
         dataset.spark,
-        lambda: stage_long_table(models.labelled_sides.where(restated), dataset, stored.layout),
+        lambda: stage_long_table(models.on_dates(restated).labelled_sides, dataset, stored.layout),
         lambda: dataset.stage(LONG_TABLE, others, stored.layout, stored_order()),
     )
     version = fresh.added_to(copied).added_to(stored.without(touched))

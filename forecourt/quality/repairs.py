@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.expressions import once
 from forecourt.functions.numbers import NUMBER, lower_median, number, number_sql
 from forecourt.models.eras import COUNTRY_DATE
-from forecourt.models.reshape import product_at
+from forecourt.models.reshape import product_at, stacked
 from forecourt.models.series import by_country
 from forecourt.models.sides import archive_sides, recent_sides
 from forecourt.models.staging import both_sides
@@ -30,7 +30,8 @@ _FIGURE = r"[-+]?\d[\d.,]*+(?:[eE][-+]?\d+)?"
 def raw_sides(tables: Tables) -> DataFrame:
     """The price texts of the three raw tables, six to a row, where date and country are known."""
     recent = recent_sides(both_sides(tables[WITH_TAXES], tables[WO_TAXES]))
-    return archive_sides(tables[ARCHIVE]).unionByName(recent).dropna(subset=COUNTRY_DATE).selectExpr(
+    sides = archive_sides(tables[ARCHIVE]).unionByName(recent)
+    return sides.dropna(subset=COUNTRY_DATE).selectExpr(
         f"if(archived, '{ARCHIVE}', if(taxes, '{WITH_TAXES}', '{WO_TAXES}')) AS source_table",
         *COUNTRY_DATE,
         "taxes",
@@ -43,25 +44,24 @@ def _is_near(value: Column, ratio: float) -> Column:
     return (value.cast("double") / F.col("local_median")).between(1 / ratio, ratio)
 
 
+def _reading(text: str) -> Column:
+    """A cell's number. Unreadable digits count as 0, which is far from any median."""
+    return F.expr(rf"nvl(double({number_sql(text)}), if({text} RLIKE r'\d', 0, NULL))")
+
+
 def _suspect_days(sides: DataFrame) -> DataFrame:
     """The series and dates that have a suspect cell, with the `local_median` there."""
-    positions = range(len(PRODUCTS))
-    # Unreadable digits count as 0, which is far from any median.
-    read = [
-        rf"nvl(double({number_sql(f'prices[{at}]')}), if(prices[{at}] RLIKE r'\d', 0, NULL)) AS read_{at}"
-        for at in positions
-    ]
-    extremes = ", ".join(
-        f"struct(min(read_{at}) AS lowest, max(read_{at}) AS highest)" for at in positions
-    )
-    days = sides.selectExpr(*_SIDE, "date", *read).groupBy(*_SIDE, "date")
+    read = {at: f"read_{at}" for at in range(len(PRODUCTS))}
+    parsed = sides.withColumns({name: _reading(f"prices[{at}]") for at, name in read.items()})
+    extremes = [F.expr(f"{end}({name}) AS {end}_{name}") for name in read.values() for end in ("min", "max")]
+    per_position = stacked("position", read, {"lowest": "min_{}", "highest": "max_{}"})
     along = Window.partitionBy(*_SIDE, "position").orderBy("day")
-    nearby = F.expr("collect_list(if(read.highest > 0, read.highest, NULL))")
-    usual = [_is_near(F.col(f"read.{end}"), SUSPECT_RATIO) for end in ("lowest", "highest")]
+    nearby = F.expr("collect_list(if(highest > 0, highest, NULL))")
+    usual = [_is_near(F.col(end), SUSPECT_RATIO) for end in ("lowest", "highest")]
     return (
-        by_country(days.agg(F.expr(f"array({extremes}) AS extremes")))
-        .selectExpr(*_SIDE, "date", "day", "posexplode(extremes) AS (position, read)")
-        .where("read.highest IS NOT NULL")
+        by_country(parsed.groupBy(*_SIDE, "date").agg(*extremes))
+        .select(*_SIDE, "date", "day", per_position)
+        .where("highest IS NOT NULL")
         .withColumn("nearby", nearby.over(along.rangeBetween(-NEARBY_DAYS, NEARBY_DAYS)))
         .where(F.size("nearby") >= MIN_NEARBY_PRICES)
         .withColumn("local_median", once(lower_median("nearby")))

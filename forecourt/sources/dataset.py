@@ -153,17 +153,13 @@ class Dataset:
         return self.stage(name, rows, current.layout if current else layout).added_to(current)
 
     def stage_rewrite(
-        self,
-        name: str,
-        touched: DataFrame,
-        change: Callable[[DataFrame], DataFrame],
-        order: Sequence[Column] = (),
+        self, name: str, touched: DataFrame, change: Callable[[DataFrame], DataFrame]
     ) -> Version:
         """Pass the partitions that `touched` rows fall in through `change`; keep all others."""
         current = self.versions[name]
         partitions = partitions_of(touched, current.layout)
         rows = change(self.read(current.only(partitions)))
-        return self.stage(name, rows, current.layout, order).added_to(current.without(partitions))
+        return self.stage(name, rows, current.layout).added_to(current.without(partitions))
 
     def stage_upsert(self, name: str, rows: DataFrame, keys: DataFrame, layout: Layout) -> Version:
         """Stage the table with `rows` in place of all that it held for the given `keys`."""

@@ -24,7 +24,7 @@ from forecourt.streaming.runner import run_stream
 def stage_landed(
     grid: DataFrame, aliases: list[Alias], notices: DataFrame, dataset: Dataset
 ) -> dict[str, Version]:
-    """Judge the workbooks not seen before, and swap in those that are now a publisher's newest."""
+    """Check the workbooks not seen before, and swap in those that are now a publisher's newest."""
     if WORKBOOK_VERDICTS in dataset:
         notices = notices.join(dataset[WORKBOOK_VERDICTS], "workbook_id", "left_anti")
     landed = materialize(notices.distinct())

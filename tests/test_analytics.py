@@ -76,12 +76,14 @@ def test_a_rate_is_borrowed_for_four_weeks_and_only_from_a_row_with_a_price(spar
 
 
 def test_a_withdrawal_ends_a_version_and_a_respelt_price_does_not(spark, sources):
-    updates = [update(1, 0, "1,200.0"), update(2, 1, "1200"), update(3, 2, withdrawn=True), update(4, 2, "1200")]
+    updates = [update(1, 0, "1,200.0"), update(2, 1, "1200")]
+    updates += [update(3, 2, withdrawn=True), update(4, 2, "1200")]
     found = price_revision_history(spark, sources(price_updates=updates * 2))
     assert rows_of(found, "version", "update_id", "is_current") == bag((1, 1, False), (2, 4, True))
 
 
 def test_a_snapshot_falls_back_to_an_older_week_once_the_newest_is_withdrawn(spark, sources):
-    updates = [update(1, 0, "1"), update(2, 1, "2", date=week(1)), update(3, 28 * 24, date=week(1), withdrawn=True)]
+    as_february_begins = update(3, 28 * 24, date=week(1), withdrawn=True)
+    updates = [update(1, 0, "1"), update(2, 1, "2", date=week(1)), as_february_begins]
     found = prices_as_known_at(spark, sources(price_updates=updates))
     assert rows_of(found, "as_of", "diesel") == bag((date(2021, 2, 1), 2), (date(2021, 3, 1), 1))

@@ -21,6 +21,14 @@ def test_a_report_is_stored_under_its_name(spark, small_dir, target, capsys):
     assert spark.read.parquet(folder).count() == Dataset(spark, target)[name].count() > 0
 
 
+def test_options_reach_the_job_in_their_own_type(spark, small_dir):
+    backfill = ["run", "backfill_long_prices", "--sources", small_dir, "--option"]
+    with pytest.raises(ValueError, match="from 2030-01-01 to 2005-06-30 is empty"):
+        main([*backfill, "first=2030-01-01"])
+    with pytest.raises(SystemExit, match="first, last"):
+        main([*backfill, "size=3"])
+
+
 def test_load_needs_a_target_and_a_known_source(spark, small_dir, target):
     for arguments in (["load"], ["load", "--target", target, "--source", "other"]):
         with pytest.raises(SystemExit):

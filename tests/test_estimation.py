@@ -57,10 +57,12 @@ def log_error(guess, actual):
 def test_sketched_quantiles_are_within_one_percent_in_rank(spark, rough_dir, long_prices):
     positive = long_prices[long_prices["price"] > 0].astype({"price": float})
     groups = dict(list(positive.groupby(["product_name", "taxes", "year"])["price"]))
-    groups |= {(*key, None): all_time for key, all_time in positive.groupby(["product_name", "taxes"])["price"]}
+    for key, of_all_time in positive.groupby(["product_name", "taxes"])["price"]:
+        groups[(*key, None)] = of_all_time
     for row in approx_price_quantiles(spark, rough_dir).collect():
         prices = groups.pop((row.product_name, row.taxes, row.year))
-        assert (row.prices, float(row.min_price), float(row.max_price)) == (len(prices), min(prices), max(prices))
+        assert row.prices == len(prices)
+        assert (float(row.min_price), float(row.max_price)) == (min(prices), max(prices))
         for percent in (5, 25, 50, 75, 95):
             estimate = row[f"p{percent:02d}"]
             assert (prices < estimate).sum() <= (percent + 1) / 100 * len(prices) + 1
@@ -140,8 +142,11 @@ def test_clipping_keeps_equal_prices_and_those_exactly_on_the_limit(spark, hot):
     }
     rows = [(week(0), name, price) for name, prices in markets.items() for price in prices]
     found = clipped_means(spark.createDataFrame(rows, "date date, product string, price double"), hot=hot)
-    assert rows_of(found.select("product", "kept", "removed", "rounds", F.round("clipped_mean").alias("mean"))) == bag(
-        ("lone", 1, 0, 0, 3), ("equal", 30, 0, 0, 0), ("on the limit", 29, 0, 0, 728), ("two slips", 20, 2, 2, 100)
+    assert rows_of(found.selectExpr("product", "kept", "removed", "rounds", "int(clipped_mean)")) == bag(
+        ("lone", 1, 0, 0, 3),
+        ("equal", 30, 0, 0, 0),
+        ("on the limit", 29, 0, 0, 727),
+        ("two slips", 20, 2, 2, 100),
     )
 
 
@@ -180,12 +185,12 @@ def test_the_tax_formula_is_recovered_despite_a_slip(spark, sources):
     net = [400 + 7 * number for number in range(10)]
     gross = [(price + 300) * 1.25 for price in net]
     gross[3] *= 10
-    folder = sources(raw_prices_2005_wo_taxes=diesel_series(*net), raw_prices_2005_with_taxes=diesel_series(*gross))
+    folder = sources(**{WO_TAXES: diesel_series(*net), WITH_TAXES: diesel_series(*gross)})
     (fit,) = implied_vat_and_excise(spark, folder).collect()
     assert (fit.dates, fit.vat_percent, fit.excise) == pytest.approx((9, 25, 300))
 
 
-def test_forecasts_cover_the_last_year_and_beat_repeating_the_last_price(spark, rough_dir, net_prices, target):
+def test_forecasts_cover_the_last_year_and_beat_the_last_price(spark, rough_dir, net_prices, target):
     found = forecast_weekly_prices(spark, rough_dir, target).toPandas()
     first_week = sorted({day - timedelta(day.weekday()) for day in net_prices["date"]})[-52]
     followed = net_prices.merge(net_prices.assign(date=net_prices["date"] + timedelta(7)), on=KEY)
@@ -202,7 +207,8 @@ def test_forecasts_cover_the_last_year_and_beat_repeating_the_last_price(spark,
 
 def test_a_forecast_uses_nothing_from_its_own_date_or_later(spark, small_dir, sources):
     rows, turn = read_rows(small_dir, WO_TAXES), week(5)
-    changed = [{**row, "diesel": "601", "lpg": "399"} if row["date"] and row["date"] >= turn else row for row in rows]
+    future = {"diesel": "601", "lpg": "399"}
+    changed = [row | future if row["date"] and row["date"] >= turn else row for row in rows]
     honest, tampered = (
         rows_of(forecast_weekly_prices(spark, folder).where(F.col("date") <= turn), *KEY, "forecast")
         for folder in (small_dir, sources(raw_prices_2005_wo_taxes=changed[::-1]))
@@ -210,16 +216,20 @@ def test_a_forecast_uses_nothing_from_its_own_date_or_later(spark, small_dir, so
     assert len(honest) > 500 and honest <= tampered
 
 
-def test_estimates_beat_the_nearest_price_without_seeing_hidden_ones(spark, rough_dir, quotes, sources, target):
+def test_estimates_beat_the_nearest_price_and_ignore_hidden_ones(spark, rough_dir, quotes, sources, target):
     found = impute_missing_net_prices(spark, rough_dir, target).orderBy(*KEY).toPandas()
     visible = quotes[~quotes["taxes"] & quotes["date"].map(lambda day: day.day > 3)]
     gross = quotes[quotes["taxes"]].merge(visible[SERIES].drop_duplicates())
     assert keys_of(found) == sorted(set(keys_of(gross)) - set(keys_of(visible)))
     assert (np.isfinite(found["estimate"]) & (found["estimate"] > 0)).all()
 
-    tested, known = (rows.astype({"date": "datetime64[s]"}).sort_values("date") for rows in (found[found["held_out"]], visible))
-    tested = pd.merge_asof(tested, known, on="date", by=SERIES, direction="nearest")
-    model, baseline = (log_error(tested[guess], tested["actual_net"]).median() for guess in ("estimate", "price"))
+    def by_date(rows):
+        return rows.astype({"date": "datetime64[s]"}).sort_values("date")
+
+    held_out = by_date(found[found["held_out"]])
+    tested = pd.merge_asof(held_out, by_date(visible), on="date", by=SERIES, direction="nearest")
+    model = log_error(tested["estimate"], tested["actual_net"]).median()
+    baseline = log_error(tested["price"], tested["actual_net"]).median()
     assert model < baseline / 10
     score = Dataset(spark, target)[f"{ESTIMATES}_score"].first()
     assert tuple(score) == pytest.approx((len(tested), model, baseline), rel=0.02)

@@ -77,9 +77,10 @@ def test_each_kind_of_fault_rejects_a_whole_workbook(spark, sources, target):
 
 
 def test_an_edition_is_compared_with_the_last_accepted_one(spark, sources):
+    earlier, later = price_sheets("1,000", "2", "3", "-"), price_sheets("1e3", "5", "-", "4")
     folder = sources(
         workbooks=[notice(3, hours=0), notice(2, hours=1), notice(1, hours=2)],
-        sheet_rows=grid(3, price_sheets("1,000", "2", "3", "-")) + grid(1, price_sheets("1e3", "5", "-", "4")),
+        sheet_rows=grid(3, earlier) + grid(1, later),
         header_aliases=ALIASES,
     )
     changes = workbook_edition_diff(spark, folder).where("taxes AND country_code = 'AA'")

@@ -53,7 +53,7 @@ def folders(spark, target, name=LONG_TABLE):
     return Dataset(spark, target).versions[name].folders
 
 
-def test_the_long_table_is_stored_newest_first_and_replaced_whole(spark, setting, small_dir, rough_dir, target):
+def test_the_long_table_is_replaced_whole_and_in_order(spark, setting, small_dir, rough_dir, target):
     setting("spark.forecourt.target.prod", target)
     build_long_prices(spark, small_dir, "prod")
     stored = build_long_prices(spark, rough_dir, "prod")

@@ -79,7 +79,8 @@ def test_repairs_need_a_plausible_reading_and_leave_true_changes_alone(spark, so
         raw_prices_2005_with_taxes=diesel_series(1200, "1.234,56", 1210, 4100, 1220, "tbc", 0, "123.0", 1230),
         raw_prices_1994=[*changeover, *[archived(week(1), in_euros=False, gross="1,001*")] * 2],
     )
-    assert rows_of(repair_mistyped_prices(spark, folder), "cell_text", "proposed_price", "slip", "cells") == bag(
+    proposals = repair_mistyped_prices(spark, folder)
+    assert rows_of(proposals, "cell_text", "proposed_price", "slip", "cells") == bag(
         ("1.234,56", D("1234.56"), "decimal_comma", 1),
         ("123.0", 1230, "slipped_point", 1),
         ("1,001*", 1001, "stray_text", 2),
@@ -94,7 +95,7 @@ def test_repairs_recover_nearly_all_prices_that_were_mistyped_on_purpose(spark,
             slip = dice.choice(list(SLIPS))
             row["diesel"] = SLIPS[slip](D(text))
             truth.add((row["country_code"], row["date"], D(text), slip))
-    proposals = repair_mistyped_prices(spark, sources(raw_prices_2005_wo_taxes=rows)).where("product = 'diesel'")
+    proposals = repair_mistyped_prices(spark, sources(**{WO_TAXES: rows})).where("product = 'diesel'")
     found = set(rows_of(proposals, "country_code", "date", "proposed_price", "slip"))
     assert len(truth) > 200
     assert len(truth & found) >= 0.98 * len(truth)

@@ -9,10 +9,10 @@ import pytest
 from forecourt.cli import main
 from forecourt.loads.landing import PUBLISHED_HEADERS, UNREADABLE_FILES, land_files
 from forecourt.plans.build import LONG_TABLE
-from forecourt.spreadsheets import xls
 from forecourt.sources.dataset import Dataset
-from forecourt.spreadsheets.reader import read_spreadsheets
 from forecourt.sources.tables import EXTRACT_COLUMNS, SourceError
+from forecourt.spreadsheets import xls
+from forecourt.spreadsheets.reader import read_spreadsheets
 from tests.building import bag, rows_of
 from tests.workbooks import price_sheets
 
@@ -24,7 +24,8 @@ def write_xlsx(path, sheets, properties="", **parts):
     links = "".join(f'<Relationship Id="r{at}" Target="/xl/worksheets/s{at}.xml"/>' for at, _ in numbered)
     parts["workbook"] = f'<workbook xmlns:r="links">{properties}<sheets>{listed}</sheets></workbook>'
     for at, name in numbered:
-        parts[f"worksheets/s{at}"] = f"<worksheet><sheetData>{sheets[name]}</sheetData><rowBreaks/></worksheet>"
+        data = f"<sheetData>{sheets[name]}</sheetData>"
+        parts[f"worksheets/s{at}"] = f"<worksheet>{data}<rowBreaks/></worksheet>"
     path.parent.mkdir(parents=True, exist_ok=True)
     with zipfile.ZipFile(path, "w") as package:
         package.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
@@ -81,7 +82,8 @@ def test_the_new_format_gives_every_kind_of_cell_as_text(spark, tmp_path):
         <row r="1"><c r="A1" t="s"><v>0</v></c><c r="C1" t="s"><v>1</v></c><c r="D1" t="s"><v>3</v></c></row>
         <row r="2"/>
         <row r="3" x14ac:dyDescent="0.25"><c r="A3" s="1"><v>44200</v></c><c r="B3" s="2"><v>44200.75</v></c>
-            <c r="C3" s="3"><v>44200</v></c><c r="D3"><v>5.2E-4</v></c><c r="E3"><v>574.24000000000001</v></c></row>
+            <c r="C3" s="3"><v>44200</v></c><c r="D3"><v>5.2E-4</v></c>
+            <c r="E3"><v>574.24000000000001</v></c></row>
         <row r="4"><c r="A4" t="b"><v>1</v></c><c r="B4" t="e"><v>#REF!</v></c>
             <c r="C4" t="str"><f>A1</f><v>sum</v></c><c r="D4" s="1"/></row>
         <x:row r="9"><x:c r="AB9"><x:v>1</x:v></x:c></x:row>"""
@@ -156,7 +158,7 @@ def test_a_damaged_file_gives_a_fault_and_no_rows(spark, tmp_path):
 def test_the_commands_lead_from_downloaded_files_to_a_tested_long_table(spark, tmp_path, target, capsys):
     downloads, landed = tmp_path / "downloads", str(tmp_path / "landed")
     (diesel,) = [header for header, column in PUBLISHED_HEADERS.items() if column == "diesel"]
-    sheets = {name: text_rows(rows).replace(">Gas oil<", f">{diesel}<") for name, rows in price_sheets("7").items()}
+    sheets = {name: text_rows(rows).replace("Gas oil", diesel) for name, rows in price_sheets("7").items()}
     write_xlsx(downloads / "workbooks/office/history.xlsx", sheets)
     (downloads / "workbooks/office/broken.xlsx").write_text("made-up damage")
     headers = ["BulNum", "Country_ID", "DIESEL HT", "taux", "price_date"]
