@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.loads.archive import FILE_VERDICTS, load_archive
 from forecourt.loads.workbooks import IS_ACCEPTED, WORKBOOK_VERDICTS, load_workbooks
+from forecourt.operators.parallel import together
 from forecourt.sources.dataset import Dataset, open_target
 from forecourt.sources.tables import ARCHIVE, RAW_TABLES, Sources
 
@@ -75,6 +76,5 @@ def load_source_by_name(
 ) -> DataFrame:
     """Load both sources by name and report what each raw table then holds."""
     path = open_target(spark, target).path
-    for source in SOURCE_NAMES:
-        load_source(spark, path, source, source_dir)
+    together(spark, *[partial(load_source, spark, path, source, source_dir) for source in SOURCE_NAMES])
     return describe_raw_tables(Dataset(spark, path))

@@ -89,7 +89,12 @@ class WorkbookLoad:
 
     def rows_of(self, editions: DataFrame, *carry: str) -> DataFrame:
         """The raw-table rows of the given workbooks, with the `carry` columns of `editions`."""
-        tables = materialize(self._tables.join(editions.select("workbook_id", *carry), "workbook_id"))
+        chosen = editions.select("workbook_id", *carry)
+        if carry:
+            # Spark cannot foresee the size of this join, and would shuffle the grid to be safe.
+            tables = materialize(self._tables.join(chosen, "workbook_id"))
+        else:
+            tables = self._tables.join(chosen, "workbook_id", "left_semi")
         rows = read_tables(tables, self._grid, *carry)
         return rows.withColumn("date", F.expr(day_sql("date_text"))).select(*_RAW_COLUMNS, *carry)
 

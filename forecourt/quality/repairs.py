@@ -25,6 +25,7 @@ NEARBY_DAYS, MIN_NEARBY_PRICES = 35, 3
 # Amounts in national money and in euros are separate series.
 _SIDE = ["country_code", "taxes", "in_euros", "source_table"]
 _FIGURE = r"[-+]?\d[\d.,]*+(?:[eE][-+]?\d+)?"
+_SPACED_THOUSANDS = r"(?<=\d)[\h'](?=\d{3}(?!\d))"
 
 
 def raw_sides(tables: Tables) -> DataFrame:
@@ -91,7 +92,7 @@ def propose_repairs(sides: DataFrame) -> DataFrame:
         .groupBy("source_table", *COUNTRY_DATE, "product", "taxes", "cell_text", "local_median")
         .agg(F.count("*").alias("cells"))
         .withColumn("read_price", number("cell_text"))
-        .withColumn("figure", F.regexp_extract("cell_text", _FIGURE, 0))
+        .withColumn("figure", F.regexp_extract(F.regexp_replace("cell_text", _SPACED_THOUSANDS, ""), _FIGURE, 0))
         .withColumn("value", number("figure"))
     )
     proposals = [

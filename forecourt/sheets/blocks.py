@@ -54,8 +54,8 @@ def _markers(grid: DataFrame, is_header: str) -> DataFrame:
         last_dated=F.expr(f"max({dated_row})"),
     ).selectExpr("*", "if(day = first_day, row_idx, NULL) AS start_row")
 
-    def placed(name: str) -> Column:
-        return F.expr(f"if({name} IS NULL, NULL, struct(row_idx, {name}))")
+    def placed(name: str, among: str = "true") -> Column:
+        return F.expr(f"if({name} IS NOT NULL AND {among}, struct(row_idx, {name}), NULL)")
 
     return scan(
         marks.where("start_row IS NOT NULL OR label IS NOT NULL OR cells IS NOT NULL"),
@@ -67,7 +67,9 @@ def _markers(grid: DataFrame, is_header: str) -> DataFrame:
         next_start=following(F.col("start_row")),
         last_start=previous(F.col("start_row")),
         last_label=previous(placed("label")),
-        last_header=previous(placed("cells")),
+        # Even and odd rows are followed apart, so that a units row cannot hide the header above it.
+        even_header=previous(placed("cells", "row_idx % 2 = 0")),
+        odd_header=previous(placed("cells", "row_idx % 2 = 1")),
     )
 
 
@@ -84,7 +86,9 @@ def find_blocks(grid: DataFrame, is_header: str = "false") -> DataFrame:
         start_row,
         coalesce(next_start - {gap}, last_dated + 1) AS end_row,
         if(last_label.row_idx > zeroifnull(last_start), last_label.label, NULL) AS nearest_label,
-        if(last_header.row_idx = start_row - {HEADER_TO_DATA}, last_header.cells, NULL) AS cells)"""
+        CASE start_row - {HEADER_TO_DATA}
+            WHEN even_header.row_idx THEN even_header.cells
+            WHEN odd_header.row_idx THEN odd_header.cells END AS cells)"""
     # One row can be both a start and a label, with a different number in each role.
     roles = f"""stack(2,
         int(starts_before + 1), if(start_row IS NULL, NULL, {block}), NULL,

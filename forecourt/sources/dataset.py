@@ -26,6 +26,7 @@ from forecourt.sources.scratch import scratch_folder
 TARGETS = ("dev", "prod")
 
 _WHOLE = "all"
+_COMMITTING = threading.Lock()
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -93,7 +94,6 @@ class Dataset:
         self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
-        self._committing = threading.Lock()
         self.commits, self.versions, self.progress = self._newest_commit(0)
 
     def __contains__(self, name: str) -> bool:
@@ -183,7 +183,7 @@ class Dataset:
         self, tables: Mapping[str, Version | None], progress: Mapping[str, Any] | None = None
     ) -> None:
         """Show readers the staged versions and record progress, all at once. None drops a name."""
-        with self._committing:
+        with _COMMITTING:
             commits, versions, recorded = self._newest_commit(self.commits)
             overtaken = [name for name in tables if versions.get(name) != self.versions.get(name)]
             if overtaken:

@@ -26,10 +26,10 @@ def expected(source_dir: str | Path, name: str) -> pa.Table:
     return run_sql(source_dir, statement(name))
 
 
-def assert_same_rows(found: DataFrame, wanted: pa.Table) -> None:
+def assert_same_rows(found: DataFrame | pa.Table, wanted: pa.Table) -> None:
     """The same columns and the same rows in any order; doubles may differ by rounding."""
-    assert sorted(found.columns) == sorted(wanted.column_names)
-    got = found.toArrow()
+    got = found.toArrow() if isinstance(found, DataFrame) else found
+    assert sorted(got.column_names) == sorted(wanted.column_names), got.column_names
     schema = pa.schema(zip(got.column_names, got.schema.types))
     got, wanted = _sortable(got.cast(schema)), _sortable(wanted.select(schema.names).cast(schema))
     doubles = [field.name for field in schema if pa.types.is_floating(field.type)]

@@ -6,8 +6,6 @@ import pytest
 from forecourt.session import session_builder
 from tests.building import roughen, write_sources
 
-pytest.register_assert_rewrite("tests.comparing")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -1,5 +1,7 @@
 """Every job against its plain SQL statement: on damaged tables, with split groups, and on none."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from forecourt.jobs import JOBS
@@ -31,11 +33,32 @@ FIXED_ROW_COUNTS = {
 }
 
 
+def run_side_by_side(request, spark, folder):
+    """The outcome of each job that a selected test asks this fixture for.
+
+    On such small tables a job is mostly planning, which one core does, so several run at once.
+    """
+    asking = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [item.callspec.params["name"] for item in asking]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(lambda job: job(spark, folder).toArrow(), JOBS[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_rough_tables(request, spark, rough_dir):
+    return run_side_by_side(request, spark, rough_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return run_side_by_side(request, spark, empty_dir)
+
+
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_agrees_with_plain_sql(spark, rough_dir, name):
+def test_job_agrees_with_plain_sql(on_rough_tables, rough_dir, name):
     wanted = expected(rough_dir, name)
     assert wanted.num_rows > 0
-    assert_same_rows(JOBS[name](spark, rough_dir), wanted)
+    assert_same_rows(on_rough_tables[name].result(), wanted)
 
 
 @pytest.mark.parametrize("name", SPLITTING_JOBS)
@@ -53,5 +76,5 @@ def test_job_does_not_depend_on_time_zone_or_ansi_mode(spark, setting, small_dir
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == FIXED_ROW_COUNTS.get(name, 0)
+def test_job_runs_on_empty_tables(on_empty_tables, name):
+    assert on_empty_tables[name].result().num_rows == FIXED_ROW_COUNTS.get(name, 0)

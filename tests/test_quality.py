@@ -75,14 +75,16 @@ def test_repairs_need_a_plausible_reading_and_leave_true_changes_alone(spark, so
         archived(week(number), in_euros=number >= 4, gross="100" if number >= 4 else "1,000")
         for number in range(6)
     ]
+    texts = [1200, "1.234,56", 1210, 4100, 1220, "tbc", 0, "123.0", 1230, "1 230"]
     folder = sources(
-        raw_prices_2005_with_taxes=diesel_series(1200, "1.234,56", 1210, 4100, 1220, "tbc", 0, "123.0", 1230),
+        raw_prices_2005_with_taxes=diesel_series(*texts),
         raw_prices_1994=[*changeover, *[archived(week(1), in_euros=False, gross="1,001*")] * 2],
     )
     proposals = repair_mistyped_prices(spark, folder)
     assert rows_of(proposals, "cell_text", "proposed_price", "slip", "cells") == bag(
         ("1.234,56", D("1234.56"), "decimal_comma", 1),
         ("123.0", 1230, "slipped_point", 1),
+        ("1 230", 1230, "stray_text", 1),
         ("1,001*", 1001, "stray_text", 2),
     )
 

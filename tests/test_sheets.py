@@ -48,6 +48,15 @@ def test_of_two_headers_for_a_column_the_preferred_one_wins_where_it_has_a_value
     )
 
 
+def test_a_header_text_in_the_units_row_is_not_taken_for_the_header(spark, sources):
+    body = table("1")
+    body[1] = [None, "Date", "Rate\r€"]
+    rows = stacked(True, AA=body, BB=body)
+    folder = sources(sheet_rows=sheet(GROSS.block_sheet, rows), header_aliases=ALIASES)
+    priced = block_sheet_rows(spark, folder).dropna(subset="diesel")
+    assert rows_of(priced, "country_code", "diesel") == bag(("AA", "1"), ("BB", "1"))
+
+
 def test_a_block_may_span_many_pages(spark, sources):
     rows = stacked(False, AA=table(*["1"] * 700), BB=table("2"))
     index = sheet_block_index(spark, sources(sheet_rows=sheet(NET.block_sheet, rows)))
