@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from forecourt.feed.upsert import APPLIED_UPDATES
 from forecourt.functions.text import day_sql
 from forecourt.operators.groups import latest
-from forecourt.operators.parallel import together
+from forecourt.operators.parallel import is_scanned_by_few, spread, together
 from forecourt.products import RECENT_NUMBERS
 from forecourt.sheets.blocks import block_tables
 from forecourt.sheets.grid import IS_BLOCK_SHEET, IS_PRICE_SHEET, SHEET
@@ -35,7 +35,9 @@ class WorkbookLoad:
     """One reading of some workbooks. Their tables are located once, for verdicts and both sides."""
 
     def __init__(self, workbooks: DataFrame, grid: DataFrame, aliases: list[Alias]):
-        self._workbooks, self._grid, self._aliases = workbooks, grid, aliases
+        self._workbooks, self._aliases = workbooks, aliases
+        # The grid is read three times, so a small one is spread once and for all.
+        self._grid = materialize(spread(grid)) if is_scanned_by_few(grid) else grid
 
     @classmethod
     def of(cls, tables: Tables) -> WorkbookLoad:

@@ -83,6 +83,7 @@ def partnered(sides: DataFrame, *, hot: bool) -> DataFrame:
         hot=hot,
         week_sides=F.expr("count(*)"),
         has_net=F.expr(f"bool_or({pairable} AND NOT taxes)"),
+        # Only different rates are kept, and the result needs every one of them for each net price.
         # Wrapped in an array, an absent rate is collected too.
         gross_rates=F.expr(f"collect_set(if({pairable} AND taxes, array(exchange_rate), NULL))"),
     )

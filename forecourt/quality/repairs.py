@@ -86,13 +86,14 @@ def _undone() -> dict[str, Column]:
 
 def propose_repairs(sides: DataFrame) -> DataFrame:
     """One row per distinct mistyped cell, with the `proposed_price` and the `slip` that it undoes."""
+    closed_up = F.regexp_replace("cell_text", _SPACED_THOUSANDS, "")
     suspects = (
         sides.join(materialize(_suspect_days(sides)), [*_SIDE, "date"])
         .withColumns({"product": product_at("key"), "cell_text": F.expr("prices[position]")})
         .groupBy("source_table", *COUNTRY_DATE, "product", "taxes", "cell_text", "local_median")
         .agg(F.count("*").alias("cells"))
         .withColumn("read_price", number("cell_text"))
-        .withColumn("figure", F.regexp_extract(F.regexp_replace("cell_text", _SPACED_THOUSANDS, ""), _FIGURE, 0))
+        .withColumn("figure", F.regexp_extract(closed_up, _FIGURE, 0))
         .withColumn("value", number("figure"))
     )
     proposals = [

@@ -28,7 +28,10 @@ def stage_landed(
     if WORKBOOK_VERDICTS in dataset:
         notices = notices.join(dataset[WORKBOOK_VERDICTS], "workbook_id", "left_anti")
     landed = materialize(notices.distinct())
-    load = WorkbookLoad(landed, grid.join(landed, "workbook_id", "left_semi"), aliases)
+    # As literals, the span of the batch's ids lets the scan skip the files of other workbooks.
+    span = landed.agg(F.min("workbook_id"), F.max("workbook_id")).first()
+    own_rows = grid.where(F.col("workbook_id").between(*span)).join(landed, "workbook_id", "left_semi")
+    load = WorkbookLoad(landed, own_rows, aliases)
     verdicts = dataset.stage_append(WORKBOOK_VERDICTS, load.verdicts())
 
     promoted = newest_editions(dataset.read(verdicts)).join(landed, "workbook_id", "left_semi")
