@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from forecourt.models.reshape import product_at
 from forecourt.models.sides import as_sides, melt_sides
+from forecourt.session import shuffle_partitions
 
 LONG_COLUMNS = [
     "date",
@@ -44,8 +45,10 @@ def without_repeats(labelled: DataFrame) -> DataFrame:
     to be melted and shuffled to find their repeats.
     """
     unrivalled = "week_sides + int(country_code IS NULL) = 2"
-    repeatable = melt_sides(labelled.where(f"NOT ({unrivalled})"), _LABELS)
-    return labelled.where(unrivalled).drop("week_sides").unionByName(as_sides(repeatable.distinct()))
+    others = melt_sides(labelled.where(f"NOT ({unrivalled})"), _LABELS).distinct()
+    # Beside the much larger rest, adaptive execution would leave these to one slow task.
+    others = others.repartition(shuffle_partitions(labelled.sparkSession), "date", "price")
+    return labelled.where(unrivalled).drop("week_sides").unionByName(as_sides(others))
 
 
 def long_rows(labelled: DataFrame) -> DataFrame:

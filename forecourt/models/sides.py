@@ -120,6 +120,7 @@ def melt_sides(sides: DataFrame, keep: Sequence[str]) -> DataFrame:
     cells = ", ".join(", ".join([str(at), *_cells_sql(at)]) for at in _POSITIONS)
     return (
         sides.select("*", F.expr(f"stack({len(_POSITIONS)}, {cells})").alias("position", *texts))
+        .where("published IS NOT NULL OR net IS NOT NULL")
         .select(*keep, "position", once(F.expr(_price_sql(*texts))).alias("price"))
         .where("price IS NOT NULL")
     )
