@@ -27,7 +27,7 @@ def find_unmatched(with_taxes: DataFrame, wo_taxes: DataFrame) -> DataFrame:
     )
     lonely = keys.select(*COUNTRY_DATE, reason.alias("reason")).where("reason IS NOT NULL")
     described = ["taxes", "country_code", "date", "reason"]
-    unmatched = attach(rows, lonely, COUNTRY_DATE, "inner")
+    unmatched = attach(rows, materialize(lonely), COUNTRY_DATE, "inner")
     return unmatched.select(*described, *numbers(PRODUCT_KEYS)).select(
         *described, count_filled(PRODUCT_KEYS).alias("prices_lost")
     )
@@ -49,7 +49,7 @@ def find_conflicts(with_taxes: DataFrame, wo_taxes: DataFrame) -> DataFrame:
     rows = both_sides(with_taxes, wo_taxes).dropna(subset=COUNTRY_DATE)
     parsed = numbers(RECENT_NUMBERS)
     flagged = F.array(*[F.when(_may_conflict(field), field) for field in RECENT_NUMBERS])
-    suspects = (
+    suspects = materialize(
         rows.select(*COUNTRY_DATE, "taxes", *parsed)
         .groupBy(*COUNTRY_DATE)
         .agg(flagged.alias("fields"))

@@ -137,7 +137,7 @@ class Dataset:
 
         The SQL expression `route` names each row's table; `tables` gives each table's columns.
         """
-        staged = self.stage(next(iter(tables)), rows, Layout("table", route))
+        staged = self.stage("-and-".join(tables), rows, Layout("table", route))
         return {
             name: Version(
                 StructType([rows.schema[column] for column in columns]).jsonValue(),
