@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from forecourt.models.graph import PriceModels
 from forecourt.models.series import SERIES, as_doubles, by_week, price_series
-from forecourt.products import PRODUCTS
 from forecourt.session import shuffle_partitions
 from forecourt.sources.scratch import materialize
 
 # A task holds a square matrix of this many weeks, about 150 years, in half a gigabyte.
 MAX_WEEKS = 8000
+_SERIES_AT_ONCE, _SERIES_PER_SHARD = 2000, 100_000
 
 
 def _equations(series: pd.DataFrame, calendar: np.ndarray) -> np.ndarray:
@@ -39,13 +39,17 @@ def _equations(series: pd.DataFrame, calendar: np.ndarray) -> np.ndarray:
 
 def _week_effects(series: DataFrame) -> DataFrame:
     """`product`, `day` and `effect` for every week in which the product has a price."""
-    weeks = series.select(F.explode("days")).distinct().head(MAX_WEEKS + 1)
+    weeks = series.select(F.explode("days").alias("day")).groupBy("day").count().head(MAX_WEEKS + 1)
     if len(weeks) > MAX_WEEKS:
         raise ValueError(f"The prices lie in over {MAX_WEEKS} different weeks; check their dates.")
-    calendar = np.sort([week[0] for week in weeks])
+    calendar = np.sort([week.day for week in weeks])
 
     def add_up(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        terms = sum(_equations(batch, calendar) for batch in batches)
+        terms = sum(
+            _equations(batch[first : first + _SERIES_AT_ONCE], calendar)
+            for batch in batches
+            for first in range(0, len(batch), _SERIES_AT_ONCE)
+        )
         yield pd.DataFrame({"product": [key[0]], "terms": [terms.tobytes()]})
 
     def solve(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -55,7 +59,9 @@ def _week_effects(series: DataFrame) -> DataFrame:
         effects = np.linalg.solve(terms[np.ix_(priced, priced)], terms[priced, -1])
         yield pd.DataFrame({"product": key[0], "day": calendar[priced], "effect": effects})
 
-    shards = shuffle_partitions(series.sparkSession) // len(PRODUCTS) + 1
+    # Every shard hands on a whole matrix, so there are only as many as the series call for.
+    busiest_week = max((week["count"] for week in weeks), default=0)
+    shards = min(2 + busiest_week // _SERIES_PER_SHARD, shuffle_partitions(series.sparkSession))
     return (
         series.groupBy("product", F.pmod(F.xxhash64("country_code"), shards))
         .applyInPandas(add_up, "product string, terms binary")

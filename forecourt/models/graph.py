@@ -14,6 +14,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from forecourt.functions.numbers import number_sql
 from forecourt.models import eras, long_table, sides
 from forecourt.models.country_prices import grid_from_eras
 from forecourt.models.staging import both_sides, raw_keys, stage_archive, stage_recent
@@ -59,7 +60,9 @@ class PriceModels:
 
     @cached_property
     def zero_rate_rows(self) -> DataFrame:
-        return self.staged_archive.where(eras.before_cutoff() & eras.has_zero_rate())
+        """The old era's rows that cannot be converted, exactly as they were loaded."""
+        zero_rate = eras.has_zero_rate(number_sql("exchange_rate"))
+        return self.tables[ARCHIVE].where(eras.before_cutoff() & zero_rate)
 
     @cached_property
     def archive_as_published(self) -> DataFrame:

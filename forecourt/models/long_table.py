@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from forecourt.models.reshape import product_at
 from forecourt.models.sides import as_sides, melt_sides
-from forecourt.session import shuffle_partitions
+from forecourt.operators.parallel import partitioned
 
 LONG_COLUMNS = [
     "date",
@@ -47,7 +47,7 @@ def without_repeats(labelled: DataFrame) -> DataFrame:
     unrivalled = "week_sides + int(country_code IS NULL) = 2"
     others = melt_sides(labelled.where(f"NOT ({unrivalled})"), _LABELS).distinct()
     # Beside the much larger rest, adaptive execution would leave these to one slow task.
-    others = others.repartition(shuffle_partitions(labelled.sparkSession), "date", "price")
+    others = partitioned(others, "date", "price")
     return labelled.where(unrivalled).drop("week_sides").unionByName(as_sides(others))
 
 

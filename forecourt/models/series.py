@@ -11,8 +11,8 @@ from forecourt.functions.dates import week_of
 from forecourt.models.eras import COUNTRY_DATE, side_prices
 from forecourt.models.reshape import melt_products, per_product
 from forecourt.models.staging import both_sides
+from forecourt.operators.parallel import partitioned
 from forecourt.products import PRICE_COLUMNS, PRODUCT_KEYS
-from forecourt.session import shuffle_partitions
 
 SERIES = ["country_code", "product"]
 
@@ -23,22 +23,18 @@ def highest(rows: DataFrame, columns: list[str]) -> DataFrame:
     return rows.where("date IS NOT NULL").groupBy(*COUNTRY_DATE).agg(*maxima)
 
 
-def _gathered(wide: DataFrame, key: str, *order: str) -> DataFrame:
-    tasks = shuffle_partitions(wide.sparkSession)
-    return wide.repartition(tasks, key).sortWithinPartitions(key, *order)
-
-
 def by_country(daily: DataFrame) -> DataFrame:
     """Line each country's rows up while they are still wide, and number their `day`.
 
     Work per series then needs no further shuffle, and finds the melted rows nearly sorted.
     """
-    return _gathered(daily, "country_code", "date").withColumn("day", F.unix_date("date"))
+    lined_up = partitioned(daily, "country_code").sortWithinPartitions("country_code", "date")
+    return lined_up.withColumn("day", F.unix_date("date"))
 
 
 def by_date(daily: DataFrame) -> DataFrame:
     """The same for work across countries. No date may be hot."""
-    return _gathered(daily, "date")
+    return partitioned(daily, "date").sortWithinPartitions("date")
 
 
 def as_doubles(staged: DataFrame) -> DataFrame:

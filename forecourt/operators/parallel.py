@@ -7,6 +7,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.session import shuffle_partitions
 from forecourt.sources.files import size_of
 
 # Spark gives a scan task at least this much of a file, and a scan of fewer tasks counts as narrow.
@@ -32,6 +33,17 @@ def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
     return rows
 
 
+def partitioned(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition rows that are small in bytes but costly to work on.
+
+    Adaptive execution merges partitions by their bytes, so it may only if they outnumber the cores.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    if tasks > rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.repartition(*keys)
+    return rows.repartition(tasks, *keys)
+
+
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:

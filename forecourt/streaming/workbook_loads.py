@@ -13,7 +13,6 @@ from forecourt.loads.workbooks import (
     newest_editions,
 )
 from forecourt.operators.parallel import together
-from forecourt.session import shuffle_partitions
 from forecourt.sheets.headers import Alias, read_aliases
 from forecourt.sources.dataset import Dataset, Layout, Version, open_target
 from forecourt.sources.scratch import materialize
@@ -36,8 +35,8 @@ def stage_landed(
 
     promoted = newest_editions(dataset.read(verdicts)).join(landed, "workbook_id", "left_semi")
     rows, publishers = load.rows_of(promoted, "publisher_id"), promoted.select("publisher_id")
-    # Only the buckets of publishers with a new edition are rewritten.
-    bucket = f"pmod(hash(publisher_id), {shuffle_partitions(dataset.spark)})"
+    # New tables get a bucket per core. Only the buckets of publishers with a new edition are rewritten.
+    bucket = f"pmod(hash(publisher_id), {dataset.spark.sparkContext.defaultParallelism})"
     buckets = Layout("bucket", bucket, gather_by="publisher_id")
     swaps = [
         partial(dataset.stage_upsert, name, rows.where(F.col("taxes") == taxes), publishers, buckets)

@@ -64,7 +64,9 @@ def test_the_long_table_is_replaced_whole_and_in_order(spark, setting, small_dir
     in_file_order = [key for run in sorted(runs) for key in run]
     assert in_file_order == sorted(in_file_order)
 
-    assert set(rows_of(Dataset(spark, target)[ZERO_RATE_ROWS], "exchange_rate")) == {(0,)}
+    ledger = {row["stage"]: row["row_count"] for row in expected(rough_dir, "build_row_ledger").to_pylist()}
+    kept_aside = Dataset(spark, target)[ZERO_RATE_ROWS].collect()
+    assert [float(row.exchange_rate) for row in kept_aside] == [0] * ledger["old_zero_rate"] != []
     assert_same_rows(spark.table("recent_prices_wide"), expected(rough_dir, "recent_prices_wide"))
 
 
