@@ -4,7 +4,6 @@ Hot groups are cut into consecutive slices of about equal size. Each slice is wi
 the same window runs over one summary row per slice, and the two results are merged.
 """
 
-import operator
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -15,12 +14,18 @@ from forecourt.operators.groups import attach
 from forecourt.session import shuffle_partitions
 from forecourt.sources.scratch import materialize
 
+# Several slices to a task even out the luck of hashing them.
+_SLICES_PER_TASK = 4
 _EARLIER = (Window.unboundedPreceding, -1)
 _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 class Fold(NamedTuple):
-    """A windowed value that can be put together from slices."""
+    """A windowed value that can be put together from slices.
+
+    `over` computes it along rows and `summarise` reduces a slice's rows to one. `merge` joins a
+    row's result within its slice to that across slices, which is null for a group in one piece.
+    """
 
     value: Column
     over: Callable[[str, WindowSpec], Column]
@@ -34,7 +39,7 @@ def sum_before(value: Column) -> Fold:
         value.cast("bigint"),
         lambda name, window: F.zeroifnull(F.sum(name).over(window.rowsBetween(*_EARLIER))),
         lambda name, _: F.sum(name),
-        operator.add,
+        lambda within, across: within + F.zeroifnull(across),
     )
 
 
@@ -44,7 +49,7 @@ def group_sum(value: Column) -> Fold:
         value,
         lambda name, window: F.sum(name).over(window.rowsBetween(*_ALL)),
         lambda name, _: F.sum(name),
-        lambda _, across_slices: across_slices,
+        lambda within, across: F.coalesce(across, within),
     )
 
 
@@ -83,7 +88,8 @@ def scan(
         return fed.withColumns(within).select(*rows.columns, *folds)
 
     # Range boundaries come from a sample, so the slices are written down before they are used twice.
-    ranged = fed.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+    slices = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    ranged = fed.repartitionByRange(slices, *keys, *order)
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     slice_keys = [*keys, "_slice"]
     place = F.struct(*order)
@@ -91,7 +97,9 @@ def scan(
         *[fold.summarise(inputs[name], place).alias(inputs[name]) for name, fold in folds.items()]
     )
     across = windowed(Window.partitionBy(*keys).orderBy("_slice"))
-    carried = summaries.withColumns(across).select(*slice_keys, *folds)
+    across["_pieces"] = F.count("*").over(Window.partitionBy(*keys))
+    # Only the first and the last group of a slice can go on in another: two rows per slice at most.
+    carried = F.broadcast(summaries.withColumns(across).where("_pieces > 1").select(*slice_keys, *folds))
     within = windowed(Window.partitionBy(*slice_keys).orderBy(*order))
     merged = [fold.merge(within[name], F.col(name)).alias(name) for name, fold in folds.items()]
     return attach(sliced, carried, slice_keys).select(*rows.columns, *merged)
