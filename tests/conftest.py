@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from forecourt.session import session_builder
+from tests.awkward import Awkward
 from tests.building import roughen, write_sources
 
 
@@ -60,6 +61,11 @@ def rough_dir(data_dir, tmp_path_factory):
     return roughen(data_dir / "sf0.01", tmp_path_factory.mktemp("rough"))
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_sources(tmp_path_factory.mktemp("awkward"), **Awkward(1).tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_sources(tmp_path_factory.mktemp("empty"))

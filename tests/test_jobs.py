@@ -1,4 +1,4 @@
-"""Every job against its plain SQL statement: on damaged tables, with split groups, and on none."""
+"""Every job against its plain SQL statement: on damaged, awkward and empty tables, and with split groups."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -49,6 +49,11 @@ def on_rough_tables(request, spark, rough_dir):
     return run_side_by_side(request, spark, rough_dir)
 
 
+@pytest.fixture(scope="module")
+def on_awkward_tables(request, spark, awkward_dir):
+    return run_side_by_side(request, spark, awkward_dir)
+
+
 @pytest.fixture(scope="module")
 def on_empty_tables(request, spark, empty_dir):
     return run_side_by_side(request, spark, empty_dir)
@@ -61,6 +66,14 @@ def test_job_agrees_with_plain_sql(on_rough_tables, rough_dir, name):
     assert_same_rows(on_rough_tables[name].result(), wanted)
 
 
+@pytest.mark.parametrize("name", JOBS)
+def test_job_copes_with_awkward_tables(on_awkward_tables, awkward_dir, name):
+    found = on_awkward_tables[name].result()
+    assert found.num_rows > 0
+    if name in EXACT_JOBS:
+        assert_same_rows(found, expected(awkward_dir, name))
+
+
 @pytest.mark.parametrize("name", SPLITTING_JOBS)
 def test_job_agrees_when_groups_are_split_and_nothing_is_broadcast(spark, setting, rough_dir, name):
     setting("spark.forecourt.maxGroupRows", 0)
