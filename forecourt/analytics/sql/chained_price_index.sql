@@ -3,7 +3,9 @@ WITH weekly AS (
     FROM listed_quotes
     GROUP BY ALL
 ),
-numbered AS (SELECT *, dense_rank() OVER (PARTITION BY product_name, taxes ORDER BY week) AS step FROM weekly),
+numbered AS (
+    SELECT *, dense_rank() OVER (PARTITION BY product_name, taxes ORDER BY week) AS step FROM weekly
+),
 links AS (
     SELECT product_name, taxes, week, count(earlier) AS matched, coalesce(geomean(price / earlier), 1) AS link
     FROM numbered

@@ -6,5 +6,6 @@ WITH ranked AS (
 )
 SELECT *
 FROM ranked
-LEFT JOIN (SELECT date + 7 AS date, product_name, taxes, country_code, price_rank AS previous_rank FROM ranked)
+LEFT JOIN (SELECT date + 7 AS date, product_name, taxes, country_code, price_rank AS previous_rank
+           FROM ranked)
     USING (date, product_name, taxes, country_code)

@@ -1,5 +1,6 @@
 WITH RECURSIVE clipping AS (
-    SELECT date, product, count(*) AS offered, avg(price) AS raw_mean, 0 AS rounds, list(price::DOUBLE) AS prices
+    SELECT date, product, count(*) AS offered, avg(price) AS raw_mean, 0 AS rounds,
+           list(price::DOUBLE) AS prices
     FROM recent_quotes
     WHERE taxes
     GROUP BY date, product

@@ -5,7 +5,8 @@ WITH split AS (
 ),
 records AS (
     SELECT file_id, line_no,
-           list_transform(quoted, lambda text: if(text[1] = '"', replace(text[2:-2], '""', '"'), text)) AS fields
+           list_transform(quoted,
+                          lambda text: if(text[1] = '"', replace(text[2:-2], '""', '"'), text)) AS fields
     FROM split
     WHERE len(quoted) = 4 AND array_to_string(quoted, ',') = line
 )

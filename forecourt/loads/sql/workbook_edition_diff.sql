@@ -9,7 +9,8 @@ earlier AS (
     FROM prices JOIN accepted_editions AS edition ON edition.previous_id = prices.workbook_id
 )
 SELECT workbook_id, taxes, country_code, date, product, publisher_id, previous_id,
-       CASE WHEN old_price IS NULL THEN 'added' WHEN price IS NULL THEN 'removed' ELSE 'revised' END AS change,
+       CASE WHEN old_price IS NULL THEN 'added' WHEN price IS NULL THEN 'removed'
+            ELSE 'revised' END AS change,
        old_price, price AS new_price
 FROM prices
 FULL JOIN earlier USING (workbook_id, taxes, country_code, date, product)

@@ -1,7 +1,8 @@
 WITH taken AS (SELECT *, date_text IS NOT NULL AND @date_in{date_text} IS NULL AS bad FROM named_rows),
 stored AS (
     SELECT workbook_id,
-           count(DISTINCT sheet) FILTER (sheet SIMILAR TO 'Prices (with|wo) taxes, (per CTR|UK)') AS price_sheets
+           count(DISTINCT sheet)
+               FILTER (sheet SIMILAR TO 'Prices (with|wo) taxes, (per CTR|UK)') AS price_sheets
     FROM sheet_rows
     GROUP BY workbook_id
 ),

@@ -1,6 +1,6 @@
 """The declared column tests of the six models. All tests of a model share one pass over it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from forecourt.models.eras import COUNTRY_DATE
 from forecourt.models.graph import PriceModels
 from forecourt.models.long_table import LONG_COLUMNS
+from forecourt.operators.parallel import together
 from forecourt.products import ARCHIVE_NUMBERS, RECENT_NUMBERS
 from forecourt.sources.dataset import open_target
+from forecourt.sources.scratch import materialize
 
 
 class Rule(NamedTuple):
@@ -59,7 +61,7 @@ def with_failed_tests(rows: DataFrame, tests: Sequence[ColumnTest]) -> DataFrame
 
 
 def failing_rows(rows: DataFrame, tests: Sequence[ColumnTest]) -> DataFrame:
-    """The rows that fail any of the tests. Spark moves this filter below a model's shuffles."""
+    """The rows that fail any of the tests."""
     return rows.where(" OR ".join(test.fails for test in tests))
 
 
@@ -81,19 +83,23 @@ def count_failures(model: str, rows: DataFrame, tests: Sequence[ColumnTest]) ->
     )
 
 
-def check_models(models: PriceModels) -> DataFrame:
-    """The results of all 87 tests. A failing test never keeps another from running."""
-    tested = {
-        "stage_archive_prices": (models.staged_archive, STAGED_ARCHIVE_TESTS),
-        "stage_recent_prices_with_taxes": (models.staged_with_taxes, RECENT_TESTS),
-        "stage_recent_prices_wo_taxes": (models.staged_wo_taxes, RECENT_TESTS),
-        "archive_prices_in_euros": (models.archive_in_euros, ARCHIVE_TESTS),
-        # These two models shuffle, so only their failing rows are let through.
-        "recent_prices_wide": (failing_rows(models.recent_wide, KEY_TESTS), KEY_TESTS),
-        "build_long_prices": (failing_rows(models.long_prices, LONG_TESTS), LONG_TESTS),
-    }
-    results = [count_failures(name, rows, tests) for name, (rows, tests) in tested.items()]
-    return reduce(DataFrame.unionByName, results)
+def check_models(spark: SparkSession, models: PriceModels) -> DataFrame:
+    """The results of all 87 tests. The models are tested side by side, whatever any of them finds."""
+
+    def check(name: str, model: Callable[[], DataFrame], tests: Sequence[ColumnTest]) -> Callable:
+        return lambda: materialize(count_failures(name, model(), tests))
+
+    results = together(
+        spark,
+        check("stage_archive_prices", lambda: models.staged_archive, STAGED_ARCHIVE_TESTS),
+        check("stage_recent_prices_with_taxes", lambda: models.staged_with_taxes, RECENT_TESTS),
+        check("stage_recent_prices_wo_taxes", lambda: models.staged_wo_taxes, RECENT_TESTS),
+        check("archive_prices_in_euros", lambda: models.archive_in_euros, ARCHIVE_TESTS),
+        # Filtering first lets Spark test this model's keys without carrying out its join.
+        check("recent_prices_wide", lambda: failing_rows(models.recent_wide, KEY_TESTS), KEY_TESTS),
+        check("build_long_prices", lambda: models.long_prices, LONG_TESTS),
+    )
+    return reduce(DataFrame.unionByName, results).coalesce(1)
 
 
 def all_passed(results: DataFrame) -> bool:
@@ -107,7 +113,7 @@ def run_data_tests(spark: SparkSession, source_dir: str, target: str | None = No
     `all_passed` turns the result into an overall status, as the `test` command does for its exit
     code.
     """
-    results = check_models(PriceModels.of(spark, source_dir))
+    results = check_models(spark, PriceModels.of(spark, source_dir))
     return open_target(spark, target).replace("data_test_results", results)
 
 

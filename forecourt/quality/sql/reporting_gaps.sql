@@ -4,7 +4,8 @@ WITH reported AS (
     WHERE taxes AND date IS NOT NULL
 ),
 steps AS (
-    SELECT country_code, week AS left_off, lead(week) OVER (PARTITION BY country_code ORDER BY week) AS resumed
+    SELECT country_code, week AS left_off,
+           lead(week) OVER (PARTITION BY country_code ORDER BY week) AS resumed
     FROM reported
 )
 SELECT country_code, min(week) AS first_missed, max(week) AS last_missed, count(*) AS weeks_missed

@@ -2,7 +2,8 @@
 WITH headers AS (
     SELECT workbook_id, unnest(cells) AS header
     FROM sheet_rows
-    WHERE sheet IN ('Prices with taxes, per CTR', 'Prices wo taxes, per CTR') AND row_idx > 0 AND cells[2] = 'Date'
+    WHERE sheet IN ('Prices with taxes, per CTR', 'Prices wo taxes, per CTR')
+          AND row_idx > 0 AND cells[2] = 'Date'
        OR sheet = 'Prices wo taxes, UK' AND row_idx = 7
        OR sheet = 'Prices with taxes, UK' AND row_idx = 5
 ),
@@ -19,6 +20,7 @@ pairs AS (
     FROM unlisted, header_aliases AS known
 )
 SELECT header, occurrences, workbook_count, closest_header, closest_column,
-       levenshtein(translate(header, letters, bytes), translate(closest_header, letters, bytes))::INTEGER AS distance
+       levenshtein(translate(header, letters, bytes),
+                   translate(closest_header, letters, bytes))::INTEGER AS distance
 FROM pairs
 QUALIFY row_number() OVER (PARTITION BY header ORDER BY distance, priority, closest_header) = 1
