@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import NUMBER, count_filled
-from forecourt.models.eras import COUNTRY_DATE, side_prices
+from forecourt.models.eras import COUNTRY_DATE
 from forecourt.models.reshape import stacked
-from forecourt.models.staging import both_sides
-from forecourt.products import PRICE_COLUMNS, PRODUCTS, SIDES
+from forecourt.models.sides import euro_prices
+from forecourt.products import PRICE_COLUMNS, PRODUCTS, SIDES, Product
 
 # A `measure` is the number of a price column. It stands in for the longer names until the end.
 SERIES = ["country_code", "measure"]
@@ -34,30 +34,25 @@ def grid_from_long_table(long_prices: DataFrame) -> DataFrame:
     return _grid(listed.groupBy(*COUNTRY_DATE, "country_name").agg(*extremes))
 
 
-def grid_from_eras(
-    in_euros: DataFrame, with_taxes: DataFrame, wo_taxes: DataFrame, countries: DataFrame
-) -> DataFrame:
-    """The same grid straight from the era models, without building the long table.
+def grid_from_sides(sides: DataFrame, countries: DataFrame) -> DataFrame:
+    """The same grid straight from the sides of both eras, without building the long table.
 
-    Extremes ignore repeats, so one aggregation of the wide rows replaces the pairing join, the
-    melt and the distinct. Recent rows count only if both tax sides are present.
+    Extremes ignore repeats, so one aggregation of the wide rows replaces the pairing, the melt and
+    the distinct. Recent rows count only if both tax sides are present.
     """
-    recent = both_sides(
-        with_taxes.selectExpr(*COUNTRY_DATE, *side_prices(True)),
-        wo_taxes.selectExpr(*COUNTRY_DATE, *side_prices(False)),
-    )
-    old = in_euros.select(*COUNTRY_DATE, *PRICE_COLUMNS)
-    rows = recent.unionByName(old, allowMissingColumns=True).where("date IS NOT NULL")
-    paired, is_old = "max(taxes) AND NOT min(taxes)", "taxes IS NULL"
+    paired = "bool_or(taxes AND NOT archived) AND bool_or(NOT taxes AND NOT archived)"
+
+    def counting(extreme: str, product: Product, taxes: bool) -> Column:
+        of_side = f"{extreme}(euros[{PRODUCTS.index(product)}]) FILTER (WHERE taxes = {taxes} AND {{}})"
+        return F.expr(f"if({paired}, {of_side.format('true')}, {of_side.format('archived')})")
+
     extremes = [
-        F.expr(
-            f"if({paired}, {extreme}({name}), {extreme}(if({is_old}, {name}, NULL)))"
-        ).alias(f"{extreme}_{name}")
-        for name in PRICE_COLUMNS
+        counting(extreme, *cell).alias(f"{extreme}_{name}")
+        for name, cell in _CELLS.items()
         for extreme in ("min", "max")
     ]
-    names = countries.select("country_code", "country_name")
-    return _grid(rows.groupBy(*COUNTRY_DATE).agg(*extremes).join(names, "country_code"))
+    days = sides.withColumn("euros", euro_prices()).groupBy(*COUNTRY_DATE).agg(*extremes)
+    return _grid(days.join(countries.select("country_code", "country_name"), "country_code"))
 
 
 def _grid(extremes: DataFrame) -> DataFrame:

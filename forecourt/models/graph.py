@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from forecourt.functions.numbers import number_sql
 from forecourt.models import eras, long_table, sides
-from forecourt.models.country_prices import grid_from_eras
+from forecourt.models.country_prices import grid_from_sides
 from forecourt.models.staging import both_sides, raw_keys, stage_archive, stage_recent
 from forecourt.operators.groups import has_hot_group
 from forecourt.operators.parallel import spread
@@ -88,8 +88,7 @@ class PriceModels:
     @cached_property
     def labelled_sides(self) -> DataFrame:
         """The long table's exact contents while they are still six prices to a row."""
-        old = self.archive_sides.where(eras.before_cutoff())
-        dated = old.unionByName(self.recent_sides.where("date IS NOT NULL"))
+        dated = self._both_eras(self.archive_sides)
         counting = sides.partnered(dated, hot=self.has_hot_key(*eras.COUNTRY_DATE))
         return long_table.without_repeats(long_table.label_countries(counting, self.countries))
 
@@ -99,9 +98,11 @@ class PriceModels:
 
     @cached_property
     def country_prices(self) -> DataFrame:
-        return grid_from_eras(
-            self.archive_in_euros, self.staged_with_taxes, self.staged_wo_taxes, self.countries
-        )
+        return grid_from_sides(self._both_eras(spread(self.archive_sides)), self.countries)
+
+    def _both_eras(self, archive_sides: DataFrame) -> DataFrame:
+        old = archive_sides.where(eras.before_cutoff())
+        return self.recent_sides.where("date IS NOT NULL").unionByName(old)
 
     def has_hot_key(self, *key: str) -> bool:
         """Whether too many dated raw rows for one task agree in `date`, `country_code` or both."""

@@ -25,8 +25,8 @@ from forecourt.operators.groups import with_group_facts
 from forecourt.products import PRODUCT_KEYS
 
 _POSITIONS = range(len(PRODUCT_KEYS))
-# What an absent gross price is computed from, and the suffixes of the columns that hold it.
-_PARTS = {"net": "_wo_taxes", "excise": "_excise", "vat": "_vat"}
+# The suffixes of the columns that an absent gross price is computed from.
+_PARTS = ("_wo_taxes", "_excise", "_vat")
 _AS_WRITTEN = [
     "true AS in_euros",
     f"cast(NULL AS {NUMBER}) AS divisor",
@@ -52,7 +52,7 @@ def archive_sides(raw: DataFrame) -> DataFrame:
             f"if(taxes, {_texts('_with_taxes')}, {_texts('_wo_taxes')}) AS prices",
             "price_in_euros AS in_euros",
             "divisor",
-            f"if(taxes, array({', '.join(map(_texts, _PARTS.values()))}), NULL) AS parts",
+            f"if(taxes, array({', '.join(map(_texts, _PARTS))}), NULL) AS parts",
         )
     )
 
@@ -92,36 +92,33 @@ def partnered(sides: DataFrame, *, hot: bool) -> DataFrame:
     return weeks.withColumn("exchange_rate", F.expr(rates)).drop("archived", "has_net", "gross_rates")
 
 
-def _cells_sql(position: int | str) -> list[str]:
-    """A side's published text of one product, followed by those of its parts."""
-    arrays = ["prices", *[f"get(parts, {at})" for at in range(len(_PARTS))]]
-    return [f"get({texts}, {position})" for texts in arrays]
-
-
-def _price_sql(published: str, net: str, excise: str, vat: str) -> str:
-    """The euro price that these texts give."""
+def _price_sql(position: str) -> str:
+    """A side's euro price at a position of the catalogue. An absent gross price is computed."""
 
     def amount(text: str) -> str:
         return in_euros_sql(number_sql(text), "in_euros", "divisor")
 
+    net, excise, vat = (f"parts[{part}][{position}]" for part in range(len(_PARTS)))
     computed = gross_price_sql(amount(net), amount(excise), number_sql(vat))
-    return f"coalesce({amount(published)}, {computed})"
+    return f"coalesce({amount(f'prices[{position}]')}, if(parts IS NULL, NULL, {computed}))"
 
 
 def has_price() -> Column:
     """Whether a side gives any price at all. Its texts are parsed only until one does."""
-    price = _price_sql(*_cells_sql("at"))
-    return F.expr(f"exists(sequence(0, {_POSITIONS[-1]}), at -> {price} IS NOT NULL)")
+    return F.expr(f"exists(sequence(0, {_POSITIONS[-1]}), at -> {_price_sql('at')} IS NOT NULL)")
+
+
+def euro_prices() -> Column:
+    """The array of a side's six prices, with null where it has none."""
+    return F.expr(f"transform(prices, (text, at) -> {_price_sql('at')})")
 
 
 def melt_sides(sides: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per `price` of the sides, with the product's `position` in the catalogue."""
-    texts = ["published", *_PARTS]
-    cells = ", ".join(", ".join([str(at), *_cells_sql(at)]) for at in _POSITIONS)
+    # Ahead of a plain posexplode Spark would test the array for emptiness, computing it again.
     return (
-        sides.select("*", F.expr(f"stack({len(_POSITIONS)}, {cells})").alias("position", *texts))
-        .where("published IS NOT NULL OR net IS NOT NULL")
-        .select(*keep, "position", once(F.expr(_price_sql(*texts))).alias("price"))
+        sides.withColumn("euros", euro_prices())
+        .selectExpr(*keep, "posexplode_outer(euros) AS (position, price)")
         .where("price IS NOT NULL")
     )
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from forecourt.functions.numbers import count_filled
 from forecourt.models.eras import COUNTRY_DATE, before_cutoff, has_zero_rate
 from forecourt.models.graph import PriceModels
-from forecourt.products import PRICE_COLUMNS, PRODUCT_KEYS
+from forecourt.models.sides import melt_sides
+from forecourt.products import PRODUCT_KEYS
 
 
 def _old_rows(staged: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def row_ledger(models: PriceModels) -> DataFrame:
     """Twelve counts, one per `stage`, that add up from the raw tables to the long table."""
     parts = [
         _old_rows(models.staged_archive),
-        models.archive_in_euros.agg(F.sum(count_filled(PRICE_COLUMNS)).alias("old_prices")),
+        melt_sides(models.archive_sides.where(before_cutoff()), []).agg(F.count("*").alias("old_prices")),
         _recent_rows(models.staged_recent),
         models.long_prices.agg(F.count("*").alias("long_rows")),
     ]
