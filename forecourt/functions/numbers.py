@@ -64,7 +64,7 @@ def quotient_sql(dividend: str, divisor: str, decimals: int) -> str:
 def gross_price_sql(net: str, excise: str, vat_percent: str) -> str:
     """(net + excise) x (1 + vat / 100) in cents, each step first rounded to nine decimals."""
     taxable = f"try_add({net} * 1000, {excise} * 1000)"
-    factor = f"try_cast(round({vat_percent}, 7) + 100 AS {NUMBER}) / 100"
+    factor = f"cast({vat_percent} / 100 AS decimal(37,9)) + 1"
     return _from_thousandths(f"try_multiply({taxable}, {factor})", 2)
 
 

@@ -3,8 +3,9 @@
 from datetime import date
 from decimal import ROUND_HALF_UP, Context, Decimal, localcontext
 from fractions import Fraction
+from itertools import product
 
-from hypothesis import given, settings
+from hypothesis import Phase, example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ EXACT = Context(prec=120, rounding=ROUND_HALF_UP)
 NUMBERS = st.integers(1, 38).flatmap(lambda digits: st.integers(1 - 10**digits, 10**digits - 1)).map(
     lambda billionths: Decimal(billionths).scaleb(-9, EXACT)
 )
+SIZES = ["0", "1e-9", "5e-8", "0.005", "1", "100", "9" * 29 + "." + "9" * 9]
+LIMITS = [Decimal(sign + size) for sign in "+-" for size in SIZES]
 
 
 def read_texts(spark, texts, column):
@@ -94,7 +97,9 @@ def test_a_quotient_is_rounded_to_nine_decimals_first(spark):
     assert list(spark.range(1).selectExpr(*cents).first()) == [Decimal("0.01"), 0, Decimal("-0.01")]
 
 
-@settings(max_examples=6, deadline=None, derandomize=True, database=None)
+# Shrinking would run a Spark job per step, and the failing assertion names the values anyway.
+@settings(max_examples=6, deadline=None, derandomize=True, phases=[Phase.explicit, Phase.generate])
+@example(list(product(LIMITS, repeat=3)))
 @given(st.lists(st.tuples(NUMBERS, NUMBERS, NUMBERS), min_size=80, max_size=80))
 def test_arithmetic_is_exact_over_the_whole_type(spark, triples):
     rows = spark.createDataFrame(triples, f"a {NUMBER}, b {NUMBER}, c {NUMBER}").coalesce(1)
