@@ -4,14 +4,15 @@ Per product, ln price = country effect + week effect is fitted by least squares,
 the squared country effects. Given the week effects, a country's effect is the sum of its residuals
 over (weeks + 1). Substituting that leaves one equation per calendar week, and every series adds its
 own terms to them. One pass over the series and one small solve thus give the exact minimum, however
-many countries there are.
+many countries there are. Where the weeks are too many for a matrix, conjugate gradients reach the same
+minimum in several passes.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.models.graph import PriceModels
@@ -19,9 +20,13 @@ from forecourt.models.series import SERIES, as_doubles, by_week, price_series
 from forecourt.session import shuffle_partitions
 from forecourt.sources.scratch import materialize
 
-# A task holds a square matrix of this many weeks, about 150 years, in half a gigabyte.
-MAX_WEEKS = 8000
+# A task holds a square matrix of this many weeks, about 75 years, in 128 MB.
+MATRIX_WEEKS = 4000
 _SERIES_AT_ONCE, _SERIES_PER_SHARD = 2000, 100_000
+# The passes end once no week's mean residual is larger.
+_SOLVED = 1e-13
+_WEEK = ["product", "day"]
+_EFFECTS = "product string, day int, effect double"
 
 
 def _equations(series: pd.DataFrame, calendar: np.ndarray) -> np.ndarray:
@@ -37,12 +42,8 @@ def _equations(series: pd.DataFrame, calendar: np.ndarray) -> np.ndarray:
     return direct - (seen.T / (lengths + 1)) @ np.column_stack([seen, logs.sum(axis=1)])
 
 
-def _week_effects(series: DataFrame) -> DataFrame:
-    """`product`, `day` and `effect` for every week in which the product has a price."""
-    weeks = series.select(F.explode("days").alias("day")).groupBy("day").count().head(MAX_WEEKS + 1)
-    if len(weeks) > MAX_WEEKS:
-        raise ValueError(f"The prices lie in over {MAX_WEEKS} different weeks; check their dates.")
-    calendar = np.sort([week.day for week in weeks])
+def _solve_at_once(series: DataFrame, calendar: np.ndarray, busiest_week: int) -> DataFrame:
+    """The week effects from one matrix per product, to which every shard of series adds its terms."""
 
     def add_up(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         terms = sum(
@@ -60,28 +61,69 @@ def _week_effects(series: DataFrame) -> DataFrame:
         yield pd.DataFrame({"product": key[0], "day": calendar[priced], "effect": effects})
 
     # Every shard hands on a whole matrix, so there are only as many as the series call for.
-    busiest_week = max((week["count"] for week in weeks), default=0)
     shards = min(2 + busiest_week // _SERIES_PER_SHARD, shuffle_partitions(series.sparkSession))
     return (
         series.groupBy("product", F.pmod(F.xxhash64("country_code"), shards))
         .applyInPandas(add_up, "product string, terms binary")
         .groupBy("product")
-        .applyInPandas(solve, "product string, day int, effect double")
+        .applyInPandas(solve, _EFFECTS)
     )
 
 
-def price_levels(weekly_series: DataFrame) -> DataFrame:
+def _logs(series: DataFrame) -> DataFrame:
+    return series.select(*SERIES, F.inline(F.arrays_zip("days", "logs")).alias("day", "log"))
+
+
+def _left_per_week(rows: DataFrame, value: str) -> pd.DataFrame:
+    """Per product and calendar week, the `total` of a value that the country effects do not take up."""
+    own = Window.partitionBy(*SERIES)
+    left = F.col(value) - F.sum(value).over(own) / (F.count("*").over(own) + 1)
+    weeks = rows.withColumn("left", left).groupBy(*_WEEK)
+    totals = weeks.agg(F.sum("left").alias("total"), F.count("*").alias("countries"))
+    return totals.toPandas().sort_values(_WEEK, ignore_index=True)
+
+
+def _solve_in_passes(series: DataFrame) -> DataFrame:
+    """The week effects by conjugate gradients. Only one number per product and week leaves a pass."""
+    logs = _logs(series)
+    weeks = _left_per_week(logs, "log")
+
+    def by_week_of(values: np.ndarray) -> DataFrame:
+        return series.sparkSession.createDataFrame(weeks[_WEEK].assign(effect=values), _EFFECTS)
+
+    residual, countries = weeks["total"].to_numpy(), weeks["countries"].to_numpy()
+    effects, direction = np.zeros(len(weeks)), residual / countries
+    while np.abs(residual / countries).max() > _SOLVED:
+        moved = logs.join(F.broadcast(by_week_of(direction)), _WEEK)
+        response = _left_per_week(moved, "effect")["total"].to_numpy()
+        size = residual @ (residual / countries)
+        step = size / (direction @ response)
+        effects, residual = effects + step * direction, residual - step * response
+        direction = residual / countries + direction * (residual @ (residual / countries)) / size
+    return by_week_of(effects)
+
+
+def _week_effects(series: DataFrame, matrix_weeks: int) -> DataFrame:
+    """`product`, `day` and `effect` for every week in which the product has a price."""
+    weeks = series.select(F.explode("days").alias("day")).groupBy("day").count().head(matrix_weeks + 1)
+    if len(weeks) > matrix_weeks:
+        return _solve_in_passes(series)
+    busiest_week = max((week["count"] for week in weeks), default=0)
+    return _solve_at_once(series, np.sort([week.day for week in weeks]), busiest_week)
+
+
+def price_levels(weekly_series: DataFrame, matrix_weeks: int = MATRIX_WEEKS) -> DataFrame:
     """Per product and country its `price_level`: 1.05 is 5% above what is typical in its weeks."""
     series = materialize(
         weekly_series.groupBy(*SERIES).agg(
             F.collect_list("day").alias("days"), F.collect_list(F.log("price")).alias("logs")
         )
     )
-    effects = F.broadcast(_week_effects(series))
+    effects = F.broadcast(_week_effects(series, matrix_weeks))
     country_effect = F.sum(F.col("log") - F.col("effect")) / (F.count("*") + 1)
     return (
-        series.select(*SERIES, F.inline(F.arrays_zip("days", "logs")).alias("day", "log"))
-        .join(effects, ["product", "day"])
+        _logs(series)
+        .join(effects, _WEEK)
         .groupBy("product", "country_code")
         .agg(F.count("*").alias("weeks"), F.exp(country_effect).alias("price_level"))
     )

@@ -21,9 +21,13 @@ from pyspark.sql import functions as F
 from forecourt.functions.expressions import once
 from forecourt.functions.numbers import NUMBER, gross_price_sql, number, number_sql
 from forecourt.models.eras import COUNTRY_DATE, euro_rate_sql, in_euros_sql
-from forecourt.operators.groups import with_group_facts
+from forecourt.operators.groups import attach, large_groups, with_group_facts
 from forecourt.products import PRODUCT_KEYS
+from forecourt.sources.scratch import materialize
 
+_WEEK = ["country_code", "date"]
+_IS_RECENT_GROSS = "NOT archived AND country_code IS NOT NULL AND taxes"
+_IS_RECENT_NET = "NOT archived AND country_code IS NOT NULL AND NOT taxes"
 _POSITIONS = range(len(PRODUCT_KEYS))
 # The suffixes of the columns that an absent gross price is computed from.
 _PARTS = ("_wo_taxes", "_excise", "_vat")
@@ -76,22 +80,36 @@ def partnered(sides: DataFrame, *, hot: bool) -> DataFrame:
     distinct rates. That gives the same prices as joining the two tables, without multiplying the
     copies of a repeated key by each other. `week_sides` counts all sides of the country and date.
     """
-    pairable = "NOT archived AND country_code IS NOT NULL"
-    weeks = with_group_facts(
-        sides,
-        ["country_code", "date"],
-        hot=hot,
-        week_sides=F.expr("count(*)"),
-        has_net=F.expr(f"bool_or({pairable} AND NOT taxes)"),
-        # Only different rates are kept, and the result needs every one of them for each net price.
-        # Wrapped in an array, an absent rate is collected too.
-        gross_rates=F.expr(f"collect_set(if({pairable} AND taxes, array(exchange_rate), NULL))"),
-    )
+    facts = {"week_sides": F.expr("count(*)"), "has_net": F.expr(f"bool_or({_IS_RECENT_NET})")}
+    if not hot:
+        return _pair_within_weeks(sides, facts)
+    crowded = large_groups(sides, _WEEK, **facts)
+    others = _pair_within_weeks(attach(sides, crowded, _WEEK, "left_anti"), facts)
+    return others.unionByName(_pair_crowded_weeks(attach(sides, crowded, _WEEK, "inner")))
+
+
+def _pair_within_weeks(sides: DataFrame, facts: dict[str, Column]) -> DataFrame:
+    """For country weeks that are known to fit a task: one shuffle brings all their sides together."""
+    # Wrapped in an array, an absent rate is collected too.
+    gross_rates = F.expr(f"collect_set(if({_IS_RECENT_GROSS}, array(exchange_rate), NULL))")
+    weeks = with_group_facts(sides, _WEEK, hot=False, gross_rates=gross_rates, **facts)
     rates = """explode(CASE WHEN archived OR taxes AND has_net THEN array(exchange_rate)
                             WHEN NOT taxes THEN flatten(gross_rates) END)"""
     return weeks.withColumn("exchange_rate", F.expr(rates)).drop("archived", "has_net", "gross_rates")
 
 
+def _pair_crowded_weeks(sides: DataFrame) -> DataFrame:
+    """For country weeks of any size, whose rates stay rows and are never gathered.
+
+    Distinct net prices meet distinct rates, so every row of the join is a row of the result. Both
+    are stored first: Spark then broadcasts a side that is small, or else splits the hot key.
+    """
+    rates = sides.where(_IS_RECENT_GROSS).select(*_WEEK, "exchange_rate").distinct()
+    net_prices = melt_sides(sides.where(_IS_RECENT_NET), [*_WEEK, "taxes", "week_sides"]).distinct()
+    net = as_sides(materialize(net_prices).join(materialize(rates), _WEEK))
+    return sides.where("archived OR taxes AND has_net").drop("archived", "has_net").unionByName(net)
+
+
 def _price_sql(position: str) -> str:
     """A side's euro price at a position of the catalogue. An absent gross price is computed."""
 

@@ -38,20 +38,24 @@ def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(facts.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def large_groups(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """The keys and named aggregates of the groups that are too large for one task.
+
+    Such groups are few. They are stored, so that Spark sees that they can be sent to the rows.
+    """
+    named = [each.alias(name) for name, each in aggregates.items()]
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("_size"), *named)
+    return materialize(groups.where(F.col("_size") > max_group_rows(rows.sparkSession)).drop("_size"))
+
+
 def with_group_facts(
     rows: DataFrame, keys: Sequence[str], *, hot: bool, **aggregates: Column
 ) -> DataFrame:
-    """Add to each row the named aggregates of its whole group.
-
-    The rows of a hot group are not shuffled at all. Such groups are few, so their aggregates are
-    stored first, and Spark sees that they are small enough to be sent to the rows instead.
-    """
+    """Add to each row the named aggregates of its whole group. A hot group's rows are not shuffled."""
     windowed = {name: each.over(Window.partitionBy(*keys)) for name, each in aggregates.items()}
     if not hot:
         return rows.withColumns(windowed)
-    named = [each.alias(name) for name, each in aggregates.items()]
-    groups = rows.groupBy(*keys).agg(F.count("*").alias("_size"), *named)
-    large = materialize(groups.where(F.col("_size") > max_group_rows(rows.sparkSession)).drop("_size"))
+    large = large_groups(rows, keys, **aggregates)
     others = attach(rows, large, keys, "left_anti").withColumns(windowed)
     return attach(rows, large, keys, "inner").unionByName(others)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from forecourt.estimation.clipping import clipped_means
 from forecourt.estimation.forecast import FORECASTS, forecast_weekly_prices
 from forecourt.estimation.imputation import ESTIMATES, impute_missing_net_prices
-from forecourt.estimation.levels import country_price_levels
+from forecourt.estimation.levels import country_price_levels, price_levels
 from forecourt.estimation.profiles import cluster_country_profiles
 from forecourt.estimation.regimes import price_regime_breaks
 from forecourt.estimation.regressions import implied_vat_and_excise
@@ -22,7 +22,7 @@ from forecourt.models.long_table import LONG_COLUMNS
 from forecourt.sources.dataset import Dataset
 from forecourt.sources.tables import COUNTRIES, RAW_TABLES, WITH_TAXES, WO_TAXES
 from tests.building import bag, diesel_series, read_rows, rows_of, week
-from tests.comparing import expected
+from tests.comparing import assert_same_rows, expected
 
 SERIES = ["country_code", "product"]
 KEY = [*SERIES, "date"]
@@ -132,6 +132,19 @@ def test_price_levels_are_the_least_squares_solution(spark, rough_dir, net_price
         np.testing.assert_allclose(own["price_level"], np.exp(effects[: len(own)]), rtol=1e-9)
 
 
+def test_price_levels_are_the_same_when_the_weeks_do_not_fit_a_matrix(spark):
+    dice = np.random.default_rng(3)
+    spans = {"AA": range(8), "BB": range(4, 12), "CC": range(0, 12, 3), "alone": [900]}
+    rows = [
+        (code, product, 7 * number, float(dice.uniform(300, 900)))
+        for product in ("diesel", "lpg")
+        for code, numbers in spans.items()
+        for number in numbers
+    ]
+    weekly = spark.createDataFrame(rows, "country_code string, product string, day int, price double")
+    assert_same_rows(price_levels(weekly, matrix_weeks=5), price_levels(weekly).toArrow())
+
+
 @pytest.mark.parametrize("hot", [False, True])
 def test_clipping_keeps_equal_prices_and_those_exactly_on_the_limit(spark, hot):
     markets = {

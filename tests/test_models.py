@@ -116,6 +116,23 @@ def test_copies_of_a_key_are_not_multiplied_by_each_other(spark, setting, source
     assert rows_of(harmonize_prices(spark, folder), "taxes") == bag((True,), (False,))
 
 
+def test_a_crowded_week_gives_its_net_prices_under_each_of_its_many_rates(spark, setting, sources):
+    setting("spark.forecourt.maxGroupRows", 100)
+    rates = [None, *map(str, range(1, 500))]
+    unpaired = [recent(week(2), rate=rate, diesel="9") for rate in rates]
+    folder = sources(
+        raw_prices_1994=[archived(OLD, net="5"), *[archived(OLD, None, net="6")] * 200],
+        raw_prices_2005_with_taxes=[recent(OLD, rate=rate, diesel="8") for rate in rates * 2]
+        + [*unpaired, recent(week(1), diesel="4")],
+        raw_prices_2005_wo_taxes=[recent(OLD, diesel="5", lpg=lpg) for lpg in ("1", "1.0", "2", None)]
+        + [recent(week(1), diesel="3")],
+        country_codes=[country("AA")],
+    )
+    wanted = expected(folder, "long_prices")
+    assert wanted.num_rows == 4 * len(rates) + 3
+    assert_same_rows(harmonize_prices(spark, folder), wanted)
+
+
 def test_the_lazy_long_table_agrees_with_plain_sql_and_with_the_grid(spark, rough_dir):
     long_prices = harmonize_prices(spark, rough_dir)
     assert_same_rows(long_prices, expected(rough_dir, "long_prices"))
