@@ -16,14 +16,15 @@ from forecourt.estimation import (
     sampling,
     sketches,
 )
-from forecourt.feed import history, upsert
+from forecourt.feed import history, reliability, upsert
 from forecourt.loads import archive, by_name, countries, editions, workbooks
 from forecourt.models import graph
-from forecourt.plans import build, publish, restate, resume
+from forecourt.plans import build, preview, publish, restate, resume
 from forecourt.quality import (
     anomalies,
     cells,
     consistency,
+    conversion,
     coverage,
     declared,
     keys,
@@ -69,6 +70,7 @@ _ALL = (
     build.build_long_prices,
     build.weekly_refresh,
     build.rebuild_from_files,
+    preview.preview_refresh,
     publish.publish_tested_prices,
     publish.export_yearly_csv,
     restate.incremental_long_prices,
@@ -76,6 +78,7 @@ _ALL = (
     resume.resume_stopped_build,
     history.price_revision_history,
     history.prices_as_known_at,
+    reliability.submission_reliability,
     upsert.upsert_price_updates,
     averages.stream_weekly_averages,
     long_prices.stream_long_prices,
@@ -91,6 +94,8 @@ _ALL = (
     consistency.era_overlap_reconciliation,
     consistency.gross_formula_mismatches,
     consistency.currency_label_audit,
+    conversion.euro_flag_audit,
+    conversion.archive_rate_faults,
     coverage.country_freshness,
     coverage.reporting_gaps,
     declared.run_data_tests,

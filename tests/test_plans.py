@@ -13,6 +13,7 @@ from forecourt.feed.upsert import KEYLESS_UPDATES, upsert_price_updates
 from forecourt.models.graph import PriceModels
 from forecourt.models.long_table import LONG_COLUMNS
 from forecourt.plans.build import LONG_TABLE, ZERO_RATE_ROWS, build_long_prices, weekly_refresh
+from forecourt.plans.preview import preview_refresh
 from forecourt.plans.publish import (
     CSV_EXPORT,
     PUBLISHED,
@@ -85,6 +86,21 @@ def test_a_refresh_takes_the_newest_good_edition_and_survives_a_stop(spark, sour
     assert rows_of(net, "country_code", "price") == bag(("AA", 5), ("AA", 20), (None, 20))
 
 
+def test_a_preview_shows_what_a_short_edition_would_take_away_and_stores_nothing(spark, sources, target):
+    folder = sources(
+        workbooks=[notice(1, hours=0)],
+        sheet_rows=grid(1, price_sheets("10", "11")) + grid(2, price_sheets("20")),
+        header_aliases=ALIASES,
+        country_codes=[country("AA")],
+    )
+    weekly_refresh(spark, folder, target)
+    commits = Dataset(spark, target).commits
+    land(folder, "workbooks", [notice(2, hours=1)])
+    changes = preview_refresh(spark, folder, target)
+    assert rows_of(changes, "country_code", "added", "revised", "removed") == bag(("AA", 0, 2, 2))
+    assert Dataset(spark, target).commits == commits
+
+
 @pytest.mark.parametrize("fatal_commit", [1, 2, 3, 5])
 def test_a_build_in_pieces_resumes_wherever_it_stopped(spark, small_dir, target, fatal_commit):
     models, pieces = PriceModels.of(spark, small_dir), ["1992", "2004", "2016"]
