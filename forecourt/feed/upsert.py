@@ -74,7 +74,7 @@ def merge_updates(updates: DataFrame, initial: Tables, dataset: Dataset) -> None
         deciding.selectExpr("string(date)").distinct().collect,
     )
     stale = {row[0] for row in dates}.union(dataset.progress.get(STALE_DATES, []))
-    applied = staged.added_to(dataset.versions.get(APPLIED_UPDATES))
+    applied = dataset.compacted(APPLIED_UPDATES, staged.added_to(dataset.versions.get(APPLIED_UPDATES)))
     dataset.commit(
         {WITH_TAXES: gross, WO_TAXES: net, KEYLESS_UPDATES: keyless, APPLIED_UPDATES: applied},
         {STALE_DATES: sorted(stale)},

@@ -46,8 +46,9 @@ def without_repeats(labelled: DataFrame) -> DataFrame:
     """
     unrivalled = "week_sides + int(country_code IS NULL) = 2"
     others = melt_sides(labelled.where(f"NOT ({unrivalled})"), _LABELS).distinct()
-    # Beside the much larger rest, adaptive execution would leave these to one slow task.
-    others = partitioned(others, "date", "price")
+    # Beside the much larger rest, adaptive execution would leave these to one slow task. No more than
+    # twelve distinct rows share these keys.
+    others = partitioned(others, "date", "country_code", "euro_exch_rate", "price")
     return labelled.where(unrivalled).drop("week_sides").unionByName(as_sides(others))
 
 

@@ -133,6 +133,18 @@ def test_a_crowded_week_gives_its_net_prices_under_each_of_its_many_rates(spark,
     assert_same_rows(harmonize_prices(spark, folder), wanted)
 
 
+def test_one_price_under_many_rates_is_shared_out_over_tasks(spark, setting, sources):
+    setting("spark.forecourt.maxGroupRows", 100)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    folder = sources(
+        raw_prices_2005_with_taxes=[recent(week(0), rate=str(rate)) for rate in range(2000)],
+        raw_prices_2005_wo_taxes=[recent(week(0), diesel="5")],
+    )
+    per_task = rows_of(harmonize_prices(spark, folder).select(F.spark_partition_id().alias("task")))
+    assert per_task.total() == 2000
+    assert max(per_task.values()) < 400
+
+
 def test_the_lazy_long_table_agrees_with_plain_sql_and_with_the_grid(spark, rough_dir):
     long_prices = harmonize_prices(spark, rough_dir)
     assert_same_rows(long_prices, expected(rough_dir, "long_prices"))
