@@ -1,5 +1,8 @@
 """The recommended Spark session, and the library's own session settings."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 RECOMMENDED = {
@@ -15,6 +18,19 @@ def session_builder(app_name: str = "forecourt") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of Spark for the actions within a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task may be given; larger groups are split."""
     return int(spark.conf.get("spark.forecourt.maxGroupRows", "500000"))

@@ -4,8 +4,11 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.session import settings
 from forecourt.sources.files import Folder
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -23,11 +26,13 @@ def scratch_folder(spark: SparkSession) -> str:
     return Folder(spark, _shared_folder(spark)).make_temporary("forecourt")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, free_shuffles: bool = False) -> DataFrame:
     """Compute the rows once and read them back from Parquet.
 
-    This cuts the lineage, and later steps can prune columns and plan joins from the true size.
+    This cuts the lineage, and later steps can prune columns and plan joins from the true size. With
+    `free_shuffles`, Spark releases the step's shuffle files at once, not at some later garbage collection.
     """
     path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
+    with settings(rows.sparkSession, _FREE_SHUFFLES if free_shuffles else {}):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
