@@ -94,8 +94,9 @@ def _grouped(
     )
     firsts = linked.groupBy("leader").agg(F.min("first").alias("first"))
     groups = attach(linked.drop("first"), firsts, ["leader"])
+    first = F.when(F.col("n_links") > 0, F.col("first")).otherwise(itself).alias("first")
     alone = profiles.where("digest IS NULL").select(*KEY, "size", F.lit(0), itself)
-    return profiles.join(groups, "digest").select(*KEY, "size", "n_links", "first").union(alone).distinct()
+    return profiles.join(groups, "digest").select(*KEY, "size", "n_links", first).union(alone).distinct()
 
 
 def link_similar(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, **sizing: int) -> DataFrame:
