@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import as_lists, offsets_of, rabin_karp, ranges, window_starts
+from forecourt.llm.bit_filter import bit_filter
 from forecourt.llm.documents import KEY, key_columns, spare_name, with_findings
 from forecourt.llm.templates import LITERAL, NAME, NUMBER, Templater, Tokens
 from forecourt.llm.texts import decoded, slices
@@ -15,8 +16,6 @@ from forecourt.sources.scratch import materialize
 
 # Fewer tokens occur anywhere by chance, so such an item only matches a document that has no others.
 _SHORTEST_WINDOW = 5
-# The bit filter has 1,024 bits per benchmark window, up to 32 MB. A fuller one only passes more to the join.
-_FILTER_WORDS_PER_WINDOW, _MAX_FILTER_WORDS = 16, 1 << 22
 _WINDOW = "hash bigint, is_template boolean, position bigint, kinds array<tinyint>, values array<bigint>"
 
 
@@ -76,17 +75,6 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     return materialize(windows.agg(F.min(F.struct("item_id", "position", "values")).alias("item")))
 
 
-def _bit_filter(item_windows: DataFrame, count: int) -> Callable[[np.ndarray], np.ndarray]:
-    """A test that passes every hash of the benchmark and few others."""
-    size = min(1 << (count * _FILTER_WORDS_PER_WINDOW).bit_length(), _MAX_FILTER_WORDS)
-    by_word = item_windows.groupBy(F.expr(f"shiftright(hash, 6) & {size - 1}"))
-    places, bits = by_word.agg(F.expr("bit_or(shiftleft(1L, int(hash & 63)))")).toArrow().columns
-    words = np.zeros(size, np.int64)
-    words[places.to_numpy()] = bits.to_numpy()
-    shared = item_windows.sparkSession.sparkContext.broadcast(words)
-    return lambda hashes: (shared.value[(hashes >> 6) & (size - 1)] >> (hashes & 63)) & 1 != 0
-
-
 def _is_consistent(slots: Column) -> Column:
     """Whether each value of the item is always replaced alike, and different names stay different."""
     names = F.filter(slots, lambda slot: slot.kinds == NAME)
@@ -99,10 +87,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     if window < _SHORTEST_WINDOW:
         raise ValueError(f"A window needs at least {_SHORTEST_WINDOW} tokens.")
     item_windows = _item_windows(benchmark, window)
-    counts = dict(item_windows.groupBy(F.size("item.values")).count().collect())
-    widths = [width for width in counts if width >= _SHORTEST_WINDOW]
-    may_match = _bit_filter(item_windows, sum(counts.values()))
-    windows = _windows(docs.select(*key_columns(), "text"), widths, _SHORTEST_WINDOW, may_match)
+    sizes = item_windows.select(F.size("item.values")).distinct().collect()
+    widths = [width for (width,) in sizes if width >= _SHORTEST_WINDOW]
+    windows = _windows(docs.select(*key_columns(), "text"), widths, _SHORTEST_WINDOW, bit_filter(item_windows))
     hits = windows.join(item_windows, ["hash", "is_template"])
 
     # Windows at the same distance from their places in one item are parts of one occurrence of it.

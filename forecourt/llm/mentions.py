@@ -7,6 +7,7 @@ from itertools import accumulate
 
 SEED_KINDS = ("email", "ip", "card", "phone")
 HARMLESS = "harmless"
+LONGEST_PATTERN = 3
 
 _LOCAL_PART = r"[A-Za-z0-9._%+-]"
 _EMAIL = re.compile(rf"{_LOCAL_PART}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -68,9 +69,7 @@ def find_mentions(text: str) -> list[tuple[int, int, str | None]]:
     return found
 
 
-def context_patterns(text: str, start: int, end: int) -> list[str]:
-    """The one, two and three words before a mention and the pair around it, with `_` in its place."""
-    before = _DIGIT.sub("0", text[max(0, start - _CONTEXT_CHARS) : start].lower()).split()[-3:]
-    after = _DIGIT.sub("0", text[end : end + _CONTEXT_CHARS].lower()).split()[:1]
-    patterns = [" ".join([*before[skipped:], "_"]) for skipped in range(len(before))]
-    return [*patterns, f"{before[-1]} _ {after[0]}"] if before and after else patterns
+def context_patterns(text: str, start: int) -> list[str]:
+    """The last one, two and three words before a mention."""
+    before = text[max(0, start - _CONTEXT_CHARS) : start].split()[-LONGEST_PATTERN:]
+    return [" ".join(before[skipped:]) for skipped in range(len(before))]

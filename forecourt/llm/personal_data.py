@@ -1,69 +1,109 @@
 """Finding personal data by bootstrapping from its contexts, after Snowball (Agichtein and Gravano, 2000).
 
-Addresses and numbers of a known form are the seeds. The words around them are patterns, a pattern earns
+Addresses and numbers of a known form are the seeds. The words before them are patterns, a pattern earns
 confidence from the instances that fill it, and trusted patterns vouch for instances of unknown forms, which
 lend confidence to further patterns in turn.
 """
 
 import hashlib
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
+from forecourt.llm.arrays import as_lists, as_struct, rabin_karp, window_starts
+from forecourt.llm.bit_filter import bit_filter
 from forecourt.llm.documents import KEY, key_columns, with_findings
-from forecourt.llm.mentions import HARMLESS, SEED_KINDS, context_patterns, find_mentions
-from forecourt.llm.texts import decoded, text_function
+from forecourt.llm.mentions import HARMLESS, LONGEST_PATTERN, SEED_KINDS, context_patterns, find_mentions
+from forecourt.llm.texts import Words, decoded, slices, text_function
 from forecourt.operators.groups import attach
 from forecourt.sources.scratch import materialize
 
 DISCOVERED = "identifier"
 KINDS = [*SEED_KINDS, DISCOVERED]
 
-_MENTIONS = "array<struct<start: bigint, end: bigint, kind: string, instance: binary, patterns: array<string>>>"
-# An instance of unknown form may well be personal, so it counts against a pattern less than a harmless one.
-_UNKNOWN_WEIGHT = 0.25
+_MENTION = "struct<start: bigint, end: bigint, kind: string, instance: binary, patterns: array<bigint>>"
+# How much else that fills a pattern counts against it, compared with a harmless instance such as a date:
+# an instance of unknown form, which may well be personal, and each occurrence of an ordinary word.
+_UNKNOWN_WEIGHT, _WORD_WEIGHT = 0.25, 0.05
+
+
+def _scan(texts: pa.Array) -> pa.Array:
+    """The mentions of each text. A value is kept only as a digest, the `instance`, and a pattern as a hash."""
+    found = [[(text, *mention) for mention in find_mentions(text)] for text in decoded(texts)]
+    every = [mention for own in found for mention in own]
+    contexts = [context_patterns(text, start) for text, start, _, _ in every]
+    words = Words(pc.ascii_lower(pa.array([each for own in contexts for each in own], pa.string())))
+    hashes = rabin_karp(words.hashes(), words.offsets[:-1], words.sizes).view(np.int64)
+    digests = [hashlib.blake2b(text[start:end].encode(), digest_size=16) for text, start, end, _ in every]
+    mentions = as_struct(
+        start=pa.array([start for _, start, _, _ in every], pa.int64()),
+        end=pa.array([end for _, _, end, _ in every], pa.int64()),
+        kind=pa.array([kind for _, _, _, kind in every], pa.string()),
+        instance=pa.array([each.digest() for each in digests], pa.binary()),
+        patterns=as_lists(hashes, [len(own) for own in contexts]),
+    )
+    return as_lists(mentions, [len(own) for own in found])
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
-    """Every mention with its patterns. Its value is kept only as a digest, the `instance`."""
-    arrow_type = to_arrow_type(DataType.fromDDL(_MENTIONS))
-
-    def described(text: str, start: int, end: int, kind: str | None) -> tuple:
-        instance = hashlib.blake2b(text[start:end].encode(), digest_size=16).digest()
-        return start, end, kind, instance, context_patterns(text, start, end)
-
-    def scan(texts: pa.Array) -> pa.Array:
-        found = [[described(text, *mention) for mention in find_mentions(text)] for text in decoded(texts)]
-        return pa.array(found, arrow_type)
-
     # Every mention holds a digit or an at sign.
     possible = docs.where(F.col("text").rlike("[0-9@]"))
-    scanned = possible.select(*key_columns(), text_function(scan, _MENTIONS)("text").alias("mentions"))
-    return materialize(scanned).select(*KEY, F.inline("mentions"))
-
-
-def _trusted_patterns(graph: DataFrame, min_confidence: float, min_support: int) -> DataFrame:
-    """The patterns that enough personal instances fill, and few others."""
-    judged = F.count("confidence")
-    precision = F.sum("confidence") / (judged + _UNKNOWN_WEIGHT * (F.count("*") - judged) + 1)
-    support = F.count_if(F.col("confidence") > 0)
-    scored = graph.groupBy("pattern").agg(precision.alias("precision"), support.alias("support"))
-    return scored.where((F.col("precision") >= min_confidence) & (F.col("support") >= min_support))
-
-
-def _discover(mentions: DataFrame, iterations: int, min_confidence: float, min_support: int) -> DataFrame:
+    mentions = text_function(_scan, f"array<{_MENTION}>")("text").alias("mentions")
+    return materialize(possible.select(*key_columns(), mentions)).select(*KEY, F.inline("mentions"))
+
+
+def _word_fillers(docs: DataFrame, uses: DataFrame) -> DataFrame:
+    """How often, in all documents, each pattern (`hash`) stands before `words` rather than `mentions`."""
+    may_be_pattern = bit_filter(uses)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in (part for batch in batches for part in slices(batch["text"])):
+            words = Words(pc.ascii_lower(texts))
+            tokens = words.hashes()
+            for width in range(1, LONGEST_PATTERN + 1):
+                hashes = rabin_karp(tokens, window_starts(words.sizes, width)[0], width).view(np.int64)
+                seen, times = np.unique(hashes[may_be_pattern(hashes)], return_counts=True)
+                yield pa.record_batch({"hash": seen, "times": times})
+
+    counted = docs.select("text").mapInArrow(count, "hash bigint, times bigint")
+    occurring = uses.join(counted.groupBy("hash").agg(F.sum("times").alias("times")), "hash", "left")
+    return materialize(occurring.selectExpr("hash AS pattern", "greatest(times - mentions, 0) AS words"))
+
+
+def _scored_patterns(graph: DataFrame, fillers: DataFrame) -> DataFrame:
+    """Each pattern's `support`, the personal instances that fill it, and their weighted share, `precision`."""
+    tallies = graph.groupBy("pattern").agg(
+        F.sum("confidence").alias("personal"),
+        F.count("confidence").alias("judged"),
+        F.count_if(F.isnull("confidence")).alias("unknown"),
+        F.count_if(F.col("confidence") > 0).alias("support"),
+    )
+    precision = f"personal / (judged + {_UNKNOWN_WEIGHT} * unknown + {_WORD_WEIGHT} * words + 1)"
+    return tallies.join(fillers, "pattern").selectExpr("pattern", "support", f"{precision} AS precision")
+
+
+def _discover(
+    docs: DataFrame, mentions: DataFrame, iterations: int, min_confidence: float, min_support: int
+) -> DataFrame:
     """The instances of unknown form that trusted patterns vouch for, with the confidence `earned`."""
     given = (F.col("kind") != HARMLESS).cast("double").alias("confidence")
-    edges = materialize(mentions.select("instance", given, F.explode("patterns").alias("pattern")).distinct())
+    filled = mentions.select("instance", given, F.explode("patterns").alias("pattern"))
+    edges = materialize(filled.groupBy(filled.columns).count())
+    uses = edges.groupBy(F.col("pattern").alias("hash"))
+    uses = uses.agg(F.count("*").alias("instances"), F.sum("count").alias("mentions"))
+    fillers = _word_fillers(docs, materialize(uses.where(F.col("instances") >= min_support)))
+
     unknown = edges.where("confidence IS NULL")
+    is_trusted = (F.col("precision") >= min_confidence) & (F.col("support") >= min_support)
     discovered = unknown.select("instance", F.col("confidence").alias("earned")).limit(0)
     for _ in range(iterations):
         graph = edges.join(discovered, "instance", "left")
         graph = graph.withColumn("confidence", F.coalesce("confidence", "earned"))
-        trusted = _trusted_patterns(graph, min_confidence, min_support)
+        trusted = _scored_patterns(graph, fillers).where(is_trusted)
         vouched = attach(unknown, trusted, ["pattern"], "inner").groupBy("instance")
         # Multiples of 2^-16 add up exactly, so the order in which tasks finish cannot tip a threshold.
         discovered = materialize(vouched.agg((F.floor(F.max("precision") * 2**16) / 2**16).alias("earned")))
@@ -87,7 +127,7 @@ def find_personal_data(
     rows. Other columns, null or not, pass through.
     """
     mentions = _mentions(docs)
-    discovered = _discover(mentions, iterations, min_confidence, min_support)
+    discovered = _discover(docs, mentions, iterations, min_confidence, min_support)
     seeds = mentions.where(F.col("kind").isin(*SEED_KINDS)).withColumn("earned", F.lit(1.0))
     learned = mentions.where("kind IS NULL").join(discovered, "instance").withColumn("kind", F.lit(DISCOVERED))
     order = F.array_position(F.lit(KINDS), F.col("kind")).alias("order")
