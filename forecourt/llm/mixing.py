@@ -72,7 +72,7 @@ def plan_mix(
     weights: DataFrame,
     share: float = 1.0,
     max_repeats: float = 3,
-    seeds: Sequence[int] = range(16),
+    seeds: Sequence[int] = range(48),
     size: Column | None = None,
 ) -> DataFrame:
     """Add each document's `size` and number of `copies`, and its source's `source_size`, `target` and `rate`.
