@@ -3,57 +3,26 @@
 from functools import reduce
 from itertools import count
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.models.graph import PriceModels
 from forecourt.models.series import as_doubles, prices
-from forecourt.operators.groups import has_hot_group
 from forecourt.sources.scratch import materialize
 
 _MARKET = ["date", "product"]
-_FIGURES = {
-    "kept": "bigint",
-    "removed": "bigint",
-    "rounds": "int",
-    "raw_mean": "double",
-    "clipped_mean": "double",
-}
+_FIGURES = ["kept", "removed", "rounds", "raw_mean", "clipped_mean"]
 # A price that lies exactly on the limit stays, also when rounding puts it a hair beyond.
 _LENIENCE = 1 + 1e-12
 
 
-def _clip(market: np.ndarray, deviations: float) -> tuple:
-    # Measured from the median, equal prices are exactly equal to their mean.
-    centre = np.median(market)
-    kept = market - centre
-    for passes in count():
-        inside = np.abs(kept - kept.mean()) <= deviations * kept.std()
-        if inside.all():
-            return len(kept), len(market) - len(kept), passes, market.mean(), centre + kept.mean()
-        kept = kept[inside]
-
-
-def _clip_in_tasks(offers: DataFrame, deviations: float) -> DataFrame:
-    """For markets that are known to fit a task: each is gathered once and clipped there."""
-
-    @F.pandas_udf(", ".join(f"{name} {kind}" for name, kind in _FIGURES.items()))
-    def clipped(markets: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_clip(each, deviations) for each in markets], columns=list(_FIGURES))
-
-    markets = offers.groupBy(*_MARKET).agg(F.collect_list("price").alias("prices"))
-    return markets.withColumn("figures", clipped("prices")).select(*_MARKET, "figures.*")
+def clipped_means(offers: DataFrame, deviations: float = 2.5) -> DataFrame:
+    """Per date and product, the mean once no price is over `deviations` standard deviations off.
 
-
-def _clip_in_passes(offers: DataFrame, deviations: float) -> DataFrame:
-    """For markets of any size: one aggregation per pass, over the markets that are not done yet.
-
-    What a market keeps is always a price interval, so two limits are all that a pass hands on.
-    There is one pair of them per product and calendar day at most.
+    Each pass is one aggregation over the markets that are not done yet. What a market keeps is always a
+    price interval, so a pass hands on just two limits, one pair per product and calendar day at most.
     """
-    offers = materialize(offers)
+    offers = materialize(offers.select(*_MARKET, "price"))
     limits = offers.groupBy(*_MARKET).agg(
         F.count("*").alias("offered"),
         F.avg("price").alias("raw_mean"),
@@ -61,7 +30,7 @@ def _clip_in_passes(offers: DataFrame, deviations: float) -> DataFrame:
         F.max("price").alias("high"),
     )
     finished = []
-    mean, reach = F.avg("price"), deviations * F.stddev_pop("price")
+    mean, reach = F.avg("price"), deviations * _LENIENCE * F.stddev_pop("price")
     low, high = F.greatest(F.min("price"), mean - reach), F.least(F.max("price"), mean + reach)
     done = (reach == 0) | ((low == F.min("price")) & (high == F.max("price")))
     for passes in count():
@@ -83,13 +52,7 @@ def _clip_in_passes(offers: DataFrame, deviations: float) -> DataFrame:
             return reduce(DataFrame.unionByName, finished)
 
 
-def clipped_means(offers: DataFrame, *, hot: bool, deviations: float = 2.5) -> DataFrame:
-    """Per date and product, the mean once no price is over `deviations` standard deviations off."""
-    clip = _clip_in_passes if hot else _clip_in_tasks
-    return clip(offers.select(*_MARKET, "price"), deviations * _LENIENCE)
-
-
 def clipped_weekly_means(spark: SparkSession, source_dir: str) -> DataFrame:
     """The cross-country mean consumer price per date, before and after removing outliers."""
     staged = PriceModels.of(spark, source_dir).staged_with_taxes.where("date IS NOT NULL")
-    return clipped_means(prices(as_doubles(staged)), hot=has_hot_group(staged, ["date"]))
+    return clipped_means(prices(as_doubles(staged)))

@@ -3,127 +3,77 @@
 Per product, ln price = country effect + week effect is fitted by least squares, with a penalty on
 the squared country effects. Given the week effects, a country's effect is the sum of its residuals
 over (weeks + 1). Substituting that leaves one equation per calendar week, and every series adds its
-own terms to them. One pass over the series and one small solve thus give the exact minimum, however
-many countries there are. Where the weeks are too many for a matrix, conjugate gradients reach the same
-minimum in several passes.
+own terms to them. Conjugate gradients solve those equations in a few dozen passes over the stored series,
+and a pass hands on only one number per product and calendar week, however many countries there are.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.models.graph import PriceModels
 from forecourt.models.series import SERIES, as_doubles, by_week, price_series
-from forecourt.session import shuffle_partitions
 from forecourt.sources.scratch import materialize
 
-# A task holds a square matrix of this many weeks, about 75 years, in 128 MB.
-MATRIX_WEEKS = 4000
-_SERIES_AT_ONCE, _SERIES_PER_SHARD = 2000, 100_000
 # The passes end once no week's mean residual is larger.
-_SOLVED = 1e-13
+_SOLVED = 1e-12
 _WEEK = ["product", "day"]
-_EFFECTS = "product string, day int, effect double"
 
 
-def _equations(series: pd.DataFrame, calendar: np.ndarray) -> np.ndarray:
-    """What these series add to the week equations; the last column is the right-hand side."""
-    lengths = series["days"].map(len).to_numpy()
-    cells = (
-        np.arange(len(series)).repeat(lengths),
-        calendar.searchsorted(np.concatenate(series["days"].to_list())),
-    )
-    seen, logs = np.zeros((2, len(series), len(calendar)))
-    seen[cells], logs[cells] = 1, np.concatenate(series["logs"].to_list())
-    direct = np.column_stack([np.diag(seen.sum(axis=0)), logs.sum(axis=0)])
-    return direct - (seen.T / (lengths + 1)) @ np.column_stack([seen, logs.sum(axis=1)])
-
-
-def _solve_at_once(series: DataFrame, calendar: np.ndarray, busiest_week: int) -> DataFrame:
-    """The week effects from one matrix per product, to which every shard of series adds its terms."""
-
-    def add_up(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        terms = sum(
-            _equations(batch[first : first + _SERIES_AT_ONCE], calendar)
-            for batch in batches
-            for first in range(0, len(batch), _SERIES_AT_ONCE)
-        )
-        yield pd.DataFrame({"product": [key[0]], "terms": [terms.tobytes()]})
-
-    def solve(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        terms = sum(np.frombuffer(shard) for batch in batches for shard in batch["terms"])
-        terms = terms.reshape(len(calendar), -1)
-        priced = np.flatnonzero(terms.diagonal())
-        effects = np.linalg.solve(terms[np.ix_(priced, priced)], terms[priced, -1])
-        yield pd.DataFrame({"product": key[0], "day": calendar[priced], "effect": effects})
-
-    # Every shard hands on a whole matrix, so there are only as many as the series call for.
-    shards = min(2 + busiest_week // _SERIES_PER_SHARD, shuffle_partitions(series.sparkSession))
-    return (
-        series.groupBy("product", F.pmod(F.xxhash64("country_code"), shards))
-        .applyInPandas(add_up, "product string, terms binary")
-        .groupBy("product")
-        .applyInPandas(solve, _EFFECTS)
-    )
-
+def _left_per_week(series: DataFrame, count: int, values: np.ndarray | None = None) -> np.ndarray:
+    """Per week, the total that country effects do not take up of the weeks' values, or else of the logs."""
 
-def _logs(series: DataFrame) -> DataFrame:
-    return series.select(*SERIES, F.inline(F.arrays_zip("days", "logs")).alias("day", "log"))
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(count)
+        for batch in batches:
+            weeks, lengths = batch["weeks"].flatten().to_numpy(), batch["weeks"].value_lengths().to_numpy()
+            own = batch["logs"].flatten().to_numpy() if values is None else values[weeks]
+            taken_up = np.add.reduceat(own, lengths.cumsum() - lengths) / (lengths + 1)
+            totals += np.bincount(weeks, own - taken_up.repeat(lengths), count)
+        yield pa.record_batch({"week": np.arange(count), "total": totals})
 
+    partial = series.select("weeks", "logs").mapInArrow(add_up, "week bigint, total double")
+    return np.bincount(*partial.groupBy("week").sum("total").toArrow().columns, count)
 
-def _left_per_week(rows: DataFrame, value: str) -> pd.DataFrame:
-    """Per product and calendar week, the `total` of a value that the country effects do not take up."""
-    own = Window.partitionBy(*SERIES)
-    left = F.col(value) - F.sum(value).over(own) / (F.count("*").over(own) + 1)
-    weeks = rows.withColumn("left", left).groupBy(*_WEEK)
-    totals = weeks.agg(F.sum("left").alias("total"), F.count("*").alias("countries"))
-    return totals.toPandas().sort_values(_WEEK, ignore_index=True)
 
+def _week_effects(series: DataFrame, weeks: pa.Table, max_passes: int) -> np.ndarray:
+    """Solve each product's equations by conjugate gradients, all products in the same passes."""
+    countries, product = weeks["count"].to_numpy(), np.unique(weeks["product"], return_inverse=True)[1]
 
-def _solve_in_passes(series: DataFrame) -> DataFrame:
-    """The week effects by conjugate gradients. Only one number per product and week leaves a pass."""
-    logs = _logs(series)
-    weeks = _left_per_week(logs, "log")
+    def ratio(above: np.ndarray, below: np.ndarray) -> np.ndarray:
+        above, below = np.bincount(product, above), np.bincount(product, below)
+        return np.divide(above, below, out=np.zeros(len(above)), where=below > 0)[product]
 
-    def by_week_of(values: np.ndarray) -> DataFrame:
-        return series.sparkSession.createDataFrame(weeks[_WEEK].assign(effect=values), _EFFECTS)
-
-    residual, countries = weeks["total"].to_numpy(), weeks["countries"].to_numpy()
+    residual = _left_per_week(series, len(weeks))
     effects, direction = np.zeros(len(weeks)), residual / countries
-    while np.abs(residual / countries).max() > _SOLVED:
-        moved = logs.join(F.broadcast(by_week_of(direction)), _WEEK)
-        response = _left_per_week(moved, "effect")["total"].to_numpy()
-        size = residual @ (residual / countries)
-        step = size / (direction @ response)
+    for _ in range(max_passes):
+        unsolved = np.isin(product, product[np.abs(residual / countries) > _SOLVED])
+        if not unsolved.any():
+            return effects
+        response, size = _left_per_week(series, len(weeks), direction), residual**2 / countries
+        step = unsolved * ratio(size, direction * response)
         effects, residual = effects + step * direction, residual - step * response
-        direction = residual / countries + direction * (residual @ (residual / countries)) / size
-    return by_week_of(effects)
-
-
-def _week_effects(series: DataFrame, matrix_weeks: int) -> DataFrame:
-    """`product`, `day` and `effect` for every week in which the product has a price."""
-    weeks = series.select(F.explode("days").alias("day")).groupBy("day").count().head(matrix_weeks + 1)
-    if len(weeks) > matrix_weeks:
-        return _solve_in_passes(series)
-    busiest_week = max((week["count"] for week in weeks), default=0)
-    return _solve_at_once(series, np.sort([week.day for week in weeks]), busiest_week)
+        direction = residual / countries + direction * ratio(residual**2 / countries, size)
+    raise ArithmeticError(f"The week effects did not settle within {max_passes} passes.")
 
 
-def price_levels(weekly_series: DataFrame, matrix_weeks: int = MATRIX_WEEKS) -> DataFrame:
+def price_levels(weekly_series: DataFrame, max_passes: int = 1000) -> DataFrame:
     """Per product and country its `price_level`: 1.05 is 5% above what is typical in its weeks."""
+    spark, prices = weekly_series.sparkSession, materialize(weekly_series.select(*SERIES, "day", "price"))
+    weeks = prices.groupBy(*_WEEK).count().toArrow().sort_by([(name, "ascending") for name in _WEEK])
+    weeks = weeks.append_column("week", pa.array(range(len(weeks)), pa.int32()))
+    numbered = prices.join(F.broadcast(spark.createDataFrame(weeks)), _WEEK).groupBy(*SERIES)
     series = materialize(
-        weekly_series.groupBy(*SERIES).agg(
-            F.collect_list("day").alias("days"), F.collect_list(F.log("price")).alias("logs")
-        )
+        numbered.agg(F.collect_list("week").alias("weeks"), F.collect_list(F.log("price")).alias("logs"))
     )
-    effects = F.broadcast(_week_effects(series, matrix_weeks))
-    country_effect = F.sum(F.col("log") - F.col("effect")) / (F.count("*") + 1)
+    solved = weeks.append_column("effect", pa.array(_week_effects(series, weeks, max_passes)))
+    effects = F.broadcast(spark.createDataFrame(solved))
+    country_effect = F.sum(F.log("price") - F.col("effect")) / (F.count("*") + 1)
     return (
-        _logs(series)
-        .join(effects, _WEEK)
+        prices.join(effects, _WEEK)
         .groupBy("product", "country_code")
         .agg(F.count("*").alias("weeks"), F.exp(country_effect).alias("price_level"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.models.graph import PriceModels
 from forecourt.models.long_table import LONG_COLUMNS
 from forecourt.operators.groups import attach, first_rows
+from forecourt.sources.scratch import materialize
 
 _STRATUM = ["country_code", "year"]
 
@@ -16,7 +17,7 @@ def sample_strata(long_prices: DataFrame, size: int = 5, seed: int = 0) -> DataF
     Each row's lot is a hash of its contents and the lowest lots are drawn. All rows are thus equally
     likely, and neither row order nor a retried task changes the draw.
     """
-    rows = long_prices.withColumns(
+    rows = materialize(long_prices).withColumns(
         {"year": F.year("date"), "lot": F.xxhash64(F.lit(seed), *LONG_COLUMNS)}
     )
     drawn = first_rows(rows, _STRATUM, ["lot", *LONG_COLUMNS], size)

@@ -1,117 +1,42 @@
-"""Repeatable k-means that also finds the small clusters of far-off points.
+"""Repeatable k-means over all points, by Spark's own k-means|| and Lloyd passes."""
 
-Good starting centres are searched for on a weighted sample of fixed expected size (a lightweight
-coreset: Bachem, Lucic and Krause, 2018), where restarts are cheap. Lloyd passes over all points,
-one aggregation each, then settle them. The sample is drawn by hash, so unlike with `pyspark.ml` the
-result does not depend on how the input happens to be partitioned.
-"""
+import math
+from functools import partial
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_RESTARTS = 24
-# The clusters count as settled once a pass moves no more than this share of the points.
-_SETTLED_SHARE = 0.002
-_ROUNDING_NOISE = 1e-20
+from forecourt.operators.neighbours import distance_sql
+from forecourt.operators.parallel import together
+from forecourt.sources.scratch import materialize
 
+_POINTS_PER_TASK, _MAX_PASSES = 200_000, 1000
 
-def _squared_distance(centre: list[float]) -> str:
-    return " + ".join(f"pow(vector[{axis}] - {value!r}D, 2)" for axis, value in enumerate(centre))
 
-
-def _squared_distances(centres: list[list[float]]) -> Column:
-    return F.expr(f"array({', '.join(map(_squared_distance, centres))})")
-
-
-def _nearest(squares: str) -> Column:
-    return F.expr(f"int(array_position({squares}, array_min({squares})) - 1)")
-
-
-def _mean_vector(dimensions: int) -> Column:
-    return F.expr(f"array({', '.join(f'avg(vector[{axis}])' for axis in range(dimensions))})")
-
-
-def _coreset(points: DataFrame, dimensions: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors and weights. Half of the draw is uniform, half by squared distance to the mean."""
-    variance = F.expr(" + ".join(f"var_pop(vector[{axis}])" for axis in range(dimensions)))
-    total, mean, spread = points.agg(F.count("*"), _mean_vector(dimensions), variance).first()
-    remoteness = F.expr(_squared_distance(mean)) / max(spread, _ROUNDING_NOISE)
-    chance = F.least(F.lit(1.0), (1 + remoteness) * (size / 2 / total))
-    lot = F.xxhash64("id") / 2.0**64 + 0.5
-    drawn = points.withColumn("chance", chance).where(lot <= F.col("chance"))
-    _, vectors, chances = zip(*sorted(drawn.select("id", "vector", "chance").collect()))
-    return np.array(vectors), 1 / np.array(chances)
-
-
-def _fit_sample(vectors: np.ndarray, weights: np.ndarray, count: int, seed: int) -> tuple:
-    """Cost and centres of one run of greedy k-means++ and Lloyd's algorithm."""
-    random = np.random.default_rng(seed)
-
-    def squares(centres: np.ndarray) -> np.ndarray:
-        return ((vectors[:, None] - centres) ** 2).sum(axis=2)
-
-    centres = random.choice(vectors, 1, p=weights / weights.sum())
-    while len(centres) < count and (gaps := squares(centres).min(axis=1)).any():
-        offered = random.choice(vectors, 4, p=weights * gaps / (weights @ gaps))
-        costs = weights @ np.minimum(squares(offered), gaps[:, None])
-        centres = np.vstack([centres, offered[costs.argmin()]])
-
-    cost = np.inf
-    while (lower := weights @ (apart := squares(centres)).min(axis=1)) < cost:
-        cost, nearest = lower, apart.argmin(axis=1)
-        shares = (nearest == np.unique(nearest)[:, None]) * weights
-        centres = shares @ vectors / shares.sum(axis=1, keepdims=True)
-    return cost, centres.tolist()
-
-
-def _lloyd_pass(points: DataFrame, centres: list, earlier: list) -> list[Row]:
-    """One row per cluster that has members, in the order of their smallest ids."""
-    measured = points.withColumns(
-        {"now": _squared_distances(centres), "before": _squared_distances(earlier)}
-    )
-    clusters = measured.groupBy(_nearest("now").alias("centre_no")).agg(
-        F.min("id").alias("first_id"),
-        F.count("*").alias("members"),
-        F.count_if(_nearest("now") != _nearest("before")).alias("newcomers"),
-        _mean_vector(len(centres[0])).alias("mean"),
-        F.max(F.struct(F.array_min("now").alias("square"), "vector")).alias("farthest"),
-    )
-    return sorted(clusters.collect(), key=lambda cluster: cluster.first_id)
-
-
-def _settle(points: DataFrame, centres: list, count: int) -> tuple[list, list]:
-    """Centres that divide the points, and the means of the clusters that they make."""
-    dividers = None
-    while True:
-        clusters = _lloyd_pass(points, centres, dividers or centres)
-        farthest = max(cluster.farthest for cluster in clusters)
-        means = [cluster.mean for cluster in clusters]
-        if len(clusters) < count and farthest.square > _ROUNDING_NOISE:
-            dividers, centres = None, [*means, farthest.vector]
-            continue
-        moved = sum(each.newcomers for each in clusters) / sum(each.members for each in clusters)
-        if dividers and moved <= _SETTLED_SHARE:
-            return dividers, centres
-        dividers, centres = [centres[cluster.centre_no] for cluster in clusters], means
-        if np.allclose(dividers, centres, rtol=1e-12, atol=0):
-            return dividers, centres
-
-
-def k_means(points: DataFrame, count: int, sample_size: int = 2000) -> DataFrame:
+def k_means(points: DataFrame, count: int, restarts: int = 8) -> DataFrame:
     """`id`, `cluster` and `distance` to the cluster's mean, for points with `id` and `vector`.
 
-    Clusters are numbered from 1 by their smallest id. There are fewer than `count` only if there
-    are fewer distinct vectors. The points are read once per pass, so they should be stored.
+    Clusters are numbered from 1 by their smallest id. There are fewer than `count` only if there are fewer
+    distinct vectors. Each restart runs until no centre moves, and the cheapest one wins.
     """
     first = points.first()
     if first is None:
         return points.selectExpr("id", "1 AS cluster", "0D AS distance")
-    vectors, weights = _coreset(points, len(first.vector), sample_size)
-    _, start = min(_fit_sample(vectors, weights, count, seed) for seed in range(_RESTARTS))
-    dividers, means = _settle(points, start, count)
-    return points.withColumn("squares", _squared_distances(dividers)).select(
-        "id",
-        (_nearest("squares") + 1).alias("cluster"),
-        F.sqrt(F.get(_squared_distances(means), _nearest("squares"))).alias("distance"),
-    )
+    # The random start depends on how the rows are laid out, so that is derived from the ids alone.
+    laid_out = points.repartition(math.ceil(points.count() / _POINTS_PER_TASK), "id").sortWithinPartitions("id")
+    features = laid_out.withColumn("features", array_to_vector("vector"))
+    assigned = features.withColumn("prediction", F.lit(0))
+    if count > 1:
+        run = partial(KMeans, k=count, initSteps=count, tol=0.0, maxIter=_MAX_PASSES)
+        fits = together(points.sparkSession, *[partial(run(seed=seed).fit, features) for seed in range(restarts)])
+        assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(features)
+    assigned = materialize(assigned.drop("features"))
+
+    axes = len(first.vector)
+    mean = F.array(*[F.avg(F.col("vector")[axis]) for axis in range(axes)])
+    clusters = assigned.groupBy("prediction").agg(F.min("id").alias("first_id"), mean.alias("centre"))
+    numbered = clusters.withColumn("cluster", F.row_number().over(Window.orderBy("first_id")))
+    distance = f"{distance_sql('vector', 'centre', axes)} AS distance"
+    return assigned.join(F.broadcast(numbered), "prediction").selectExpr("id", "cluster", distance)

@@ -1,134 +1,96 @@
-"""Exact nearest neighbours without comparing all pairs.
+"""Approximate nearest neighbours, at a bounded number of comparisons per point and pass.
 
-Space is cut into cells of about equal population. A point's neighbours within its own cell give a
-radius that the true ones cannot exceed, and the point then visits only the cells that this radius
-reaches. Every task works on one cell, and keeps only the best few candidates per visitor.
+Points are lined up along a few space-filling curves through random projections, and each line is cut into
+buckets of a fixed size. The best partners from those buckets are then improved by trying their partners in
+turn (Dong, Charikar and Li, 2011). All distances are computed by Spark.
 """
 
-import math
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.groups import first_rows
+from forecourt.operators.ordered import scan, sum_before
+from forecourt.operators.parallel import partitioned
 from forecourt.sources.scratch import materialize
 
-_SAMPLE_PER_CELL = 16
-# This bounds the sample (a million vectors) and the tree that is sent to the tasks.
-_MAX_DEPTH = 16
-_VISITORS_AT_ONCE = 256
-# Rounding in the rotation must not hide a cell that a radius just reaches.
-_MARGIN = 1e-9
-
-
-class CellTree:
-    """Boxes made by repeated median cuts of a sample, along its principal axes.
-
-    In the rotated space no two different points share a coordinate, so the cuts stay balanced even
-    where many vectors agree in one dimension. Node n has the children 2n + 1 and 2n + 2.
-    """
-
-    def __init__(self, sample: np.ndarray, depth: int):
-        self.depth = depth
-        centred = sample - sample.mean(axis=0)
-        self.rotation = np.linalg.eigh(centred.T @ centred).eigenvectors
-        self.low = np.full((2 ** (depth + 1) - 1, sample.shape[1]), -np.inf)
-        self.high = -self.low
-        members = {0: sample @ self.rotation}
-        for node in range(2**depth - 1):
-            points, left, right = members.pop(node), 2 * node + 1, 2 * node + 2
-            axis = np.ptp(np.percentile(points, [25, 75], axis=0), axis=0).argmax()
-            members[left], members[right] = np.array_split(points[points[:, axis].argsort()], 2)
-            self.low[[left, right]], self.high[[left, right]] = self.low[node], self.high[node]
-            self.high[left, axis] = self.low[right, axis] = members[right][0, axis]
-
-    def reach(self, vectors: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Index of a vector and number of a cell, for each cell that is within its radius."""
-        points = vectors @ self.rotation
-        at, nodes = np.arange(len(points)), np.zeros(len(points), dtype=int)
-        for _ in range(self.depth):
-            at, nodes = at.repeat(2), (2 * nodes[:, None] + [1, 2]).ravel()
-            gaps = np.maximum(self.low[nodes] - points[at], points[at] - self.high[nodes]).clip(0)
-            near = np.linalg.norm(gaps, axis=1) <= radii[at]
-            at, nodes = at[near], nodes[near]
-        return at, nodes
-
-    def home(self, vectors: np.ndarray) -> np.ndarray:
-        at, cells = self.reach(vectors, np.zeros(len(vectors)))
-        return cells[np.unique(at, return_index=True)[1]]
-
-
-def _closest(visitors: pd.DataFrame, residents: pd.DataFrame, count: int) -> tuple:
-    """For each visitor, the positions of its `count` closest residents and their distances."""
-    here, guests = np.stack(residents["vector"]), np.stack(visitors["vector"])
-    positions, distances = [], []
-    for block in np.array_split(guests, math.ceil(len(guests) / _VISITORS_AT_ONCE)):
-        squares = sum((block[:, [axis]] - here[:, axis]) ** 2 for axis in range(here.shape[1]))
-        apart = np.sqrt(squares)
-        positions.append(apart.argsort(axis=1, kind="stable")[:, :count].copy())
-        distances.append(np.take_along_axis(apart, positions[-1], axis=1))
-    return np.concatenate(positions), np.concatenate(distances)
-
-
-def _visits(points: DataFrame, tree: CellTree, count: int) -> DataFrame:
-    """One row per point and `cell` that it has to search, with its `home` cell and its `radius`."""
-
-    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(home=tree.home(np.stack(batch["vector"])))
-
-    def set_out(residents: pd.DataFrame) -> pd.DataFrame:
-        _, distances = _closest(residents, residents, count + 1)
-        radii = distances[:, -1] + (_MARGIN if len(residents) > count else np.inf)
-        at, cells = tree.reach(np.stack(residents["vector"]), radii)
-        return residents.iloc[at].assign(cell=cells, radius=radii[at])
-
-    settled = "id string, vector array<double>, home bigint"
-    homes = points.select("id", "vector").mapInPandas(settle, settled).groupBy("home")
-    return homes.applyInPandas(set_out, f"{settled}, cell bigint, radius double")
-
-
-def _search(points: DataFrame, count: int, cell_size: int) -> DataFrame:
-    """Candidate pairs that include each point's `count` nearest others."""
-
-    def receive(visitors: pd.DataFrame) -> pd.DataFrame:
-        residents = visitors[visitors["home"] == visitors["cell"]].sort_values("id")
-        if residents.empty:
-            return pd.DataFrame()
-        positions, distances = _closest(visitors, residents, count + 1)
-        at, place = np.nonzero(distances <= visitors[["radius"]].to_numpy())
-        return pd.DataFrame(
-            {
-                "id": visitors["id"].to_numpy()[at],
-                "neighbour": residents["id"].to_numpy()[positions[at, place]],
-                "distance": distances[at, place],
-            }
-        )
-
-    found = "id string, neighbour string, distance double"
-    total = points.count()
-    if not total:
-        return points.sparkSession.createDataFrame([], found)
-    depth = min((total // cell_size).bit_length(), _MAX_DEPTH)
-    sample = points.orderBy(F.xxhash64("id")).select("vector").head(_SAMPLE_PER_CELL << depth)
-    tree = CellTree(np.array([row.vector for row in sample]), depth)
-    cells = _visits(points, tree, count).groupBy("cell")
-    return cells.applyInPandas(receive, found).where("id <> neighbour")
-
-
-def nearest_neighbours(points: DataFrame, count: int, cell_size: int = 256) -> DataFrame:
-    """`id`, `place`, `neighbour` and Euclidean `distance` of each point's nearest other points.
+CURVES, BUCKET_SIZE = 4, 32
+_CURVE_BITS, _CURVE_AXES = 60, 12
+# Each point keeps this many partners beyond those asked for, which makes its neighbourhood easier to search.
+_SPARE_PARTNERS = 7
+# The passes end once they renew no more than this share of the partners.
+_SETTLED_SHARE = 0.02
+
+
+def distance_sql(one: str, other: str, axes: int) -> str:
+    return f"sqrt({' + '.join(f'pow({one}[{axis}] - {other}[{axis}], 2)' for axis in range(axes))})"
+
+
+def _curve_position(curve: int, centre: np.ndarray, scale: float) -> Column:
+    """A point's place on a Z-order curve: the interleaved bits of its coordinates in a random frame."""
+    random = np.random.default_rng(curve)
+    frame = np.linalg.qr(random.normal(size=(len(centre), len(centre)))).Q[:_CURVE_AXES] / scale
+    bits, parts = min(_CURVE_BITS // len(frame), 30), []
+    for axis, direction in enumerate(frame):
+        terms = " + ".join(f"vector[{at}] * {weight!r}D" for at, weight in enumerate(direction.tolist()))
+        shifted = f"{terms} + {float(random.normal(scale=0.5) - direction @ centre)!r}D"
+        # The arc tangent gives the dense middle fine cells and still leaves room for far-off points.
+        cell = f"bigint((atan({shifted}) / pi() + 0.5) * {2**bits - 1})"
+        spaced = " | ".join(f"shiftleft(cell & {1 << bit}, {bit * (len(frame) - 1) + axis})" for bit in range(bits))
+        parts.append(f"transform(array({cell}), cell -> {spaced})[0]")
+    return F.expr(" | ".join(parts))
+
+
+def bucket_pairs(points: DataFrame, axes: int) -> DataFrame:
+    """Each point (`id`) with every `neighbour` in its buckets: fewer than CURVES x BUCKET_SIZE."""
+    quartiles = [F.percentile_approx(F.col("vector")[axis], [0.25, 0.5, 0.75]) for axis in range(axes)]
+    low, centre, high = np.array(points.agg(*quartiles).first()).T
+    positions = [_curve_position(curve, centre, float(np.mean(high - low)) or 1.0) for curve in range(CURVES)]
+    placed = points.select("id", F.posexplode(F.array(*positions)).alias("curve", "position"))
+    ranked = scan(placed, ["curve"], ["position", "id"], hot=True, rank=sum_before(F.lit(1)))
+    buckets = ranked.groupBy("curve", F.expr(f"rank div {BUCKET_SIZE}")).agg(F.collect_list("id").alias("ids"))
+    return buckets.select(F.explode("ids").alias("id"), F.explode("ids").alias("neighbour"))
+
+
+def second_hand_pairs(partners: DataFrame, keep: int) -> DataFrame:
+    """Each point with its partners' partners, taking up to `keep` links backwards as well as forwards."""
+    admirers = first_rows(partners, ["neighbour"], ["distance", "id"], keep).select("neighbour", "id")
+    circles = partners.select("id", "neighbour").union(admirers).groupBy("id")
+    circles = circles.agg(F.array_append(F.collect_set("neighbour"), F.col("id")).alias("ids"))
+    return circles.select(F.explode("ids").alias("id"), F.explode("ids").alias("neighbour"))
+
+
+def _closest(pairs: DataFrame, points: DataFrame, axes: int, keep: int) -> DataFrame:
+    distinct = partitioned(pairs.where("id != neighbour"), "id").distinct()
+    placed = distinct.join(points, "id").join(points.toDF("neighbour", "other"), "neighbour")
+    measured = placed.selectExpr("id", "neighbour", f"{distance_sql('vector', 'other', axes)} AS distance")
+    return materialize(first_rows(measured, ["id"], ["distance", "neighbour"], keep).drop("place"))
+
+
+def _search(points: DataFrame, keep: int) -> DataFrame:
+    """The `keep` nearest others found for each point. Every pass can only improve them, so the passes end."""
+    first = points.first()
+    if first is None:
+        return points.selectExpr("id", "id AS neighbour", "0D AS distance")
+    axes = len(first.vector)
+    partners = _closest(bucket_pairs(points, axes), points, axes, keep)
+    settled = _SETTLED_SHARE * partners.count()
+    while True:
+        before, partners = partners, _closest(second_hand_pairs(partners, keep), points, axes, keep)
+        if partners.join(before, ["id", "neighbour"], "left_anti").count() <= settled:
+            return partners
+
+
+def nearest_neighbours(points: DataFrame, count: int) -> DataFrame:
+    """`id`, `place`, `neighbour` and true Euclidean `distance` of the nearest others found for each point.
 
     `points` has a unique text `id` and a `vector`. Equally distant neighbours go by their id.
     """
-    # Of many equal vectors only the first few can be anyone's neighbour, so they cannot crowd a
-    # cell. Those few are also the answer for all the other copies.
-    leading = materialize(first_rows(points, ["vector"], ["id"], count + 1))
+    # Of many equal vectors only the first few can be anyone's neighbour, so they cannot crowd the
+    # search. Those few are also the answer for all the other copies.
+    leading = materialize(first_rows(points, ["vector"], ["id"], count + 1).select("id", "vector"))
     twins = leading.selectExpr("vector", "id AS neighbour", "0D AS distance")
     copies = points.join(leading, "id", "left_anti").join(twins, "vector").drop("vector")
-    candidates = _search(leading, count, cell_size).unionByName(copies)
+    candidates = _search(leading, count + _SPARE_PARTNERS).unionByName(copies)
     nearest = first_rows(candidates, ["id"], ["distance", "neighbour"], count)
     return nearest.select("id", "place", "neighbour", "distance")

@@ -132,7 +132,7 @@ def test_price_levels_are_the_least_squares_solution(spark, rough_dir, net_price
         np.testing.assert_allclose(own["price_level"], np.exp(effects[: len(own)]), rtol=1e-9)
 
 
-def test_price_levels_are_the_same_when_the_weeks_do_not_fit_a_matrix(spark):
+def test_price_levels_balance_over_loosely_linked_countries_or_fail_loudly(spark):
     dice = np.random.default_rng(3)
     spans = {"AA": range(8), "BB": range(4, 12), "CC": range(0, 12, 3), "alone": [900]}
     rows = [
@@ -142,11 +142,13 @@ def test_price_levels_are_the_same_when_the_weeks_do_not_fit_a_matrix(spark):
         for number in numbers
     ]
     weekly = spark.createDataFrame(rows, "country_code string, product string, day int, price double")
-    assert_same_rows(price_levels(weekly, matrix_weeks=5), price_levels(weekly).toArrow())
+    levels = price_levels(weekly).toPandas().set_index(["product", "country_code"])["price_level"]
+    assert [levels["lpg"].prod(), levels["diesel"].prod(), levels["lpg", "alone"]] == pytest.approx([1, 1, 1])
+    with pytest.raises(ArithmeticError, match="within 2 passes"):
+        price_levels(weekly, max_passes=2)
 
 
-@pytest.mark.parametrize("hot", [False, True])
-def test_clipping_keeps_equal_prices_and_those_exactly_on_the_limit(spark, hot):
+def test_clipping_keeps_equal_prices_and_those_exactly_on_the_limit(spark):
     markets = {
         "lone": [3.3],
         "equal": [0.1] * 30,
@@ -154,7 +156,7 @@ def test_clipping_keeps_equal_prices_and_those_exactly_on_the_limit(spark, hot):
         "two slips": [99.0, 101.0] * 10 + [150.0, 5000.0],
     }
     rows = [(week(0), name, price) for name, prices in markets.items() for price in prices]
-    found = clipped_means(spark.createDataFrame(rows, "date date, product string, price double"), hot=hot)
+    found = clipped_means(spark.createDataFrame(rows, "date date, product string, price double"))
     assert rows_of(found.selectExpr("product", "kept", "removed", "rounds", "int(clipped_mean)")) == bag(
         ("lone", 1, 0, 0, 3),
         ("equal", 30, 0, 0, 0),

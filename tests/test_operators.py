@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.clusters import k_means
 from forecourt.operators.groups import first_rows, has_hot_group, latest, with_group_facts
-from forecourt.operators.neighbours import CellTree, nearest_neighbours
+from forecourt.operators.neighbours import BUCKET_SIZE, CURVES, bucket_pairs, nearest_neighbours, second_hand_pairs
 from forecourt.operators.ordered import following, group_sum, previous, scan, sum_before
 from forecourt.operators.parallel import together
 from forecourt.operators.ranks import lower_medians, quantile, ranked, tally
@@ -103,8 +103,8 @@ def test_steps_that_run_together_keep_their_order_and_their_errors(spark):
         together(spark, spark.range(3).count, lambda: 1 / 0)
 
 
-@pytest.mark.parametrize("count", [1, 2, 5, 900])
-def test_neighbours_are_those_of_brute_force(spark, count):
+@pytest.mark.parametrize(("count", "recall"), [(1, 1), (2, 1), (5, 1), (100, 1), (900, 0.995)])
+def test_neighbours_are_those_of_brute_force(spark, count, recall):
     vectors = np.random.default_rng(3).normal(size=(count, 4))
     # A third are copies of one point, half share a coordinate and one lies far away.
     vectors[::3], vectors[::2, 0], vectors[-1] = 0, 0, 50
@@ -116,16 +116,18 @@ def test_neighbours_are_those_of_brute_force(spark, count):
             (f"p{at:04d}", place, f"p{other:04d}", pytest.approx(apart[other]))
             for place, other in enumerate(nearest, 1)
         ]
-    found = nearest_neighbours(points_of(spark, vectors), 5, cell_size=32).collect()
-    assert sorted(map(tuple, found)) == wanted
+    found = nearest_neighbours(points_of(spark, vectors), 5).collect()
+    assert sum(tuple(row) == true for row, true in zip(sorted(found), wanted, strict=True)) >= recall * len(wanted)
 
 
-def test_a_point_visits_few_of_many_evenly_filled_cells():
-    vectors = np.random.default_rng(4).uniform(size=(20_000, 3))
-    tree = CellTree(vectors[:4096], depth=8)
-    assert np.bincount(tree.home(vectors)).max() < 3 * len(vectors) / 2**8
-    visitors, _ = tree.reach(vectors, np.full(len(vectors), 0.04))
-    assert len(visitors) < 6 * len(vectors)
+def test_twelve_dimensions_are_searched_with_bounded_candidates_and_high_recall(spark):
+    vectors = np.random.default_rng(4).standard_t(4, size=(6000, 12))
+    points = points_of(spark, vectors)
+    found = nearest_neighbours(points, 5)
+    fifth = [np.partition(np.linalg.norm(vectors - vector, axis=1), 5)[5] for vector in vectors]
+    assert sum(row.distance <= fifth[int(row.id[1:])] + 1e-9 for row in found.collect()) > 0.95 * 5 * 6000
+    assert bucket_pairs(points, 12).groupBy("id").count().agg(F.max("count")).first()[0] <= CURVES * BUCKET_SIZE
+    assert second_hand_pairs(found, 5).count() <= 11**2 * 6000
 
 
 def test_k_means_finds_the_best_of_all_groupings(spark):
@@ -138,11 +140,11 @@ def test_k_means_finds_the_best_of_all_groupings(spark):
     assert sum(row.distance**2 for row in found) == pytest.approx(best)
 
 
-def test_k_means_finds_a_lone_far_point_from_a_small_sample_in_any_row_order(spark):
+def test_k_means_finds_a_lone_far_point_in_any_row_order(spark):
     centres = np.repeat([[0, 0], [30, 0], [9000, 9000]], [1500, 1500, 1], axis=0)
     points = points_of(spark, centres + np.random.default_rng(6).normal(size=centres.shape))
     for arranged in (points, points.repartition(5).sortWithinPartitions("vector")):
-        found = sorted(k_means(arranged, 3, sample_size=60).collect())
+        found = sorted(k_means(arranged, 3).collect())
         assert [row.cluster for row in found] == [1] * 1500 + [2] * 1500 + [3]
 
 
