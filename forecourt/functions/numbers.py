@@ -76,12 +76,13 @@ def difference(minuend: str, subtrahend: str) -> Column:
 
 
 def exceeds(value: str, multiple: Fraction, base: str) -> Column:
-    """Whether value > multiple x base, compared exactly (in floating point beyond about 1e27)."""
-    left, right = multiple.denominator, multiple.numerator
-    return F.expr(
-        f"coalesce(try_multiply({value}, {1000 * left}) > try_multiply({base}, {1000 * right}), "
-        f"double({value}) * {left} > double({base}) * {right})"
-    )
+    """Whether value > multiple x base, compared exactly. Taken apart at the point, no product overflows."""
+
+    def excess(part: str) -> str:
+        return f"{part.format(value)} * {multiple.denominator} - {part.format(base)} * {multiple.numerator}"
+
+    whole, fraction = "cast(({0}) - ({0}) % 1 AS decimal(30,0))", "(({0}) % 1)"
+    return F.expr(f"{excess(whole)} + ceil({excess(fraction)}) > 0")
 
 
 def strays(value: str, tolerance: Fraction, base: str) -> Column:

@@ -118,6 +118,12 @@ def test_a_value_exactly_on_the_tolerance_does_not_stray(spark):
     assert read_texts(spark, wanted, strayed) == wanted
 
 
+def test_the_largest_values_are_compared_to_their_last_decimal(spark):
+    wanted = {"88" + "0" * 27: False, "88" + "0" * 27 + ".000000001": True, "71" + "9" * 27 + ".999999999": True}
+    strayed = strays(f"cast(text AS {NUMBER})", Fraction(1, 10), f"cast('8e28' AS {NUMBER})")
+    assert read_texts(spark, wanted, strayed) == wanted
+
+
 def test_lower_median(spark):
     arrays = ["array(3, 1, 2)", "array(4, 1, 3, 2)", "array(7)", "array()::array<int>"]
     assert list(spark.range(1).select(*map(lower_median, arrays)).first()) == [2, 2, 7, None]
