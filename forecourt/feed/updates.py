@@ -16,6 +16,11 @@ def keyed(updates: DataFrame) -> DataFrame:
     return updates.where(HAS_KEY).select(*UPDATE_COLUMNS)
 
 
+def first_deliveries(updates: DataFrame) -> DataFrame:
+    """Each update once, however often it was delivered."""
+    return updates.dropDuplicates(["update_id"])
+
+
 def winners(updates: DataFrame) -> DataFrame:
     """The last received update of each row, withdrawals included."""
     return latest(keyed(updates), UPDATE_KEY, UPDATE_ORDER)

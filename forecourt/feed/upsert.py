@@ -14,13 +14,13 @@ from forecourt.models.eras import COUNTRY_DATE
 from forecourt.models.staging import both_sides
 from forecourt.operators.parallel import together
 from forecourt.products import RECENT_NUMBERS
-from forecourt.sources.dataset import Dataset, Version, by_period, open_target
+from forecourt.sources.dataset import BY_DATE, Dataset, Version, open_target
+from forecourt.sources.progress import STALE_DATES
+from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import RECENT, UPDATES, WITH_TAXES, WO_TAXES, Sources, Tables
 
 APPLIED_UPDATES = "applied_updates"
 KEYLESS_UPDATES = "keyless_updates"
-# Progress entry: the dates whose raw rows changed since the long table was last brought up to date.
-STALE_DATES = "stale_dates"
 
 _ROW = [*COUNTRY_DATE, *RECENT_NUMBERS]
 
@@ -34,20 +34,14 @@ def _not_yet_applied(candidates: DataFrame, applied: DataFrame) -> DataFrame:
     return new.join(old, [*same_row, old_order >= new_order], "left_anti")
 
 
-def apply_winners(rows: DataFrame, deciding: DataFrame) -> DataFrame:
-    """One raw table after its winning updates: each replaces or deletes all rows of its key."""
-    untouched = rows.join(deciding, COUNTRY_DATE, "left_anti")
-    submitted = deciding.where("NOT withdrawn").select(*_ROW, "update_id")
-    return untouched.unionByName(submitted, allowMissingColumns=True)
-
-
 def _stage_side(taxes: bool, deciding: DataFrame, initial: Tables, dataset: Dataset) -> Version:
+    """One raw table after its winning updates: each replaces or deletes all rows of its key."""
     name, own = RECENT[taxes], deciding.where(F.col("taxes") == taxes)
-    if name in dataset and dataset.versions[name].layout.partition_by:
-        return dataset.stage_rewrite(name, own, lambda rows: apply_winners(rows, own))
-    # The first merge writes the whole table, by date, so that later ones can leave most of it be.
-    rows = dataset[name] if name in dataset else initial[name]
-    return dataset.stage(name, apply_winners(rows.select(*_ROW), own), by_period(dataset.spark))
+    submitted, keys = own.where("NOT withdrawn").select(*_ROW, "update_id"), own.select(COUNTRY_DATE)
+    if name in dataset:
+        return dataset.stage_upsert(name, submitted, keys)
+    untouched = initial[name].select(*_ROW).join(keys, COUNTRY_DATE, "left_anti")
+    return dataset.stage(name, untouched.unionByName(submitted, allowMissingColumns=True), BY_DATE)
 
 
 def stage_keyless(updates: DataFrame, dataset: Dataset) -> Version:
@@ -63,18 +57,18 @@ def merge_updates(updates: DataFrame, initial: Tables, dataset: Dataset) -> None
     deciding = winners(updates)
     if APPLIED_UPDATES in dataset:
         deciding = _not_yet_applied(deciding, dataset[APPLIED_UPDATES])
-    staged = dataset.stage(APPLIED_UPDATES, deciding)
-    deciding = dataset.read(staged)
+    deciding = materialize(deciding)
+    decided = deciding.select(*UPDATE_KEY, *UPDATE_ORDER)
 
-    gross, net, keyless, dates = together(
+    gross, net, keyless, applied, dates = together(
         dataset.spark,
         partial(_stage_side, True, deciding, initial, dataset),
         partial(_stage_side, False, deciding, initial, dataset),
         partial(stage_keyless, updates, dataset),
+        partial(dataset.stage_upsert, APPLIED_UPDATES, decided, deciding.select(UPDATE_KEY)),
         deciding.selectExpr("string(date)").distinct().collect,
     )
     stale = {row[0] for row in dates}.union(dataset.progress.get(STALE_DATES, []))
-    applied = dataset.compacted(APPLIED_UPDATES, staged.added_to(dataset.versions.get(APPLIED_UPDATES)))
     dataset.commit(
         {WITH_TAXES: gross, WO_TAXES: net, KEYLESS_UPDATES: keyless, APPLIED_UPDATES: applied},
         {STALE_DATES: sorted(stale)},
@@ -90,4 +84,4 @@ def upsert_price_updates(
     """
     sources, dataset = Sources(spark, source_dir), open_target(spark, target)
     merge_updates(sources[UPDATES], sources, dataset)
-    return both_sides(dataset[WITH_TAXES], dataset[WO_TAXES])
+    return both_sides(dataset[WITH_TAXES], dataset[WO_TAXES]).select("taxes", *_ROW, "update_id")

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
@@ -21,6 +21,11 @@ def utc_day(moment: str) -> Column:
     return F.expr(f"date_from_unix_date(int(({midnight}) div {MICROS_PER_DAY}))")
 
 
+def dates_in(rows: DataFrame) -> list[date]:
+    """The distinct values of a `date` column, which the calendar bounds."""
+    return [day for (day,) in rows.select("date").distinct().collect()]
+
+
 def is_among(day: str, days: Iterable[date]) -> Column:
     """Whether a date column holds one of the days, in a form that reaches the Parquet scan."""
     listed = ", ".join(f"DATE'{each.isoformat()}'" for each in days)

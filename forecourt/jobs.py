@@ -19,7 +19,7 @@ from forecourt.estimation import (
 from forecourt.feed import history, reliability, upsert
 from forecourt.loads import archive, by_name, countries, editions, workbooks
 from forecourt.models import graph
-from forecourt.plans import build, preview, publish, restate, resume
+from forecourt.plans import build, catalog, preview, publish, restate, resume
 from forecourt.quality import (
     anomalies,
     cells,
@@ -31,6 +31,7 @@ from forecourt.quality import (
     ledger,
     pairing,
     repairs,
+    stored,
 )
 from forecourt.sheets import audits, blocks, inference, ranges
 from forecourt.streaming import (
@@ -70,6 +71,7 @@ _ALL = (
     build.build_long_prices,
     build.weekly_refresh,
     build.rebuild_from_files,
+    catalog.publish_model_catalog,
     preview.preview_refresh,
     publish.publish_tested_prices,
     publish.export_yearly_csv,
@@ -106,6 +108,7 @@ _ALL = (
     pairing.unmatched_tax_rows,
     pairing.tax_sheet_conflicts,
     repairs.repair_mistyped_prices,
+    stored.check_stored_long_prices,
     currencies.weekly_currency_rates,
     currencies.national_currency_prices,
     markets.weekly_country_ranking,

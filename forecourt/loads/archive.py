@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.text import day_sql, integer_sql, present_sql
 from forecourt.operators.groups import attach
-from forecourt.operators.parallel import spread
 from forecourt.products import ARCHIVE_MEASURES
 from forecourt.sources.dataset import Dataset, open_target
+from forecourt.sources.progress import ALL_STALE
 from forecourt.sources.tables import ARCHIVE, EXTRACT_MEASURES, Sources
 
 FILE_VERDICTS = "archive_file_verdicts"
@@ -62,8 +62,8 @@ def load_archive(extract: DataFrame, dataset: Dataset) -> None:
     """Replace the old raw table by the accepted files, and record every file's verdict."""
     verdicts = dataset.stage(FILE_VERDICTS, file_verdicts(extract))
     rejected = dataset.read(verdicts).where("NOT accepted")
-    rows = as_raw_table(spread(extract).join(rejected, "file_id", "left_anti"))
-    dataset.commit({ARCHIVE: dataset.stage(ARCHIVE, rows), FILE_VERDICTS: verdicts})
+    rows = as_raw_table(extract.join(rejected, "file_id", "left_anti"))
+    dataset.commit({ARCHIVE: dataset.stage(ARCHIVE, rows), FILE_VERDICTS: verdicts}, {ALL_STALE: True})
     if count := rejected.count():
         _log.warning("Rejected %d extract files; see table %s.", count, FILE_VERDICTS)
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.groups import latest
 from forecourt.sources.dataset import Dataset, open_target
-from forecourt.sources.tables import COUNTRIES, SCHEMAS, Sources
+from forecourt.sources.progress import ALL_STALE
+from forecourt.sources.tables import COUNTRIES, SCHEMAS, SourceError, Sources
 
 VALID_LINES = "country_file_entries"
 REJECTED_LINES = "rejected_country_lines"
@@ -70,7 +71,15 @@ def load_lines(lines: DataFrame, dataset: Dataset) -> None:
 def merge_lookup(lookup: DataFrame, lines: DataFrame, dataset: Dataset) -> DataFrame:
     """Store the lookup with the files merged in, and keep their rejected lines aside."""
     load_lines(lines, dataset)
-    return dataset.replace(COUNTRIES, merge_entries(lookup, dataset[VALID_LINES]))
+    merged = dataset.stage(COUNTRIES, merge_entries(lookup, dataset[VALID_LINES]))
+    dataset.commit({COUNTRIES: merged}, {ALL_STALE: True})
+    return dataset[COUNTRIES]
+
+
+def require_entries(lookup: DataFrame) -> None:
+    """Without a lookup every price would lose its country, and equal prices of different ones would merge."""
+    if lookup.isEmpty():
+        raise SourceError(f"The lookup {COUNTRIES} is empty; land or merge the country files first.")
 
 
 def corrected_lookup(lookup: DataFrame, lines: DataFrame) -> DataFrame:
@@ -90,7 +99,6 @@ def load_country_lookup(
 def merge_country_lookup(
     spark: SparkSession, source_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Upsert the country CSV files into the target's lookup, which starts as the source's."""
-    sources, dataset = Sources(spark, source_dir), open_target(spark, target)
-    lookup = dataset[COUNTRIES] if COUNTRIES in dataset else sources[COUNTRIES]
-    return merge_lookup(lookup, sources["country_file_lines"], dataset)
+    """Store the source's lookup with the country CSV files upserted, and what each entry's `change` is."""
+    sources = Sources(spark, source_dir)
+    return merge_lookup(sources[COUNTRIES], sources["country_file_lines"], open_target(spark, target))

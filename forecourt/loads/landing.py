@@ -50,16 +50,17 @@ def workbook_tables(decoded: Spreadsheets, range_code: str) -> dict[str, DataFra
     return {"workbooks": workbooks, "sheet_rows": rows}
 
 
-def extract_rows(grid: DataFrame) -> DataFrame:
+def extract_rows(decoded: Spreadsheets) -> DataFrame:
     """`file`, `row_no` and the 29 extract columns, found by their headers in any order.
 
     A header such as `EURO HT` names the column `euro_ht`. Of each file the sheet with the most such
-    headers is read, and it is an error if that lacks any.
+    headers is read, and it is an error if that lacks any, as a file without a header row lacks all.
     """
+    grid, files = decoded.grid, decoded.files.where("fault IS NULL").select("file")
     names = "transform(cells, header -> lower(replace(header, ' ', '_'))) AS names"
     headers = grid.where("row_idx = 0").selectExpr("file", "sheet", names)
-    lacking = F.array_except(F.lit(EXTRACT_COLUMNS), "names")
-    sheets = first_rows(headers, ["file"], [F.size(lacking), "sheet"], 1)
+    lacking = F.array_except(F.lit(EXTRACT_COLUMNS), F.coalesce("names", F.array()))
+    sheets = first_rows(files.join(headers, "file", "left"), ["file"], [F.size(lacking), "sheet"], 1)
     if faulty := sheets.select("file", lacking).where(F.size(lacking) > 0).first():
         raise SourceError(f"{faulty[0]} lacks these columns: {', '.join(faulty[1])}")
 
@@ -89,7 +90,8 @@ def land_files(spark: SparkSession, folder: str, target: str, range_code: str =
     """Replace the target's source tables by the files of those subfolders that exist.
 
     The target can then be the source folder of any job. `range_code` is the country of the
-    single-country sheets. An alias map and an empty lookup are added unless it has its own.
+    single-country sheets. An alias map and an empty lookup are added unless it has its own; a build
+    fails until country files have filled that lookup.
     """
     downloads, dataset = Folder(spark, folder), open_target(spark, target)
     tables, listings = {}, []
@@ -99,7 +101,7 @@ def land_files(spark: SparkSession, folder: str, target: str, range_code: str =
         listings.append(decoded.files)
     if downloads.has("extracts"):
         decoded = read_spreadsheets(spark, f"{downloads.path}/extracts")
-        rows = extract_rows(decoded.grid).withColumn("file", F.xxhash64("file"))
+        rows = extract_rows(decoded).withColumn("file", F.xxhash64("file"))
         tables["archive_rows"] = rows.withColumnRenamed("file", "file_id")
         listings.append(decoded.files)
     if downloads.has("countries"):

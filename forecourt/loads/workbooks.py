@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from functools import cached_property
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from forecourt.feed.upsert import APPLIED_UPDATES
 from forecourt.functions.text import day_sql
 from forecourt.operators.groups import latest
-from forecourt.operators.parallel import is_scanned_by_few, spread, together
+from forecourt.operators.parallel import together
 from forecourt.products import RECENT_NUMBERS
 from forecourt.sheets.blocks import block_tables
 from forecourt.sheets.grid import IS_BLOCK_SHEET, IS_PRICE_SHEET, SHEET
-from forecourt.sheets.headers import Alias, read_aliases
+from forecourt.sheets.headers import Alias, has_known_header_sql, read_aliases
 from forecourt.sheets.ranges import range_tables
-from forecourt.sheets.tables import read_tables
+from forecourt.sheets.tables import HAS_COUNTRY, read_tables
 from forecourt.sources.dataset import Dataset, open_target
+from forecourt.sources.progress import ALL_STALE
 from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import WITH_TAXES, WO_TAXES, Sources, Tables
 
@@ -31,31 +32,45 @@ _RAW_COLUMNS = [*SHEET, "row_idx", "taxes", "date", "country_code", *RECENT_NUMB
 _log = logging.getLogger(__name__)
 
 
-class WorkbookLoad:
-    """One reading of some workbooks. Their tables are located once, for verdicts and both sides."""
+def _outline(grid: DataFrame, aliases: list[Alias]) -> DataFrame:
+    """The grid cut down to what locates its tables: header rows, and the label and date cells of blocks."""
+    cells = f"""CASE WHEN {has_known_header_sql(aliases)} THEN cells
+                     WHEN {IS_BLOCK_SHEET} THEN slice(cells, 1, 2) END AS cells"""
+    return grid.selectExpr(*SHEET, "row_idx", cells).hint("rebalance", *SHEET)
+
 
-    def __init__(self, workbooks: DataFrame, grid: DataFrame, aliases: list[Alias]):
-        self._workbooks, self._aliases = workbooks, aliases
-        # The grid is read three times, so a small one is spread once and for all.
-        self._grid = materialize(spread(grid)) if is_scanned_by_few(grid) else grid
+class WorkbookLoad:
+    """One reading of some workbooks, for their verdicts and for both raw tables.
+
+    The grid is scanned twice: for a narrow outline that locates the tables, and to join it to them.
+    `store` keeps these intermediate results.
+    """
+
+    def __init__(
+        self,
+        workbooks: DataFrame,
+        grid: DataFrame,
+        aliases: list[Alias],
+        store: Callable[[DataFrame], DataFrame] = materialize,
+    ):
+        self._workbooks, self._outline = workbooks, store(_outline(grid, aliases))
+        ranges = range_tables(workbooks, self._outline, aliases)
+        self._tables = store(block_tables(self._outline, aliases).unionByName(ranges))
+        taken = read_tables(self._tables.where(HAS_COUNTRY).hint("shuffle_hash"), grid)
+        self._taken = store(taken.withColumn("date", F.expr(day_sql("date_text"))))
 
     @classmethod
     def of(cls, tables: Tables) -> WorkbookLoad:
         aliases = read_aliases(tables["header_aliases"])
         return cls(tables["workbooks"], tables["sheet_rows"], aliases)
 
-    @cached_property
-    def _tables(self) -> DataFrame:
-        ranges = range_tables(self._workbooks, self._grid, self._aliases)
-        return materialize(block_tables(self._grid, self._aliases).unionByName(ranges))
-
     def _findings(self) -> DataFrame:
         """Per workbook with any stored row: its sheets, its taken rows and its unreadable dates."""
-        unreadable = f"date_text IS NOT NULL AND {day_sql('date_text')} IS NULL"
-        taken = read_tables(self._tables, self._grid).selectExpr(
+        unreadable = "date_text IS NOT NULL AND date IS NULL"
+        taken = self._taken.selectExpr(
             *SHEET, "true AS taken", f"if({unreadable}, struct(sheet, row_idx, date_text), NULL) AS bad"
         )
-        stored = self._grid.selectExpr(*SHEET, f"{IS_PRICE_SHEET} AS priced")
+        stored = self._outline.selectExpr(*SHEET, f"{IS_PRICE_SHEET} AS priced")
         started = self._tables.where(IS_BLOCK_SHEET).selectExpr(*SHEET, "true AS started")
         facts = taken.unionByName(stored, True).unionByName(started, True)
         return (
@@ -92,13 +107,7 @@ class WorkbookLoad:
     def rows_of(self, editions: DataFrame, *carry: str) -> DataFrame:
         """The raw-table rows of the given workbooks, with the `carry` columns of `editions`."""
         chosen = editions.select("workbook_id", *carry)
-        if carry:
-            # Spark cannot foresee the size of this join, and would shuffle the grid to be safe.
-            tables = materialize(self._tables.join(chosen, "workbook_id"))
-        else:
-            tables = self._tables.join(chosen, "workbook_id", "left_semi")
-        rows = read_tables(tables, self._grid, *carry)
-        return rows.withColumn("date", F.expr(day_sql("date_text"))).select(*_RAW_COLUMNS, *carry)
+        return self._taken.join(chosen, "workbook_id").select(*_RAW_COLUMNS, *carry)
 
 
 def newest_editions(verdicts: DataFrame) -> DataFrame:
@@ -112,7 +121,8 @@ def load_workbooks(tables: Tables, dataset: Dataset, *, newest_only: bool = Fals
     load = WorkbookLoad.of(tables)
     staged = dataset.stage(WORKBOOK_VERDICTS, load.verdicts())
     verdicts = dataset.read(staged)
-    rows = load.rows_of(newest_editions(verdicts) if newest_only else verdicts.where(IS_ACCEPTED))
+    editions = newest_editions(verdicts) if newest_only else verdicts.where(IS_ACCEPTED)
+    rows = load.rows_of(editions, "publisher_id")
     route = f"if(taxes, '{WITH_TAXES}', '{WO_TAXES}')"
     raw, rejected = together(
         dataset.spark,
@@ -120,7 +130,7 @@ def load_workbooks(tables: Tables, dataset: Dataset, *, newest_only: bool = Fals
         verdicts.where(f"NOT {IS_ACCEPTED}").count,
     )
     # The new tables hold none of the updates that were merged into the old ones.
-    dataset.commit({**raw, WORKBOOK_VERDICTS: staged, APPLIED_UPDATES: None})
+    dataset.commit({**raw, WORKBOOK_VERDICTS: staged, APPLIED_UPDATES: None}, {ALL_STALE: True})
     if rejected:
         _log.warning("Rejected %d workbooks; see table %s.", rejected, WORKBOOK_VERDICTS)
 
@@ -131,7 +141,7 @@ def load_workbook_prices(
     """Load every acceptable workbook into the two recent raw tables, replacing their contents."""
     dataset = open_target(spark, target)
     load_workbooks(Sources(spark, source_dir), dataset)
-    return dataset[WITH_TAXES].unionByName(dataset[WO_TAXES])
+    return dataset[WITH_TAXES].unionByName(dataset[WO_TAXES]).select(_RAW_COLUMNS)
 
 
 def workbook_load_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,22 +6,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import gross_price_sql, quotient_sql
+from forecourt.operators.salting import salted_join_with_copies
 from forecourt.products import ARCHIVE_MEASURES, PRODUCT_KEYS, SIDES
 
 CUTOFF = date(2005, 1, 1)
+BEFORE_CUTOFF = f"date < DATE'{CUTOFF}'"
 COUNTRY_DATE = ["date", "country_code"]
 
-_AMOUNTS = [name for name in ARCHIVE_MEASURES if not name.endswith("_vat")]
-
 
 def before_cutoff() -> Column:
     """The dates for which the old source counts. A range reaches the scan; `year()` would not."""
-    return F.expr(f"date < DATE'{CUTOFF}'")
+    return F.expr(BEFORE_CUTOFF)
+
+
+def zero_rate_sql(rate: str = "exchange_rate") -> str:
+    return f"{rate} <=> 0"
 
 
 def has_zero_rate(rate: str = "exchange_rate") -> Column:
     """Such a row of the old source cannot be converted, and is kept aside."""
-    return F.expr(f"{rate} <=> 0")
+    return F.expr(zero_rate_sql(rate))
 
 
 def in_euros_sql(amount: str, already_in_euros: str, rate: str) -> str:
@@ -34,26 +38,30 @@ def euro_rate_sql(rate: str) -> str:
     return quotient_sql("1", rate, 5)
 
 
+def _converted(measure: str) -> str:
+    amount = in_euros_sql(measure, "price_in_euros", "exchange_rate")
+    return measure if measure.endswith("_vat") else f"{amount} AS {measure}"
+
+
+def _filled(measure: str) -> str:
+    key = measure.removesuffix("_with_taxes")
+    computed = gross_price_sql(f"{key}_wo_taxes", f"{key}_excise", f"{key}_vat")
+    return f"coalesce({measure}, {computed}) AS {measure}" if key in PRODUCT_KEYS else measure
+
+
+_EURO_RATE = f"{euro_rate_sql('exchange_rate')} AS exchange_rate"
+EURO_COLUMNS = [*COUNTRY_DATE, _EURO_RATE, *map(_converted, ARCHIVE_MEASURES)]
+IMPUTED_COLUMNS = [*COUNTRY_DATE, "exchange_rate", *map(_filled, ARCHIVE_MEASURES)]
+
+
 def convert_to_euros(staged: DataFrame) -> DataFrame:
     """The old source's rows with their amounts and rate in euros. VAT, a percentage, stays."""
-    converted = {
-        name: f"{in_euros_sql(name, 'price_in_euros', 'exchange_rate')} AS {name}" for name in _AMOUNTS
-    }
-    return staged.where(~has_zero_rate()).selectExpr(
-        *COUNTRY_DATE,
-        f"{euro_rate_sql('exchange_rate')} AS exchange_rate",
-        *[converted.get(name, name) for name in ARCHIVE_MEASURES],
-    )
+    return staged.where(~has_zero_rate()).selectExpr(*EURO_COLUMNS)
 
 
 def impute_gross(converted: DataFrame) -> DataFrame:
     """Fill each absent gross price from the net price, the excise duty and the VAT rate."""
-
-    def filled(key: str) -> Column:
-        computed = gross_price_sql(f"{key}_wo_taxes", f"{key}_excise", f"{key}_vat")
-        return F.expr(f"coalesce({key}_with_taxes, {computed})")
-
-    return converted.withColumns({f"{key}_with_taxes": filled(key) for key in PRODUCT_KEYS})
+    return converted.selectExpr(*IMPUTED_COLUMNS)
 
 
 def side_prices(taxes: bool) -> list[str]:
@@ -69,5 +77,4 @@ def pair_tax_sides(with_taxes: DataFrame, wo_taxes: DataFrame) -> DataFrame:
     """
     gross = with_taxes.selectExpr(*COUNTRY_DATE, "exchange_rate", *side_prices(True))
     net = wo_taxes.selectExpr(*COUNTRY_DATE, *side_prices(False))
-    # Both sides are facts of the same size, so neither is a candidate for broadcasting.
-    return gross.join(net.hint("merge"), COUNTRY_DATE)
+    return salted_join_with_copies(gross, net, COUNTRY_DATE)

@@ -19,7 +19,6 @@ from forecourt.models import eras, long_table, sides
 from forecourt.models.country_prices import grid_from_sides
 from forecourt.models.staging import both_sides, raw_keys, stage_archive, stage_recent
 from forecourt.operators.groups import has_hot_group
-from forecourt.operators.parallel import spread
 from forecourt.sources.tables import ARCHIVE, COUNTRIES, RAW_TABLES, WITH_TAXES, WO_TAXES, Sources, Tables
 
 
@@ -44,7 +43,7 @@ class PriceModels:
 
     @cached_property
     def staged_archive(self) -> DataFrame:
-        return stage_archive(spread(self.tables[ARCHIVE]))
+        return stage_archive(self.tables[ARCHIVE])
 
     @cached_property
     def staged_with_taxes(self) -> DataFrame:
@@ -85,12 +84,16 @@ class PriceModels:
     def recent_sides(self) -> DataFrame:
         return sides.recent_sides(both_sides(self.tables[WITH_TAXES], self.tables[WO_TAXES]))
 
+    @cached_property
+    def dated_sides(self) -> DataFrame:
+        """The sides of both eras on the dates for which they count."""
+        old = self.archive_sides.where(eras.before_cutoff())
+        return self.recent_sides.where("date IS NOT NULL").unionByName(old)
+
     @cached_property
     def labelled_sides(self) -> DataFrame:
         """The long table's exact contents while they are still six prices to a row."""
-        dated = self._both_eras(self.archive_sides)
-        counting = sides.partnered(dated, hot=self.has_hot_key(*eras.COUNTRY_DATE))
-        return long_table.without_repeats(long_table.label_countries(counting, self.countries))
+        return long_table.pair_and_label(self.dated_sides, self.countries)
 
     @cached_property
     def long_prices(self) -> DataFrame:
@@ -98,11 +101,7 @@ class PriceModels:
 
     @cached_property
     def country_prices(self) -> DataFrame:
-        return grid_from_sides(self._both_eras(spread(self.archive_sides)), self.countries)
-
-    def _both_eras(self, archive_sides: DataFrame) -> DataFrame:
-        old = archive_sides.where(eras.before_cutoff())
-        return self.recent_sides.where("date IS NOT NULL").unionByName(old)
+        return grid_from_sides(self.dated_sides, self.countries)
 
     def has_hot_key(self, *key: str) -> bool:
         """Whether too many dated raw rows for one task agree in `date`, `country_code` or both."""

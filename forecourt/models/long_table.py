@@ -1,35 +1,40 @@
 """The long table: one distinct row per date, country, product, tax side and price."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from forecourt.functions.expressions import once
+from forecourt.functions.numbers import NUMBER
 from forecourt.models.reshape import product_at
-from forecourt.models.sides import as_sides, melt_sides
-from forecourt.operators.parallel import partitioned
-
-LONG_COLUMNS = [
-    "date",
-    "country_name",
-    "country_code",
-    "product_name",
-    "price_units",
-    "currency_code",
-    "euro_exch_rate",
-    "price",
-    "taxes",
-]
+from forecourt.models.sides import as_sides, gross_rates, melt_sides, rated_prices, with_week_facts
+
+# The name of the stored table, and that of its model among the others.
+LONG_TABLE, LONG_MODEL = "long_prices", "build_long_prices"
+_TYPES = {
+    "date": "date",
+    "country_name": "string",
+    "country_code": "string",
+    "product_name": "string",
+    "price_units": "string",
+    "currency_code": "string",
+    "euro_exch_rate": NUMBER,
+    "price": NUMBER,
+    "taxes": "boolean",
+}
+LONG_COLUMNS = list(_TYPES)
+LONG_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _TYPES.items())
 
 _LABELS = ["date", "country_name", "country_code", "currency_code", "euro_exch_rate", "taxes"]
+_LISTED = ["listed_code", "country_name", "currency_code"]
 
 
-def label_countries(sides: DataFrame, countries: DataFrame) -> DataFrame:
-    """Give each side the lookup's code, name and currency, which are null for an unlisted code.
+def _with_lookup(sides: DataFrame, countries: DataFrame) -> DataFrame:
+    lookup = countries.selectExpr("country_code", "country_code AS listed_code", *_LISTED[1:])
+    return sides.join(lookup, "country_code", "left")
 
-    A rate of exactly 1 marks the euro whatever the lookup says.
-    """
-    lookup = countries.selectExpr(
-        "country_code", "country_code AS listed_code", "country_name", "currency_code"
-    )
-    return sides.join(lookup, "country_code", "left").selectExpr(
+
+def _labelled(looked_up: DataFrame) -> DataFrame:
+    return looked_up.selectExpr(
         "* EXCEPT (country_code, listed_code, currency_code, exchange_rate)",
         "listed_code AS country_code",
         "if(exchange_rate = 1, 'EUR', currency_code) AS currency_code",
@@ -37,19 +42,28 @@ def label_countries(sides: DataFrame, countries: DataFrame) -> DataFrame:
     )
 
 
-def without_repeats(labelled: DataFrame) -> DataFrame:
-    """Labelled sides in which no long row occurs twice.
+def label_countries(sides: DataFrame, countries: DataFrame) -> DataFrame:
+    """Give each side the lookup's code, name and currency, which are null for an unlisted code.
+
+    A rate of exactly 1 marks the euro whatever the lookup says.
+    """
+    return _labelled(_with_lookup(sides, countries))
+
+
+def pair_and_label(sides: DataFrame, countries: DataFrame) -> DataFrame:
+    """The old era's sides and the paired recent ones, labelled, such that no long row occurs twice.
 
     A listed country that has just its two sides on a date cannot repeat a price, and that is nearly
     every one. Only the other weeks, and the unlisted countries, which all share the null code, have
     to be melted and shuffled to find their repeats.
     """
-    unrivalled = "week_sides + int(country_code IS NULL) = 2"
-    others = melt_sides(labelled.where(f"NOT ({unrivalled})"), _LABELS).distinct()
-    # Beside the much larger rest, adaptive execution would leave these to one slow task. No more than
-    # twelve distinct rows share these keys.
-    others = partitioned(others, "date", "country_code", "euro_exch_rate", "price")
-    return labelled.where(unrivalled).drop("week_sides").unionByName(as_sides(others))
+    looked_up = _with_lookup(with_week_facts(sides), countries)
+    # Computed as one value, the test is not pushed down, and both branches read the same shuffle.
+    flagged = looked_up.withColumn("plain", once(F.expr("alone AND listed_code IS NOT NULL")))
+    plain = _labelled(flagged.where("plain").drop("plain", "alone", "lanes"))
+    others = _labelled(rated_prices(flagged.where("NOT plain"), gross_rates(sides), [*_LISTED, "taxes"]))
+    distinct = others.select(*_LABELS, "position", "price").distinct()
+    return plain.unionByName(as_sides(distinct), allowMissingColumns=True)
 
 
 def long_rows(labelled: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ rules of the staging and era models. A side has these columns:
     in_euros        whether they are in euros already
     divisor         if not, national units per euro
     parts           for an old gross side, the net, excise and VAT texts
+    parsed          instead of the texts, euro prices that had to be parsed early
 """
 
 from collections.abc import Sequence
@@ -21,21 +22,17 @@ from pyspark.sql import functions as F
 from forecourt.functions.expressions import once
 from forecourt.functions.numbers import NUMBER, gross_price_sql, number, number_sql
 from forecourt.models.eras import COUNTRY_DATE, euro_rate_sql, in_euros_sql
-from forecourt.operators.groups import attach, large_groups, with_group_facts
+from forecourt.operators.groups import attach
 from forecourt.products import PRODUCT_KEYS
-from forecourt.sources.scratch import materialize
 
-_WEEK = ["country_code", "date"]
-_IS_RECENT_GROSS = "NOT archived AND country_code IS NOT NULL AND taxes"
-_IS_RECENT_NET = "NOT archived AND country_code IS NOT NULL AND NOT taxes"
+_IS_RECENT = "NOT archived AND country_code IS NOT NULL"
+# A week's gross rates are salted into lanes, and one bit for each tells which lanes hold any.
+_LANES = 64
+_RATE_LANE = f"pmod(hash(exchange_rate), {_LANES})"
 _POSITIONS = range(len(PRODUCT_KEYS))
 # The suffixes of the columns that an absent gross price is computed from.
 _PARTS = ("_wo_taxes", "_excise", "_vat")
-_AS_WRITTEN = [
-    "true AS in_euros",
-    f"cast(NULL AS {NUMBER}) AS divisor",
-    "cast(NULL AS array<array<string>>) AS parts",
-]
+_UNPARSED = f"cast(NULL AS array<{NUMBER}>) AS parsed"
 
 
 def _texts(suffix: str = "") -> str:
@@ -57,6 +54,7 @@ def archive_sides(raw: DataFrame) -> DataFrame:
             "price_in_euros AS in_euros",
             "divisor",
             f"if(taxes, array({', '.join(map(_texts, _PARTS))}), NULL) AS parts",
+            _UNPARSED,
         )
     )
 
@@ -69,45 +67,62 @@ def recent_sides(rows: DataFrame) -> DataFrame:
         f"{number_sql('exchange_rate')} AS exchange_rate",
         "false AS archived",
         f"{_texts()} AS prices",
-        *_AS_WRITTEN,
+        "true AS in_euros",
+        f"cast(NULL AS {NUMBER}) AS divisor",
+        "cast(NULL AS array<array<string>>) AS parts",
+        _UNPARSED,
     )
 
 
-def partnered(sides: DataFrame, *, hot: bool) -> DataFrame:
-    """The old era's sides, and the recent ones that have a partner, with the gross side's rate.
+def with_week_facts(sides: DataFrame) -> DataFrame:
+    """Drop the recent sides without a partner, and tell which of the others are `alone` in their role.
 
-    A recent row needs little from its partners: a gross row only that one exists, a net row their
-    distinct rates. That gives the same prices as joining the two tables, without multiplying the
-    copies of a repeated key by each other. `week_sides` counts all sides of the country and date.
+    A side is alone if its country week has one gross and one net side in all, as nearly every week has. A
+    net side then gets its partner's rate here. Any other recent net side borrows all gross rates of its
+    week, from the `lanes` given. The facts are aggregated from the keys, and only the irregular weeks
+    are joined back.
     """
-    facts = {"week_sides": F.expr("count(*)"), "has_net": F.expr(f"bool_or({_IS_RECENT_NET})")}
-    if not hot:
-        return _pair_within_weeks(sides, facts)
-    crowded = large_groups(sides, _WEEK, **facts)
-    others = _pair_within_weeks(attach(sides, crowded, _WEEK, "left_anti"), facts)
-    return others.unionByName(_pair_crowded_weeks(attach(sides, crowded, _WEEK, "inner")))
+    facts = sides.groupBy(*COUNTRY_DATE).agg(
+        F.expr("count(*) > 2 AS rivalled"),
+        F.expr(f"bool_or({_IS_RECENT} AND taxes) AND bool_or({_IS_RECENT} AND NOT taxes) AS paired"),
+        F.expr(f"max(if({_IS_RECENT} AND taxes, exchange_rate, NULL)) AS gross_rate"),
+        F.expr(f"max(if({_IS_RECENT} AND NOT taxes, exchange_rate, NULL)) AS net_rate"),
+        F.expr(f"bit_or(if({_IS_RECENT} AND taxes, shiftleft(1L, {_RATE_LANE}), 0)) AS lanes"),
+        F.expr("bool_and(archived) AS all_old"),
+    )
+    irregular = facts.where("rivalled OR NOT (all_old OR paired AND gross_rate <=> net_rate)")
+    irregular = irregular.drop("net_rate", "all_old").hint("shuffle_hash")
+    takes_rate = "paired IS TRUE AND NOT archived AND NOT taxes"
+    return (
+        attach(sides, irregular, COUNTRY_DATE, filled=["date"])
+        .where("archived OR paired IS NOT FALSE")
+        .selectExpr(
+            "* EXCEPT (exchange_rate, archived, rivalled, paired, gross_rate, lanes)",
+            f"if({takes_rate}, gross_rate, exchange_rate) AS exchange_rate",
+            "rivalled IS NOT TRUE AS alone",
+            f"if({takes_rate} AND rivalled, lanes, NULL) AS lanes",
+        )
+    )
 
 
-def _pair_within_weeks(sides: DataFrame, facts: dict[str, Column]) -> DataFrame:
-    """For country weeks that are known to fit a task: one shuffle brings all their sides together."""
-    # Wrapped in an array, an absent rate is collected too.
-    gross_rates = F.expr(f"collect_set(if({_IS_RECENT_GROSS}, array(exchange_rate), NULL))")
-    weeks = with_group_facts(sides, _WEEK, hot=False, gross_rates=gross_rates, **facts)
-    rates = """explode(CASE WHEN archived OR taxes AND has_net THEN array(exchange_rate)
-                            WHEN NOT taxes THEN flatten(gross_rates) END)"""
-    return weeks.withColumn("exchange_rate", F.expr(rates)).drop("archived", "has_net", "gross_rates")
+def gross_rates(sides: DataFrame) -> DataFrame:
+    """The distinct rates, an absent one too, of each country week's recent gross sides."""
+    gross = sides.where(f"{_IS_RECENT} AND taxes")
+    return gross.selectExpr(*COUNTRY_DATE, f"{_RATE_LANE} AS lane", "exchange_rate AS borrowed_rate").distinct()
 
 
-def _pair_crowded_weeks(sides: DataFrame) -> DataFrame:
-    """For country weeks of any size, whose rates stay rows and are never gathered.
+def rated_prices(sides: DataFrame, rates: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The melted prices of the sides, each under its own rate or under every rate that it borrows.
 
-    Distinct net prices meet distinct rates, so every row of the join is a row of the result. Both
-    are stored first: Spark then broadcasts a side that is small, or else splits the hot key.
+    Distinct prices meet distinct rates, so however often a key is repeated, no row is made in vain. The
+    lanes share one week out over tasks; a price that borrows nothing takes a negative, empty one.
     """
-    rates = sides.where(_IS_RECENT_GROSS).select(*_WEEK, "exchange_rate").distinct()
-    net_prices = melt_sides(sides.where(_IS_RECENT_NET), [*_WEEK, "taxes", "week_sides"]).distinct()
-    net = as_sides(materialize(net_prices).join(materialize(rates), _WEEK))
-    return sides.where("archived OR taxes AND has_net").drop("archived", "has_net").unionByName(net)
+    prices = melt_sides(sides, [*COUNTRY_DATE, "lanes", "exchange_rate", *keep]).distinct()
+    visited = f"""if(lanes IS NULL, array(-1 - pmod(hash(exchange_rate, price), {_LANES})),
+                     filter(sequence(0, {_LANES - 1}), lane -> getbit(lanes, lane) = 1))"""
+    rated = prices.withColumn("lane", F.explode(F.expr(visited)))
+    rated = rated.join(rates.hint("shuffle_hash"), [*COUNTRY_DATE, "lane"], "left")
+    return rated.withColumn("exchange_rate", F.expr("if(lanes IS NULL, exchange_rate, borrowed_rate)"))
 
 
 def _price_sql(position: str) -> str:
@@ -123,12 +138,13 @@ def _price_sql(position: str) -> str:
 
 def has_price() -> Column:
     """Whether a side gives any price at all. Its texts are parsed only until one does."""
-    return F.expr(f"exists(sequence(0, {_POSITIONS[-1]}), at -> {_price_sql('at')} IS NOT NULL)")
+    parses = f"exists(sequence(0, {_POSITIONS[-1]}), at -> {_price_sql('at')} IS NOT NULL)"
+    return F.expr(f"parsed IS NOT NULL OR {parses}")
 
 
 def euro_prices() -> Column:
     """The array of a side's six prices, with null where it has none."""
-    return F.expr(f"transform(prices, (text, at) -> {_price_sql('at')})")
+    return F.expr(f"coalesce(parsed, transform(prices, (text, at) -> {_price_sql('at')}))")
 
 
 def melt_sides(sides: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -142,6 +158,6 @@ def melt_sides(sides: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def as_sides(melted: DataFrame) -> DataFrame:
-    """Melted prices as sides again, each with just its one price."""
-    texts = ", ".join(f"if(position = {at}, string(price), NULL)" for at in _POSITIONS)
-    return melted.selectExpr("* EXCEPT (position, price)", f"array({texts}) AS prices", *_AS_WRITTEN)
+    """Melted prices as sides again, each with just its one price, already `parsed`."""
+    prices = ", ".join(f"if(position = {at}, price, NULL)" for at in _POSITIONS)
+    return melted.selectExpr("* EXCEPT (position, price)", f"array({prices}) AS parsed")

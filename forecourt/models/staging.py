@@ -5,26 +5,34 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.numbers import number, numbers
+from forecourt.functions.numbers import number_sql
 from forecourt.products import ARCHIVE_MEASURES, RECENT_NUMBERS
 from forecourt.sources.tables import RAW_TABLES, Tables
 
 
+def _parsed(names: list[str]) -> list[str]:
+    return [f"{number_sql(name)} AS {name}" for name in names]
+
+
+STAGED_ARCHIVE_COLUMNS = [
+    "bulletin_number",
+    "date",
+    *_parsed(["exchange_rate"]),
+    "price_in_euros",
+    "country_code",
+    *_parsed(ARCHIVE_MEASURES),
+]
+STAGED_RECENT_COLUMNS = ["country_code", "date", *_parsed(RECENT_NUMBERS)]
+
+
 def stage_archive(raw: DataFrame) -> DataFrame:
     """Every row of the old source, with null for each cell that is not a number."""
-    return raw.select(
-        "bulletin_number",
-        "date",
-        number("exchange_rate").alias("exchange_rate"),
-        "price_in_euros",
-        "country_code",
-        *numbers(ARCHIVE_MEASURES),
-    )
+    return raw.selectExpr(*STAGED_ARCHIVE_COLUMNS)
 
 
 def stage_recent(raw: DataFrame) -> DataFrame:
     """Every row of one recent table, with null for each cell that is not a number."""
-    return raw.select("country_code", "date", *numbers(RECENT_NUMBERS))
+    return raw.selectExpr(*STAGED_RECENT_COLUMNS)
 
 
 def both_sides(with_taxes: DataFrame, wo_taxes: DataFrame) -> DataFrame:

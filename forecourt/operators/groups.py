@@ -27,14 +27,17 @@ def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     return max(sizes, default=0) - sum(sizes) / _BUCKETS > max_group_rows(rows.sparkSession)
 
 
-def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def attach(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left", filled: Sequence[str] = ()
+) -> DataFrame:
     """Join per-group facts back to the rows; null keys match each other.
 
     Null-safe keys also give an aggregated `facts` an exchange of its own. Adaptive execution needs
     that to split a hot key over many tasks, if the facts do not turn out small enough to broadcast.
+    Keys that are never null may be named as `filled`, which lets a filter on them reach the facts too.
     """
     renamed = {key: f"_group_{key}" for key in keys}
-    same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    same_group = [F.expr(f"{key} {'=' if key in filled else '<=>'} {other}") for key, other in renamed.items()]
     return rows.join(facts.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 

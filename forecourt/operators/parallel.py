@@ -1,4 +1,4 @@
-"""Keeping all cores busy when the input has few files or a job has independent steps."""
+"""Keeping all cores busy when rows are costly to work on or a job has independent steps."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -8,29 +8,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.session import shuffle_partitions
-from forecourt.sources.files import size_of
-
-# Spark gives a scan task at least this much of a file, and a scan of fewer tasks counts as narrow.
-_BYTES_PER_TASK, _FEW_TASKS = 4 << 20, 4
-
-
-def is_scanned_by_few(table: DataFrame) -> bool:
-    """Whether a table's files are so few and small that their scan leaves most cores idle."""
-    files = table.inputFiles()
-    if not 0 < len(files) < _FEW_TASKS:
-        return False
-    return size_of(table.sparkSession, files) <= (_FEW_TASKS - 1) * _BYTES_PER_TASK
-
-
-def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
-    """Deal the rows of a few small files out to more cores, ahead of costly work on each row.
-
-    Larger tables are scanned in parallel anyway and are returned as they are, without a shuffle.
-    `source` is the table whose files count, if the rows are a stream.
-    """
-    if is_scanned_by_few(rows if source is None else source):
-        return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, 64))
-    return rows
 
 
 def partitioned(rows: DataFrame, *keys: str) -> DataFrame:

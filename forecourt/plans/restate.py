@@ -10,34 +10,27 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.feed.upsert import STALE_DATES, merge_updates
+from forecourt.feed.upsert import merge_updates
 from forecourt.functions.dates import is_among
 from forecourt.loads.countries import corrected_lookup
 from forecourt.models.graph import PriceModels
-from forecourt.operators.parallel import together
-from forecourt.plans.build import LONG_TABLE, build, stage_long_table, stored_order
-from forecourt.sources.dataset import Dataset, open_target, partitions_of
+from forecourt.models.long_table import LONG_TABLE
+from forecourt.plans.build import build, commit_long_table, require_lookup
+from forecourt.sources.dataset import Dataset, open_target
+from forecourt.sources.progress import ALL_STALE, STALE_DATES
 from forecourt.sources.tables import COUNTRIES, UPDATES, Sources
 
 
 def restate_dates(models: PriceModels, dataset: Dataset, days: Sequence[date]) -> None:
-    """Replace the stored rows of the given days. Partitions without one are not rewritten."""
+    """Replace the stored rows of the given days. No row of another day is read or written."""
     if not days:
         return
-    restated, stored = is_among("date", days), dataset.versions[LONG_TABLE]
+    require_lookup(models)
     listed = [day.isoformat() for day in days]
     calendar = dataset.spark.sql("SELECT explode(split(?, ' ')::array<date>) AS date", [" ".join(listed)])
-    touched = partitions_of(calendar, stored.layout)
-    # The other days of those partitions are already in order, and are copied without a shuffle.
-    others = dataset.read(stored.only(touched)).where(~restated)
-    fresh, copied = together(
-        dataset.spark,
-        lambda: stage_long_table(models.on_dates(restated).labelled_sides, dataset, stored.layout),
-        lambda: dataset.stage(LONG_TABLE, others, stored.layout, stored_order()),
-    )
-    version = fresh.added_to(copied).added_to(stored.without(touched))
+    version = dataset.stage_upsert(LONG_TABLE, models.on_dates(is_among("date", days)).long_prices, calendar)
     still_stale = sorted(set(dataset.progress.get(STALE_DATES, [])).difference(listed))
-    dataset.commit({LONG_TABLE: version}, {STALE_DATES: still_stale})
+    commit_long_table(dataset, {LONG_TABLE: version}, {STALE_DATES: still_stale}, {day.year for day in days})
 
 
 def incremental_long_prices(
@@ -45,12 +38,13 @@ def incremental_long_prices(
 ) -> DataFrame:
     """Bring the stored long table up to date from the feed, recomputing only the dates it touches.
 
-    A target without a long table gets a full build first. The merge records the dates that it made
-    stale, so a run that stops between merging and recomputing loses nothing.
+    A target gets a full build first if it has no long table, or one that was not built from its present
+    tables. The merge records the dates that it made stale, so a run that stops between merging and
+    recomputing loses nothing.
     """
     sources, dataset = Sources(spark, source_dir), open_target(spark, target)
     tables = ChainMap(dataset, sources)
-    if LONG_TABLE not in dataset:
+    if LONG_TABLE not in dataset or dataset.progress.get(ALL_STALE):
         build(PriceModels(tables), dataset)
     merge_updates(sources[UPDATES], sources, dataset)
     stale = [date.fromisoformat(day) for day in dataset.progress[STALE_DATES]]

@@ -1,56 +1,84 @@
 """A long-table build in separately committed pieces, for runs too long to risk starting over.
 
-The first step pairs and labels the sources once and stores the result by piece. Each piece
+The first step pairs and labels the sources once and stores the result. Each range of dates
 is then ordered, melted and committed with a note of progress. Pieces collect in a work table that
 becomes the long table only when it is complete, and all come from one reading of the sources.
 """
 
 from collections.abc import Callable
 from contextlib import suppress
-from itertools import count
+from functools import reduce
+from itertools import pairwise
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.models.graph import PriceModels
-from forecourt.plans.build import LONG_TABLE, stage_long_table
-from forecourt.sources.dataset import Dataset, Layout, open_target
+from forecourt.models.long_table import LONG_TABLE
+from forecourt.plans.build import commit_long_table, freshness, require_lookup, stage_long_table
+from forecourt.sources.dataset import BY_DATE, Dataset, open_target
+from forecourt.sources.progress import BUILT_AS
+from forecourt.sources.tables import MODEL_SOURCES
+
+_UNDER_WAY, _PREPARED, _PIECES = "build_under_way", "build_prepared", "build_pieces"
 
 
 class BuildStopped(RuntimeError):
     """The build was stopped on purpose and can be resumed."""
 
 
+def fingerprint(models: PriceModels) -> str:
+    """A name for the present state of the sources, from the paths, sizes and times of their files."""
+
+    def files(name: str) -> DataFrame:
+        table = models.tables[name]
+        listed = table.sparkSession.read.format("binaryFile").load(list(map(unquote, table.inputFiles())))
+        return listed.selectExpr("xxhash64(path, length, modificationTime) AS file")
+
+    return str(reduce(DataFrame.union, map(files, MODEL_SOURCES)).agg(F.bit_xor("file")).first()[0])
+
+
+def _date_ranges(sides: DataFrame, pieces: int) -> list[list[str]]:
+    """The first and last date of up to so many pieces with equally many dates."""
+    days = [day.isoformat() for (day,) in sorted(sides.select("date").distinct().collect())]
+    cuts = sorted({len(days) * piece // pieces for piece in range(pieces + 1)})
+    return [[days[start], days[end - 1]] for start, end in pairwise(cuts)]
+
+
 def build_in_pieces(
     models: PriceModels,
     dataset: Dataset,
     build_id: str,
-    years_per_piece: int = 12,
-    before_commit: Callable[[DataFrame], None] | None = None,
-) -> list[str]:
-    """Start or resume the named build, and return the first years of the pieces that this run made.
+    pieces: int = 3,
+    before_commit: Callable[[int, int], None] | None = None,
+) -> list[int]:
+    """Start or resume the named build, and return the numbers of the pieces that this run made.
 
-    `before_commit` sees each piece's written rows and can stop the build by raising.
+    Another name starts afresh. `before_commit` is told the number of a written piece and how many there
+    are, and can stop the build by raising.
     """
-    prepared, pieces = f"{build_id}_prepared", f"{build_id}_pieces"
-    if build_id not in dataset.progress:
-        by_piece = Layout("piece", f"year(date) - pmod(year(date), {years_per_piece})")
-        sides = dataset.stage(prepared, models.labelled_sides, by_piece)
-        dataset.commit({prepared: sides}, {build_id: sorted(sides.folders)})
-    if prepared not in dataset:
+    if dataset.progress.get(BUILT_AS) == build_id:
         return []
-
-    sides, pending = dataset.versions[prepared], dataset.progress[build_id]
-    for done, piece in enumerate(pending, 1):
-        written = stage_long_table(dataset.read(sides.only([piece])), dataset)
+    state = dataset.progress.get(_UNDER_WAY)
+    if not state or state["id"] != build_id:
+        require_lookup(models)
+        sides = dataset.stage(_PREPARED, models.labelled_sides, BY_DATE)
+        state = {"id": build_id, "ranges": _date_ranges(dataset.read(sides), pieces), "done": 0}
+        dataset.commit({_PREPARED: sides, _PIECES: None}, {_UNDER_WAY: state})
+
+    pending = list(enumerate(state["ranges"], 1))[state["done"] :]
+    for number, (first, last) in pending:
+        written = stage_long_table(dataset[_PREPARED].where(F.col("date").between(first, last)), dataset)
         if before_commit:
-            before_commit(dataset.read(written))
-        so_far = written.added_to(dataset.versions.get(pieces))
-        dataset.commit({pieces: so_far}, {build_id: pending[done:]})
+            before_commit(number, len(state["ranges"]))
+        so_far = written.added_to(dataset.versions.get(_PIECES))
+        dataset.commit({_PIECES: so_far}, {_UNDER_WAY: state | {"done": number}})
 
-    finished = dataset.versions.get(pieces) or stage_long_table(dataset[prepared], dataset)
-    dataset.commit({LONG_TABLE: finished, prepared: None, pieces: None})
-    return pending
+    finished = dataset.versions.get(_PIECES) or stage_long_table(dataset[_PREPARED], dataset)
+    progress = freshness(models, dataset) | {_UNDER_WAY: None, BUILT_AS: build_id}
+    commit_long_table(dataset, {LONG_TABLE: finished, _PREPARED: None, _PIECES: None}, progress)
+    return [number for number, _ in pending]
 
 
 def summarise_by_year(long_prices: DataFrame) -> DataFrame:
@@ -65,22 +93,22 @@ def summarise_by_year(long_prices: DataFrame) -> DataFrame:
 
 
 def resume_stopped_build(
-    spark: SparkSession, source_dir: str, target: str | None = None, build_id: str = "recovery_drill"
+    spark: SparkSession, source_dir: str, target: str | None = None, pieces: int = 3
 ) -> DataFrame:
     """Rehearse recovery: stop a build midway, finish it, and return the table's control totals.
 
-    The stop comes when the second piece is on disk but not committed. A last, idle run shows that
-    a finished build is left alone.
+    The stop comes when the middle piece is on disk but not committed. A last, idle run shows that a
+    finished build is left alone, which it is for as long as no source file changes.
     """
     models, path = PriceModels.of(spark, source_dir), open_target(spark, target).path
-    written = count(1)
+    build_id = fingerprint(models)
 
-    def stop_at_second_piece(_: DataFrame) -> None:
-        if next(written) == 2:
+    def stop_midway(number: int, count: int) -> None:
+        if number == count // 2 + 1:
             raise BuildStopped(build_id)
 
     with suppress(BuildStopped):
-        build_in_pieces(models, Dataset(spark, path), build_id, before_commit=stop_at_second_piece)
-    build_in_pieces(models, Dataset(spark, path), build_id)
-    build_in_pieces(models, Dataset(spark, path), build_id)
+        build_in_pieces(models, Dataset(spark, path), build_id, pieces, stop_midway)
+    build_in_pieces(models, Dataset(spark, path), build_id, pieces)
+    build_in_pieces(models, Dataset(spark, path), build_id, pieces)
     return summarise_by_year(Dataset(spark, path)[LONG_TABLE])

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from forecourt.models.eras import COUNTRY_DATE
 from forecourt.models.graph import PriceModels
-from forecourt.models.long_table import LONG_COLUMNS
+from forecourt.models.long_table import LONG_COLUMNS, LONG_MODEL, LONG_TABLE
 from forecourt.operators.parallel import together
 from forecourt.products import ARCHIVE_NUMBERS, RECENT_NUMBERS
-from forecourt.sources.dataset import open_target
+from forecourt.sources.dataset import Dataset, open_target
 from forecourt.sources.scratch import materialize
 
 
@@ -72,19 +72,23 @@ def count_failures(model: str, rows: DataFrame, tests: Sequence[ColumnTest]) ->
         f"{test.rule.binding} AS binding, count_if({test.fails}) AS failing_rows)"
         for test in tests
     )
-    counted = rows.selectExpr(f"array({results}) AS results").selectExpr("inline(results)")
-    return counted.selectExpr(
+    counted = rows.selectExpr(f"array({results}) AS results", "count(*) AS tested_rows")
+    return counted.selectExpr("inline(results)", "tested_rows").selectExpr(
         f"'{model}' AS model",
         "column_name",
         "rule",
+        "tested_rows",
         "failing_rows",
         "if(binding, failing_rows, 0) AS failing_as_declared",
         "NOT binding OR failing_rows = 0 AS passed",
     )
 
 
-def check_models(spark: SparkSession, models: PriceModels) -> DataFrame:
-    """The results of all 87 tests. The models are tested side by side, whatever any of them finds."""
+def check_models(spark: SparkSession, models: PriceModels, stored: DataFrame | None = None) -> DataFrame:
+    """The results of all 87 tests. The models are tested side by side, whatever any of them finds.
+
+    The long table is computed, unless a `stored` one is given.
+    """
 
     def check(name: str, model: Callable[[], DataFrame], tests: Sequence[ColumnTest]) -> Callable:
         return lambda: materialize(count_failures(name, model(), tests))
@@ -97,9 +101,9 @@ def check_models(spark: SparkSession, models: PriceModels) -> DataFrame:
         check("archive_prices_in_euros", lambda: models.archive_in_euros, ARCHIVE_TESTS),
         # Filtering first lets Spark test this model's keys without carrying out its join.
         check("recent_prices_wide", lambda: failing_rows(models.recent_wide, KEY_TESTS), KEY_TESTS),
-        check("build_long_prices", lambda: models.long_prices, LONG_TESTS),
+        check(LONG_MODEL, lambda: models.long_prices if stored is None else stored, LONG_TESTS),
     )
-    return reduce(DataFrame.unionByName, results).coalesce(1)
+    return reduce(DataFrame.unionByName, results).drop("tested_rows").coalesce(1)
 
 
 def all_passed(results: DataFrame) -> bool:
@@ -110,10 +114,12 @@ def all_passed(results: DataFrame) -> bool:
 def run_data_tests(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Run every declared column test and store the failing rows per test.
 
-    `all_passed` turns the result into an overall status, as the `test` command does for its exit
-    code.
+    If the source folder is a dataset with a long table, that stored table is the one tested. `all_passed`
+    turns the result into an overall status, as the `test` command does for its exit code.
     """
-    results = check_models(spark, PriceModels.of(spark, source_dir))
+    built = Dataset(spark, source_dir)
+    stored = built[LONG_TABLE] if LONG_TABLE in built else None
+    results = check_models(spark, PriceModels.of(spark, source_dir), stored)
     return open_target(spark, target).replace("data_test_results", results)
 
 

@@ -7,6 +7,7 @@ from forecourt.functions.numbers import count_filled, numbers
 from forecourt.models.eras import COUNTRY_DATE
 from forecourt.models.staging import both_sides
 from forecourt.operators.groups import attach
+from forecourt.operators.salting import salted_join
 from forecourt.products import PRODUCT_KEYS, RECENT_NUMBERS
 from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import WITH_TAXES, WO_TAXES, Sources
@@ -67,7 +68,7 @@ def find_conflicts(with_taxes: DataFrame, wo_taxes: DataFrame) -> DataFrame:
     gross = values.where("taxes").selectExpr(*key, "value AS with_value")
     net = values.where("NOT taxes").selectExpr(*key, "value AS wo_value")
     conflicts = "with_value < wo_value OR field = 'exchange_rate' AND with_value > wo_value"
-    return gross.join(net, key).where(conflicts)
+    return salted_join(gross, net, key).where(conflicts)
 
 
 def unmatched_tax_rows(spark: SparkSession, source_dir: str) -> DataFrame:

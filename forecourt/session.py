@@ -10,6 +10,11 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # No watermark retires the state of the streams, so it is kept on disk and saved by its changes.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -37,7 +42,7 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def partition_period(spark: SparkSession) -> str:
-    """The stretch of dates that a new table keeps in one folder. Updates rewrite whole folders."""
+    """The stretch of dates that a new table keeps in one folder."""
     period = spark.conf.get("spark.forecourt.partitionPeriod", "year")
     if period not in ("year", "month", "week"):
         raise ValueError(f"spark.forecourt.partitionPeriod is {period}, not year, month or week.")

@@ -10,7 +10,6 @@ to it, so that Spark knows its size and shuffles the grid only if the index is l
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.expressions import texts_sql
 from forecourt.functions.text import SHEET_MISSING_MARKS, day_sql, present_sql
 from forecourt.operators.groups import has_hot_group, with_group_facts
 from forecourt.operators.ordered import following, previous, scan, sum_before
@@ -23,8 +22,8 @@ from forecourt.sheets.grid import (
     by_side_sql,
     cell_sql,
 )
-from forecourt.sheets.headers import Alias, column_positions, read_aliases
-from forecourt.sheets.tables import TABLE_COLUMNS, join_rows, read_tables
+from forecourt.sheets.headers import Alias, column_positions, has_known_header_sql, read_aliases
+from forecourt.sheets.tables import HAS_COUNTRY, TABLE_COLUMNS, join_rows, read_tables
 from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import Sources
 
@@ -113,9 +112,8 @@ def with_dated_rows(blocks: DataFrame, grid: DataFrame) -> DataFrame:
 
 def block_tables(grid: DataFrame, aliases: list[Alias]) -> DataFrame:
     """Every block as a table to read. One that is left without a label has no country."""
-    has_known_header = f"arrays_overlap(cells, {texts_sql(alias.header for alias in aliases)})"
     named = {"country_code": F.col("label"), "positions": column_positions(aliases)}
-    return find_blocks(grid, has_known_header).withColumns(named).select(*TABLE_COLUMNS)
+    return find_blocks(grid, has_known_header_sql(aliases)).withColumns(named).select(*TABLE_COLUMNS)
 
 
 def block_cells(grid: DataFrame, header_aliases: DataFrame) -> DataFrame:
@@ -156,7 +154,8 @@ def block_sheet_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Split the stacked sheets into labelled rows, each table read by its own header."""
     sources = Sources(spark, source_dir)
     grid = sources["sheet_rows"].where(IN_BLOCK_SHEET)
-    return read_tables(materialize(block_tables(grid, read_aliases(sources["header_aliases"]))), grid)
+    tables = block_tables(grid, read_aliases(sources["header_aliases"]))
+    return read_tables(materialize(tables.where(HAS_COUNTRY)), grid)
 
 
 def sheet_block_index(spark: SparkSession, source_dir: str) -> DataFrame:

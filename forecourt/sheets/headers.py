@@ -5,13 +5,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.expressions import text_sql
+from forecourt.functions.expressions import text_sql, texts_sql
 from forecourt.products import RECENT_NUMBERS
 from forecourt.sheets.grid import IS_GROSS_SHEET, SHEET, cell_sql
 
-# The alias map is hand-written configuration. A table beyond this size is taken for a mistake.
-MAX_ALIASES = 10_000
-
 # The text columns that a sheet table gives, by their names in the alias map.
 FIELDS = {"date": "date_text", **{name: name for name in RECENT_NUMBERS}}
 
@@ -23,11 +20,12 @@ class Alias(NamedTuple):
 
 
 def read_aliases(header_aliases: DataFrame) -> list[Alias]:
-    """The map from header texts to columns, preferred headers first."""
-    rows = header_aliases.select(*Alias._fields).head(MAX_ALIASES + 1)
-    if len(rows) > MAX_ALIASES:
-        raise ValueError(f"header_aliases has more than {MAX_ALIASES} rows")
-    return sorted(Alias(*row) for row in rows)
+    """The map from header texts to columns, preferred headers first. It is hand-written configuration."""
+    return sorted(Alias(*row) for row in header_aliases.select(*Alias._fields).collect())
+
+
+def has_known_header_sql(aliases: list[Alias]) -> str:
+    return f"arrays_overlap(cells, {texts_sql(alias.header for alias in aliases)})"
 
 
 def column_positions(aliases: list[Alias]) -> Column:

@@ -12,16 +12,12 @@ from forecourt.functions.expressions import once, text_sql, texts_sql
 from forecourt.functions.text import SHEET_MISSING_MARKS, present_sql
 from forecourt.operators.groups import has_hot_group
 from forecourt.operators.ordered import following, previous, scan, sum_before
-from forecourt.operators.parallel import spread
 from forecourt.sheets.grid import IS_BLOCK_SHEET, SHEET
 from forecourt.sheets.headers import FIELDS, Alias, read_aliases
 from forecourt.sheets.tables import TABLE_COLUMNS, read_tables
 from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import Sources
 
-# A caption of more words is a title or a note rather than the name of a country.
-MAX_LABEL_WORDS = 2
-
 # These are matched against a whole row, in which every cell stands between two separators.
 _SEPARATOR = "\x1f"
 _DATE_CELL = r"\x1f\s*+(?:\d{4}[-/.]\d\d?[-/.]\d\d?|\d\d?[-/.]\d\d?[-/.]\d{4})(?!\d)"
@@ -76,7 +72,7 @@ def find_tables(grid: DataFrame, aliases: list[Alias]) -> DataFrame:
     hot = has_hot_group(grid, SHEET)
     like_header, is_data = F.col("like_header"), F.col("kind") == "data"
     placed = scan(
-        classify_rows(spread(grid), aliases),
+        classify_rows(grid, aliases),
         SHEET,
         ["row_idx"],
         hot=hot,
@@ -87,7 +83,6 @@ def find_tables(grid: DataFrame, aliases: list[Alias]) -> DataFrame:
     rows = scan(placed, SHEET, ["row_idx"], hot=hot, tables_before=sum_before(is_header))
 
     introduces = F.isnotnull("caption") & F.col("over_header").eqNullSafe(True)
-    is_label = introduces & (F.regexp_count("caption", F.lit(r"\S+")) <= MAX_LABEL_WORDS)
     label = F.struct(F.length("caption"), -F.col("row_idx"), "caption")
     heading = F.struct("row_idx", "cells")
     is_units = F.col("under_header") & (F.col("kind") == "heading")
@@ -96,7 +91,7 @@ def find_tables(grid: DataFrame, aliases: list[Alias]) -> DataFrame:
     return (
         rows.groupBy(*SHEET, table_no.cast("int").alias("table_no"))
         .agg(
-            F.min(F.when(is_label, label))["caption"].alias("label"),
+            F.min(F.when(introduces, label))["caption"].alias("label"),
             F.min(F.when(is_header, heading)).alias("headers"),
             F.min(F.when(is_units, heading)).alias("units"),
             F.min(data_row).alias("first_row"),
@@ -139,9 +134,10 @@ def describe_columns(tables: DataFrame, aliases: list[Alias]) -> DataFrame:
 
 
 def read_inferred(columns: DataFrame, grid: DataFrame) -> DataFrame:
-    """The rows of the labelled tables that `describe_columns` found, under canonical column names.
+    """The rows of the tables that `describe_columns` found, under canonical column names.
 
-    Of several headers for one column, an exactly listed one comes first, then the leftmost.
+    A table without a label keeps its rows, with a null country. Of several headers for one column, an
+    exactly listed one comes first, then the leftmost.
     """
     ranked = "struct(matched <> 'exactly' AS guessed, position)"
     positions = ", ".join(

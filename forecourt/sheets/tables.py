@@ -13,6 +13,7 @@ from forecourt.sheets.headers import read_by_position
 
 # What it takes to read a table of either kind of price sheet.
 TABLE_COLUMNS = [*SHEET, "country_code", "start_row", "end_row", "positions"]
+HAS_COUNTRY = "country_code IS NOT NULL"
 PAGE_ROWS = 256
 
 
@@ -30,6 +31,6 @@ def join_rows(tables: DataFrame, rows: DataFrame, how: str = "inner") -> DataFra
 
 
 def read_tables(tables: DataFrame, grid: DataFrame, *carry: str) -> DataFrame:
-    """Every stored row of the tables that have a country, under canonical column names."""
+    """Every stored row of the tables, under canonical column names."""
     rows = grid.where(f"{IS_PRICE_SHEET} AND {BELOW_TITLE}")
-    return read_by_position(join_rows(tables.where("country_code IS NOT NULL"), rows), *carry)
+    return read_by_position(join_rows(tables, rows), *carry)

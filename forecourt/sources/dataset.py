@@ -3,15 +3,15 @@
 Overwriting a Parquet folder in place leaves nothing readable if the job dies halfway. Here Spark
 always writes to a fresh folder ("staging"), and a small numbered JSON file then says which folders
 make up each table ("committing"). A commit can also record a job's progress, which is what makes
-restarts exact. Nothing is ever deleted; `Dataset.unused_folders` lists what can be retired.
+restarts exact. A run deletes at most what it has itself written and superseded; `Dataset.unused_folders`
+lists what else can be retired.
 """
 
 from __future__ import annotations
 
 import json
 import threading
-import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -19,13 +19,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from forecourt.operators.parallel import together
 from forecourt.session import partition_period
-from forecourt.sources.files import Folder
+from forecourt.sources.files import Folder, unique_name
 from forecourt.sources.scratch import scratch_folder
 
 TARGETS = ("dev", "prod")
 
 _WHOLE = "all"
+# Corrections are folded into a table after so many upserts, if they have reached this share of its rows.
+_UPSERTS_PER_FOLD, _FOLD_SHARE = 8, 1 / 8
 _COMMITTING = threading.Lock()
 
 
@@ -37,8 +40,8 @@ class ConcurrentWriteError(RuntimeError):
 class Layout:
     """How a table's files are written: one subfolder per value of a SQL expression, if any.
 
-    Rows in no particular order are first gathered by the column `gather_by`, which that expression
-    depends on, so that not every task writes to every subfolder.
+    Rows in no particular order are first gathered and sorted by the column `gather_by`, which that
+    expression depends on, so that not every task writes to every subfolder.
     """
 
     partition_name: str | None = None
@@ -54,6 +57,8 @@ class Layout:
 
 
 FLAT = Layout()
+# One folder of files sorted by date, so that a scan for some dates skips most of them.
+BY_DATE = Layout(gather_by="date")
 
 
 def by_period(spark: SparkSession, day: str = "date") -> Layout:
@@ -64,11 +69,27 @@ def by_period(spark: SparkSession, day: str = "date") -> Layout:
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its columns and the folders that hold each of its partitions."""
+    """One state of a table: its columns and the folders that hold each of its partitions.
+
+    Upserts leave those folders alone. The rows that match a table of `replaced` keys no longer count, and
+    the rows of `corrections` count instead.
+    """
 
     schema: dict
     layout: Layout
     folders: dict[str, list[str]]
+    replaced: dict[str, Version] = field(default_factory=dict)
+    corrections: Version | None = None
+    upserts: int = 0
+
+    @classmethod
+    def parsed(cls, stored: dict) -> Version:
+        parts = {
+            "layout": Layout(**stored["layout"]),
+            "replaced": {key: cls.parsed(each) for key, each in stored.get("replaced", {}).items()},
+            "corrections": stored.get("corrections") and cls.parsed(stored["corrections"]),
+        }
+        return cls(**stored | parts)
 
     def without(self, partitions: Collection[str]) -> Version:
         kept = {key: paths for key, paths in self.folders.items() if key not in partitions}
@@ -81,10 +102,11 @@ class Version:
         folders = dict(earlier.folders) if earlier else {}
         for key, paths in self.folders.items():
             folders[key] = folders.get(key, []) + paths
-        return replace(self, folders=folders)
+        return replace(earlier or self, folders=folders)
 
     def paths(self) -> list[str]:
-        return [path for paths in self.folders.values() for path in paths]
+        parts = [part.paths() for part in (*self.replaced.values(), self.corrections) if part]
+        return [path for paths in (*self.folders.values(), *parts) for path in paths]
 
 
 class Dataset:
@@ -95,6 +117,7 @@ class Dataset:
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         self.commits, self.versions, self.progress = self._newest_commit(0)
+        self._in_use_before: set[str] = set()
 
     def __contains__(self, name: str) -> bool:
         return name in self.versions
@@ -102,29 +125,37 @@ class Dataset:
     def __getitem__(self, name: str) -> DataFrame:
         return self.read(self.versions[name])
 
-    def read(self, version: Version, **options: str) -> DataFrame:
+    def read(self, version: Version) -> DataFrame:
         """The rows of a committed or merely staged version, with their declared types."""
         reader = self.spark.read.schema(StructType.fromJson(version.schema))
         reader = reader.format(version.layout.file_format)
-        paths = [f"{self.path}/{path}" for path in version.paths()]
-        return reader.options(**{**version.layout.options, **options}).load(paths)
-
-    def stage(
-        self, name: str, rows: DataFrame, layout: Layout = FLAT, order: Sequence[Column] = ()
-    ) -> Version:
-        """Write the rows where no reader looks yet, each file sorted by `order`."""
-        folder = f"data/{name}-{uuid.uuid4().hex}"
-        schema = rows.schema.jsonValue()
+        paths = [f"{self.path}/{path}" for paths in version.folders.values() for path in paths]
+        rows = reader.options(**version.layout.options).load(paths)
+        for keys in map(self.read, version.replaced.values()):
+            rows = _except_keys(rows, keys)
+        if version.corrections:
+            rows = rows.unionByName(self.read(version.corrections), allowMissingColumns=True)
+        return rows
+
+    def _write(self, name: str, rows: DataFrame, layout: Layout, order: Sequence[Column]) -> str:
+        folder = self._folder.reserve(f"data/{name}")
         split_by = [layout.partition_name] if layout.partition_by else []
         if split_by:
             rows = rows.withColumn(layout.partition_name, layout.partition())
         if order:
             rows = rows.sortWithinPartitions(*split_by, *order)
         elif layout.gather_by:
-            rows = rows.hint("rebalance", layout.gather_by)
+            rows = rows.hint("rebalance", layout.gather_by).sortWithinPartitions(*split_by, layout.gather_by)
         writer = rows.write.format(layout.file_format).options(**layout.options)
         writer.partitionBy(*split_by).save(f"{self.path}/{folder}")
-        if not split_by:
+        return folder
+
+    def stage(
+        self, name: str, rows: DataFrame, layout: Layout = FLAT, order: Sequence[Column] = ()
+    ) -> Version:
+        """Write the rows where no reader looks yet, each file sorted by `order`."""
+        folder, schema = self._write(name, rows, layout, order), rows.schema.jsonValue()
+        if not layout.partition_by:
             return Version(schema, layout, {_WHOLE: [folder]})
         written = [child for child in self._folder.names_in(folder) if "=" in child]
         folders = {child.partition("=")[2]: [f"{folder}/{child}"] for child in written}
@@ -152,24 +183,35 @@ class Dataset:
         current = self.versions.get(name)
         return self.stage(name, rows, current.layout if current else layout).added_to(current)
 
-    def stage_rewrite(
-        self, name: str, touched: DataFrame, change: Callable[[DataFrame], DataFrame]
-    ) -> Version:
-        """Pass the partitions that `touched` rows fall in through `change`; keep all others."""
-        current = self.versions[name]
-        partitions = partitions_of(touched, current.layout)
-        rows = change(self.read(current.only(partitions)))
-        return self.stage(name, rows, current.layout).added_to(current.without(partitions))
-
-    def stage_upsert(self, name: str, rows: DataFrame, keys: DataFrame, layout: Layout) -> Version:
-        """Stage the table with `rows` in place of all that it held for the given `keys`."""
+    def stage_upsert(self, name: str, rows: DataFrame, keys: DataFrame, layout: Layout = FLAT) -> Version:
+        """Stage the table with `rows` in place of all that it held for the given `keys`.
+
+        Only the keys and rows corrected so far are written. Now and then the table is written anew with
+        them, which keeps reading cheap. `layout` applies if the table is new.
+        """
         if name not in self:
             return self.stage(name, rows, layout)
-
-        def replaced(stored: DataFrame) -> DataFrame:
-            return rows.unionByName(stored.join(keys, keys.columns, "left_anti"))
-
-        return self.stage_rewrite(name, keys, replaced)
+        current, key = self.versions[name], ",".join(keys.columns)
+        if current.corrections:
+            standing = _except_keys(self.read(current.corrections), keys)
+            rows = standing.unionByName(rows, allowMissingColumns=True)
+        if key in current.replaced:
+            keys = keys.union(self.read(current.replaced[key]))
+        corrections, replaced = together(
+            self.spark,
+            lambda: self.stage(name, rows.hint("rebalance")),
+            lambda: self.stage(f"{name}-keys", keys.distinct()),
+        )
+        changes = {"replaced": current.replaced | {key: replaced}, "corrections": corrections}
+        version = replace(current, **changes, upserts=current.upserts + 1)
+        return self.stage(name, self.read(version), current.layout) if self._is_due(version) else version
+
+    def _is_due(self, version: Version) -> bool:
+        if version.upserts % _UPSERTS_PER_FOLD:
+            return False
+        changed = sum(self.read(part).count() for part in (*version.replaced.values(), version.corrections))
+        uncorrected = self.read(replace(version, replaced={}, corrections=None))
+        return changed >= _FOLD_SHARE * uncorrected.count()
 
     def compacted(self, name: str, version: Version, max_folders: int = 64) -> Version:
         """The same rows, with each partition that many appends have splintered staged anew."""
@@ -191,7 +233,7 @@ class Dataset:
             described = {name: asdict(each) for name, each in {**versions, **tables}.items() if each}
             state = {"tables": described, "progress": {**recorded, **(progress or {})}}
             self._folder.publish_text(_commit_file(commits + 1), json.dumps(state))
-            self.commits = commits + 1
+            self.commits, self._in_use_before = commits + 1, self._in_use()
             self.versions = {name: each for name, each in {**self.versions, **tables}.items() if each}
             self.progress = {**self.progress, **(progress or {})}
 
@@ -200,11 +242,27 @@ class Dataset:
         self.commit({name: self.stage(name, rows, layout)})
         return self[name]
 
+    def expose(self, path: str, rows: DataFrame, layout: Layout = FLAT, order: Sequence[Column] = ()) -> None:
+        """Make the rows the only files under a fixed path of the dataset, for readers without this library.
+
+        They are written elsewhere and swapped in by renaming. What lay there becomes an unused folder.
+        """
+        written = self._write("exposed", rows, layout, order)
+        if self._folder.has(path):
+            self._folder.move(path, unique_name("data/retired"))
+        self._folder.move(written, path)
+
+    def _in_use(self) -> set[str]:
+        return {"/".join(path.split("/")[:2]) for each in self.versions.values() for path in each.paths()}
+
     def unused_folders(self) -> list[str]:
         """Folders of superseded versions and stopped runs. A running job's staging is among them."""
-        used = {path.split("/")[1] for each in self.versions.values() for path in each.paths()}
         stored = self._folder.names_in("data") if self._folder.has("data") else []
-        return sorted(f"{self.path}/data/{name}" for name in stored if name not in used)
+        return sorted(f"{self.path}/{name}" for name in {f"data/{name}" for name in stored} - self._in_use())
+
+    def discard_superseded(self) -> None:
+        """Delete what this very object staged, unless the last commit or the one before it needs it."""
+        self._folder.discard_reserved(keep=self._in_use() | self._in_use_before)
 
     def _newest_commit(self, known: int) -> tuple[int, dict[str, Version], dict[str, Any]]:
         # Commits are numbered without gaps, so galloping finds the last one without a listing.
@@ -217,10 +275,7 @@ class Dataset:
         if not known:
             return 0, {}, {}
         state = json.loads(self._folder.read_text(_commit_file(known)))
-        versions = {
-            name: Version(each["schema"], Layout(**each["layout"]), each["folders"])
-            for name, each in state["tables"].items()
-        }
+        versions = {name: Version.parsed(each) for name, each in state["tables"].items()}
         return known, versions, state["progress"]
 
 
@@ -228,9 +283,11 @@ def _commit_file(number: int) -> str:
     return f"_commits/{number:010d}.json"
 
 
-def partitions_of(rows: DataFrame, layout: Layout) -> set[str]:
-    """The partitions that the rows fall in: one short name per folder, however many rows."""
-    return {row[0] for row in rows.select(layout.partition()).distinct().collect()}
+def _except_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match none of the keys, which is all of them if they lack a key column."""
+    if not set(keys.columns) <= set(rows.columns):
+        return rows
+    return rows.join(keys, keys.columns, "left_anti").select(rows.columns)
 
 
 def open_target(spark: SparkSession, target: str | None) -> Dataset:

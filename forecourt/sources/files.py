@@ -1,11 +1,14 @@
 """Small metadata files and folder listings, on whatever file system Spark is set up for."""
 
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+def unique_name(prefix: str) -> str:
+    return f"{prefix}-{uuid.uuid4().hex}"
+
+
 class Folder:
     """A folder on HDFS, an object store or local disk, reached through Hadoop's file API."""
 
@@ -14,6 +17,7 @@ class Folder:
         self._path_type = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         configuration = spark.sparkContext._jsc.hadoopConfiguration()
         self._system = self._path_type(self.path).getFileSystem(configuration)
+        self._reserved: set[str] = set()
 
     def _child(self, name: str):
         return self._path_type(f"{self.path}/{name}")
@@ -24,9 +28,6 @@ class Folder:
     def names_in(self, name: str) -> list[str]:
         return [entry.getPath().getName() for entry in self._system.listStatus(self._child(name))]
 
-    def size_of(self, name: str) -> int:
-        return self._system.getFileStatus(self._child(name)).getLen()
-
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
         try:
@@ -45,15 +46,26 @@ class Folder:
         if self.has(name) or not self._system.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a subfolder; raise if the new name is taken."""
+        self._system.mkdirs(self._child(new_name).getParent())
+        if self.has(new_name) or not self._system.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name}")
+
+    def reserve(self, prefix: str) -> str:
+        """A new, unique name for a subfolder that the caller is about to write."""
+        self._reserved.add(name := unique_name(prefix))
+        return name
+
+    def discard_reserved(self, keep: set[str]) -> None:
+        """Delete the subfolders that this very object reserved, except those to keep."""
+        for name in self._reserved - keep:
+            self._system.delete(self._child(name), True)
+        self._reserved &= keep
+
     def make_temporary(self, prefix: str) -> str:
         """Make a new, uniquely named subfolder that lasts until the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
+        name = unique_name(prefix)
         self._system.mkdirs(self._child(name))
         self._system.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
-
-
-def size_of(spark: SparkSession, file_uris: list[str]) -> int:
-    """The total bytes of files named as `DataFrame.inputFiles` names them."""
-    located = (unquote(uri).rpartition("/") for uri in file_uris)
-    return sum(Folder(spark, folder).size_of(name) for folder, _, name in located)

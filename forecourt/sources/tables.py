@@ -14,6 +14,7 @@ RECENT = {taxes: f"raw_prices_2005_{side}" for taxes, side in SIDES.items()}
 WITH_TAXES, WO_TAXES = RECENT[True], RECENT[False]
 RAW_TABLES = (ARCHIVE, WITH_TAXES, WO_TAXES)
 COUNTRIES = "country_codes"
+MODEL_SOURCES = (*RAW_TABLES, COUNTRIES)
 UPDATES = "price_updates"
 
 # How the old extract files abbreviate the products and their four measures, in catalogue order.

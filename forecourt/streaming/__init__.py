@@ -1,6 +1,6 @@
 """Structured Streaming jobs on the update feed and on workbook landing notices.
 
-A correction may concern any week ever published and no row may be dropped for being late, so no
-watermark could ever retire state. What a job has to remember is therefore kept in partitioned
-tables beside its result, not in the executors' state stores, and is committed with that result.
+Spark's state store reduces the feed to the rows that a batch changes, and only those are written. A
+correction may concern any week ever published and no row may be dropped for being late, so there is no
+watermark: the state grows with the keys, and `forecourt.session` recommends keeping it in RocksDB.
 """

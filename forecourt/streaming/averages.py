@@ -1,53 +1,44 @@
 """Live cross-country averages that take back what is corrected or withdrawn.
 
-For the rows that a batch touches, the prices that counted before are subtracted and those that
-count now are added. Sums are exact decimals, so a replaced price leaves no trace, and the other
-countries of a date are never read again.
+The stream yields the updates that have just become the winners of their rows. These are stored, and the
+dates that they touch are summed afresh from the winners alone, so a replaced price leaves no trace.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.feed.updates import UPDATE_KEY, winners
+from forecourt.functions.dates import dates_in, is_among
 from forecourt.functions.numbers import numbers, ratio
 from forecourt.models.reshape import melt_products
 from forecourt.products import PRODUCT_KEYS
-from forecourt.sources.dataset import Dataset, Version
-from forecourt.streaming.keyed import remember
+from forecourt.sources.dataset import BY_DATE, Dataset, Version
 from forecourt.streaming.runner import follow_updates
 
 AVERAGES = "weekly_averages"
+STANDING_PRICES = "standing_prices"
 
-_LOG = f"{AVERAGES}_log"
-_MARKET = ["date", "taxes", "product"]
 
-
-def _counting_prices(updates: DataFrame) -> DataFrame:
-    standing = winners(updates).where("NOT withdrawn")
-    parsed = standing.select("date", "taxes", *numbers(PRODUCT_KEYS))
-    return melt_products(parsed, ["date", "taxes"]).where("price > 0")
-
-
-def stage_averages(batch: DataFrame, dataset: Dataset) -> dict[str, Version]:
-    """Stage the averages after one batch. They have twelve rows per calendar day at most."""
-    known = remember(winners(batch), dataset, _LOG, UPDATE_KEY)
-    now, before = _counting_prices(known.all_facts()), _counting_prices(known.earlier)
-    terms = now.selectExpr(*_MARKET, "1 AS countries", "price AS price_sum").unionByName(
-        before.selectExpr(*_MARKET, "-1 AS countries", "-price AS price_sum")
-    )
-    if AVERAGES in dataset:
-        terms = terms.unionByName(dataset[AVERAGES].drop("mean_price"))
-    averages = (
-        terms.groupBy(*_MARKET)
-        .agg(F.sum("countries").alias("countries"), F.sum("price_sum").alias("price_sum"))
-        .where("countries > 0")
+def averages(standing: DataFrame) -> DataFrame:
+    """Per date, tax side and product. A sum beyond the range of a price is null, and so is its mean."""
+    prices = melt_products(standing, ["date", "taxes"]).where("price > 0")
+    return (
+        prices.groupBy("date", "taxes", "product")
+        .agg(F.count("*").alias("countries"), F.try_sum("price").alias("price_sum"))
         .withColumn("mean_price", ratio("price_sum", "countries"))
     )
-    return {_LOG: known.log, AVERAGES: dataset.stage(AVERAGES, averages)}
+
+
+def stage_averages(changed: DataFrame, dataset: Dataset) -> dict[str, Version]:
+    submitted = changed.where("NOT withdrawn").select(*UPDATE_KEY, *numbers(PRODUCT_KEYS))
+    standing = dataset.stage_upsert(STANDING_PRICES, submitted, changed.select(UPDATE_KEY), BY_DATE)
+    touched = dataset.read(standing).where(is_among("date", dates_in(changed)))
+    current = dataset.stage_upsert(AVERAGES, averages(touched), changed.select("date"))
+    return {STANDING_PRICES: standing, AVERAGES: current}
 
 
 def stream_weekly_averages(
     spark: SparkSession, source_dir: str, target: str | None = None
 ) -> DataFrame:
     """Keep the mean standing price per date, tax side and product current as updates arrive."""
-    return follow_updates(spark, source_dir, target, AVERAGES, stage_averages)
+    return follow_updates(spark, source_dir, target, AVERAGES, winners, stage_averages)

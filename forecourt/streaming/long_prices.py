@@ -2,34 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.models.eras import COUNTRY_DATE
-from forecourt.models.long_table import LONG_COLUMNS, label_countries, long_rows
+from forecourt.models.long_table import label_countries, long_rows
 from forecourt.models.sides import recent_sides
-from forecourt.operators.groups import attach
-from forecourt.operators.parallel import spread
-from forecourt.sources.dataset import Dataset, Version, by_period, open_target, partitions_of
+from forecourt.sources.dataset import BY_DATE, Dataset, Version, open_target
 from forecourt.sources.tables import COUNTRIES, UPDATES, Sources
 from forecourt.streaming.runner import run_stream
 
 SUBMITTED_PRICES = "submitted_long_prices"
 
 
-def submitted_sides(updates: DataFrame, countries: DataFrame) -> DataFrame:
-    """The dated submissions as labelled sides. It works on streams too."""
+def submitted_long_rows(updates: DataFrame, countries: DataFrame) -> DataFrame:
+    """Each distinct long row of the dated submissions. On a stream, Spark remembers which it has seen."""
     submitted = updates.where("date IS NOT NULL AND NOT withdrawn")
-    return label_countries(recent_sides(submitted), countries)
+    return long_rows(label_countries(recent_sides(submitted), countries)).distinct()
 
 
-def stage_new_rows(sides: DataFrame, dataset: Dataset) -> dict[str, Version]:
-    """Stage the table with those long rows of the batch that its partitions do not hold yet."""
-    rows = long_rows(sides).distinct()
-    if stored := dataset.versions.get(SUBMITTED_PRICES):
-        nearby = dataset.read(stored.only(partitions_of(sides, stored.layout)))
-        # Narrowing the stored rows to the batch's country weeks keeps the others out of the shuffle.
-        rivals = attach(nearby, sides.select(*COUNTRY_DATE).distinct(), COUNTRY_DATE, "left_semi")
-        rows = attach(rows, rivals, LONG_COLUMNS, "left_anti")
-    appended = dataset.stage_append(SUBMITTED_PRICES, rows, by_period(dataset.spark))
-    return {SUBMITTED_PRICES: appended}
+def _append(rows: DataFrame, dataset: Dataset) -> dict[str, Version]:
+    return {SUBMITTED_PRICES: dataset.stage_append(SUBMITTED_PRICES, rows, BY_DATE)}
 
 
 def stream_long_prices(
@@ -40,6 +29,6 @@ def stream_long_prices(
     The tax sides are not paired, and a correction adds rows without removing earlier ones.
     """
     sources, dataset = Sources(spark, source_dir), open_target(spark, target)
-    sides = submitted_sides(spread(sources.stream(UPDATES), sources[UPDATES]), sources[COUNTRIES])
-    run_stream(sides, dataset, SUBMITTED_PRICES, stage_new_rows)
+    rows = submitted_long_rows(sources.stream(UPDATES), sources[COUNTRIES])
+    run_stream(rows, dataset, SUBMITTED_PRICES, _append)
     return dataset[SUBMITTED_PRICES]

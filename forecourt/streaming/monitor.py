@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.feed.updates import HAS_KEY
+from forecourt.feed.updates import HAS_KEY, first_deliveries
 from forecourt.functions.dates import utc_day
 from forecourt.functions.numbers import count_filled, numbers
 from forecourt.products import RECENT_NUMBERS
-from forecourt.streaming.keyed import KeyedTable
-from forecourt.streaming.runner import follow_updates
+from forecourt.streaming.runner import follow_updates, upserting
 
+ARRIVALS = "daily_arrivals"
 LATE_AFTER_DAYS = 7
 
 _DAY = ["day", "taxes"]
@@ -34,25 +34,32 @@ def describe_deliveries(updates: DataFrame) -> DataFrame:
     )
 
 
-def daily_figures(deliveries: DataFrame) -> DataFrame:
-    """Per day and tax side. Only `deliveries` counts an update as often as it was delivered."""
-    updates = deliveries.groupBy(*deliveries.columns).count()
-    return updates.groupBy(*_DAY).agg(
-        F.sum("count").alias("deliveries"),
-        F.count("*").alias("updates"),
+def daily_figures(updates: DataFrame) -> DataFrame:
+    """Per day and tax side. Only `deliveries` counts an update as often as it was delivered.
+
+    A stream cannot count distinct values, so first deliveries and a country's first row of a day are
+    picked out beforehand and counted as rows of their own.
+    """
+    deliveries = describe_deliveries(updates)
+    senders = deliveries.select(*_DAY, "country_code").distinct()
+    rows = (
+        deliveries.select(*_DAY, F.lit(True).alias("delivered"))
+        .unionByName(first_deliveries(deliveries.drop("country_code")), allowMissingColumns=True)
+        .unionByName(senders, allowMissingColumns=True)
+    )
+    return rows.groupBy(*_DAY).agg(
+        F.count("delivered").alias("deliveries"),
+        F.count("update_id").alias("updates"),
         F.count_if("withdrawn").alias("withdrawals"),
         F.count_if("keyless").alias("keyless"),
         F.count_if("late").alias("late"),
         F.sum("unreadable_cells").alias("unreadable_cells"),
-        F.count_distinct("country_code").alias("countries"),
+        F.count("country_code").alias("countries"),
     )
 
 
-ARRIVALS = KeyedTable("daily_arrivals", _DAY, describe_deliveries, daily_figures, day="day")
-
-
 def stream_arrival_monitor(
     spark: SparkSession, source_dir: str, target: str | None = None
 ) -> DataFrame:
     """Watch the feed's volume, repeats, lateness, withdrawals and unreadable cells per day."""
-    return follow_updates(spark, source_dir, target, ARRIVALS.name, ARRIVALS.stage)
+    return follow_updates(spark, source_dir, target, ARRIVALS, daily_figures, upserting(ARRIVALS, _DAY))

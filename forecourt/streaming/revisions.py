@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.feed.history import PRICE_KEY, submitted_prices
-from forecourt.feed.updates import UPDATE_KEY, UPDATE_ORDER, keyed
+from forecourt.feed.updates import UPDATE_KEY, UPDATE_ORDER, first_deliveries, keyed
+from forecourt.functions.dates import dates_in, is_among
 from forecourt.functions.numbers import strays
 from forecourt.operators.groups import has_hot_group
 from forecourt.operators.ordered import previous, scan
-from forecourt.streaming.keyed import KeyedTable
+from forecourt.sources.dataset import BY_DATE, Dataset, Version
 from forecourt.streaming.runner import follow_updates
 
+ALERTS = "revision_alerts"
+HISTORY = "submission_history"
+
 
 def large_revisions(updates: DataFrame, tolerance: Fraction = Fraction(1, 10)) -> DataFrame:
     """Each positive price that is over `tolerance` away from the one submitted before it."""
@@ -35,7 +39,20 @@ def large_revisions(updates: DataFrame, tolerance: Fraction = Fraction(1, 10)) -
     )
 
 
-ALERTS = KeyedTable("revision_alerts", UPDATE_KEY, keyed, large_revisions)
+def new_submissions(updates: DataFrame) -> DataFrame:
+    return first_deliveries(keyed(updates).where("NOT withdrawn"))
+
+
+def stage_alerts(submitted: DataFrame, dataset: Dataset) -> dict[str, Version]:
+    """Add the submissions to their history, and judge the rows that they are meant for afresh.
+
+    The history is a table rather than state, because that of one row may be too long for one task.
+    """
+    history = dataset.stage_append(HISTORY, submitted, BY_DATE)
+    keys = submitted.select(UPDATE_KEY)
+    nearby = dataset.read(history).where(is_among("date", dates_in(submitted)))
+    alerts = large_revisions(nearby.join(keys, UPDATE_KEY, "left_semi"))
+    return {HISTORY: history, ALERTS: dataset.stage_upsert(ALERTS, alerts, keys)}
 
 
 def stream_revision_alerts(
@@ -46,4 +63,4 @@ def stream_revision_alerts(
     An update that arrives out of order takes its place in the history of its row, and so may add
     or cancel alerts.
     """
-    return follow_updates(spark, source_dir, target, ALERTS.name, ALERTS.stage)
+    return follow_updates(spark, source_dir, target, ALERTS, new_submissions, stage_alerts)

@@ -11,30 +11,48 @@ from forecourt.sources.tables import UPDATES, Sources
 Step = Callable[[DataFrame, Dataset], Mapping[str, Version]]
 
 
-def run_stream(rows: DataFrame, dataset: Dataset, job: str, step: Step) -> None:
-    """Pass everything that landed since the job's last run through `step`, then stop.
+def run_stream(rows: DataFrame, dataset: Dataset, job: str, step: Step, **progress) -> None:
+    """Pass every row that is new or changed since the job's last run through `step`, then stop.
 
-    A batch's tables are committed together with its number. Spark offers the last batch again
-    after a crash: if it was committed it is skipped, and if not it has left no trace.
+    A batch's tables are committed together with its number and any further `progress`. Spark offers the last
+    batch again after a crash: if it was committed it only restores the state, and if not it has left
+    no trace.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        # A stateful batch must be computed exactly once, whatever the step then does with it.
+        changed = dataset.read(dataset.stage(f"{job}-batch", batch))
         if batch_id > dataset.progress.get(job, -1):
-            staged = step(batch, dataset)
+            staged = step(changed, dataset)
             tables = {name: dataset.compacted(name, version) for name, version in staged.items()}
-            dataset.commit(tables, {job: batch_id})
+            dataset.commit(tables, {job: batch_id, **progress})
+        dataset.discard_superseded()
 
-    writer = rows.writeStream.foreachBatch(apply).trigger(availableNow=True)
+    writer = rows.writeStream.outputMode("update").foreachBatch(apply).trigger(availableNow=True)
     writer.start(checkpointLocation=f"{dataset.path}/_streams/{job}").awaitTermination()
     if job not in dataset.progress:
         # Nothing has landed yet. Readers should find empty tables rather than none.
         dataset.commit(step(dataset.spark.createDataFrame([], rows.schema), dataset), {job: -1})
 
 
+def upserting(table: str, key: list[str], report: Callable[[DataFrame], DataFrame] | None = None) -> Step:
+    """A step that replaces the table's rows for the keys of the changed rows by those, or by their report."""
+
+    def step(changed: DataFrame, dataset: Dataset) -> dict[str, Version]:
+        return {table: dataset.stage_upsert(table, report(changed) if report else changed, changed.select(key))}
+
+    return step
+
+
 def follow_updates(
-    spark: SparkSession, source_dir: str, target: str | None, table: str, step: Step
+    spark: SparkSession,
+    source_dir: str,
+    target: str | None,
+    table: str,
+    track: Callable[[DataFrame], DataFrame],
+    step: Step,
 ) -> DataFrame:
-    """Bring a table of the target up to date with the update feed, and return its rows."""
+    """Bring a table of the target up to date with what `track` makes of the feed, and return its rows."""
     dataset = open_target(spark, target)
-    run_stream(Sources(spark, source_dir).stream(UPDATES), dataset, table, step)
+    run_stream(track(Sources(spark, source_dir).stream(UPDATES)), dataset, table, step)
     return dataset[table]

@@ -25,6 +25,10 @@ def _micros_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
+def _receipts(updates: DataFrame) -> DataFrame:
+    return updates.select("country_code", "received_at")
+
+
 def daily_spans(updates: DataFrame) -> DataFrame:
     """One span per country and day. No silence fits into a day, and this bounds a busy country."""
     days = updates.groupBy("country_code", utc_day("received_at").alias("day"))
@@ -76,4 +80,4 @@ def stream_silence_alerts(
     spark: SparkSession, source_dir: str, target: str | None = None
 ) -> DataFrame:
     """Detect when a country has sent nothing for more than ten days, and when it comes back."""
-    return follow_updates(spark, source_dir, target, ALERTS, stage_silences)
+    return follow_updates(spark, source_dir, target, ALERTS, _receipts, stage_silences)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.feed.updates import UPDATE_KEY, UPDATE_ORDER, keyed, winners
+from forecourt.feed.updates import HAS_KEY, UPDATE_KEY, UPDATE_ORDER, first_deliveries, keyed
 from forecourt.feed.upsert import KEYLESS_UPDATES, stage_keyless
 from forecourt.functions.numbers import number, numbers
 from forecourt.models.eras import COUNTRY_DATE
@@ -11,16 +11,22 @@ from forecourt.operators.groups import latest
 from forecourt.operators.parallel import together
 from forecourt.products import PRODUCT_KEYS, RECENT_NUMBERS, SIDES
 from forecourt.sources.dataset import Dataset, Version
-from forecourt.streaming.keyed import KeyedTable
-from forecourt.streaming.runner import follow_updates
+from forecourt.streaming.runner import follow_updates, upserting
 
+LATEST = "latest_updates"
+PAIRED = "paired_updates"
 
-def current_submissions(updates: DataFrame) -> DataFrame:
-    """Per key its last update as numbers, unless withdrawn, and how many updates it has had."""
-    last = latest(updates.distinct(), UPDATE_KEY, UPDATE_ORDER, F.count("*").alias("updates"))
-    return last.where("NOT withdrawn").select(
-        *UPDATE_KEY, "update_id", "received_at", "updates", *numbers(RECENT_NUMBERS)
-    )
+
+def last_updates(updates: DataFrame) -> DataFrame:
+    """Per key its last update and how many `updates` it has had. One without a key stays by itself."""
+    told_apart = first_deliveries(updates).withColumn("keyless_id", F.expr(f"if({HAS_KEY}, NULL, update_id)"))
+    return latest(told_apart, [*UPDATE_KEY, "keyless_id"], UPDATE_ORDER, F.count("*").alias("updates"))
+
+
+def current_submissions(last: DataFrame) -> DataFrame:
+    """The last updates as numbers, unless they are withdrawals."""
+    described = [*UPDATE_KEY, "update_id", "received_at", "updates"]
+    return last.where("NOT withdrawn").select(*described, *numbers(RECENT_NUMBERS))
 
 
 def _standing(taxes: bool) -> Column:
@@ -30,7 +36,11 @@ def _standing(taxes: bool) -> Column:
     return F.when(~last["withdrawn"], last).alias(SIDES[taxes])
 
 
-def paired_submissions(updates: DataFrame) -> DataFrame:
+def standing_sides(updates: DataFrame) -> DataFrame:
+    return keyed(updates).groupBy(*COUNTRY_DATE).agg(_standing(True), _standing(False))
+
+
+def paired_submissions(standing: DataFrame) -> DataFrame:
     """Per country week the standing gross and net submission, and which of the two are there."""
     status = (
         F.when(F.isnull("wo_taxes"), "with_only")
@@ -42,28 +52,20 @@ def paired_submissions(updates: DataFrame) -> DataFrame:
         for side in SIDES.values()
         for key in PRODUCT_KEYS
     ]
-    return (
-        updates.groupBy(*COUNTRY_DATE)
-        .agg(_standing(True), _standing(False))
-        .where("with_taxes IS NOT NULL OR wo_taxes IS NOT NULL")
-        .select(
-            *COUNTRY_DATE,
-            status.alias("status"),
-            F.col("with_taxes.update_id").alias("with_update_id"),
-            F.col("wo_taxes.update_id").alias("wo_update_id"),
-            number("with_taxes.exchange_rate").alias("exchange_rate"),
-            *prices,
-        )
+    return standing.where("with_taxes IS NOT NULL OR wo_taxes IS NOT NULL").select(
+        *COUNTRY_DATE,
+        status.alias("status"),
+        F.col("with_taxes.update_id").alias("with_update_id"),
+        F.col("wo_taxes.update_id").alias("wo_update_id"),
+        number("with_taxes.exchange_rate").alias("exchange_rate"),
+        *prices,
     )
 
 
-LATEST = KeyedTable("latest_updates", UPDATE_KEY, keyed, current_submissions)
-PAIRED = KeyedTable("paired_updates", COUNTRY_DATE, winners, paired_submissions)
-
-
-def _stage_latest(batch: DataFrame, dataset: Dataset) -> dict[str, Version]:
+def _stage_latest(last: DataFrame, dataset: Dataset) -> dict[str, Version]:
+    upsert = upserting(LATEST, UPDATE_KEY, current_submissions)
     tables, keyless = together(
-        dataset.spark, lambda: LATEST.stage(batch, dataset), lambda: stage_keyless(batch, dataset)
+        dataset.spark, lambda: upsert(last.where(HAS_KEY), dataset), lambda: stage_keyless(last, dataset)
     )
     return {**tables, KEYLESS_UPDATES: keyless}
 
@@ -75,11 +77,12 @@ def stream_latest_updates(
 
     Updates without a date or a country go to the table `keyless_updates`.
     """
-    return follow_updates(spark, source_dir, target, LATEST.name, _stage_latest)
+    return follow_updates(spark, source_dir, target, LATEST, last_updates, _stage_latest)
 
 
 def stream_pair_tax_updates(
     spark: SparkSession, source_dir: str, target: str | None = None
 ) -> DataFrame:
     """Pair the gross and net submission of each country week, however far apart they arrive."""
-    return follow_updates(spark, source_dir, target, PAIRED.name, PAIRED.stage)
+    upsert = upserting(PAIRED, COUNTRY_DATE, paired_submissions)
+    return follow_updates(spark, source_dir, target, PAIRED, standing_sides, upsert)

@@ -5,6 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.feed.updates import UPDATE_KEY
+from forecourt.feed.upsert import APPLIED_UPDATES
 from forecourt.loads.workbooks import (
     EDITION_ORDER,
     IS_ACCEPTED,
@@ -14,36 +16,42 @@ from forecourt.loads.workbooks import (
 )
 from forecourt.operators.parallel import together
 from forecourt.sheets.headers import Alias, read_aliases
-from forecourt.sources.dataset import Dataset, Layout, Version, open_target
-from forecourt.sources.scratch import materialize
+from forecourt.sources.dataset import Dataset, Version, open_target
+from forecourt.sources.progress import ALL_STALE
 from forecourt.sources.tables import RECENT, WITH_TAXES, WO_TAXES, Sources
 from forecourt.streaming.runner import run_stream
 
+NOTICED = "noticed_workbooks"
+
 
 def stage_landed(
     grid: DataFrame, aliases: list[Alias], notices: DataFrame, dataset: Dataset
 ) -> dict[str, Version]:
-    """Check the workbooks not seen before, and swap in those that are now a publisher's newest."""
-    if WORKBOOK_VERDICTS in dataset:
-        notices = notices.join(dataset[WORKBOOK_VERDICTS], "workbook_id", "left_anti")
-    landed = materialize(notices.distinct())
-    # As literals, the span of the batch's ids lets the scan skip the files of other workbooks.
-    span = landed.agg(F.min("workbook_id"), F.max("workbook_id")).first()
-    own_rows = grid.where(F.col("workbook_id").between(*span)).join(landed, "workbook_id", "left_semi")
-    load = WorkbookLoad(landed, own_rows, aliases)
-    verdicts = dataset.stage_append(WORKBOOK_VERDICTS, load.verdicts())
+    """Check the workbooks not seen before, and swap in those that are now a publisher's newest.
+
+    The grid is scanned once for the batch's own rows. A row that the feed has decided keeps that decision.
+    """
+
+    def stored(rows: DataFrame) -> DataFrame:
+        return dataset.read(dataset.stage("landed", rows))
+
+    if NOTICED in dataset:
+        notices = notices.join(dataset[NOTICED], "workbook_id", "left_anti")
+    landed = stored(notices.distinct())
+    ids = landed.select("workbook_id")
+    load = WorkbookLoad(landed, stored(grid.join(ids, "workbook_id", "left_semi")), aliases, stored)
+    verdicts = dataset.stage_upsert(WORKBOOK_VERDICTS, load.verdicts(), ids)
 
-    promoted = newest_editions(dataset.read(verdicts)).join(landed, "workbook_id", "left_semi")
+    promoted = stored(newest_editions(dataset.read(verdicts)).join(ids, "workbook_id", "left_semi"))
     rows, publishers = load.rows_of(promoted, "publisher_id"), promoted.select("publisher_id")
-    # New tables get a bucket per core. Only the buckets of publishers with a new edition are rewritten.
-    bucket = f"pmod(hash(publisher_id), {dataset.spark.sparkContext.defaultParallelism})"
-    buckets = Layout("bucket", bucket, gather_by="publisher_id")
+    if APPLIED_UPDATES in dataset:
+        rows = rows.join(dataset[APPLIED_UPDATES], UPDATE_KEY, "left_anti")
     swaps = [
-        partial(dataset.stage_upsert, name, rows.where(F.col("taxes") == taxes), publishers, buckets)
+        partial(dataset.stage_upsert, name, rows.where(F.col("taxes") == taxes), publishers)
         for taxes, name in RECENT.items()
     ]
-    raw = dict(zip(RECENT.values(), together(dataset.spark, *swaps)))
-    return {**raw, WORKBOOK_VERDICTS: verdicts}
+    *raw, noticed = together(dataset.spark, *swaps, partial(dataset.stage_append, NOTICED, ids))
+    return {**dict(zip(RECENT.values(), raw)), WORKBOOK_VERDICTS: verdicts, NOTICED: noticed}
 
 
 def describe_publishers(dataset: Dataset) -> DataFrame:
@@ -68,5 +76,5 @@ def stream_workbook_loads(
     """Load each landed workbook once. An older edition that lands late replaces nothing."""
     sources, dataset = Sources(spark, source_dir), open_target(spark, target)
     step = partial(stage_landed, sources["sheet_rows"], read_aliases(sources["header_aliases"]))
-    run_stream(sources.stream("workbooks"), dataset, "workbook_loads", step)
+    run_stream(sources.stream("workbooks"), dataset, "workbook_loads", step, **{ALL_STALE: True})
     return describe_publishers(dataset)

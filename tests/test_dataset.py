@@ -57,16 +57,38 @@ def test_the_newest_of_many_commits_is_found(spark, target):
 
 
 @pytest.mark.parametrize("period", ["year", "month", "week"])
-def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, setting, target, period):
+def test_an_upsert_writes_only_the_rows_that_it_brings(spark, setting, target, period):
     setting("spark.forecourt.partitionPeriod", period)
     dataset, layout = Dataset(spark, target), by_period(spark)
     files = set(dataset.replace("prices", dated(spark, y2019=1, y2020=2, y2021=3), layout).inputFiles())
     keys = dated(spark, y2020=0, y2021=0, y2022=0).select("date")
-    changed = dataset.stage_upsert("prices", dated(spark, y2021=30, y2022=40), keys, layout)
-    dataset.commit({"prices": changed})
-    assert rows_of(dataset["prices"], "price") == bag((1,), (30,), (40,))
-    (kept,) = files.intersection(dataset["prices"].inputFiles())
-    assert f"{period}=2019" in kept
+    dataset.commit({"prices": dataset.stage_upsert("prices", dated(spark, y2021=30, y2022=40), keys)})
+    reopened = Dataset(spark, target)
+    assert rows_of(reopened["prices"], "price") == bag((1,), (30,), (40,))
+    assert rows_of(reopened.read(reopened.versions["prices"].corrections), "price") == bag((30,), (40,))
+    assert files < set(reopened["prices"].inputFiles())
+    assert any(f"{period}=2019" in file for file in files)
+
+
+def test_upserts_by_different_keys_take_effect_in_turn_and_are_folded_in_at_last(spark, target):
+    dataset, prices = Dataset(spark, target), {2019: 1, 2020: 1, 2021: 2}
+    dataset.replace("prices", dated(spark, y2019=1, y2020=1, y2021=2))
+    for step in range(8):
+        year, price = 2020 + step % 3 if step % 2 else 2030 + step, step % 3
+        rows = dated(spark, **{f"y{year}": price})
+        dataset.commit({"prices": dataset.stage_upsert("prices", rows, rows.select("date" if step % 2 else "price"))})
+        prices = {key: old for key, old in prices.items() if step % 2 or old != price} | {year: price}
+        assert rows_of(dataset["prices"].selectExpr("year(date) AS year", "price")) == bag(*prices.items())
+    assert dataset.versions["prices"].corrections is None
+
+
+def test_a_run_discards_only_what_it_wrote_itself_and_no_recent_reader_needs(spark, target):
+    earlier = Dataset(spark, target).replace("numbers", spark.range(1))
+    dataset = Dataset(spark, target)
+    own = [dataset.replace("numbers", spark.range(count)) for count in (2, 3, 4)]
+    dataset.discard_superseded()
+    assert len(list(Path(target, "data").iterdir())) == 3
+    assert [rows.count() for rows in (earlier, *own[1:])] == [1, 3, 4]
 
 
 def test_only_splintered_partitions_are_compacted(spark, target):

@@ -9,9 +9,11 @@ from forecourt.plain_sql import statement_names
 from tests.comparing import assert_same_rows, expected
 
 EXACT_JOBS = [name for name in JOBS if name in statement_names()]
-# One job for each place where a hot group sends the work down another route.
+# One job for each place where a group that may be hot is split.
 SPLITTING_JOBS = [
     "build_long_prices",
+    "recent_prices_wide",
+    "load_workbook_prices",
     "mislabelled_blocks",
     "workbook_edition_diff",
     "price_revision_history",
@@ -28,9 +30,11 @@ FIXED_ROW_COUNTS = {
     "run_data_tests": 87,
     "approx_column_profile": 47,
     "unreadable_number_report": 39,
+    "check_stored_long_prices": 22,
     "build_row_ledger": 12,
     "load_source_by_name": 3,
 }
+NEEDS_A_LOOKUP = "publish_model_catalog"
 
 
 def run_side_by_side(request, spark, folder):
@@ -88,6 +92,6 @@ def test_job_does_not_depend_on_time_zone_or_ansi_mode(spark, setting, small_dir
     assert_same_rows(JOBS[name](spark, small_dir), expected(small_dir, name))
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", [name for name in JOBS if name != NEEDS_A_LOOKUP])
 def test_job_runs_on_empty_tables(on_empty_tables, name):
     assert on_empty_tables[name].result().num_rows == FIXED_ROW_COUNTS.get(name, 0)

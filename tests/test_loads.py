@@ -1,5 +1,6 @@
 """The strict loads: what they take, what they refuse and what they report."""
 
+from collections import ChainMap
 from datetime import date
 
 import pytest
@@ -8,10 +9,10 @@ from forecourt.loads.archive import FILE_VERDICTS, archive_load_rejects, load_ar
 from forecourt.loads.by_name import load_source
 from forecourt.loads.countries import REJECTED_LINES, load_country_lookup, merge_country_lookup
 from forecourt.loads.editions import workbook_edition_diff
-from forecourt.loads.workbooks import WORKBOOK_VERDICTS, load_workbook_prices
+from forecourt.loads.workbooks import WORKBOOK_VERDICTS, load_workbook_prices, load_workbooks
 from forecourt.sheets.grid import GROSS, NET
 from forecourt.sources.dataset import Dataset
-from forecourt.sources.tables import ARCHIVE, WITH_TAXES, WO_TAXES
+from forecourt.sources.tables import ARCHIVE, WITH_TAXES, WO_TAXES, Sources
 from tests.building import bag, country, rows_of, week
 from tests.workbooks import ALIASES, grid, notice, price_sheets
 
@@ -115,7 +116,7 @@ def test_the_last_valid_line_wins_and_merging_again_changes_nothing(spark, sourc
         ("DD", "New", None, "inserted"),
     )
     again = rows_of(merge_country_lookup(spark, folder, target), *columns, "change")
-    assert again == bag(*[(*row[:-1], "unchanged") for row in merged])
+    assert again == merged
 
 
 def test_the_loader_checks_its_arguments_before_writing(spark, small_dir, tmp_path):
@@ -138,3 +139,16 @@ def test_loading_one_source_leaves_the_other_alone(spark, small_dir, target):
     after = Dataset(spark, target)
     assert after.versions[ARCHIVE] == before.versions[ARCHIVE]
     assert after[WITH_TAXES].count() > 0
+
+
+def test_a_load_scans_the_grid_twice_for_verdicts_and_both_raw_tables(spark, small_dir, target):
+    sources, seen = Sources(spark, small_dir), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    watched = sources["sheet_rows"].mapInArrow(counted, sources["sheet_rows"].schema)
+    load_workbooks(ChainMap({"sheet_rows": watched}, sources), Dataset(spark, target))
+    assert seen.value == 2 * sources["sheet_rows"].count()

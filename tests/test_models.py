@@ -14,6 +14,8 @@ from forecourt.models.graph import (
     long_to_wide_prices,
     recent_prices_wide,
 )
+from forecourt.quality.pairing import tax_sheet_conflicts
+from forecourt.sources.tables import MODEL_SOURCES, Sources
 from tests.building import archived, bag, country, recent, rows_of, week
 from tests.comparing import assert_same_rows, expected
 
@@ -108,16 +110,22 @@ def test_unlisted_countries_lose_their_code_and_equal_rows_of_both_eras_merge(sp
     )
 
 
-@pytest.mark.parametrize("max_group_rows", [1_000, 1_000_000])
-def test_copies_of_a_key_are_not_multiplied_by_each_other(spark, setting, sources, max_group_rows):
-    setting("spark.forecourt.maxGroupRows", max_group_rows)
+def test_copies_of_a_key_are_not_multiplied_by_each_other(spark, sources):
     copies = [recent(week(0), diesel="1")] * 100_000
     folder = sources(raw_prices_2005_with_taxes=copies, raw_prices_2005_wo_taxes=copies)
     assert rows_of(harmonize_prices(spark, folder), "taxes") == bag((True,), (False,))
 
 
-def test_a_crowded_week_gives_its_net_prices_under_each_of_its_many_rates(spark, setting, sources):
-    setting("spark.forecourt.maxGroupRows", 100)
+def test_many_copies_of_a_net_row_meet_many_rates_only_once(spark, sources):
+    folder = sources(
+        raw_prices_2005_with_taxes=[recent(week(0), rate=str(rate), diesel="8") for rate in range(20_000)],
+        raw_prices_2005_wo_taxes=[recent(week(0), diesel="5")] * 20_000,
+        country_codes=[country("AA")],
+    )
+    assert rows_of(harmonize_prices(spark, folder), "price") == {(5,): 20_000, (8,): 20_000}
+
+
+def test_a_crowded_week_gives_its_net_prices_under_each_of_its_many_rates(spark, sources):
     rates = [None, *map(str, range(1, 500))]
     unpaired = [recent(week(2), rate=rate, diesel="9") for rate in rates]
     folder = sources(
@@ -134,7 +142,6 @@ def test_a_crowded_week_gives_its_net_prices_under_each_of_its_many_rates(spark,
 
 
 def test_one_price_under_many_rates_is_shared_out_over_tasks(spark, setting, sources):
-    setting("spark.forecourt.maxGroupRows", 100)
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
     folder = sources(
         raw_prices_2005_with_taxes=[recent(week(0), rate=str(rate)) for rate in range(2000)],
@@ -151,10 +158,34 @@ def test_the_lazy_long_table_agrees_with_plain_sql_and_with_the_grid(spark, roug
     assert_same_rows(grid_from_long_table(long_prices), long_to_wide_prices(spark, rough_dir).toArrow())
 
 
-def test_a_date_filter_reaches_the_scans_and_each_source_is_read_once(spark, setting, small_dir, capsys):
+@pytest.mark.parametrize(
+    ("job", "distinct"), [(recent_prices_wide, 1), (recent_prices_wide, 1500), (tax_sheet_conflicts, 1500)]
+)
+def test_a_key_that_is_repeated_on_both_sides_is_shared_out_over_tasks(spark, setting, sources, job, distinct):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    folder = sources(
+        raw_prices_2005_with_taxes=[recent(week(0), diesel=str(at % distinct)) for at in range(200)],
+        raw_prices_2005_wo_taxes=[recent(week(0), diesel=str(900 + at % distinct)) for at in range(1500)],
+    )
+    per_task = dict(job(spark, folder).select(F.spark_partition_id().alias("task")).groupBy("task").count().collect())
+    assert sum(per_task.values()) == 200 * 1500
+    assert max(per_task.values()) < 200 * 1500 / 3
+
+
+def test_the_lazy_long_table_reads_nothing_until_an_action(spark, small_dir):
+    tables, context = Sources(spark, small_dir), spark.sparkContext
+    opened = {name: tables[name] for name in MODEL_SOURCES}
+    context.setJobGroup("planning", "planning the long table")
+    assert PriceModels(opened).long_prices.columns
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert not context.statusTracker().getJobIdsForGroup("planning")
+
+
+def test_a_date_filter_reaches_the_scans_and_the_prices_are_read_once(spark, setting, small_dir, capsys):
     setting("spark.sql.adaptive.enabled", False)
     PriceModels.of(spark, small_dir).long_prices.where(F.col("date") == OLD).explain("formatted")
     plan = capsys.readouterr().out
-    assert plan.count("EqualTo(date,1999-05-03)") == 3
-    assert plan.count("ReadSchema") == 4
+    scans = [node for node in plan.split("\n\n") if "ReadSchema" in node and "raw_prices" in node]
+    assert all("EqualTo(date,1999-05-03)" in scan for scan in scans)
+    assert sum("diesel" in scan for scan in scans) == 3
     assert "remarks" not in plan

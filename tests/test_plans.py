@@ -10,9 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from forecourt.feed.upsert import KEYLESS_UPDATES, upsert_price_updates
+from forecourt.loads.workbooks import load_workbook_prices
 from forecourt.models.graph import PriceModels
 from forecourt.models.long_table import LONG_COLUMNS
 from forecourt.plans.build import LONG_TABLE, ZERO_RATE_ROWS, build_long_prices, weekly_refresh
+from forecourt.plans.catalog import open_catalog, publish_model_catalog, set_up_catalog
 from forecourt.plans.preview import preview_refresh
 from forecourt.plans.publish import (
     CSV_EXPORT,
@@ -23,9 +25,12 @@ from forecourt.plans.publish import (
     read_export,
 )
 from forecourt.plans.restate import backfill_long_prices, incremental_long_prices
-from forecourt.plans.resume import build_in_pieces
+from forecourt.plans.resume import build_in_pieces, resume_stopped_build
+from forecourt.quality.declared import all_passed, run_data_tests
+from forecourt.quality.stored import check_long_table
 from forecourt.sources.dataset import Dataset
-from forecourt.sources.tables import UPDATES
+from forecourt.sources.tables import ARCHIVE, UPDATES, SourceError, Sources
+from forecourt.streaming.workbook_loads import stream_workbook_loads
 from tests.building import archived, bag, country, land, recent, rows_of, update, week
 from tests.comparing import assert_same_rows, expected
 from tests.workbooks import ALIASES, grid, notice, price_sheets
@@ -103,7 +108,7 @@ def test_a_preview_shows_what_a_short_edition_would_take_away_and_stores_nothing
 
 @pytest.mark.parametrize("fatal_commit", [1, 2, 3, 5])
 def test_a_build_in_pieces_resumes_wherever_it_stopped(spark, small_dir, target, fatal_commit):
-    models, pieces = PriceModels.of(spark, small_dir), ["1992", "2004", "2016"]
+    models, pieces = PriceModels.of(spark, small_dir), [1, 2, 3]
     with crashing_at_commit(fatal_commit):
         build_in_pieces(models, Dataset(spark, target), "first")
     assert LONG_TABLE not in Dataset(spark, target)
@@ -150,10 +155,129 @@ def test_an_update_restates_only_its_dates_even_after_a_stop(spark, sources, tar
     assert rows_of(this_year, "date", "taxes", "price") == bag(
         (week(0), True, 2), (week(0), False, 1), (week(2), True, 1), (week(2), False, 1)
     )
-    after = folders(spark, target)
-    assert after["2019"] == before["2019"]
+    after = Dataset(spark, target).versions[LONG_TABLE]
+    assert after.folders == before
     incremental_long_prices(spark, folder, target)
-    assert folders(spark, target) == after
+    assert Dataset(spark, target).versions[LONG_TABLE] == after
+
+
+def test_one_correction_in_each_year_writes_only_those_weeks(spark, sources, target):
+    rows = [recent(week(-back), diesel="1") for back in range(200)]
+    folder = sources(
+        raw_prices_2005_with_taxes=rows, raw_prices_2005_wo_taxes=rows, country_codes=[country("AA")]
+    )
+    incremental_long_prices(spark, folder, target)
+    before, corrected = set(Path(target).rglob("*.parquet")), {week(-back) for back in range(0, 200, 52)}
+    land(folder, UPDATES, [update(number, 0, "2", date=day) for number, day in enumerate(corrected)])
+    assert rows_of(incremental_long_prices(spark, folder, target), "price") == {(1,): 396, (2,): 4}
+    written = set(Path(target).rglob("*.parquet")) - before
+    assert {day for file in written for day in pq.read_table(file)["date"].to_pylist()} == corrected
+
+
+@pytest.mark.parametrize(
+    "order",
+    [
+        "upsert build incremental",
+        "incremental build incremental",
+        "load stream upsert incremental",
+        "stream upsert build incremental",
+        "build incremental load incremental",
+        "upsert incremental stream incremental",
+    ],
+)
+def test_jobs_that_share_a_target_agree_in_any_order(spark, sources, target, order):
+    jobs = {
+        "load": load_workbook_prices,
+        "stream": stream_workbook_loads,
+        "upsert": upsert_price_updates,
+        "build": build_long_prices,
+        "incremental": incremental_long_prices,
+    }
+    folder = sources(
+        raw_prices_2005_with_taxes=[recent(week(9), rate=None, diesel="1")],
+        raw_prices_2005_wo_taxes=[recent(week(9), rate=None, diesel="1")],
+        workbooks=[notice(1)],
+        sheet_rows=grid(1, price_sheets("1", "7")),
+        header_aliases=ALIASES,
+        country_codes=[country("AA")],
+        price_updates=[update(1, 0, "2", date=week(9), exchange_rate=None)],
+    )
+    *_, stored = [jobs[name](spark, folder, target) for name in order.split()]
+    wanted = bag((week(9), True, 2), (week(9), False, 1))
+    if "load" in order or "stream" in order:
+        wanted += bag((week(8), True, 7), (week(8), False, 7))
+    assert rows_of(stored.where("country_code = 'AA'"), "date", "taxes", "price") == wanted
+
+
+def test_the_recovery_drill_stops_within_one_month_and_notices_new_inputs(spark, sources, target):
+    rows = [archived(date(1999, 5, day), net="1") for day in (3, 10)]
+    folder = sources(raw_prices_1994=rows, country_codes=[country("AA")])
+    assert resume_stopped_build(spark, folder, target).first().row_count == 2
+    assert any("long_prices" in Path(path).name for path in Dataset(spark, target).unused_folders())
+    land(folder, ARCHIVE, [archived(date(1999, 5, 17), net="1")])
+    assert resume_stopped_build(spark, folder, target).first().row_count == 3
+    commits = Dataset(spark, target).commits
+    assert resume_stopped_build(spark, folder, target).first().row_count == 3
+    assert Dataset(spark, target).commits == commits
+
+
+def test_prices_without_a_lookup_are_not_built(spark, sources, target):
+    folder = sources(raw_prices_1994=[archived(date(1999, 5, 3), net="1")])
+    with pytest.raises(SourceError, match="country_codes is empty"):
+        publish_model_catalog(spark, folder, target)
+    assert not Path(target).exists()
+    with pytest.raises(SourceError, match="country_codes is empty"):
+        build_long_prices(spark, folder, target)
+    assert LONG_TABLE not in Dataset(spark, target)
+
+
+def test_a_fresh_session_and_a_plain_reader_find_the_current_models(spark, sources, target):
+    rows = [recent(day, diesel="1") for day in (date(2019, 1, 7), week(0))]
+    folder = sources(
+        raw_prices_2005_with_taxes=rows,
+        raw_prices_2005_wo_taxes=rows,
+        country_codes=[country("AA")],
+        price_updates=[update(1, 0, "2")],
+    )
+
+    def plainly_read():
+        return sorted(pq.read_table(Path(target, LONG_TABLE))["price"].to_pylist())
+
+    figures = rows_of(publish_model_catalog(spark, folder, target))
+    fresh = spark.newSession()
+    open_catalog(fresh, target)
+    assert rows_of(fresh.table("recent_prices_wide"), "diesel_with_taxes") == bag((1,), (2,))
+    assert rows_of(fresh.table("build_long_prices"), "price") == {(1,): 4}
+    assert plainly_read() == [1, 1, 1, 1]
+    incremental_long_prices(spark, folder, target)
+    assert plainly_read() == [1, 1, 1, 2]
+    assert rows_of(publish_model_catalog(spark, folder, target)) == figures
+    assert plainly_read() == [1, 1, 1, 1]
+
+
+def test_the_stored_views_are_the_models(spark, rough_dir, target):
+    set_up_catalog(Sources(spark, rough_dir), Dataset(spark, target))
+    fresh = spark.newSession()
+    open_catalog(fresh, target)
+    for name, model in PriceModels.of(spark, rough_dir).views().items():
+        assert_same_rows(fresh.table(name), model.toArrow())
+
+
+def test_the_long_table_is_tested_as_it_is_stored(spark, sources, target):
+    rows = [recent(week(0), diesel="1")]
+    folder = sources(
+        raw_prices_2005_with_taxes=rows,
+        raw_prices_2005_wo_taxes=rows,
+        country_codes=[country("AA")],
+        price_updates=[update(1, 0, "-2")],
+    )
+    with pytest.raises(SourceError, match="no stored long table"):
+        check_long_table(spark, target)
+    publish_model_catalog(spark, folder, target)
+    assert all_passed(check_long_table(spark, target)) and all_passed(run_data_tests(spark, target))
+    incremental_long_prices(spark, folder, target)
+    assert rows_of(check_long_table(spark, target).where("NOT passed")) == bag(("price", "non_negative", 2, 1, False))
+    assert not all_passed(run_data_tests(spark, target))
 
 
 def test_a_backfill_changes_only_its_range(spark, sources, target):
@@ -189,7 +313,7 @@ def test_failing_rows_are_quarantined_and_a_failed_run_changes_nothing(spark, so
     )
 
 
-def test_awkward_values_survive_the_csv_export(spark, sources, target):
+def test_awkward_values_survive_the_csv_export(spark, sources, small_dir, target):
     names = ['Côte, "Haute"', " padded ", "two\nlines", "carriage\r\nreturn", "back\\slash", "", "#null"]
     codes = [f"C{number}" for number in range(len(names))]
     folder = sources(
@@ -200,13 +324,15 @@ def test_awkward_values_survive_the_csv_export(spark, sources, target):
         ],
         country_codes=list(map(country, codes, names)),
     )
+    export_yearly_csv(spark, small_dir, target)
     export_yearly_csv(spark, folder, target)
     wanted = expected(folder, "long_prices")
     assert_same_rows(read_export(Dataset(spark, target)), wanted)
 
-    (year,) = folders(spark, target, CSV_EXPORT)["1999"]
+    (year,) = Path(target, CSV_EXPORT).glob("year=*")
+    assert year.name == "year=1999"
     records = []
-    for path in sorted(Path(target, year).glob("*.csv")):
+    for path in sorted(year.glob("*.csv")):
         with path.open(encoding="utf-8", newline="") as file:
             header, *rows = csv.reader(file)
         assert header == LONG_COLUMNS

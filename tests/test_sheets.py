@@ -151,3 +151,10 @@ def test_reading_by_inference_rescues_what_the_fixed_layout_misreads(spark, sour
     truth = bag(("AA", str(week(9)), "1"), ("BB", str(week(8)), "2"), ("CC", str(week(9)), "3"))
     assert not truth <= rows_of(block_sheet_rows(spark, folder), *columns)
     assert rows_of(inferred_sheet_rows(spark, folder), *columns) == truth
+
+
+def test_inference_keeps_tables_with_a_long_label_or_none(spark, sources):
+    rows = stacked(False, **{"Upper and Lower Mark": table("1")}) + table("2")
+    folder = sources(sheet_rows=sheet(NET.block_sheet, rows), header_aliases=ALIASES)
+    found = inferred_sheet_rows(spark, folder)
+    assert rows_of(found, "country_code", "diesel") == bag(("Upper and Lower Mark", "1"), (None, "2"))

@@ -184,3 +184,11 @@ def test_an_extract_without_one_of_its_columns_is_an_error(spark, tmp_path, targ
     write_xlsx(tmp_path / "extracts/old.xlsx", {"Data": text_rows([EXTRACT_COLUMNS[1:], ["AA"]])})
     with pytest.raises(SourceError, match="old.xlsx lacks these columns: bulnum"):
         land_files(spark, str(tmp_path), target)
+
+
+@pytest.mark.parametrize("rows", [[], [[], EXTRACT_COLUMNS, ["1"]]])
+def test_an_extract_without_a_header_row_is_an_error(spark, tmp_path, target, rows):
+    write_xlsx(tmp_path / "extracts/good.xlsx", {"Data": text_rows([EXTRACT_COLUMNS, ["1"]])})
+    write_xlsx(tmp_path / "extracts/old.xlsx", {"Data": text_rows(rows)})
+    with pytest.raises(SourceError, match="old.xlsx lacks these columns: bulnum, country_id"):
+        land_files(spark, str(tmp_path), target)

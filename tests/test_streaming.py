@@ -2,6 +2,7 @@
 
 import random
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -67,12 +68,12 @@ def feed(spark, sources, target):
 def test_an_older_update_does_not_undo_a_withdrawal(spark, feed, target):
     last_year = update(9, 0, "7", date=week(-9))
     feed(stream_latest_updates, update(2, 5, withdrawn=True), update(3, 0, date=None), last_year)
-    before = Dataset(spark, target).versions[LATEST.name].folders
+    before = Dataset(spark, target).versions[LATEST].folders
     assert rows_of(feed(stream_latest_updates, update(1, 5, "10")), "update_id") == bag((9,))
     current = feed(stream_latest_updates, update(4, 5, "40"), update(1, 5, "10"), update(3, 0, date=None))
     assert rows_of(current, "update_id", "updates", "diesel") == bag((4, 3, 40), (9, 1, 7))
     dataset = Dataset(spark, target)
-    assert dataset.versions[LATEST.name].folders["2020"] == before["2020"]
+    assert dataset.versions[LATEST].folders == before
     assert rows_of(dataset[KEYLESS_UPDATES], "update_id") == bag((3,))
 
 
@@ -92,6 +93,23 @@ def test_replaced_prices_leave_no_trace_in_the_averages(feed):
     assert rows_of(averages, "product", "countries", "price_sum", "mean_price") == bag(("diesel", 2, 30, 15))
 
 
+@pytest.mark.parametrize("huge", [["12345678901234567890123456789.123456789", "20"], ["9e28", "9e28"]])
+def test_prices_at_the_end_of_the_range_leave_no_trace_and_stop_no_batch(feed, huge):
+    feed(stream_weekly_averages, update(1, 0, huge[0]), update(2, 0, huge[1], country_code="BB"))
+    feed(stream_weekly_averages, update(3, 1, "10"))
+    averages = feed(stream_weekly_averages, update(4, 1, "20", country_code="BB"))
+    assert rows_of(averages, "countries", "price_sum", "mean_price") == bag((2, 30, 15))
+
+
+def test_storage_stays_bounded_over_many_batches(spark, setting, sources, target):
+    folder = sources()
+    for number in range(12):
+        land(folder, UPDATES, [update(number, number, str(number))])
+    setting("spark.forecourt.maxBatchBytes", 1)
+    assert rows_of(stream_pair_tax_updates(spark, folder, target), "diesel_with_taxes") == bag((11,))
+    assert len(list(Path(target, "data").iterdir())) <= 5
+
+
 def test_a_late_update_cancels_an_alert_by_bridging_the_jump(feed):
     alerts = feed(stream_revision_alerts, update(1, 0, "100"), update(3, 2, "121"))
     assert rows_of(alerts, "previous_update_id", "update_id") == bag((1, 3))
