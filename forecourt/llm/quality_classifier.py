@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import as_lists, from_lists, mix, rabin_karp, run_starts, window_starts
+from forecourt.llm.bit_filter import bit_filter
 from forecourt.llm.svm import Example, fit_svm, logistic, sample_examples
 from forecourt.llm.texts import Words, slices, text_function
 from forecourt.sources.scratch import materialize
@@ -55,6 +56,21 @@ def _indicator_lists(texts: pa.Array) -> pa.Array:
     return as_lists(features, np.bincount(rows, minlength=len(texts)))
 
 
+def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that have a `label`. A bit filter keeps the texts of the others out of the shuffle."""
+    id_hash = F.xxhash64(F.col("doc_id").cast("bigint"))
+    known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
+    marks = materialize(known.agg(F.min("quality").cast("int").alias("label")))
+    may_be_labelled = bit_filter(marks.select(id_hash.alias("hash")))
+
+    @F.arrow_udf("boolean")
+    def passes(hashes: pa.Array) -> pa.Array:
+        return pa.array(may_be_labelled(hashes.to_numpy()))
+
+    likely = docs.select("doc_id", "text").where(passes(id_hash))
+    return materialize(likely.join(marks, "doc_id"), free_shuffles=True)
+
+
 def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many bad and good documents of a partition each feature occurs."""
     counts = np.zeros(2 * _FEATURES, np.int64)
@@ -121,9 +137,7 @@ def fit_quality_model(
     `max_rows` whole texts and about `max_bytes`, less a fifth that calibrates its margins. Null labels and
     ids are ignored, and of contradictory labels 0 holds. Without any label every score is 0.5.
     """
-    known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
-    marks = known.agg(F.min("quality").cast("int").alias("label"))
-    labelled = materialize(docs.select("doc_id", "text").join(marks, "doc_id"), free_shuffles=True)
+    labelled = _labelled(docs, labels)
     ratios = _log_count_ratios(labelled)
     indicators = text_function(_indicator_lists, "array<int>")
     sample = sample_examples(labelled, indicators("text"), max_rows, max_bytes)
