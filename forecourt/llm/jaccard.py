@@ -82,7 +82,6 @@ def _grouped(
     )
     sets = materialize(sets.withColumn("node", F.monotonically_increasing_id()), free_shuffles=True)
     links = find_links(sets.drop("digest", "first"), threshold, list_length, band_sets)
-    links = materialize(links, free_shuffles=True)
 
     mutual = reaches(F.size("tokens").cast("bigint"), 2 * F.col("size"), threshold)
     linked = sets.join(connected_components(links), "node", "left")

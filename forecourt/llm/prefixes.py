@@ -5,6 +5,7 @@ With all tokens in one order, two sets that must share `n` tokens share at least
 documents it stands for), `tokens` (those that occur elsewhere too, rarest first) and `prefix`, a length.
 """
 
+import math
 from fractions import Fraction
 
 import numpy as np
@@ -14,13 +15,15 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import from_lists, owners
 from forecourt.operators.groups import attach
+from forecourt.session import shuffle_partitions
 from forecourt.sources.scratch import materialize
 
-LIST_LENGTH, BAND_SETS = 16, 512
+LIST_LENGTH, BAND_SETS = 16, 1024
+_SMALL_BAND, _TILE = 64, ["crowd", "low", "high"]
 _MOST_MATCHES = 8
 # Verifying a candidate costs this much per token, measured in entries of a token's list of holders.
 _VERIFY_COST = 1 / 8
-_USUAL_TOKENS, _MATRIX_COLUMNS = 1024, 4096
+_USUAL_TOKENS, _MATRIX_COLUMNS = 512, 2048
 
 
 def reaches(overlap, sizes, threshold: Fraction):
@@ -44,12 +47,13 @@ def _side(rows: DataFrame, side: str, *shared: str) -> DataFrame:
     return rows.select(*shared, F.struct(*[name for name in rows.columns if name not in shared]).alias(side))
 
 
-def _listed_links(postings: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _listed_links(placed: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Links through tokens with short lists, between sets that have no crowd in common."""
+    postings = placed.select("node", "size", "shared", "unlisted", F.explode("listed").alias("token"))
     sizes = F.col("a.size") + F.col("b.size")
     met = _side(postings, "a", "token").join(_side(postings, "b", "token"), "token").where("a.node < b.node")
     counted = met.where(reaches(F.least("a.shared", "b.shared"), sizes, threshold)).groupBy("a", "b").count()
-    enough = reaches(F.col("count") + F.greatest("a.suffix", "b.suffix"), sizes, threshold)
+    enough = reaches(F.col("count") + F.greatest("a.unlisted", "b.unlisted"), sizes, threshold)
     pairs = counted.where(enough).select(F.col("a.node").alias("node"), F.col("b.node").alias("other"))
 
     whole = sets.select("node", "size", "members", "tokens", "crowds")
@@ -91,7 +95,7 @@ def _roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _tile_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """Filter and verify one band of a crowd against another. Only a spanning forest and counts leave."""
-    crowd, low, high = (tile[name][0].as_py() for name in ("crowd", "low", "high"))
+    crowd, low, high = (tile[name][0].as_py() for name in _TILE)
     node, size, members, prefix, band = (
         tile[name].to_numpy() for name in ("node", "size", "members", "prefix", "band")
     )
@@ -121,17 +125,47 @@ def _tile_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
 
 def _crowd_links(sets: DataFrame, threshold: Fraction, band_sets: int) -> DataFrame:
     """Links within crowds, each counted in the first crowd that holds both of its sets."""
-    members = sets.withColumn("crowd", F.explode("crowds"))
-    load = F.greatest(F.col("size") / _USUAL_TOKENS, F.lit(1))
-    bands = members.groupBy("crowd").agg(F.ceil(F.sum(load) / band_sets).alias("bands"))
+    members, tasks = sets.withColumn("crowd", F.explode("crowds")), shuffle_partitions(sets.sparkSession)
+    # Every set is sent once per band. So bands stay small only until each task has a tile.
+    load = F.sum(F.greatest(F.col("size") / _USUAL_TOKENS, F.lit(1)))
+    for_all_tasks = F.least(F.ceil(load / _SMALL_BAND), F.lit(math.isqrt(2 * tasks)))
+    bands = members.groupBy("crowd").agg(F.greatest(F.ceil(load / band_sets), for_all_tasks).alias("bands"))
     banded = attach(members, bands, ["crowd"]).withColumn("band", F.pmod(F.xxhash64("node"), "bands"))
     dealt = banded.withColumn("opposite", F.explode(F.sequence(F.lit(0), F.col("bands") - 1)))
     tiles = dealt.withColumns({"low": F.least("band", "opposite"), "high": F.greatest("band", "opposite")})
+    in_turn = F.expr(f"int(pmod(hash(crowd) + high * (high + 1) div 2 + low, {tasks}))")
+    by_tile = tiles.withColumn("task", in_turn).repartitionById(tasks, "task").groupBy("task", *_TILE)
 
     def link(tile: pa.Table) -> pa.Table:
         return _tile_links(tile, threshold)
 
-    return tiles.groupBy("crowd", "low", "high").applyInArrow(link, "node bigint, other bigint, links bigint")
+    return by_tile.applyInArrow(link, "node bigint, other bigint, links bigint")
+
+
+def _placed(sets: DataFrame, threshold: Fraction, list_length: int) -> DataFrame:
+    """For each set whose prefix meets another's: its `crowds`, and its `listed` tokens with short lists.
+
+    The first token that two similar sets share leaves both enough tokens for their overlap. A set therefore
+    joins a crowd only by a token that leaves enough for the smallest set which could be its partner there.
+    `unlisted` counts the tokens that the short lists say nothing about.
+    """
+    shared = F.size("tokens").cast("bigint").alias("shared")
+    prefix = F.posexplode(F.slice("tokens", 1, F.col("prefix"))).alias("position", "token")
+    postings = sets.select("node", "size", "prefix", shared, prefix)
+    left, size = F.col("shared") - F.col("position"), F.col("size")
+    lists = postings.groupBy("token").agg(
+        F.count("*").alias("length"),
+        F.min("node").alias("least"),
+        F.min(F.when(reaches(left, 2 * size, threshold), size)).alias("smallest"),
+    )
+    is_long = F.col("length") > list_length
+    crowd = F.when(is_long & reaches(left, size + F.col("smallest"), threshold), F.col("least"))
+    meeting = attach(postings, lists.where("length > 1"), ["token"], "inner")
+    return meeting.groupBy("node", "size", "shared").agg(
+        F.collect_set(crowd).alias("crowds"),
+        F.collect_list(F.when(~is_long, F.col("token"))).alias("listed"),
+        (F.col("shared") - F.max("prefix") + F.count_if(is_long)).alias("unlisted"),
+    )
 
 
 def find_links(
@@ -141,23 +175,10 @@ def find_links(
 
     A token in at most `list_length` prefixes is joined with itself, which is linear in the prefixes. The
     holders of a more frequent one form a crowd, named after the least of them, so that the tokens of one
-    family of near copies make few crowds. A crowd is cut into bands of about `band_sets` sets, fewer if
-    they are long, and a task holds two bands. Neither setting changes the result.
+    family of near copies make few crowds. A crowd is cut into bands of up to about `band_sets` sets, fewer
+    if they are long, and a task holds two bands. Neither setting changes the result.
     """
-    shared = F.size("tokens").cast("bigint")
-    postings = sets.select(
-        "node",
-        "size",
-        shared.alias("shared"),
-        (shared - F.col("prefix")).alias("suffix"),
-        F.explode(F.slice("tokens", 1, F.col("prefix"))).alias("token"),
-    )
-    lists = postings.groupBy("token").agg(F.count("*").alias("length"), F.min("node").alias("least"))
-    crowd = F.when(F.col("length") > list_length, F.col("least")).alias("crowd")
-    meeting = lists.where("length > 1").select("token", crowd)
-    postings = materialize(attach(postings, meeting, ["token"], "inner"))
-
-    crowds = postings.where("crowd IS NOT NULL").groupBy("node").agg(F.collect_set("crowd").alias("crowds"))
-    placed = sets.join(crowds, "node", "left").withColumn("crowds", F.coalesce("crowds", F.array()))
-    listed = _listed_links(postings.where("crowd IS NULL").drop("crowd"), placed, threshold)
-    return listed.unionByName(_crowd_links(sets.join(crowds, "node"), threshold, band_sets))
+    placed = materialize(_placed(sets, threshold, list_length))
+    whole = sets.join(placed.select("node", "crowds"), "node")
+    listed = materialize(_listed_links(placed, whole, threshold), free_shuffles=True)
+    return listed.union(materialize(_crowd_links(whole, threshold, band_sets), free_shuffles=True))
