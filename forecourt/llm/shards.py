@@ -7,12 +7,15 @@ shards of a few megabytes, and the keys travel in packed blocks through three gr
 2. by bucket of keys: total each key over all shards and reply to each block in its own order;
 3. by shard again: meet the replies with the texts, whose shuffle Spark reuses from the first step.
 
+With many thousand buckets a block would hold next to nothing, so the keys then reach their bucket by way of
+another, which totals them again. Two such hops keep blocks full and hot keys small up to a petabyte.
+
 Shards and buckets depend on the rows' contents alone, so a repeated task gives the same blocks.
 """
 
 import math
 from collections.abc import Callable
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +26,10 @@ from pyspark.sql.types import StructType
 from forecourt.llm.arrays import first_equal, is_first, run_starts
 from forecourt.session import shuffle_partitions
 
-SHARD_BYTES = 6 << 20
+SHARD_BYTES, MAX_FAN_OUT = 6 << 20, 1 << 14
 _SMALLEST_SHARD, _ROW_BYTES = 256 << 10, 32
+_QUESTION = "sender int, shard int, hashes binary, routes binary, values binary"
+_REPLY = "sender int, shard int, corrections binary"
 
 
 class Shard(Protocol):
@@ -63,12 +68,74 @@ def _totals(hashes: np.ndarray, values: np.ndarray, total: np.ufunc) -> tuple[np
     return first, totals
 
 
-def _outgoing(shard: Shard, first: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of the distinct keys in the order in which they are sent, and their buckets."""
-    distinct = np.flatnonzero(is_first(first))
-    bucket = (shard.routes[distinct] % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    return distinct[order], bucket[order]
+class _Received:
+    """The blocks that a bucket of keys has received. It can pass them on like a shard of documents."""
+
+    def __init__(self, blocks: pa.Table):
+        self._blocks = blocks
+        self.hashes, self._cuts = _unpack(blocks["hashes"])
+        self.routes, self.values = _unpack(blocks["routes"])[0], _unpack(blocks["values"])[0]
+
+    def finish(self, totals: np.ndarray) -> pa.Table:
+        # Most keys have one sender only. Their correction is zero and compresses to nothing.
+        corrections = _pack(totals ^ self.values, self._cuts)
+        return self._blocks.select(["sender", "shard"]).append_column("corrections", corrections)
+
+
+class _Network(NamedTuple):
+    """Each shard sends to `fan_out` buckets, and after `hops` such steps equal keys have all met."""
+
+    fan_out: int
+    hops: int
+    total: np.ufunc
+
+    @property
+    def shards(self) -> int:
+        return self.fan_out**self.hops
+
+    def grouped(self, rows: DataFrame, key: str = "shard") -> GroupedData:
+        return rows.repartitionById(min(self.shards, shuffle_partitions(rows.sparkSession)), key).groupBy(key)
+
+    def _outgoing(self, shard: Shard, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The positions of the distinct keys in the order in which they are sent, and the way each takes."""
+        distinct = np.flatnonzero(is_first(first))
+        ways = (shard.routes[distinct] % self.fan_out).astype(np.uint16)
+        order = np.argsort(ways, kind="stable")
+        return distinct[order], ways[order]
+
+    def finished(
+        self, shards: GroupedData, read: Callable[[pa.Table], Shard], schema: StructType | str, hop: int = 1
+    ) -> DataFrame:
+        further = self.fan_out ** (self.hops - hop)
+
+        def ask(rows: pa.Table) -> pa.Table:
+            shard, sender = read(rows), rows["shard"][0]
+            first, totals = _totals(shard.hashes, shard.values, self.total)
+            sent, ways = self._outgoing(shard, first)
+            cuts, onward = run_starts(ways), sent if further > 1 else sent[:0]
+            blocks = {
+                "sender": pa.repeat(sender, len(cuts)),
+                "shard": sender.as_py() * self.fan_out % self.shards + ways[cuts].astype(np.int32),
+                "hashes": _pack(shard.hashes[sent], cuts),
+                "routes": _pack(shard.routes[onward] // self.fan_out % further, cuts),
+                "values": _pack(totals[sent], cuts),
+            }
+            return pa.table(blocks)
+
+        def reply(blocks: pa.Table) -> pa.Table:
+            received = _Received(blocks)
+            first, totals = _totals(received.hashes, received.values, self.total)
+            return received.finish(totals[first])
+
+        def finish(rows: pa.Table, blocks: pa.Table) -> pa.Table:
+            shard = read(rows)
+            first, totals = _totals(shard.hashes, shard.values, self.total)
+            totals[self._outgoing(shard, first)[0]] ^= _unpack(blocks.sort_by("shard")["corrections"])[0]
+            return shard.finish(totals[first])
+
+        asked = self.grouped(shards.applyInArrow(ask, _QUESTION))
+        replies = self.finished(asked, _Received, _REPLY, hop + 1) if further > 1 else asked.applyInArrow(reply, _REPLY)
+        return shards.cogroup(self.grouped(replies, "sender")).applyInArrow(finish, schema)
 
 
 def _shard_count(docs: DataFrame, shard_bytes: int) -> int:
@@ -87,45 +154,14 @@ def with_corpus_totals(
     """Finish every shard with its keys' values combined by `total` over all documents.
 
     `read` gets a shard's rows ordered by `doc_id` and `text`. A task needs about 30 times `shard_bytes` of
-    memory. Larger shards make fewer and fuller blocks and never change the result.
+    memory, which never changes the result.
     """
-    shards = _shard_count(docs, shard_bytes)
-    tasks = min(shards, shuffle_partitions(docs.sparkSession))
-
-    def grouped(rows: DataFrame, key: str) -> GroupedData:
-        return rows.repartitionById(tasks, key).groupBy(key)
 
     def opened(rows: pa.Table) -> Shard:
         return read(rows.drop_columns("shard").sort_by([("doc_id", "ascending"), ("text", "ascending")]))
 
-    def ask(rows: pa.Table) -> pa.Table:
-        shard = opened(rows)
-        first, totals = _totals(shard.hashes, shard.values, total)
-        sent, bucket = _outgoing(shard, first, shards)
-        cuts = run_starts(bucket)
-        blocks = {
-            "sender": pa.repeat(rows["shard"][0], len(cuts)),
-            "bucket": bucket[cuts].astype(np.int32),
-            "hashes": _pack(shard.hashes[sent], cuts),
-            "values": _pack(totals[sent], cuts),
-        }
-        return pa.table(blocks)
-
-    def reply(blocks: pa.Table) -> pa.Table:
-        (hashes, cuts), (values, _) = _unpack(blocks["hashes"]), _unpack(blocks["values"])
-        first, totals = _totals(hashes, values, total)
-        # Most keys occur in one shard only. Their correction is zero and compresses to nothing.
-        corrections = _pack(totals[first] ^ values, cuts)
-        return blocks.select(["sender", "bucket"]).append_column("corrections", corrections)
-
-    def finish(rows: pa.Table, blocks: pa.Table) -> pa.Table:
-        shard = opened(rows)
-        first, totals = _totals(shard.hashes, shard.values, total)
-        totals[_outgoing(shard, first, shards)[0]] ^= _unpack(blocks.sort_by("bucket")["corrections"])[0]
-        return shard.finish(totals[first])
-
-    numbered = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int"))
-    sharded = grouped(numbered, "shard")
-    asked = sharded.applyInArrow(ask, "sender int, bucket int, hashes binary, values binary")
-    replies = grouped(asked, "bucket").applyInArrow(reply, "sender int, bucket int, corrections binary")
-    return sharded.cogroup(grouped(replies, "sender")).applyInArrow(finish, schema)
+    wanted = _shard_count(docs, shard_bytes)
+    hops = max(math.ceil(math.log(wanted, MAX_FAN_OUT)), 1)
+    network = _Network(math.ceil(wanted ** (1 / hops)), hops, total)
+    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(network.shards)).cast("int")
+    return network.finished(network.grouped(docs.withColumn("shard", shard)), opened, schema)

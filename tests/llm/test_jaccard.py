@@ -52,7 +52,8 @@ def families():
         (2, 1.0, {}),
     ],
 )
-def test_groups_and_links_are_those_of_brute_force(spark, width, similarity, sizing):
+def test_groups_and_links_are_those_of_brute_force(spark, monkeypatch, width, similarity, sizing):
+    monkeypatch.setattr("forecourt.llm.shards.MAX_FAN_OUT", 6)
     texts = families()
     found = in_order(link_similar(frame(spark, texts), width, similarity, **sizing))
     wanted = linked_by_brute_force(texts, width, similarity)
