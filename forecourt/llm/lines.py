@@ -25,7 +25,8 @@ def _outlines(docs: DataFrame) -> DataFrame:
 
     trimmed = F.transform(F.split(whole_text(), "\n"), lambda line: F.btrim(line, F.lit(" \t\v\f\r")))
     lines = F.filter(F.transform(trimmed, described), lambda line: line.chars > 0)
-    return materialize(docs.select(*key_columns(), lines.alias("lines")).dropDuplicates(KEY))
+    outlines = docs.select(*key_columns(), lines.alias("lines")).dropDuplicates(KEY)
+    return materialize(outlines.withColumn("n_lines", F.size("lines"))).where("n_lines > 0")
 
 
 def _held_earlier(held: DataFrame) -> DataFrame:
@@ -35,13 +36,23 @@ def _held_earlier(held: DataFrame) -> DataFrame:
 
 
 def _overlapping(outlines: DataFrame, rare_holders: int, block_chars: int, passage_chars: int) -> DataFrame:
-    """Pairs of a document and an earlier `partner`. A line names one partner, so they grow linearly."""
-    lines = outlines.select(*KEY, F.inline("lines")).drop("number").distinct()
+    """Pairs of a document and an earlier `partner`, with the `first` and `last` of the lines that name it.
+
+    A line names one partner, so the pairs grow linearly.
+    """
+    placed = outlines.select(*KEY, F.posexplode("lines").alias("place", "line"))
+    span = [F.min("place").alias("first"), F.max("place").alias("last")]
+    lines = placed.groupBy(*KEY, "line.digest", "line.chars").agg(*span)
     rare = F.sum(F.when(F.col("holders") <= rare_holders, F.col("chars")))
-    overlap = (rare >= block_chars) | (F.sum("chars") >= passage_chars)
-    by_lines = _held_earlier(lines).groupBy(*KEY, "partner").agg(overlap.alias("overlap")).where("overlap")
-    wholes = outlines.where(F.size("lines") > 0).select(*KEY, F.xxhash64("lines.digest").alias("digest"))
-    return by_lines.drop("overlap").union(_held_earlier(wholes).select(*KEY, "partner")).distinct()
+    by_lines = _held_earlier(lines).groupBy(*KEY, "partner").agg(
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        ((rare >= block_chars) | (F.sum("chars") >= passage_chars)).alias("overlap"),
+    )
+    pairs = by_lines.where("overlap").drop("overlap")
+    wholes = outlines.selectExpr(*KEY, "xxhash64(lines.digest) AS digest", "0 AS first", "n_lines AS last")
+    both = pairs.union(_held_earlier(wholes).select(pairs.columns)).groupBy(*KEY, "partner")
+    return both.agg(F.min("first").alias("first"), F.max("last").alias("last"))
 
 
 def _align(block_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,7 +70,7 @@ def _align(block_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
                 continue
             for block in (block for original in originals for block in original.common_blocks(digests)):
                 common = lines[block.start : block.stop]
-                if len(common) == len(lines) or sum(line["chars"] for line in common) >= block_chars:
+                if len(common) == row["n_lines"] or sum(line["chars"] for line in common) >= block_chars:
                     deleted += [(row["rank"], row["text_hash"], line["number"]) for line in common]
         yield pa.RecordBatch.from_struct_array(pa.array(deleted, pa.struct(_DELETED)))
 
@@ -67,9 +78,12 @@ def _align(block_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 def _deleted_lines(outlines: DataFrame, pairs: DataFrame, block_chars: int) -> DataFrame:
     # The later documents of one partner are salted into lanes, and each lane gets the partner once.
     lane = F.pmod(F.xxhash64(*KEY), F.lit(shuffle_partitions(outlines.sparkSession)))
-    salted = materialize(pairs.withColumn("lane", lane))
-    partners = salted.select("partner", "lane", F.col("partner").alias("rank")).distinct()
-    both = salted.join(outlines, KEY).unionByName(partners.join(outlines, "rank"))
+    lengths = outlines.groupBy(F.col("rank").alias("partner")).agg(F.max("n_lines").alias("reach"))
+    salted = materialize(attach(pairs, lengths, ["partner"]).withColumn("lane", lane))
+    partners = salted.select("partner", "lane", F.col("partner").alias("rank")).distinct().join(outlines, "rank")
+    # No block is longer than the partner, so a compilation of many documents sends each just its own part.
+    nearby = F.expr("slice(lines, greatest(first - reach, 0) + 1, last - first + 2 * reach)")
+    both = partners.union(salted.join(outlines, KEY).withColumn("lines", nearby).select(partners.columns))
     in_turn = both.repartition("partner", "lane").sortWithinPartitions("partner", "lane", "rank")
     deleted = in_turn.mapInArrow(partial(_align, block_chars), "rank bigint, text_hash bigint, line int")
     return deleted.groupBy(*KEY).agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))

@@ -32,15 +32,15 @@ class Original:
             self._places[line].append(place)
 
     def _anchors(self, later: Sequence[Hashable], before: Match, after: Match) -> list[Match]:
-        """The lines that occur exactly once on each side between two matches."""
+        """The lines that occur exactly once on each side between two matches, or else the first common ones."""
         stretch = range(before[1] + 1, after[1])
-        counts, anchors = Counter(later[at] for at in stretch), []
+        counts, common, unique = Counter(later[at] for at in stretch), [], []
         for at in stretch:
-            places = self._places.get(later[at], ())
-            first = bisect_left(places, before[0] + 1)
-            if counts[later[at]] == 1 and bisect_left(places, after[0]) - first == 1:
-                anchors.append((places[first], at))
-        return _longest_rising(anchors)
+            places, times = self._places.get(later[at], ()), counts.pop(later[at], 0)
+            first, end = bisect_left(places, before[0] + 1), bisect_left(places, after[0])
+            if times and first < end:
+                (unique if times == end - first == 1 else common).append((places[first], at))
+        return _longest_rising(unique or common)
 
     def matches(self, later: Sequence[Hashable]) -> list[Match]:
         """The aligned positions (here, in `later`), rising on both sides."""

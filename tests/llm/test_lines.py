@@ -41,6 +41,10 @@ def test_a_unique_line_outweighs_frequent_ones():
     assert Original(earlier).common_blocks(later) == [range(4, 5)]
 
 
+def test_a_block_without_any_unique_line_is_aligned_too():
+    assert Original("xyxy").common_blocks("axyxyb") == [range(1, 5)]
+
+
 def test_the_later_document_loses_the_aligned_blocks(spark):
     cases = [
         (page(1, 2, "}", 3, 4, "end"), page(1, 2, "}", 3, 4, "end")),
@@ -66,6 +70,13 @@ def test_no_number_of_copies_hides_a_passage_but_a_stock_line_stays(spark):
     assert [row.text for row in found] == [page(at) if at % 2 and at > 1 else texts[at] for at in range(300)]
 
 
+def test_a_compilation_of_thousands_of_documents_keeps_only_its_own_lines(spark):
+    texts = [page(at, at + 10_000) for at in range(1, 8000)]
+    compilation = page("Preface", *texts[:4000], "Interlude", *texts[4000:])
+    cut = remove_common_blocks(frame(spark, [*texts, compilation])).where("size(removed_lines) > 0")
+    assert rows_of(cut, "text") == bag((page("Preface", "Interlude"),))
+
+
 def test_equal_ids_do_not_cut_each_other_and_a_null_id_is_last(spark):
     docs = frame(spark, [(None, page(1, 2)), (5, page(1)), (5, page(1)), (5, page(1, 3)), (6, page(3, 4))])
     assert rows_of(remove_common_blocks(docs), "doc_id", "text") == bag(
