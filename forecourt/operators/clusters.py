@@ -13,6 +13,8 @@ from forecourt.operators.parallel import together
 from forecourt.sources.scratch import materialize
 
 _POINTS_PER_TASK, _MAX_PASSES = 200_000, 1000
+# Each step of the start finds about one far-off group, so there are a few more steps than clusters.
+_SPARE_STEPS = 3
 
 
 def k_means(points: DataFrame, count: int, restarts: int = 8) -> DataFrame:
@@ -28,8 +30,9 @@ def k_means(points: DataFrame, count: int, restarts: int = 8) -> DataFrame:
     laid_out = points.repartition(math.ceil(points.count() / _POINTS_PER_TASK), "id").sortWithinPartitions("id")
     features = laid_out.withColumn("features", array_to_vector("vector"))
     assigned = features.withColumn("prediction", F.lit(0))
+    count = points.select("vector").distinct().limit(count).count()
     if count > 1:
-        run = partial(KMeans, k=count, initSteps=count, tol=0.0, maxIter=_MAX_PASSES)
+        run = partial(KMeans, k=count, initSteps=count + _SPARE_STEPS, tol=0.0, maxIter=_MAX_PASSES)
         fits = together(points.sparkSession, *[partial(run(seed=seed).fit, features) for seed in range(restarts)])
         assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(features)
     assigned = materialize(assigned.drop("features"))

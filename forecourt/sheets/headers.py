@@ -46,7 +46,7 @@ def column_positions(aliases: list[Alias]) -> Column:
     return F.expr(f"struct({fields})")
 
 
-def read_by_position(rows: DataFrame, *carry: str) -> DataFrame:
+def read_by_position(rows: DataFrame) -> DataFrame:
     """Turn grid rows that have `positions` and a `country_code` into named text columns.
 
     Each column takes the first cell that is not missing among its positions.
@@ -58,6 +58,4 @@ def read_by_position(rows: DataFrame, *carry: str) -> DataFrame:
         return f"if(size({at}) > 1, {of_several}, {cell_sql(f'get({at}, 0)')}) AS {field}"
 
     fields = map(first_present, FIELDS.values())
-    return rows.selectExpr(
-        *SHEET, "row_idx", f"{IS_GROSS_SHEET} AS taxes", "country_code", *fields, *carry
-    )
+    return rows.selectExpr(*SHEET, "row_idx", f"{IS_GROSS_SHEET} AS taxes", "country_code", *fields)

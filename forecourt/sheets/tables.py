@@ -30,7 +30,7 @@ def join_rows(tables: DataFrame, rows: DataFrame, how: str = "inner") -> DataFra
     return paged.join(rows, F.expr(" AND ".join(inside)), how)
 
 
-def read_tables(tables: DataFrame, grid: DataFrame, *carry: str) -> DataFrame:
+def read_tables(tables: DataFrame, grid: DataFrame) -> DataFrame:
     """Every stored row of the tables, under canonical column names."""
     rows = grid.where(f"{IS_PRICE_SHEET} AND {BELOW_TITLE}")
-    return read_by_position(join_rows(tables, rows), *carry)
+    return read_by_position(join_rows(tables, rows))

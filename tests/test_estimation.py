@@ -12,7 +12,7 @@ from forecourt.estimation.clipping import clipped_means
 from forecourt.estimation.forecast import FORECASTS, forecast_weekly_prices
 from forecourt.estimation.imputation import ESTIMATES, impute_missing_net_prices
 from forecourt.estimation.levels import country_price_levels, price_levels
-from forecourt.estimation.profiles import cluster_country_profiles
+from forecourt.estimation.profiles import cluster_country_profiles, similar_price_countries
 from forecourt.estimation.regimes import price_regime_breaks
 from forecourt.estimation.regressions import implied_vat_and_excise
 from forecourt.estimation.sampling import audit_sample, sample_strata
@@ -22,7 +22,7 @@ from forecourt.models.long_table import LONG_COLUMNS
 from forecourt.sources.dataset import Dataset
 from forecourt.sources.tables import COUNTRIES, RAW_TABLES, WITH_TAXES, WO_TAXES
 from tests.building import bag, diesel_series, read_rows, rows_of, week
-from tests.comparing import assert_same_rows, expected
+from tests.comparing import expected
 
 SERIES = ["country_code", "product"]
 KEY = [*SERIES, "date"]
@@ -254,3 +254,15 @@ def test_estimates_beat_the_nearest_price_and_ignore_hidden_ones(spark, rough_di
     folder = sources(**{WITH_TAXES: read_rows(rough_dir, WITH_TAXES), WO_TAXES: scrambled})
     blind = impute_missing_net_prices(spark, folder).orderBy(*KEY).toPandas()
     assert blind["estimate"].to_list() == found["estimate"].to_list()
+
+
+@pytest.mark.parametrize(("tables", "max_group_rows"), [("rough_dir", 0), ("rough_dir", 1000), ("awkward_dir", 1000)])
+def test_nearly_all_peers_are_the_true_ones_at_their_true_distance(request, spark, setting, tables, max_group_rows):
+    setting("spark.forecourt.maxGroupRows", max_group_rows)
+    folder = request.getfixturevalue(tables)
+    true, found = expected(folder, "true_price_peers").to_pandas(), similar_price_countries(spark, folder).toPandas()
+    both = true.merge(found, on=["country_code", "peer_code"])
+    assert len(found) == len(true) and len(both) >= 0.99 * len(true)
+    np.testing.assert_allclose(both["distance_x"], both["distance_y"], rtol=1e-8, atol=1e-7)
+    ranks = found.sort_values(["distance", "peer_code"]).groupby("country_code").cumcount() + 1
+    assert (found["peer_rank"] == ranks.sort_index()).all()

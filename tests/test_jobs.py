@@ -23,7 +23,6 @@ SPLITTING_JOBS = [
     "weekly_price_dispersion",
     "clipped_weekly_means",
     "price_pass_through",
-    "similar_price_countries",
 ]
 # The reports that list something fixed, and so have rows even if the tables have none.
 FIXED_ROW_COUNTS = {
