@@ -60,14 +60,17 @@ def _word_fillers(docs: DataFrame, uses: DataFrame) -> DataFrame:
     """How often, in all documents, each pattern (`hash`) stands before `words` rather than `mentions`."""
     may_be_pattern = bit_filter(uses)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (part for batch in batches for part in slices(batch["text"])):
-            words = Words(pc.ascii_lower(texts))
+    def likely_patterns(texts: pa.Array) -> Iterator[np.ndarray]:
+        for words in map(Words, slices(pc.ascii_lower(texts))):
             tokens = words.hashes()
             for width in range(1, LONGEST_PATTERN + 1):
                 hashes = rabin_karp(tokens, window_starts(words.sizes, width)[0], width).view(np.int64)
-                seen, times = np.unique(hashes[may_be_pattern(hashes)], return_counts=True)
-                yield pa.record_batch({"hash": seen, "times": times})
+                yield hashes[may_be_pattern(hashes)]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen, times = np.unique(np.concatenate(list(likely_patterns(batch["text"]))), return_counts=True)
+            yield pa.record_batch({"hash": seen, "times": times})
 
     counted = docs.select("text").mapInArrow(count, "hash bigint, times bigint")
     occurring = uses.join(counted.groupBy("hash").agg(F.sum("times").alias("times")), "hash", "left")
