@@ -29,30 +29,28 @@ def _outlines(docs: DataFrame) -> DataFrame:
     return materialize(outlines.withColumn("n_lines", F.size("lines"))).where("n_lines > 0")
 
 
-def _held_earlier(held: DataFrame) -> DataFrame:
-    """The rows whose `digest` an earlier document holds, with the earliest as `partner`."""
-    holders = held.groupBy("digest").agg(F.min("rank").alias("partner"), F.count("*").alias("holders"))
-    return attach(held, holders.where("holders > 1"), ["digest"], "inner").where("partner < rank")
+def _held_earlier(rows: DataFrame, holdings: DataFrame) -> DataFrame:
+    """The rows whose `hash` an earlier document holds, with the earliest as `partner`."""
+    holders = holdings.groupBy("hash").agg(F.min("rank").alias("partner"), F.count("*").alias("holders"))
+    return attach(rows, holders.where("holders > 1"), ["hash"], "inner").where("partner < rank")
 
 
 def _overlapping(outlines: DataFrame, rare_holders: int, block_chars: int, passage_chars: int) -> DataFrame:
     """Pairs of a document and an earlier `partner`, with the `first` and `last` of the lines that name it.
 
-    A line names one partner, so the pairs grow linearly.
+    A line names one partner, so the pairs grow linearly. A short hash will do, since alignment checks it.
     """
-    placed = outlines.select(*KEY, F.posexplode("lines").alias("place", "line"))
-    span = [F.min("place").alias("first"), F.max("place").alias("last")]
-    lines = placed.groupBy(*KEY, "line.digest", "line.chars").agg(*span)
+    hashed = outlines.withColumn("hash", F.expr("transform(lines, line -> xxhash64(line.digest))"))
+    holdings = hashed.selectExpr("rank", "explode(array_distinct(hash)) AS hash")
+    lines = outlines.selectExpr(*KEY, "posexplode(lines) AS (first, line)")
+    lines = lines.selectExpr(*KEY, "xxhash64(line.digest) AS hash", "line.chars", "first", "first AS last")
+    span = [F.min("first").alias("first"), F.max("last").alias("last")]
+    shared = _held_earlier(lines, holdings).groupBy(*KEY, "partner", "hash", "chars", "holders").agg(*span)
     rare = F.sum(F.when(F.col("holders") <= rare_holders, F.col("chars")))
-    by_lines = _held_earlier(lines).groupBy(*KEY, "partner").agg(
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
-        ((rare >= block_chars) | (F.sum("chars") >= passage_chars)).alias("overlap"),
-    )
-    pairs = by_lines.where("overlap").drop("overlap")
-    wholes = outlines.selectExpr(*KEY, "xxhash64(lines.digest) AS digest", "0 AS first", "n_lines AS last")
-    both = pairs.union(_held_earlier(wholes).select(pairs.columns)).groupBy(*KEY, "partner")
-    return both.agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    overlap = (rare >= block_chars) | (F.sum("chars") >= passage_chars)
+    pairs = shared.groupBy(*KEY, "partner").agg(*span, overlap.alias("overlap")).where("overlap").drop("overlap")
+    wholes = outlines.selectExpr(*KEY, "xxhash64(lines.digest) AS hash", "0 AS first", "n_lines AS last")
+    return pairs.union(_held_earlier(wholes, wholes).select(pairs.columns)).groupBy(*KEY, "partner").agg(*span)
 
 
 def _align(block_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +97,8 @@ def remove_common_blocks(
     lines, which at most `rare_holders` documents hold. So that no number of copies hides a repeat, lines of
     any frequency also count if they add up to `passage_chars` or are the whole of both documents. Each pair
     is aligned by patience diff, and the later one loses every common block that has `block_chars`
-    characters or is its whole text. A short stock line in otherwise unrelated documents thus stays.
+    characters or is its whole text. A short stock line in otherwise unrelated documents thus stays, unless
+    `passage_chars` is lowered to `block_chars`.
 
     Null, empty and blank texts stay as they are. Long texts are read whole. Rows with the same id, repeated
     rows too, do not cut each other, and a null id is later than all others. An empty table gives no rows.
