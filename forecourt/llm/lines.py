@@ -13,6 +13,7 @@ from forecourt.operators.groups import attach
 from forecourt.session import shuffle_partitions
 from forecourt.sources.scratch import materialize
 
+_LANE = ["partner", "partner_hash", "salt"]
 _DELETED = pa.schema({"rank": pa.int64(), "text_hash": pa.int64(), "line": pa.int32()})
 
 
@@ -55,18 +56,15 @@ def _overlapping(outlines: DataFrame, rare_holders: int, block_chars: int, passa
 
 def _align(block_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The lines to delete, from outlines in which each partner comes just before its later documents."""
-    lane, originals = None, []
     for batch in batches:
         deleted = []
         for at in range(len(batch)):
             (row,) = batch.slice(at, 1).to_pylist()
             lines, digests = row["lines"], [line["digest"] for line in row["lines"]]
-            if lane != (row["partner"], row["lane"]):
-                lane, originals = (row["partner"], row["lane"]), []
             if row["rank"] == row["partner"]:
-                originals.append(Original(digests))
+                original = Original(digests)
                 continue
-            for block in (block for original in originals for block in original.common_blocks(digests)):
+            for block in original.common_blocks(digests):
                 common = lines[block.start : block.stop]
                 if len(common) == row["n_lines"] or sum(line["chars"] for line in common) >= block_chars:
                     deleted += [(row["rank"], row["text_hash"], line["number"]) for line in common]
@@ -75,14 +73,15 @@ def _align(block_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 def _deleted_lines(outlines: DataFrame, pairs: DataFrame, block_chars: int) -> DataFrame:
     # The later documents of one partner are salted into lanes, and each lane gets the partner once.
-    lane = F.pmod(F.xxhash64(*KEY), F.lit(shuffle_partitions(outlines.sparkSession)))
-    lengths = outlines.groupBy(F.col("rank").alias("partner")).agg(F.max("n_lines").alias("reach"))
-    salted = materialize(attach(pairs, lengths, ["partner"]).withColumn("lane", lane))
-    partners = salted.select("partner", "lane", F.col("partner").alias("rank")).distinct().join(outlines, "rank")
+    salt = F.pmod(F.xxhash64(*KEY), F.lit(shuffle_partitions(outlines.sparkSession)))
+    lengths = outlines.select(*KEY, "n_lines").toDF("partner", "partner_hash", "reach")
+    salted = materialize(pairs.join(lengths, "partner").withColumn("salt", salt))
+    partners = salted.selectExpr(*_LANE, "partner AS rank", "partner_hash AS text_hash", "0 AS start", "reach AS end")
     # No block is longer than the partner, so a compilation of many documents sends each just its own part.
-    nearby = F.expr("slice(lines, greatest(first - reach, 0) + 1, last - first + 2 * reach)")
-    both = partners.union(salted.join(outlines, KEY).withColumn("lines", nearby).select(partners.columns))
-    in_turn = both.repartition("partner", "lane").sortWithinPartitions("partner", "lane", "rank")
+    later = salted.selectExpr(*_LANE, *KEY, "greatest(first - reach, 0) AS start", "last + reach AS end")
+    both = partners.distinct().unionByName(later).join(outlines, KEY)
+    parts = both.withColumn("lines", F.expr("slice(lines, start + 1, end - start)"))
+    in_turn = parts.repartition(*_LANE).sortWithinPartitions(*_LANE, "rank")
     deleted = in_turn.mapInArrow(partial(_align, block_chars), "rank bigint, text_hash bigint, line int")
     return deleted.groupBy(*KEY).agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))
 
