@@ -72,7 +72,7 @@ def _run(given: argparse.Namespace) -> None:
 
 
 def _tables(given: argparse.Namespace) -> None:
-    """List the folders of a dataset's tables, and those that no table uses any more."""
+    """List the folders of a dataset's tables, their pending corrections included, and the unused ones."""
     dataset = open_target(_spark(), given.target)
     for name, version in sorted(dataset.versions.items()):
         for path in sorted(version.paths()):

@@ -22,7 +22,7 @@ from forecourt.sources.tables import COUNTRIES, UPDATES, Sources
 
 
 def restate_dates(models: PriceModels, dataset: Dataset, days: Sequence[date]) -> None:
-    """Replace the stored rows of the given days. No row of another day is read or written."""
+    """Replace the stored rows of the given days. No other day is recomputed."""
     if not days:
         return
     require_lookup(models)

@@ -15,8 +15,7 @@ def run_stream(rows: DataFrame, dataset: Dataset, job: str, step: Step, **progre
     """Pass every row that is new or changed since the job's last run through `step`, then stop.
 
     A batch's tables are committed together with its number and any further `progress`. Spark offers the last
-    batch again after a crash: if it was committed it only restores the state, and if not it has left
-    no trace.
+    batch again after a crash: if it was committed it only restores the state, and if not it has left no trace.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
