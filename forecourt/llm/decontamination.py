@@ -16,7 +16,7 @@ from forecourt.sources.scratch import materialize
 
 # Fewer tokens occur anywhere by chance, so such an item only matches a document that has no others.
 _SHORTEST_WINDOW = 5
-_WINDOW = "hash bigint, is_template boolean, position bigint, kinds array<tinyint>, values array<bigint>"
+_WINDOW = "hash long, is_template boolean, position long, kinds array<tinyint>, values array<long>, ties array<int>"
 
 
 def _spans(tokens: Tokens, widths: Sequence[int], whole_below: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -47,12 +47,14 @@ def _windows(
             chosen = chosen[2 * words >= sizes[chosen]]
             if len(chosen):
                 rows, starts, sizes = rows[chosen], starts[chosen], sizes[chosen]
+                inside = ranges(starts, sizes)
                 window = {
                     "hash": hashes[chosen],
                     "is_template": np.full(len(chosen), is_template),
                     "position": starts - offsets_of(tokens.sizes)[rows],
-                    "kinds": as_lists(tokens.kinds[ranges(starts, sizes)], sizes),
-                    "values": as_lists(tokens.values[ranges(starts, sizes)].view(np.int64), sizes),
+                    "kinds": as_lists(tokens.kinds[inside], sizes),
+                    "values": as_lists(tokens.values[inside].view(np.int64), sizes),
+                    "ties": as_lists(tokens.ties()[inside], sizes),
                 }
                 yield pa.record_batch(dict(zip(others.names, owners.take(rows).columns)) | window)
 
@@ -69,10 +71,15 @@ def _windows(
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """Each distinct window once, from the first item that has it, so the join never multiplies rows."""
-    items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), "text")
-    windows = _windows(items, [window], whole_below=window).groupBy("hash", "is_template")
-    return materialize(windows.agg(F.min(F.struct("item_id", "position", "values")).alias("item")))
+    """The windows of the items as written and in lower case, where no name can be recognised.
+
+    A window is kept once for each way in which its slots are tied, from the first item that has it. Items
+    made from one template therefore do not multiply the rows of the join.
+    """
+    spellings = F.explode(F.array("text", F.lower("text"))).alias("text")
+    items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), spellings)
+    windows = _windows(items, [window], whole_below=window).groupBy("hash", "is_template", "ties")
+    return materialize(windows.agg(F.min(F.struct("item_id", "position", "values")).alias("item")).drop("ties"))
 
 
 def _is_consistent(slots: Column) -> Column:

@@ -5,7 +5,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
-from forecourt.llm.arrays import hash_spans, mix
+from forecourt.llm.arrays import first_in_row, hash_spans, mix, owners
 from forecourt.llm.texts import ACCENT, DIGIT, UPPER, Characters
 
 # Kinds of tokens. All but LITERAL become placeholders; from NUMBER on, the values that fill them are checked.
@@ -41,6 +41,12 @@ class Tokens(NamedTuple):
         """The hashes with a placeholder for everything that is not literal."""
         return np.where(self.kinds == LITERAL, self.values, mix(np.arange(NAME + 1))[self.kinds])
 
+    def ties(self) -> np.ndarray:
+        """For each slot, how far back in its text its value first fills one; 0 for all other tokens."""
+        slots, distances = np.flatnonzero(self.kinds >= NUMBER), np.zeros(len(self.kinds), np.int32)
+        distances[slots] = slots - slots[first_in_row(self.values[slots], owners(self.sizes)[slots])]
+        return distances
+
 
 def _runs(characters: Characters) -> tuple[np.ndarray, ...]:
     """Start, end, kind and hash of the runs of letters, of digits with their separators and of unit signs."""

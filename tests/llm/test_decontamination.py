@@ -25,6 +25,7 @@ def test_copies_and_consistent_rewordings_are_caught(spark):
         ORIGINAL: [1],
         ORIGINAL.upper().replace(" ", "\n "): [1],
         ORIGINAL.title(): [1],
+        ORIGINAL.lower().replace("5", "6").replace("20", "30"): [1],
         QUESTION.format("Carl", "1,250.5 miles", "Dora Lee", "two hours", "Carl", "he"): [1],
         QUESTION.format("Émile", "7m", "Zoë", "twenty-one days", "Émile", "he"): [1],
         # One name of the question has become two, and then two have become one.
@@ -43,6 +44,12 @@ def test_copies_and_consistent_rewordings_are_caught(spark):
     assert found[3].n_verbatim_windows == 0 < found[3].n_template_windows
 
 
+def test_items_of_one_template_are_each_checked_by_their_own_slots(spark):
+    items = [(1, ORIGINAL), (2, QUESTION.format("Anna", "5 km", "Boris", "20 minutes", "Boris", "he"))]
+    docs = frame(spark, [QUESTION.format("Carl", "9 km", "Dora", "3 hours", "Dora", "she")])
+    assert find_benchmark_leaks(docs, frame(spark, items, "item_id")).first().item_ids == [2]
+
+
 def test_an_item_without_an_id_counts_and_an_empty_benchmark_does_not(spark):
     docs = frame(spark, [(1, ORIGINAL), (1, "clean"), (None, ORIGINAL), (None, None)])
     nameless = frame(spark, [(None, ORIGINAL)], "item_id")
