@@ -14,7 +14,7 @@ from forecourt.llm.arrays import OTHER_BASE, first_in_row, is_first, offsets_of,
 from forecourt.llm.components import connected_components
 from forecourt.llm.documents import KEY, key_columns, spare_name, with_findings
 from forecourt.llm.prefixes import BAND_SETS, LIST_LENGTH, find_links, prefix_length, reaches
-from forecourt.llm.shards import SHARD_BYTES, with_corpus_totals
+from forecourt.llm.shards import with_corpus_totals
 from forecourt.llm.texts import Words
 from forecourt.operators.groups import attach
 from forecourt.sources.scratch import materialize
@@ -23,6 +23,8 @@ _PROFILE = "rank bigint, text_hash bigint, doc_id bigint, size bigint, tokens ar
 _PROFILE += "digest binary"
 # A token is a shingle's frequency class above 56 bits of its hash, so that tokens sort rarest first.
 _HASH_BITS, _CLASSES_PER_DOUBLING = 56, 2
+# A task holds the token lists that it returns beside the shingles, so its shards are kept small.
+_SHARD_BYTES = 3 << 20
 
 
 class _Shingles:
@@ -62,7 +64,7 @@ def _grouped(
     docs: DataFrame,
     shingle_words: int,
     similarity: float,
-    shard_bytes: int = SHARD_BYTES,
+    shard_bytes: int = _SHARD_BYTES,
     list_length: int = LIST_LENGTH,
     band_sets: int = BAND_SETS,
 ) -> DataFrame:
