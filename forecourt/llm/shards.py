@@ -10,7 +10,7 @@ shards of a few megabytes, and the keys travel in packed blocks through three gr
 With many thousand buckets a block would hold next to nothing, so the keys then reach their bucket by way of
 another, which totals them again. Two such hops keep blocks full and hot keys small up to a petabyte.
 
-Shards and buckets depend on the rows' contents alone, so a repeated task gives the same blocks.
+Shards and buckets depend on the rows' contents or on a stored salt, so a repeated task gives the same blocks.
 """
 
 import math
@@ -21,10 +21,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from forecourt.llm.arrays import first_equal, is_first, run_starts
 from forecourt.session import shuffle_partitions
+from forecourt.sources.scratch import materialize
 
 SHARD_BYTES, MAX_FAN_OUT = 6 << 20, 1 << 14
 _SMALLEST_SHARD, _ROW_BYTES = 256 << 10, 32
@@ -138,10 +140,22 @@ class _Network(NamedTuple):
         return shards.cogroup(self.grouped(replies, "sender")).applyInArrow(finish, schema)
 
 
-def _shard_count(docs: DataFrame, shard_bytes: int) -> int:
-    size = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0] or 1
-    for_all_tasks = min(shuffle_partitions(docs.sparkSession), math.ceil(size / _SMALLEST_SHARD))
-    return max(math.ceil(size / shard_bytes), for_all_tasks)
+def _with_lots(docs: DataFrame, most_bytes: int) -> tuple[DataFrame, int]:
+    """The rows, each with the `lot` that picks its shard, and their size in bytes.
+
+    A lot is a hash of id and text. Where the repeats of one row exceed `most_bytes`, each gets a lot of its
+    own instead. Nothing in such rows tells them apart, so they are stored with their lots.
+    """
+    hashed = docs.withColumn("lot", F.xxhash64("doc_id", "text"))
+    size = F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)
+    lots = hashed.groupBy("lot").agg(size.alias("size"), ((F.count("*") > 1) & (size > most_bytes)).alias("hot"))
+    total_size, any_hot = lots.agg(F.sum("size"), F.bool_or("hot")).first()
+    if not any_hot:
+        return hashed, total_size or 1
+    hot = materialize(lots.where("hot").select("lot"))
+    salted = hashed.join(hot, "lot", "left_semi").withColumn("lot", F.xxhash64(F.monotonically_increasing_id()))
+    spread = hashed.join(hot, "lot", "left_anti").unionByName(materialize(salted))
+    return spread.select(hashed.columns), total_size
 
 
 def with_corpus_totals(
@@ -156,12 +170,16 @@ def with_corpus_totals(
     `read` gets a shard's rows ordered by `doc_id` and `text`. A task needs about 30 times `shard_bytes` of
     memory, which never changes the result.
     """
+    # Stored rows come back with all nested fields nullable, so each shard is cast to the given types.
+    given = to_arrow_schema(docs.schema)
 
     def opened(rows: pa.Table) -> Shard:
-        return read(rows.drop_columns("shard").sort_by([("doc_id", "ascending"), ("text", "ascending")]))
+        return read(rows.drop_columns("shard").cast(given).sort_by([("doc_id", "ascending"), ("text", "ascending")]))
 
-    wanted = _shard_count(docs, shard_bytes)
+    drawn, size = _with_lots(docs, shard_bytes // 4)
+    for_all_tasks = min(shuffle_partitions(docs.sparkSession), math.ceil(size / _SMALLEST_SHARD))
+    wanted = max(math.ceil(size / shard_bytes), for_all_tasks)
     hops = max(math.ceil(math.log(wanted, MAX_FAN_OUT)), 1)
     network = _Network(math.ceil(wanted ** (1 / hops)), hops, total)
-    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(network.shards)).cast("int")
-    return network.finished(network.grouped(docs.withColumn("shard", shard)), opened, schema)
+    dealt = drawn.withColumn("shard", F.pmod("lot", F.lit(network.shards)).cast("int")).drop("lot")
+    return network.finished(network.grouped(dealt), opened, schema)
