@@ -13,7 +13,8 @@ from forecourt.operators.groups import attach
 from forecourt.session import shuffle_partitions
 from forecourt.sources.scratch import materialize
 
-_LANE = ["partner", "partner_hash", "salt"]
+_PARTNER = ["partner", "partner_hash"]
+_LANE = [*_PARTNER, "salt"]
 _DELETED = pa.schema({"rank": pa.int64(), "text_hash": pa.int64(), "line": pa.int32()})
 
 
@@ -31,9 +32,14 @@ def _outlines(docs: DataFrame) -> DataFrame:
 
 
 def _held_earlier(rows: DataFrame, holdings: DataFrame) -> DataFrame:
-    """The rows whose `hash` an earlier document holds, with the earliest as `partner`."""
-    holders = holdings.groupBy("hash").agg(F.min("rank").alias("partner"), F.count("*").alias("holders"))
-    return attach(rows, holders.where("holders > 1"), ["hash"], "inner").where("partner < rank")
+    """The rows whose `hash` an earlier document holds, with the earliest as `partner`.
+
+    The partner is named by its whole key, so the other texts that share its id are not paired as well.
+    """
+    earliest = F.min(F.struct(*[F.col(name).alias(role) for name, role in zip(KEY, _PARTNER)]))
+    holders = holdings.groupBy("hash").agg(earliest.alias("earliest"), F.count("*").alias("holders"))
+    shared = holders.where("holders > 1").select("hash", "holders", "earliest.*")
+    return attach(rows, shared, ["hash"], "inner").where("partner < rank")
 
 
 def _overlapping(outlines: DataFrame, rare_holders: int, block_chars: int, passage_chars: int) -> DataFrame:
@@ -42,16 +48,16 @@ def _overlapping(outlines: DataFrame, rare_holders: int, block_chars: int, passa
     A line names one partner, so the pairs grow linearly. A short hash will do, since alignment checks it.
     """
     hashed = outlines.withColumn("hash", F.expr("transform(lines, line -> xxhash64(line.digest))"))
-    holdings = hashed.selectExpr("rank", "explode(array_distinct(hash)) AS hash")
+    holdings = hashed.selectExpr(*KEY, "explode(array_distinct(hash)) AS hash")
     lines = outlines.selectExpr(*KEY, "posexplode(lines) AS (first, line)")
     lines = lines.selectExpr(*KEY, "xxhash64(line.digest) AS hash", "line.chars", "first", "first AS last")
     span = [F.min("first").alias("first"), F.max("last").alias("last")]
-    shared = _held_earlier(lines, holdings).groupBy(*KEY, "partner", "hash", "chars", "holders").agg(*span)
+    shared = _held_earlier(lines, holdings).groupBy(*KEY, *_PARTNER, "hash", "chars", "holders").agg(*span)
     rare = F.sum(F.when(F.col("holders") <= rare_holders, F.col("chars")))
     overlap = (rare >= block_chars) | (F.sum("chars") >= passage_chars)
-    pairs = shared.groupBy(*KEY, "partner").agg(*span, overlap.alias("overlap")).where("overlap").drop("overlap")
+    pairs = shared.groupBy(*KEY, *_PARTNER).agg(*span, overlap.alias("overlap")).where("overlap").drop("overlap")
     wholes = outlines.selectExpr(*KEY, "xxhash64(lines.digest) AS hash", "0 AS first", "n_lines AS last")
-    return pairs.union(_held_earlier(wholes, wholes).select(pairs.columns)).groupBy(*KEY, "partner").agg(*span)
+    return pairs.union(_held_earlier(wholes, wholes).select(pairs.columns)).groupBy(*KEY, *_PARTNER).agg(*span)
 
 
 def _align(block_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,8 +80,8 @@ def _align(block_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 def _deleted_lines(outlines: DataFrame, pairs: DataFrame, block_chars: int) -> DataFrame:
     # The later documents of one partner are salted into lanes, and each lane gets the partner once.
     salt = F.pmod(F.xxhash64(*KEY), F.lit(shuffle_partitions(outlines.sparkSession)))
-    lengths = outlines.select(*KEY, "n_lines").toDF("partner", "partner_hash", "reach")
-    salted = materialize(pairs.join(lengths, "partner").withColumn("salt", salt))
+    lengths = outlines.select(*KEY, "n_lines").toDF(*_PARTNER, "reach")
+    salted = materialize(pairs.join(lengths, _PARTNER).withColumn("salt", salt))
     partners = salted.selectExpr(*_LANE, "partner AS rank", "partner_hash AS text_hash", "0 AS start", "reach AS end")
     # No block is longer than the partner, so a compilation of many documents sends each just its own part.
     later = salted.selectExpr(*_LANE, *KEY, "greatest(first - reach, 0) AS start", "last + reach AS end")
@@ -100,8 +106,8 @@ def remove_common_blocks(
     `passage_chars` is lowered to `block_chars`.
 
     Null, empty and blank texts stay as they are. Long texts are read whole. Rows with the same id, repeated
-    rows too, do not cut each other, and a null id is later than all others. An empty table gives no rows.
-    Other columns pass through.
+    rows too, do not cut each other; a hash of the text says which of them is the earliest holder of a line.
+    A null id is later than all others. An empty table gives no rows. Other columns pass through.
     """
     outlines = _outlines(docs)
     pairs = _overlapping(outlines, rare_holders, block_chars, passage_chars)

@@ -84,6 +84,13 @@ def test_equal_ids_do_not_cut_each_other_and_a_null_id_is_last(spark):
     )
 
 
+def test_thousands_of_texts_with_one_id_are_each_paired_with_their_own_repeat_only(spark):
+    numbers = range(1, 10_000)
+    docs = frame(spark, [*[(0, page(at)) for at in numbers], *[(at, page(at, "own")) for at in numbers]])
+    cut = remove_common_blocks(docs).where("size(removed_lines) > 0")
+    assert rows_of(cut, "doc_id", "text") == bag(*[(at, "own") for at in numbers])
+
+
 def test_every_deleted_line_survives_in_an_earlier_document(spark, corpus_dir, sample):
     found = in_order(remove_common_blocks(spark.read.parquet(f"{corpus_dir}/documents.parquet")))
     surviving, texts = set(), set()
