@@ -104,7 +104,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     tokens = F.arrays_zip("kinds", F.col("item.values").alias("original"), "values")
     slots = F.flatten(F.collect_set(F.filter(tokens, lambda token: token.kinds >= NUMBER)))
     occurrences = hits.groupBy(*KEY, "item.item_id", "is_template", shift).agg(
-        F.count("*").alias("windows"), F.array_distinct(slots).alias("slots")
+        F.size(F.collect_set("position")).alias("windows"), F.array_distinct(slots).alias("slots")
     )
     return (
         occurrences.where(_is_consistent(F.col("slots")))

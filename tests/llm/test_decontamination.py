@@ -50,6 +50,15 @@ def test_items_of_one_template_are_each_checked_by_their_own_slots(spark):
     assert find_benchmark_leaks(docs, frame(spark, items, "item_id")).first().item_ids == [2]
 
 
+def test_repeated_rows_and_items_do_not_raise_the_counts_of_windows(spark):
+    def counts(repeats):
+        found = find_benchmark_leaks(frame(spark, ITEMS[:1] * repeats), frame(spark, ITEMS[:1] * repeats, "item_id"))
+        return set(rows_of(found, "n_verbatim_windows", "n_template_windows"))
+
+    # The question has 20 tokens, and so 11 windows of 10.
+    assert counts(1) == counts(3) == {(11, 11)}
+
+
 def test_an_item_without_an_id_counts_and_an_empty_benchmark_does_not(spark):
     docs = frame(spark, [(1, ORIGINAL), (1, "clean"), (None, ORIGINAL), (None, None)])
     nameless = frame(spark, [(None, ORIGINAL)], "item_id")
