@@ -89,7 +89,7 @@ def _scanned(due: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
     every = F.posexplode_outer(F.concat(*map(_matches, rules))).alias("number", "match")
     matches = due.select("blob", "rules", every).select("blob", "rules", "number", "match.*")
     in_turn = Window.partitionBy("blob", "rule").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
-    placed = matches.repartition("blob").distinct().withColumn("end", F.expr("sum(gap + length)").over(in_turn))
+    placed = matches.distinct().repartition("blob").withColumn("end", F.expr("sum(gap + length)").over(in_turn))
     finding = F.struct("rule", (F.col("end") - F.col("length")).alias("start"), "end")
     findings = F.collect_list(F.when(F.col("counts"), finding))
     return placed.groupBy("blob", "rules").agg(findings.alias("findings"))
