@@ -127,5 +127,6 @@ def drop_near_duplicates(
     groups = _grouped(docs, shingle_words, similarity, **sizing)
     names = [spare_name(docs, name) for name in KEY]
     firsts = groups.where("rank = first.rank AND text_hash = first.text_hash").select(KEY).toDF(*names)
-    keyed = docs.withColumns(dict(zip(names, key_columns())))
-    return keyed.join(firsts, names, "left_semi").dropDuplicates(names).drop(*names)
+    # Repeated rows are merged ahead of the join, so that each task sends it only one of them.
+    distinct = docs.withColumns(dict(zip(names, key_columns()))).dropDuplicates(names)
+    return distinct.join(firsts, names, "left_semi").drop(*names)

@@ -98,3 +98,12 @@ def test_a_long_chain_and_a_star_each_become_one_component(spark):
     leaders = dict(connected_components(spark.createDataFrame(edges, "node long, other long")).collect())
     assert leaders == {node: leaders[node // 1000 * 1000] for node in [*range(300), *range(1000, 1300)]}
     assert leaders[0] != leaders[1000]
+
+
+def test_repeats_of_one_row_are_merged_before_their_texts_are_shuffled(spark, setting, capsys):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    kept = drop_near_duplicates(frame(spark, [(None, "a")] * 1000 + [(1, "b")]))
+    kept.explain()
+    _, _, below_the_join = capsys.readouterr().out.partition("LeftSemi")
+    assert "partial_first(text" in below_the_join
+    assert rows_of(kept) == bag((None, "a"), (1, "b"))
