@@ -24,6 +24,7 @@ from forecourt.sources.scratch import materialize, scratch_folder
 from tests.building import bag, rows_of
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, edited, prose, write_corpus
+from tests.losing import losing_shuffles
 
 JOBS = [
     jobs.substring_dedup,
@@ -80,7 +81,7 @@ def crowded(spark, odd_dir):
 
 def side_by_side(check, cases):
     with ThreadPoolExecutor(5) as pool:
-        list(pool.map(check, cases))
+        return list(pool.map(check, cases))
 
 
 def extras(docs):
@@ -112,6 +113,17 @@ def test_every_job_and_the_pipeline_run_without_any_text(spark, tmp_path, docume
     side_by_side(check, [run, *JOBS])
 
 
+def test_every_job_and_the_pipeline_give_the_same_rows_while_shuffle_output_is_lost(spark, small_dir):
+    def results():
+        return side_by_side(lambda job: job(spark, small_dir).toArrow(), [run, *JOBS])
+
+    undisturbed = results()
+    with losing_shuffles(spark):
+        disturbed = results()
+    for found, wanted in zip(disturbed, undisturbed, strict=True):
+        assert_same_rows(found, wanted)
+
+
 def test_operators_pass_other_columns_through_and_replace_their_own(spark, odd_dir, crowded):
     def check(name):
         given = crowded.withColumn(name, F.lit(b"stale"))
