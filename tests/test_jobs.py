@@ -7,6 +7,7 @@ import pytest
 from forecourt.jobs import JOBS
 from forecourt.plain_sql import statement_names
 from tests.comparing import assert_same_rows, expected
+from tests.losing import losing_shuffles
 
 EXACT_JOBS = [name for name in JOBS if name in statement_names()]
 # One job for each place where a group that may be hot is split.
@@ -84,6 +85,15 @@ def test_job_agrees_when_groups_are_split_and_nothing_is_broadcast(spark, settin
     assert_same_rows(JOBS[name](spark, rough_dir), expected(rough_dir, name))
 
 
+def test_storing_streaming_and_splitting_jobs_survive_the_loss_of_shuffle_output(spark, setting, small_dir):
+    setting("spark.forecourt.maxGroupRows", 0)
+    names = ["build_long_prices", "upsert_price_updates", "stream_weekly_averages", "weekly_country_ranking"]
+    with losing_shuffles(spark), ThreadPoolExecutor(len(names)) as pool:
+        found = list(pool.map(lambda name: JOBS[name](spark, small_dir).toArrow(), names))
+    for name, rows in zip(names, found):
+        assert_same_rows(rows, expected(small_dir, name))
+
+
 @pytest.mark.parametrize("name", ["prices_as_known_at", "stream_arrival_monitor", "build_long_prices"])
 def test_job_does_not_depend_on_time_zone_or_ansi_mode(spark, setting, small_dir, name):
     setting("spark.sql.session.timeZone", "Pacific/Auckland")
