@@ -12,6 +12,7 @@ from forecourt.llm.bit_filter import bit_filter
 from forecourt.llm.documents import KEY, key_columns, spare_name, with_findings
 from forecourt.llm.templates import LITERAL, NAME, NUMBER, Templater, Tokens
 from forecourt.llm.texts import decoded, slices
+from forecourt.operators.groups import attach
 from forecourt.sources.scratch import materialize
 
 # Fewer tokens occur anywhere by chance, so such an item only matches a document that has no others.
@@ -140,4 +141,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     """Keep the rows that `find_benchmark_leaks` finds clean. Their columns stay as they are."""
     names = [spare_name(docs, name) for name in KEY]
     leaks = _leaks(docs, benchmark, window).select(KEY).toDF(*names)
-    return docs.withColumns(dict(zip(names, key_columns()))).join(leaks, names, "left_anti").drop(*names)
+    return attach(docs.withColumns(dict(zip(names, key_columns()))), leaks, names, "left_anti").drop(*names)

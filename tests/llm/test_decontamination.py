@@ -2,6 +2,8 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from forecourt.llm.decontamination import drop_contaminated, find_benchmark_leaks
 from forecourt.llm.jobs import benchmark_leaks
 from tests.building import bag, read_rows, rows_of
@@ -66,6 +68,18 @@ def test_an_item_without_an_id_counts_and_an_empty_benchmark_does_not(spark):
     assert rows_of(drop_contaminated(docs, nameless.limit(0))) == rows_of(docs)
 
 
+def test_repeats_of_one_row_are_split_over_tasks_when_the_leaks_are_too_many_to_broadcast(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    setting("spark.sql.leafNodeDefaultParallelism", 8)
+    docs = frame(spark, [(None, prose(1, 120))] * 8000 + [(1, ORIGINAL)])
+    kept = drop_contaminated(docs, frame(spark, ITEMS, "item_id"))
+    per_task = rows_of(kept.select(F.spark_partition_id().alias("task"), "text"))
+    assert per_task.total() == 8000
+    assert max(per_task.values()) < 4000
+
+
 def test_the_sample_leaks_are_those_of_brute_force(spark, corpus_dir, sample):
     def windows(text):
         tokens = re.findall(r"[^\W\d_]+|\d+", text.lower())
