@@ -28,7 +28,9 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     A document that loses all its words goes; one that never had any stays. Rows with the same id do not cut
     each other, and a null id counts as the latest.
     """
-    cut = remove_common_blocks(docs.select("doc_id", "text", F.struct("*").alias("document")))
+    # The struct shields the other columns from clashing names. Its own text would only double the shuffle.
+    others = F.struct("*").withField("text", F.lit(""))
+    cut = remove_common_blocks(docs.select("doc_id", "text", others.alias("document")))
     untouched = F.size("removed_lines") == 0
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
