@@ -38,11 +38,11 @@ def _held_earlier(rows: DataFrame, holdings: DataFrame) -> DataFrame:
     """
     earliest = F.min(F.struct(*[F.col(name).alias(role) for name, role in zip(KEY, _PARTNER)]))
     holders = holdings.groupBy("hash").agg(earliest.alias("earliest"), F.count("*").alias("holders"))
-    shared = holders.where("holders > 1").select("hash", "holders", "earliest.*")
+    shared = holders.where("holders > 1").select("hash", "earliest.*")
     return attach(rows, shared, ["hash"], "inner").where("partner < rank")
 
 
-def _overlapping(outlines: DataFrame, rare_holders: int, block_chars: int, passage_chars: int) -> DataFrame:
+def _overlapping(outlines: DataFrame, block_chars: int) -> DataFrame:
     """Pairs of a document and an earlier `partner`, with the `first` and `last` of the lines that name it.
 
     A line names one partner, so the pairs grow linearly. A short hash will do, since alignment checks it.
@@ -52,9 +52,8 @@ def _overlapping(outlines: DataFrame, rare_holders: int, block_chars: int, passa
     lines = outlines.selectExpr(*KEY, "posexplode(lines) AS (first, line)")
     lines = lines.selectExpr(*KEY, "xxhash64(line.digest) AS hash", "line.chars", "first", "first AS last")
     span = [F.min("first").alias("first"), F.max("last").alias("last")]
-    shared = _held_earlier(lines, holdings).groupBy(*KEY, *_PARTNER, "hash", "chars", "holders").agg(*span)
-    rare = F.sum(F.when(F.col("holders") <= rare_holders, F.col("chars")))
-    overlap = (rare >= block_chars) | (F.sum("chars") >= passage_chars)
+    shared = _held_earlier(lines, holdings).groupBy(*KEY, *_PARTNER, "hash", "chars").agg(*span)
+    overlap = F.sum("chars") >= block_chars
     pairs = shared.groupBy(*KEY, *_PARTNER).agg(*span, overlap.alias("overlap")).where("overlap").drop("overlap")
     wholes = outlines.selectExpr(*KEY, "xxhash64(lines.digest) AS hash", "0 AS first", "n_lines AS last")
     return pairs.union(_held_earlier(wholes, wholes).select(pairs.columns)).groupBy(*KEY, *_PARTNER).agg(*span)
@@ -92,25 +91,20 @@ def _deleted_lines(outlines: DataFrame, pairs: DataFrame, block_chars: int) -> D
     return deleted.groupBy(*KEY).agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))
 
 
-def remove_common_blocks(
-    docs: DataFrame, rare_holders: int = 20, block_chars: int = 30, passage_chars: int = 200
-) -> DataFrame:
+def remove_common_blocks(docs: DataFrame, block_chars: int = 30) -> DataFrame:
     """Delete from `text` the blocks of lines aligned with an earlier document; add `removed_lines`.
 
     Lines are compared without surrounding white space and numbered from 0; blank ones are skipped and stay.
-    A document overlaps the earliest holder of its lines if they share `block_chars` characters in rare
-    lines, which at most `rare_holders` documents hold. So that no number of copies hides a repeat, lines of
-    any frequency also count if they add up to `passage_chars` or are the whole of both documents. Each pair
-    is aligned by patience diff, and the later one loses every common block that has `block_chars`
-    characters or is its whole text. A short stock line in otherwise unrelated documents thus stays, unless
-    `passage_chars` is lowered to `block_chars`.
+    A document overlaps the earliest holder of its lines if they share `block_chars` characters, however many
+    documents hold them. Each pair is aligned by patience diff, and the later one loses every common block
+    that has `block_chars` characters or is its whole text.
 
     Null, empty and blank texts stay as they are. Long texts are read whole. Rows with the same id, repeated
     rows too, do not cut each other; a hash of the text says which of them is the earliest holder of a line.
     A null id is later than all others. An empty table gives no rows. Other columns pass through.
     """
     outlines = _outlines(docs)
-    pairs = _overlapping(outlines, rare_holders, block_chars, passage_chars)
+    pairs = _overlapping(outlines, block_chars)
     marked = with_findings(docs, _deleted_lines(outlines, pairs, block_chars), removed_lines=F.array())
 
     def remaining(lines: Column) -> Column:

@@ -63,11 +63,11 @@ def test_the_later_document_loses_the_aligned_blocks(spark):
     assert found[2].removed_lines == [1, 2, 3]
 
 
-def test_no_number_of_copies_hides_a_passage_but_a_stock_line_stays(spark):
+def test_no_number_of_copies_hides_a_passage_or_a_single_line(spark):
     passage, notice = page(*range(1000, 1005)), "All rights reserved by the made-up publisher."
     texts = [page(at, passage if at % 2 else notice) for at in range(300)]
     found = in_order(remove_common_blocks(frame(spark, texts)))
-    assert [row.text for row in found] == [page(at) if at % 2 and at > 1 else texts[at] for at in range(300)]
+    assert [row.text for row in found] == [page(at) if at > 1 else texts[at] for at in range(300)]
 
 
 def test_a_compilation_of_thousands_of_documents_keeps_only_its_own_lines(spark):
