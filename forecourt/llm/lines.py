@@ -3,10 +3,12 @@
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.llm.arrays import offsets_of, owners, rabin_karp
 from forecourt.llm.documents import KEY, key_columns, whole_text, with_findings
 from forecourt.llm.patience import Original
 from forecourt.operators.groups import attach
@@ -31,32 +33,54 @@ def _outlines(docs: DataFrame) -> DataFrame:
     return materialize(outlines.withColumn("n_lines", F.size("lines"))).where("n_lines > 0")
 
 
-def _held_earlier(rows: DataFrame, holdings: DataFrame) -> DataFrame:
-    """The rows whose `hash` an earlier document holds, with the earliest as `partner`.
+def _seeds(block_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shortest runs of `block_chars` characters that start or end at each line, and shorter texts whole.
+
+    Any block of that length is covered by the seeds inside it, and all its holders have those same seeds.
+    """
+    for batch in batches:
+        sizes, hashes = batch["n_lines"].to_numpy(), batch["hashes"].flatten().to_numpy().view(np.uint64)
+        reached = offsets_of(batch["chars"].flatten().to_numpy())
+        rows, offsets, lines = owners(sizes), offsets_of(sizes), np.arange(len(hashes))
+        ahead = np.maximum(np.searchsorted(reached, reached[:-1] + block_chars) - 1, lines)
+        behind = np.minimum(np.searchsorted(reached, reached[1:] - block_chars, "right") - 1, lines)
+        starting = ahead < offsets[rows + 1]
+        ending = (behind >= offsets[rows]) & (ahead[behind] != lines)
+        short = np.diff(reached[offsets]) < block_chars
+        first = np.concatenate([lines[starting], behind[ending], offsets[:-1][short]])
+        last = np.concatenate([ahead[starting], lines[ending], offsets[1:][short] - 1])
+        seeds = {
+            "hash": rabin_karp(hashes, first, last - first + 1).view(np.int64),
+            "first": (first - offsets[rows[first]]).astype(np.int32),
+            "last": (last - offsets[rows[first]]).astype(np.int32),
+        }
+        yield pa.record_batch({name: batch[name].take(rows[first]) for name in KEY} | seeds)
+
+
+def _held_earlier(seeds: DataFrame) -> DataFrame:
+    """The seeds whose `hash` an earlier document holds, with the earliest as `partner`.
 
     The partner is named by its whole key, so the other texts that share its id are not paired as well.
     """
     earliest = F.min(F.struct(*[F.col(name).alias(role) for name, role in zip(KEY, _PARTNER)]))
-    holders = holdings.groupBy("hash").agg(earliest.alias("earliest"), F.count("*").alias("holders"))
-    shared = holders.where("holders > 1").select("hash", "earliest.*")
-    return attach(rows, shared, ["hash"], "inner").where("partner < rank")
+    holders = seeds.groupBy("hash").agg(earliest.alias("earliest"), F.max("rank").alias("latest"))
+    shared = holders.where("earliest.partner < latest").select("hash", "earliest.*")
+    return attach(seeds, shared, ["hash"], "inner").where("partner < rank")
 
 
 def _overlapping(outlines: DataFrame, block_chars: int) -> DataFrame:
-    """Pairs of a document and an earlier `partner`, with the `first` and `last` of the lines that name it.
+    """Pairs of a document and an earlier `partner`, with the `seeds` that name it, from `first` to `last` line.
 
-    A line names one partner, so the pairs grow linearly. A short hash will do, since alignment checks it.
+    There are at most two seeds to a line, so the pairs grow linearly. A short hash will do, since alignment
+    checks it.
     """
-    hashed = outlines.withColumn("hash", F.expr("transform(lines, line -> xxhash64(line.digest))"))
-    holdings = hashed.selectExpr(*KEY, "explode(array_distinct(hash)) AS hash")
-    lines = outlines.selectExpr(*KEY, "posexplode(lines) AS (first, line)")
-    lines = lines.selectExpr(*KEY, "xxhash64(line.digest) AS hash", "line.chars", "first", "first AS last")
+    hashes = "transform(lines, line -> xxhash64(line.digest)) AS hashes"
+    seeds = outlines.selectExpr(*KEY, "n_lines", "lines.chars AS chars", hashes).mapInArrow(
+        partial(_seeds, block_chars), "rank bigint, text_hash bigint, hash bigint, first int, last int"
+    )
     span = [F.min("first").alias("first"), F.max("last").alias("last")]
-    shared = _held_earlier(lines, holdings).groupBy(*KEY, *_PARTNER, "hash", "chars").agg(*span)
-    overlap = F.sum("chars") >= block_chars
-    pairs = shared.groupBy(*KEY, *_PARTNER).agg(*span, overlap.alias("overlap")).where("overlap").drop("overlap")
-    wholes = outlines.selectExpr(*KEY, "xxhash64(lines.digest) AS hash", "0 AS first", "n_lines AS last")
-    return pairs.union(_held_earlier(wholes, wholes).select(pairs.columns)).groupBy(*KEY, *_PARTNER).agg(*span)
+    named = F.collect_list(F.struct("first", "last")).alias("seeds")
+    return _held_earlier(seeds).groupBy(*KEY, *_PARTNER).agg(*span, named)
 
 
 def _align(block_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,10 +93,16 @@ def _align(block_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             if row["rank"] == row["partner"]:
                 original = Original(digests)
                 continue
+            aligned = set()
             for block in original.common_blocks(digests):
-                common = lines[block.start : block.stop]
-                if len(common) == row["n_lines"] or sum(line["chars"] for line in common) >= block_chars:
-                    deleted += [(row["rank"], row["text_hash"], line["number"]) for line in common]
+                if len(block) == row["n_lines"] or sum(lines[place]["chars"] for place in block) >= block_chars:
+                    aligned.update(block)
+            # A diff keeps the order of both sides, so it passes over the blocks that were moved or repeated.
+            for seed in row["seeds"]:
+                block = range(seed["first"] - row["start"], seed["last"] - row["start"] + 1)
+                if not aligned.issuperset(block) and original.holds(digests[block.start : block.stop]):
+                    aligned.update(block)
+            deleted += [(row["rank"], row["text_hash"], lines[place]["number"]) for place in aligned]
         yield pa.RecordBatch.from_struct_array(pa.array(deleted, pa.struct(_DELETED)))
 
 
@@ -83,8 +113,8 @@ def _deleted_lines(outlines: DataFrame, pairs: DataFrame, block_chars: int) -> D
     salted = materialize(pairs.join(lengths, _PARTNER).withColumn("salt", salt))
     partners = salted.selectExpr(*_LANE, "partner AS rank", "partner_hash AS text_hash", "0 AS start", "reach AS end")
     # No block is longer than the partner, so a compilation of many documents sends each just its own part.
-    later = salted.selectExpr(*_LANE, *KEY, "greatest(first - reach, 0) AS start", "last + reach AS end")
-    both = partners.distinct().unionByName(later).join(outlines, KEY)
+    later = salted.selectExpr(*_LANE, *KEY, "seeds", "greatest(first - reach, 0) AS start", "last + reach AS end")
+    both = partners.distinct().unionByName(later, allowMissingColumns=True).join(outlines, KEY)
     parts = both.withColumn("lines", F.expr("slice(lines, start + 1, end - start)"))
     in_turn = parts.repartition(*_LANE).sortWithinPartitions(*_LANE, "rank")
     deleted = in_turn.mapInArrow(partial(_align, block_chars), "rank bigint, text_hash bigint, line int")
@@ -95,9 +125,10 @@ def remove_common_blocks(docs: DataFrame, block_chars: int = 30) -> DataFrame:
     """Delete from `text` the blocks of lines aligned with an earlier document; add `removed_lines`.
 
     Lines are compared without surrounding white space and numbered from 0; blank ones are skipped and stay.
-    A document overlaps the earliest holder of its lines if they share `block_chars` characters, however many
-    documents hold them. Each pair is aligned by patience diff, and the later one loses every common block
-    that has `block_chars` characters or is its whole text.
+    A document loses every block of `block_chars` characters that an earlier one holds, however many hold it
+    and wherever its parts first appear. A shorter text goes only if it is the whole of an earlier one too.
+    Each shortest such block pairs the document with its earliest holder. The pair is aligned by patience
+    diff, and blocks that are out of order or repeated are matched on their own.
 
     Null, empty and blank texts stay as they are. Long texts are read whole. Rows with the same id, repeated
     rows too, do not cut each other; a hash of the text says which of them is the earliest holder of a line.

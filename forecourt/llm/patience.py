@@ -58,6 +58,13 @@ class Original:
                 gaps += pairwise([(a, b), *anchors, (end_a, end_b)])
         return sorted(found)
 
+    def holds(self, block: Sequence[Hashable]) -> bool:
+        """Whether the block stands anywhere here, unbroken."""
+        places = [self._places.get(line, ()) for line in block]
+        rarest = min(range(len(block)), key=lambda at: len(places[at]))
+        starts = (place - rarest for place in places[rarest] if place >= rarest)
+        return any(self._lines[start : start + len(block)] == block for start in starts)
+
     def common_blocks(self, later: Sequence[Hashable]) -> list[range]:
         """The stretches of `later` that are aligned with unbroken stretches here."""
         blocks, previous = [], None

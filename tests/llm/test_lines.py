@@ -1,8 +1,10 @@
 """Patience diff, and the blocks of lines that documents lose."""
 
+import random
 from difflib import SequenceMatcher
-from itertools import pairwise
+from itertools import combinations, pairwise
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -70,6 +72,26 @@ def test_no_number_of_copies_hides_a_passage_or_a_single_line(spark):
     assert [row.text for row in found] == [page(at) if at > 1 else texts[at] for at in range(300)]
 
 
+@pytest.mark.parametrize("width", [8, 60])
+def test_earlier_excerpts_do_not_hide_a_passage(spark, width):
+    passage = [f"{at}".ljust(width, "x") for at in range(6)]
+    texts = [page(1000, *passage[:3]), page(1001, passage[4]), *[page(at, *passage) for at in range(2, 50)]]
+    found = in_order(remove_common_blocks(frame(spark, texts)))
+    assert [row.text for row in found[:2]] == texts[:2]
+    assert [row.text for row in found[3:]] == [page(at) for at in range(3, 50)]
+
+
+def test_the_deleted_blocks_are_those_of_brute_force(spark):
+    dice, stock = random.Random(1), [letter * size for letter, size in zip("abcdefgh", (1, 2, 7, 9, 14, 29, 30, 45))]
+    pages = [dice.choices(stock, k=dice.randint(1, 12)) for _ in range(200)]
+    found, earlier = in_order(remove_common_blocks(frame(spark, [page(*lines) for lines in pages]))), set()
+    for row, lines in zip(found, pages, strict=True):
+        blocks = {range(a, b): tuple(lines[a:b]) for a, b in combinations(range(len(lines) + 1), 2)}
+        wanted = {at for places, block in blocks.items() if block in earlier for at in places}
+        assert row.removed_lines == sorted(range(len(lines)) if lines in pages[: row.doc_id] else wanted)
+        earlier.update(block for block in blocks.values() if len("".join(block)) >= 30)
+
+
 def test_a_compilation_of_thousands_of_documents_keeps_only_its_own_lines(spark):
     texts = [page(at, at + 10_000) for at in range(1, 8000)]
     compilation = page("Preface", *texts[:4000], "Interlude", *texts[4000:])
