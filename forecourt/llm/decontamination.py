@@ -1,13 +1,14 @@
 """Finding benchmark items in documents, word for word or with other numbers, names and units."""
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.arrays import as_lists, offsets_of, rabin_karp, ranges, window_starts
+from forecourt.llm.arrays import as_lists, offsets_of, owners, rabin_karp, ranges, window_starts
 from forecourt.llm.bit_filter import bit_filter
 from forecourt.llm.documents import KEY, key_columns, spare_name, with_findings
 from forecourt.llm.templates import LITERAL, NAME, NUMBER, Templater, Tokens
@@ -17,6 +18,8 @@ from forecourt.sources.scratch import materialize
 
 # Fewer tokens occur anywhere by chance, so such an item only matches a document that has no others.
 _SHORTEST_WINDOW = 5
+# A template with fewer words, such as "1, 2, 3 and 4", would match any table of figures or list of names.
+_FEWEST_LITERALS = 2
 _WINDOW = "hash long, is_template boolean, position long, kinds array<tinyint>, values array<long>, ties array<int>"
 
 
@@ -29,23 +32,61 @@ def _spans(tokens: Tokens, widths: Sequence[int], whole_below: int) -> Iterator[
     yield short, offsets_of(tokens.sizes)[short], tokens.sizes[short]
 
 
+def _literals(tokens: Tokens, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+    before = offsets_of(tokens.kinds == LITERAL)
+    return before[starts + sizes] - before[starts]
+
+
+def _item_spans(window: int, tokens: Tokens) -> Iterator[tuple[np.ndarray, ...]]:
+    """The spans by which items are recognised.
+
+    A window that is mostly slots says too little, so it is lengthened until it has the literals of half a
+    window. An item that has only such windows is also taken whole.
+    """
+    slot_heavy = np.ones(len(tokens.sizes), bool)
+    for rows, starts, sizes in _spans(tokens, [window], whole_below=window):
+        wordy = 2 * _literals(tokens, starts, sizes) >= sizes
+        slot_heavy[rows[wordy]] = False
+        yield rows[wordy], starts[wordy], sizes[wordy]
+
+    rows, places = owners(tokens.sizes), np.flatnonzero(tokens.kinds == LITERAL)
+    lasts = places[(window - 1) // 2 :]
+    starts = places[: len(lasts)]
+    longer = (lasts - starts >= window) & (rows[starts] == rows[lasts])
+    yield rows[starts[longer]], starts[longer], (lasts - starts + 1)[longer]
+
+    starts = offsets_of(tokens.sizes)[:-1]
+    whole = np.flatnonzero(slot_heavy & (_literals(tokens, starts, tokens.sizes) >= _FEWEST_LITERALS))
+    yield whole, starts[whole], tokens.sizes[whole]
+
+
+def _document_spans(window: int, widths: Sequence[int], tokens: Tokens) -> Iterator[tuple[np.ndarray, ...]]:
+    """The spans that may equal those of items, which have the given `widths`."""
+    yield from _spans(tokens, [width for width in widths if width <= window], _SHORTEST_WINDOW)
+    if longer := [width for width in widths if width > window]:
+        # Every longer span opens with a window that is mostly slots, and those are few in prose.
+        starts, rows = window_starts(tokens.sizes, window)
+        slot_heavy = 2 * _literals(tokens, starts, window) < window
+        starts, rows = starts[slot_heavy], rows[slot_heavy]
+        room = offsets_of(tokens.sizes)[rows + 1] - starts
+        for width in longer:
+            if len(fitting := np.flatnonzero(room >= width)):
+                yield rows[fitting], starts[fitting], np.full(len(fitting), width)
+
+
 def _windows(
     texts: DataFrame,
-    widths: Sequence[int],
-    whole_below: int,
+    spans: Callable[[Tokens], Iterator[tuple[np.ndarray, ...]]],
     wanted: Callable[[np.ndarray], np.ndarray] = lambda hashes: np.ones(len(hashes), bool),
 ) -> DataFrame:
     """The `wanted` windows of each `text`, word for word and as a template, beside its other columns."""
     templater, others = Templater(), texts.drop("text").schema
 
-    def described(tokens: Tokens, is_template: bool, owners: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        canonical, literals = tokens.canonical(), offsets_of(tokens.kinds == LITERAL)
-        for rows, starts, sizes in _spans(tokens, widths, whole_below):
+    def described(tokens: Tokens, is_template: bool, holders: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        canonical = tokens.canonical()
+        for rows, starts, sizes in spans(tokens):
             hashes = rabin_karp(canonical, starts, sizes).view(np.int64)
             chosen = np.flatnonzero(wanted(hashes))
-            # A window that is mostly slots would match any table of figures or list of names.
-            words = literals[starts[chosen] + sizes[chosen]] - literals[starts[chosen]]
-            chosen = chosen[2 * words >= sizes[chosen]]
             if len(chosen):
                 rows, starts, sizes = rows[chosen], starts[chosen], sizes[chosen]
                 inside = ranges(starts, sizes)
@@ -57,16 +98,16 @@ def _windows(
                     "values": as_lists(tokens.values[inside].view(np.int64), sizes),
                     "ties": as_lists(tokens.ties()[inside], sizes),
                 }
-                yield pa.record_batch(dict(zip(others.names, owners.take(rows).columns)) | window)
+                yield pa.record_batch(dict(zip(others.names, holders.take(rows).columns)) | window)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owners = batch.select(others.names)
+            holders = batch.select(others.names)
             for part in slices(batch["text"]):
                 verbatim, template = templater.read(decoded(part))
-                yield from described(verbatim, False, owners)
-                yield from described(template, True, owners)
-                owners = owners[len(part) :]
+                yield from described(verbatim, False, holders)
+                yield from described(template, True, holders)
+                holders = holders[len(part) :]
 
     return texts.mapInArrow(scan, f"{others.toDDL()}, {_WINDOW}")
 
@@ -79,7 +120,7 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """
     spellings = F.explode(F.array("text", F.lower("text"))).alias("text")
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), spellings)
-    windows = _windows(items, [window], whole_below=window).groupBy("hash", "is_template", "ties")
+    windows = _windows(items, partial(_item_spans, window)).groupBy("hash", "is_template", "ties")
     return materialize(windows.agg(F.min(F.struct("item_id", "position", "values")).alias("item")).drop("ties"))
 
 
@@ -97,7 +138,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     item_windows = _item_windows(benchmark, window)
     sizes = item_windows.select(F.size("item.values")).distinct().collect()
     widths = [width for (width,) in sizes if width >= _SHORTEST_WINDOW]
-    windows = _windows(docs.select(*key_columns(), "text"), widths, _SHORTEST_WINDOW, bit_filter(item_windows))
+    spans = partial(_document_spans, window, widths)
+    windows = _windows(docs.select(*key_columns(), "text"), spans, bit_filter(item_windows))
     hits = windows.join(item_windows, ["hash", "is_template"])
 
     # Windows at the same distance from their places in one item are parts of one occurrence of it.
@@ -127,6 +169,10 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, window: int = 10
     are filled consistently over the whole occurrence. A window that several items have is credited to the
     least id. A bit filter of bounded size keeps most windows out of the join, whatever the benchmark's size.
 
+    Where slots fill over half of a template's window, the window is lengthened until it holds `window` / 2
+    literal words, and an item made only of such windows also matches as one whole template. An item that is
+    mostly slots and has under two literal words, such as bare arithmetic, matches only word for word.
+
     Null and empty texts match nothing on either side, and long ones are read whole. An item with a null id
     contaminates but is not listed. Repeated rows and items change nothing, and each document is judged by
     its own text, whatever its id. An empty benchmark leaves all clean; no documents give no rows. Other

@@ -46,6 +46,30 @@ def test_copies_and_consistent_rewordings_are_caught(spark):
     assert found[3].n_verbatim_windows == 0 < found[3].n_template_windows
 
 
+def test_items_that_are_mostly_slots_are_caught_with_other_values(spark):
+    items = [
+        (1, "What is 15% of $240 plus 30% of $80?"),
+        (2, "What is 12 + 7 * 3 - 8 / 2 + 40 - 6 * 5 + 12?"),
+        (3, "Is 5 km over 3 miles?"),
+        (4, "Mix 2 kg, 3 kg or 4 kg with 5 l, 6 l or 7 l for 8 min, 9 min or 10 min at 11°, 12° or 13°."),
+        (5, "Anna, Boris, Carl, Dora and Egon"),
+    ]
+    cases = {
+        "What is 20% of $360 plus 45% of $90?": [1],
+        "What is 20% of $360 plus 45% of €90?": [],
+        "What is 20% of $360 minus 45% of $90?": [],
+        "What is 1 + 2 * 3 - 4 / 5 + 6 - 7 * 8 + 1?": [2],
+        "What is 1 + 2 * 3 - 4 / 5 + 6 - 7 * 8 + 9?": [],
+        "Is 9 feet over 2 yards?": [3],
+        "1 g or 2 g with 3 ml, 4 ml or 5 ml for 6 h, 7 h or 8 h.": [4],
+        "Fay, Gus, Hal, Ida and Jo": [],
+        items[4][1]: [5],
+    }
+    texts = [f"{prose(at, 30)} {text} {prose(-at, 30)}" for at, text in enumerate(cases)] + list(cases)
+    found = in_order(find_benchmark_leaks(frame(spark, texts), frame(spark, items, "item_id")))
+    assert [row.item_ids for row in found] == [*cases.values()] * 2
+
+
 def test_items_of_one_template_are_each_checked_by_their_own_slots(spark):
     items = [(1, ORIGINAL), (2, QUESTION.format("Anna", "5 km", "Boris", "20 minutes", "Boris", "he"))]
     docs = frame(spark, [QUESTION.format("Carl", "9 km", "Dora", "3 hours", "Dora", "she")])
