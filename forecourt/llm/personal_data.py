@@ -27,7 +27,7 @@ KINDS = [*SEED_KINDS, DISCOVERED]
 
 _MENTION = "struct<start: bigint, end: bigint, kind: string, instance: binary, patterns: array<bigint>>"
 # How much else that fills a pattern counts against it, compared with a harmless instance such as a date:
-# an instance of unknown form, which may well be personal, and each occurrence of an ordinary word.
+# an instance of unknown form, which may well be personal, and each ordinary word in a distinct text.
 _UNKNOWN_WEIGHT, _WORD_WEIGHT = 0.25, 0.05
 
 
@@ -56,8 +56,16 @@ def _mentions(docs: DataFrame) -> DataFrame:
     return materialize(possible.select(*key_columns(), mentions)).select(*KEY, F.inline("mentions"))
 
 
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each `text` once. Hashes tell which texts have copies, so that only those need merging."""
+    texts = docs.select(*key_columns(), "text").drop("rank")
+    copied = materialize(texts.groupBy("text_hash").count().where("count > 1").drop("count"))
+    copies = attach(texts, copied, ["text_hash"], "left_semi")
+    return attach(texts, copied, ["text_hash"], "left_anti").union(copies.distinct()).select("text")
+
+
 def _word_fillers(docs: DataFrame, uses: DataFrame) -> DataFrame:
-    """How often, in all documents, each pattern (`hash`) stands before `words` rather than `mentions`."""
+    """How often, in all distinct texts, each pattern (`hash`) stands before `words` rather than `mentions`."""
     may_be_pattern = bit_filter(uses)
 
     def likely_patterns(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -72,7 +80,7 @@ def _word_fillers(docs: DataFrame, uses: DataFrame) -> DataFrame:
             seen, times = np.unique(np.concatenate(list(likely_patterns(batch["text"]))), return_counts=True)
             yield pa.record_batch({"hash": seen, "times": times})
 
-    counted = docs.select("text").mapInArrow(count, "hash bigint, times bigint")
+    counted = _distinct_texts(docs).mapInArrow(count, "hash bigint, times bigint")
     occurring = uses.join(counted.groupBy("hash").agg(F.sum("times").alias("times")), "hash", "left")
     return materialize(occurring.selectExpr("hash AS pattern", "greatest(times - mentions, 0) AS words"))
 
@@ -94,7 +102,7 @@ def _discover(
 ) -> DataFrame:
     """The instances of unknown form that trusted patterns vouch for, with the confidence `earned`."""
     given = (F.col("kind") != HARMLESS).cast("double").alias("confidence")
-    filled = mentions.select("instance", given, F.explode("patterns").alias("pattern"))
+    filled = mentions.drop("rank").distinct().select("instance", given, F.explode("patterns").alias("pattern"))
     edges = materialize(filled.groupBy(filled.columns).count())
     uses = edges.groupBy(F.col("pattern").alias("hash"))
     uses = uses.agg(F.count("*").alias("instances"), F.sum("count").alias("mentions"))
@@ -125,9 +133,10 @@ def find_personal_data(
     trusted from `min_confidence` on, if `min_support` different personal instances fill it. What such
     patterns find within `iterations` passes is marked as an `identifier` wherever the corpus mentions it.
 
-    Null and empty texts have no spans. Long texts are read whole. An instance supports a pattern once, so
-    copies and repeated rows add no confidence; each gets its spans, whatever its id. An empty table gives no
-    rows. Other columns, null or not, pass through.
+    Null and empty texts have no spans. Long texts are read whole. An instance supports a pattern once, and
+    ordinary words count against it in one copy of each text, so copies and repeated rows neither raise nor
+    lower confidence; each gets its spans, whatever its id. An empty table gives no rows. Other columns, null
+    or not, pass through.
     """
     mentions = _mentions(docs)
     discovered = _discover(docs, mentions, iterations, min_confidence, min_support)

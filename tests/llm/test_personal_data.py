@@ -69,6 +69,16 @@ def test_contexts_of_seeds_reveal_new_identifiers_and_those_reveal_more(spark):
     assert discovered(found[-1:]) == ["BX-7001"]
 
 
+def test_large_groups_of_copies_change_neither_discoveries_nor_their_confidence(spark):
+    # Made-up addresses and a made-up handle.
+    texts = [f"Write to p{at}@example.com today." for at in range(40)] + ["Write to user_007 today.", "Write to us"]
+    alone = in_order(find_personal_data(frame(spark, texts), iterations=1))
+    copies = [texts[-1]] * 2000 + [texts[0]] * 500
+    crowded = in_order(find_personal_data(frame(spark, texts + copies), iterations=1))
+    assert discovered(crowded) == ["user_007"]
+    assert crowded[: len(texts)] == alone
+
+
 def test_neither_copies_nor_a_context_that_anything_fills_make_a_pattern_trusted(spark):
     texts = ["Ask for one@example.com now."] * 50 + ["Ask for ZX-9000 now."]
     texts += [f"Open since p{at}@example.com" for at in range(5)] + ["Open since QQ-1234"]
