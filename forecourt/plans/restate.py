@@ -18,6 +18,7 @@ from forecourt.models.long_table import LONG_TABLE
 from forecourt.plans.build import build, commit_long_table, require_lookup
 from forecourt.sources.dataset import Dataset, open_target
 from forecourt.sources.progress import ALL_STALE, STALE_DATES
+from forecourt.sources.scratch import freeing_shuffles
 from forecourt.sources.tables import COUNTRIES, UPDATES, Sources
 
 
@@ -28,7 +29,9 @@ def restate_dates(models: PriceModels, dataset: Dataset, days: Sequence[date]) -
     require_lookup(models)
     listed = [day.isoformat() for day in days]
     calendar = dataset.spark.sql("SELECT explode(split(?, ' ')::array<date>) AS date", [" ".join(listed)])
-    version = dataset.stage_upsert(LONG_TABLE, models.on_dates(is_among("date", days)).long_prices, calendar)
+    restated = models.on_dates(is_among("date", days)).long_prices
+    with freeing_shuffles(dataset.spark):
+        version = dataset.stage_upsert(LONG_TABLE, restated, calendar, rebalance=False)
     still_stale = sorted(set(dataset.progress.get(STALE_DATES, [])).difference(listed))
     commit_long_table(dataset, {LONG_TABLE: version}, {STALE_DATES: still_stale}, {day.year for day in days})
 
@@ -46,7 +49,8 @@ def incremental_long_prices(
     tables = ChainMap(dataset, sources)
     if LONG_TABLE not in dataset or dataset.progress.get(ALL_STALE):
         build(PriceModels(tables), dataset)
-    merge_updates(sources[UPDATES], sources, dataset)
+    with freeing_shuffles(spark):
+        merge_updates(sources[UPDATES], sources, dataset)
     stale = [date.fromisoformat(day) for day in dataset.progress[STALE_DATES]]
     restate_dates(PriceModels(tables), dataset, stale)
     return dataset[LONG_TABLE]

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.models.long_table import LONG_MODEL, LONG_TABLE
-from forecourt.operators.parallel import together
 from forecourt.plans.restate import backfill_long_prices, incremental_long_prices
 from forecourt.quality.declared import LONG_TESTS, count_failures
 from forecourt.sources.dataset import open_target
@@ -26,14 +25,12 @@ def check_long_table(spark: SparkSession, target: str) -> DataFrame:
 def check_stored_long_prices(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Store one long table as a backfill leaves it and one as an update does, and test their stored rows.
 
-    The two datasets lie in the folders `backfilled` and `updated` of the target.
+    The two datasets lie in the folders `backfilled` and `updated` of the target. They are built in turn,
+    so that the disks hold the working files of only one at a time.
     """
     path = open_target(spark, target).path
-    together(
-        spark,
-        lambda: backfill_long_prices(spark, source_dir, f"{path}/backfilled"),
-        lambda: incremental_long_prices(spark, source_dir, f"{path}/updated"),
-    )
+    backfill_long_prices(spark, source_dir, f"{path}/backfilled")
+    incremental_long_prices(spark, source_dir, f"{path}/updated")
     backfilled, updated = (
         check_long_table(spark, f"{path}/{state}").select(F.lit(state).alias("state"), "*")
         for state in ("backfilled", "updated")
