@@ -77,12 +77,12 @@ def smooth(series: DataFrame, half_life_days: int = 28) -> DataFrame:
     has faded to less than 2 ** -400, far below the precision of a double.
     """
     epoch_days = half_life_days * _HALF_LIVES_PER_EPOCH
-    along, price = along_series(), F.col("price").cast("double")
+    # All three windows go by series, epoch and date, so that one sort serves them.
+    along, price = Window.partitionBy(*SERIES).orderBy("epoch", "date"), F.col("price").cast("double")
     kept = F.pow(0.5, F.datediff("date", F.lag("date").over(along)) / half_life_days)
     scale = F.pow(2.0, F.pmod(F.unix_date("date"), epoch_days) / half_life_days)
-    terms = series.withColumns(
+    terms = series.withColumn("epoch", F.floor(F.unix_date("date") / epoch_days)).withColumns(
         {
-            "epoch": F.floor(F.unix_date("date") / epoch_days),
             "term": (1 - F.zeroifnull(kept)) * price * scale,
             "lowest": F.min(price).over(along),
             "highest": F.max(price).over(along),

@@ -11,7 +11,7 @@ from forecourt.functions.dates import week_of
 from forecourt.models.eras import COUNTRY_DATE, side_prices
 from forecourt.models.reshape import melt_products, per_product
 from forecourt.models.staging import both_sides
-from forecourt.operators.parallel import partitioned
+from forecourt.operators.parallel import partitioned, task_count
 from forecourt.products import PRICE_COLUMNS, PRODUCT_KEYS
 
 SERIES = ["country_code", "product"]
@@ -23,12 +23,12 @@ def highest(rows: DataFrame, columns: list[str]) -> DataFrame:
     return rows.where("date IS NOT NULL").groupBy(*COUNTRY_DATE).agg(*maxima)
 
 
-def by_country(daily: DataFrame) -> DataFrame:
+def by_country(daily: DataFrame, tasks: int = 1) -> DataFrame:
     """Line each country's rows up while they are still wide, and number their `day`.
 
     Work per series then needs no further shuffle, and finds the melted rows nearly sorted.
     """
-    lined_up = partitioned(daily, "country_code").sortWithinPartitions("country_code", "date")
+    lined_up = partitioned(daily, "country_code", at_least=tasks).sortWithinPartitions("country_code", "date")
     return lined_up.withColumn("day", F.unix_date("date"))
 
 
@@ -54,7 +54,7 @@ def prices(staged: DataFrame) -> DataFrame:
 
 def price_series(staged: DataFrame) -> DataFrame:
     """`prices` with the `day` number of each date, ready for `along_series`."""
-    return melt_products(by_country(highest(staged, PRODUCT_KEYS)), [*COUNTRY_DATE, "day"])
+    return melt_products(by_country(highest(staged, PRODUCT_KEYS), task_count(staged)), [*COUNTRY_DATE, "day"])
 
 
 def gross_and_net(with_taxes: DataFrame, wo_taxes: DataFrame) -> DataFrame:
@@ -69,7 +69,8 @@ def gross_and_net(with_taxes: DataFrame, wo_taxes: DataFrame) -> DataFrame:
 def gross_and_net_series(with_taxes: DataFrame, wo_taxes: DataFrame) -> DataFrame:
     """Like `price_series` for both tables side by side: `gross` and `net`, one of which is set."""
     sides = per_product(gross="{}_with_taxes", net="{}_wo_taxes")
-    melted = by_country(gross_and_net(with_taxes, wo_taxes)).select(*COUNTRY_DATE, "day", sides)
+    tasks = task_count(both_sides(with_taxes, wo_taxes))
+    melted = by_country(gross_and_net(with_taxes, wo_taxes), tasks).select(*COUNTRY_DATE, "day", sides)
     return melted.where("gross IS NOT NULL OR net IS NOT NULL")
 
 

@@ -24,15 +24,16 @@ def task_count(rows: DataFrame) -> int:
     return max(1, min(ceil(full_tasks / cores) * cores, ceil(full_tasks / _LEAST_SHARE)))
 
 
-def partitioned(rows: DataFrame, *keys: str) -> DataFrame:
+def partitioned(rows: DataFrame, *keys: str, at_least: int = 1) -> DataFrame:
     """Hash-partition rows that are small in bytes but costly to work on.
 
     Adaptive execution merges partitions by their bytes, so it may only if they outnumber the cores.
+    `at_least` is the number of tasks that the rows need, from `task_count`.
     """
     tasks = shuffle_partitions(rows.sparkSession)
-    if tasks > rows.sparkSession.sparkContext.defaultParallelism:
+    if tasks > rows.sparkSession.sparkContext.defaultParallelism >= at_least:
         return rows.repartition(*keys)
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(max(tasks, at_least), *keys)
 
 
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

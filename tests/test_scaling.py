@@ -3,9 +3,10 @@
 import pyarrow.parquet as pq
 import pytest
 
+from forecourt.analytics.trends import smoothed_price_trend
 from forecourt.plans.build import build_long_prices
 from forecourt.plans.restate import incremental_long_prices
-from tests.building import country, recent, update, week
+from tests.building import country, recent, rows_of, update, week
 
 CODES, WEEKS, TASK_ROWS = [f"C{number}" for number in range(400)], 5, 40
 RAW_ROWS = len(CODES) * WEEKS
@@ -48,3 +49,15 @@ def test_restated_long_rows_are_written_without_a_shuffle(spark, many_countries,
     assert incremental_long_prices(spark, many_countries).where("price = 9").count() == 1
     _, restated = [plan for plan in written_plans if "product_name" in plan]
     assert "Exchange" not in restated.partition("product_name")[0]
+
+
+def rows_per_task(rows):
+    return rows_of(rows.selectExpr("spark_partition_id() AS task"))
+
+
+def test_series_are_smoothed_after_one_sort_in_tasks_of_bounded_size(spark, many_countries):
+    smoothed = smoothed_price_trend(spark, many_countries)
+    assert sum("Sort [" in line and "product" in line for line in plan_of(smoothed).splitlines()) == 1
+    per_task = rows_per_task(smoothed)
+    assert per_task.total() == RAW_ROWS
+    assert max(per_task.values()) <= 3 * TASK_ROWS
