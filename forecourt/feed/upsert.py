@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from forecourt.feed.updates import HAS_KEY, UPDATE_COLUMNS, UPDATE_KEY, UPDATE_ORDER, winners
 from forecourt.models.eras import COUNTRY_DATE
 from forecourt.models.staging import both_sides
-from forecourt.operators.parallel import together
+from forecourt.operators.groups import has_hot_group
+from forecourt.operators.parallel import task_count, together
 from forecourt.products import RECENT_NUMBERS
 from forecourt.sources.dataset import BY_DATE, Dataset, Version, open_target
 from forecourt.sources.progress import STALE_DATES
@@ -40,8 +41,14 @@ def _stage_side(taxes: bool, deciding: DataFrame, initial: Tables, dataset: Data
     submitted, keys = own.where("NOT withdrawn").select(*_ROW, "update_id"), own.select(COUNTRY_DATE)
     if name in dataset:
         return dataset.stage_upsert(name, submitted, keys)
-    untouched = initial[name].select(*_ROW).join(keys, COUNTRY_DATE, "left_anti")
-    return dataset.stage(name, untouched.unionByName(submitted, allowMissingColumns=True), BY_DATE)
+    # The shuffle of the join also cuts the table into pieces that can be sorted by date in memory;
+    # an anti join would make a second one. With a hot key it is left to Spark, which can split that key.
+    rows = initial[name].select(*_ROW)
+    dealt = rows if has_hot_group(rows, COUNTRY_DATE) else rows.repartition(task_count(rows), *COUNTRY_DATE)
+    touched = keys.withColumn("touched", F.lit(True)).hint("shuffle_hash")
+    untouched = dealt.join(touched, COUNTRY_DATE, "left").where("touched IS NULL").drop("touched")
+    merged = untouched.unionByName(submitted, allowMissingColumns=True)
+    return dataset.stage(name, merged, BY_DATE, [F.col("date")])
 
 
 def stage_keyless(updates: DataFrame, dataset: Dataset) -> Version:

@@ -29,7 +29,7 @@ def restate_dates(models: PriceModels, dataset: Dataset, days: Sequence[date]) -
     require_lookup(models)
     listed = [day.isoformat() for day in days]
     calendar = dataset.spark.sql("SELECT explode(split(?, ' ')::array<date>) AS date", [" ".join(listed)])
-    restated = models.on_dates(is_among("date", days)).long_prices
+    restated = models.with_counted_lookup().on_dates(is_among("date", days)).long_prices
     with freeing_shuffles(dataset.spark):
         version = dataset.stage_upsert(LONG_TABLE, restated, calendar, rebalance=False)
     still_stale = sorted(set(dataset.progress.get(STALE_DATES, [])).difference(listed))

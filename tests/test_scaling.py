@@ -4,6 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from forecourt.analytics.trends import smoothed_price_trend
+from forecourt.feed.upsert import upsert_price_updates
+from forecourt.models.graph import harmonize_prices
 from forecourt.plans.build import build_long_prices
 from forecourt.plans.restate import incremental_long_prices
 from tests.building import country, recent, rows_of, update, week
@@ -61,3 +63,20 @@ def test_series_are_smoothed_after_one_sort_in_tasks_of_bounded_size(spark, many
     per_task = rows_per_task(smoothed)
     assert per_task.total() == RAW_ROWS
     assert max(per_task.values()) <= 3 * TASK_ROWS
+
+
+def test_the_first_merge_shuffles_each_raw_table_and_its_keys_once(spark, many_countries, written_plans):
+    assert upsert_price_updates(spark, many_countries).count() == 2 * RAW_ROWS
+    merges = [plan for plan in written_plans if "Join" in plan]
+    assert [(plan.count("Exchange hash"), "REBALANCE" in plan) for plan in merges] == [(2, False)] * 2
+
+
+def test_the_facts_of_each_week_are_gathered_once(spark, setting, many_countries):
+    setting("spark.sql.adaptive.enabled", False)
+    assert plan_of(harmonize_prices(spark, many_countries)).count("partial_count(1)") == 1
+
+
+def test_no_join_of_an_update_sorts_the_prices(spark, setting, many_countries, written_plans):
+    setting("spark.sql.autoBroadcastJoinThreshold", 1)
+    incremental_long_prices(spark, many_countries)
+    assert not any("SortMergeJoin" in plan for plan in written_plans)
