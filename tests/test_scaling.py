@@ -1,5 +1,7 @@
 """More rows make more tasks rather than larger ones, and no job moves its rows more often than it must."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -7,6 +9,7 @@ from forecourt.analytics.trends import smoothed_price_trend
 from forecourt.feed.upsert import upsert_price_updates
 from forecourt.models.graph import harmonize_prices
 from forecourt.plans.build import build_long_prices
+from forecourt.plans.publish import CSV_EXPORT, export_yearly_csv
 from forecourt.plans.restate import incremental_long_prices
 from tests.building import country, recent, rows_of, update, week
 
@@ -80,3 +83,10 @@ def test_no_join_of_an_update_sorts_the_prices(spark, setting, many_countries, w
     setting("spark.sql.autoBroadcastJoinThreshold", 1)
     incremental_long_prices(spark, many_countries)
     assert not any("SortMergeJoin" in plan for plan in written_plans)
+
+
+def test_the_export_is_sorted_in_ranges_of_bounded_size(spark, many_countries, target):
+    export_yearly_csv(spark, many_countries, target)
+    sizes = [len(path.read_text().splitlines()) - 1 for path in Path(target, CSV_EXPORT).rglob("*.csv")]
+    assert sum(sizes) == 2 * RAW_ROWS
+    assert max(sizes) <= 2 * TASK_ROWS
