@@ -8,9 +8,12 @@ import pytest
 from forecourt.analytics.trends import smoothed_price_trend
 from forecourt.feed.upsert import upsert_price_updates
 from forecourt.models.graph import harmonize_prices
-from forecourt.plans.build import build_long_prices
+from forecourt.plans.build import LONG_TABLE, build_long_prices
+from forecourt.plans.catalog import set_up_catalog
 from forecourt.plans.publish import CSV_EXPORT, export_yearly_csv
 from forecourt.plans.restate import incremental_long_prices
+from forecourt.sources.dataset import Dataset
+from forecourt.sources.tables import Sources
 from tests.building import country, recent, rows_of, update, week
 
 CODES, WEEKS, TASK_ROWS = [f"C{number}" for number in range(400)], 5, 40
@@ -90,3 +93,10 @@ def test_the_export_is_sorted_in_ranges_of_bounded_size(spark, many_countries, t
     sizes = [len(path.read_text().splitlines()) - 1 for path in Path(target, CSV_EXPORT).rglob("*.csv")]
     assert sum(sizes) == 2 * RAW_ROWS
     assert max(sizes) <= 2 * TASK_ROWS
+
+
+def test_the_plain_copy_of_the_long_table_is_made_file_by_file(spark, many_countries, target):
+    set_up_catalog(Sources(spark, many_countries), Dataset(spark, target))
+    sizes = [pq.read_metadata(path).num_rows for path in Path(target, LONG_TABLE).rglob("*.parquet")]
+    assert sum(sizes) == 2 * RAW_ROWS
+    assert max(sizes) <= 2 * TASK_ROWS
