@@ -18,7 +18,7 @@ from forecourt.models.long_table import LONG_TABLE
 from forecourt.plans.build import build, commit_long_table, require_lookup
 from forecourt.sources.dataset import Dataset, open_target
 from forecourt.sources.progress import ALL_STALE, STALE_DATES
-from forecourt.sources.scratch import freeing_shuffles
+from forecourt.sources.scratch import freeing_shuffles, materialize
 from forecourt.sources.tables import COUNTRIES, UPDATES, Sources
 
 
@@ -74,7 +74,8 @@ def backfill_long_prices(
     tables = ChainMap(dataset, sources)
     if LONG_TABLE not in dataset:
         build(PriceModels(tables), dataset)
-    lookup = corrected_lookup(tables[COUNTRIES], sources["country_file_lines"])
+    # Stored, the lookup is parsed once for all its uses, and Spark plans its joins from the true size.
+    lookup = materialize(corrected_lookup(tables[COUNTRIES], sources["country_file_lines"]))
     days = [first + timedelta(offset) for offset in range((last - first).days + 1)]
     restate_dates(PriceModels(tables.new_child({COUNTRIES: lookup})), dataset, days)
     return dataset[LONG_TABLE]

@@ -11,7 +11,7 @@ from forecourt.models.graph import harmonize_prices
 from forecourt.plans.build import LONG_TABLE, build_long_prices
 from forecourt.plans.catalog import set_up_catalog
 from forecourt.plans.publish import CSV_EXPORT, export_yearly_csv
-from forecourt.plans.restate import incremental_long_prices
+from forecourt.plans.restate import backfill_long_prices, incremental_long_prices
 from forecourt.sources.dataset import Dataset
 from forecourt.sources.tables import Sources
 from tests.building import country, recent, rows_of, update, week
@@ -100,3 +100,9 @@ def test_the_plain_copy_of_the_long_table_is_made_file_by_file(spark, many_count
     sizes = [pq.read_metadata(path).num_rows for path in Path(target, LONG_TABLE).rglob("*.parquet")]
     assert sum(sizes) == 2 * RAW_ROWS
     assert max(sizes) <= 2 * TASK_ROWS
+
+
+def test_a_backfill_parses_the_lookup_files_once_and_apart_from_the_prices(spark, many_countries, written_plans):
+    assert backfill_long_prices(spark, many_countries, first=week(0), last=week(1)).count() == 2 * RAW_ROWS
+    (parsing,) = [plan for plan in written_plans if "line_no" in plan]
+    assert "diesel" not in parsing
