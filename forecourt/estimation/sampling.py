@@ -1,30 +1,45 @@
 """Repeatable samples of the long table, for checking by hand against the publications."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.models.graph import PriceModels
 from forecourt.models.long_table import LONG_COLUMNS
 from forecourt.operators.groups import attach, first_rows
+from forecourt.sources.dataset import PARQUET_CODEC
 from forecourt.sources.scratch import materialize
 
 _STRATUM = ["country_code", "year"]
 
 
+def _strata(rows: DataFrame, lot: Column, size: int) -> DataFrame:
+    """Each stratum's size, and a `last_lot` that none of its `size` lowest lots exceeds.
+
+    The lots are dealt into `size` piles. The lowest of each pile are that many different lots, so their highest
+    is such a bound. A stratum with an empty pile gets no bound.
+    """
+    piles = rows.groupBy(*_STRATUM, F.pmod(lot, F.lit(max(size, 1))))
+    return (
+        piles.agg(F.count("*").alias("pile_rows"), F.min(lot).alias("lowest"))
+        .groupBy(*_STRATUM)
+        .agg(F.sum("pile_rows").alias("stratum_rows"), F.when(F.count("*") >= size, F.max("lowest")).alias("last_lot"))
+    )
+
+
 def sample_strata(long_prices: DataFrame, size: int = 5, seed: int = 0) -> DataFrame:
     """`size` rows of each country and year, or all it has, with its size in `stratum_rows`.
 
     Each row's lot is a hash of its contents and the lowest lots are drawn. All rows are thus equally
-    likely, and neither row order nor a retried task changes the draw.
+    likely, and neither row order nor a retried task changes the draw. Only the few rows that can be
+    among the lowest are sorted.
     """
-    rows = materialize(long_prices).withColumns(
-        {"year": F.year("date"), "lot": F.xxhash64(F.lit(seed), *LONG_COLUMNS)}
-    )
-    drawn = first_rows(rows, _STRATUM, ["lot", *LONG_COLUMNS], size)
-    sizes = rows.groupBy(*_STRATUM).agg(F.count("*").alias("stratum_rows"))
-    return attach(drawn, sizes, _STRATUM).select(*LONG_COLUMNS, "stratum_rows")
+    stored = materialize(long_prices, free_shuffles=True, compression=PARQUET_CODEC)
+    rows, lot = stored.withColumn("year", F.year("date")), F.xxhash64(F.lit(seed), *LONG_COLUMNS)
+    sized = attach(rows, _strata(rows, lot, size).hint("shuffle_hash"), _STRATUM).withColumn("lot", lot)
+    candidates = sized.where("(lot > last_lot) IS NOT TRUE")
+    return first_rows(candidates, _STRATUM, ["lot", *LONG_COLUMNS], size).select(*LONG_COLUMNS, "stratum_rows")
 
 
 def audit_sample(spark: SparkSession, source_dir: str, size: int = 5, seed: int = 0) -> DataFrame:
     """Draw a repeatable random sample of long-table rows per country and year."""
-    return sample_strata(PriceModels.of(spark, source_dir).long_prices, size, seed)
+    return sample_strata(PriceModels.of(spark, source_dir).with_counted_lookup().long_prices, size, seed)

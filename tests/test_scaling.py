@@ -4,10 +4,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt.analytics.trends import smoothed_price_trend
+from forecourt.estimation import sampling
 from forecourt.feed.upsert import upsert_price_updates
 from forecourt.models.graph import harmonize_prices
+from forecourt.models.long_table import LONG_COLUMNS
+from forecourt.operators.groups import first_rows
 from forecourt.plans.build import LONG_TABLE, build_long_prices
 from forecourt.plans.catalog import set_up_catalog
 from forecourt.plans.publish import CSV_EXPORT, export_yearly_csv
@@ -106,3 +110,16 @@ def test_a_backfill_parses_the_lookup_files_once_and_apart_from_the_prices(spark
     assert backfill_long_prices(spark, many_countries, first=week(0), last=week(1)).count() == 2 * RAW_ROWS
     (parsing,) = [plan for plan in written_plans if "line_no" in plan]
     assert "diesel" not in parsing
+
+
+@pytest.mark.parametrize("size", [1, 5])
+def test_a_sample_sorts_few_rows_and_still_draws_the_lowest_lots(spark, sources, monkeypatch, size):
+    prices = {"AA": 2000, "BB": 3, "CC": 1, "unlisted": 500}
+    rows = [recent(week(0), code, diesel=str(price)) for code, count in prices.items() for price in range(count)]
+    listed = list(map(country, ["AA", "BB", "CC"]))
+    folder = sources(raw_prices_2005_with_taxes=rows, raw_prices_2005_wo_taxes=rows, country_codes=listed)
+    long_prices, ranked = harmonize_prices(spark, folder), []
+    monkeypatch.setattr(sampling, "first_rows", lambda *given: ranked.append(given[0]) or first_rows(*given))
+    lowest = first_rows(long_prices, ["country_code"], [F.xxhash64(F.lit(0), *LONG_COLUMNS)], size)
+    assert rows_of(sampling.sample_strata(long_prices, size), *LONG_COLUMNS) == rows_of(lowest, *LONG_COLUMNS)
+    assert ranked[0].count() < 100
