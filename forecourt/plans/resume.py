@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from forecourt.models.graph import PriceModels
 from forecourt.models.long_table import LONG_TABLE
 from forecourt.plans.build import commit_long_table, freshness, require_lookup, stage_long_table
-from forecourt.sources.dataset import BY_DATE, Dataset, open_target
+from forecourt.sources.dataset import Dataset, open_target
 from forecourt.sources.progress import BUILT_AS
+from forecourt.sources.scratch import freeing_shuffles
 from forecourt.sources.tables import MODEL_SOURCES
 
 _UNDER_WAY, _PREPARED, _PIECES = "build_under_way", "build_prepared", "build_pieces"
@@ -63,13 +64,15 @@ def build_in_pieces(
     state = dataset.progress.get(_UNDER_WAY)
     if not state or state["id"] != build_id:
         require_lookup(models)
-        sides = dataset.stage(_PREPARED, models.labelled_sides, BY_DATE)
+        with freeing_shuffles(dataset.spark):
+            sides = dataset.stage(_PREPARED, models.with_counted_lookup().labelled_sides)
         state = {"id": build_id, "ranges": _date_ranges(dataset.read(sides), pieces), "done": 0}
         dataset.commit({_PREPARED: sides, _PIECES: None}, {_UNDER_WAY: state})
 
     pending = list(enumerate(state["ranges"], 1))[state["done"] :]
     for number, (first, last) in pending:
-        written = stage_long_table(dataset[_PREPARED].where(F.col("date").between(first, last)), dataset)
+        with freeing_shuffles(dataset.spark):
+            written = stage_long_table(dataset[_PREPARED].where(F.col("date").between(first, last)), dataset)
         if before_commit:
             before_commit(number, len(state["ranges"]))
         so_far = written.added_to(dataset.versions.get(_PIECES))

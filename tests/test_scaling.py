@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from forecourt.analytics.trends import smoothed_price_trend
 from forecourt.estimation import sampling
 from forecourt.feed.upsert import upsert_price_updates
-from forecourt.models.graph import harmonize_prices
+from forecourt.models.graph import PriceModels, harmonize_prices
 from forecourt.models.long_table import LONG_COLUMNS
 from forecourt.operators.groups import first_rows
 from forecourt.plans.build import LONG_TABLE, build_long_prices
 from forecourt.plans.catalog import set_up_catalog
 from forecourt.plans.publish import CSV_EXPORT, export_yearly_csv
 from forecourt.plans.restate import backfill_long_prices, incremental_long_prices
+from forecourt.plans.resume import build_in_pieces
 from forecourt.sources.dataset import Dataset
 from forecourt.sources.tables import Sources
 from tests.building import country, recent, rows_of, update, week
@@ -123,3 +124,9 @@ def test_a_sample_sorts_few_rows_and_still_draws_the_lowest_lots(spark, sources,
     lowest = first_rows(long_prices, ["country_code"], [F.xxhash64(F.lit(0), *LONG_COLUMNS)], size)
     assert rows_of(sampling.sample_strata(long_prices, size), *LONG_COLUMNS) == rows_of(lowest, *LONG_COLUMNS)
     assert ranked[0].count() < 100
+
+
+def test_a_build_in_pieces_orders_its_rows_only_in_the_pieces(spark, many_countries, target, written_plans):
+    assert build_in_pieces(PriceModels.of(spark, many_countries), Dataset(spark, target), "first") == [1, 2, 3]
+    assert ["Sort [" in plan for plan in written_plans] == [False, True, True, True]
+    assert Dataset(spark, target)[LONG_TABLE].count() == 2 * RAW_ROWS
