@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forecourt.operators.groups import attach
+from forecourt.operators.parallel import partitioned
 from forecourt.session import shuffle_partitions
 from forecourt.sources.scratch import materialize
 
@@ -74,9 +75,12 @@ def following(value: Column) -> Fold:
 
 
 def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, hot: bool, **folds: Fold
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, hot: bool, tasks: int = 1, **folds: Fold
 ) -> DataFrame:
-    """Add one column per named fold. `order` must tell the rows of a group apart."""
+    """Add one column per named fold. `order` must tell the rows of a group apart.
+
+    If there is a hot group, the slices are shared by at least so many `tasks`.
+    """
     inputs = {name: f"_input_{name}" for name in folds}
     fed = rows.withColumns({inputs[name]: fold.value for name, fold in folds.items()})
 
@@ -88,7 +92,7 @@ def scan(
         return fed.withColumns(within).select(*rows.columns, *folds)
 
     # Range boundaries come from a sample, so the slices are written down before they are used twice.
-    slices = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    slices = _SLICES_PER_TASK * max(tasks, shuffle_partitions(rows.sparkSession))
     ranged = fed.repartitionByRange(slices, *keys, *order)
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     slice_keys = [*keys, "_slice"]
@@ -102,4 +106,5 @@ def scan(
     carried = F.broadcast(summaries.withColumns(across).where("_pieces > 1").select(*slice_keys, *folds))
     within = windowed(Window.partitionBy(*slice_keys).orderBy(*order))
     merged = [fold.merge(within[name], F.col(name)).alias(name) for name, fold in folds.items()]
-    return attach(sliced, carried, slice_keys).select(*rows.columns, *merged)
+    dealt = partitioned(sliced, *slice_keys, at_least=tasks) if tasks > 1 else sliced
+    return attach(dealt, carried, slice_keys).select(*rows.columns, *merged)

@@ -12,6 +12,7 @@ from forecourt.functions.expressions import once, text_sql, texts_sql
 from forecourt.functions.text import SHEET_MISSING_MARKS, present_sql
 from forecourt.operators.groups import has_hot_group
 from forecourt.operators.ordered import following, previous, scan, sum_before
+from forecourt.operators.parallel import partitioned, task_count
 from forecourt.sheets.grid import IS_BLOCK_SHEET, SHEET
 from forecourt.sheets.headers import FIELDS, Alias, read_aliases
 from forecourt.sheets.tables import TABLE_COLUMNS, read_tables
@@ -69,18 +70,20 @@ def classify_rows(grid: DataFrame, aliases: list[Alias]) -> DataFrame:
 
 def find_tables(grid: DataFrame, aliases: list[Alias]) -> DataFrame:
     """One row per table that has data: its label, its rows, its `headers` and its `units`."""
-    hot = has_hot_group(grid, SHEET)
+    hot, tasks = has_hot_group(grid, SHEET), task_count(grid)
+    classified = classify_rows(grid, aliases)
     like_header, is_data = F.col("like_header"), F.col("kind") == "data"
     placed = scan(
-        classify_rows(grid, aliases),
+        classified if hot else partitioned(classified, *SHEET, at_least=tasks),
         SHEET,
         ["row_idx"],
         hot=hot,
+        tasks=tasks,
         under_header=previous(like_header),
         over_header=following(F.when(like_header | is_data, like_header)),
     )
     is_header = like_header & ~F.col("under_header").eqNullSafe(True)
-    rows = scan(placed, SHEET, ["row_idx"], hot=hot, tables_before=sum_before(is_header))
+    rows = scan(placed, SHEET, ["row_idx"], hot=hot, tasks=tasks, tables_before=sum_before(is_header))
 
     introduces = F.isnotnull("caption") & F.col("over_header").eqNullSafe(True)
     label = F.struct(F.length("caption"), -F.col("row_idx"), "caption")

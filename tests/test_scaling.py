@@ -17,9 +17,11 @@ from forecourt.plans.catalog import set_up_catalog
 from forecourt.plans.publish import CSV_EXPORT, export_yearly_csv
 from forecourt.plans.restate import backfill_long_prices, incremental_long_prices
 from forecourt.plans.resume import build_in_pieces
+from forecourt.sheets import inference
 from forecourt.sources.dataset import Dataset
 from forecourt.sources.tables import Sources
 from tests.building import country, recent, rows_of, update, week
+from tests.workbooks import ALIASES
 
 CODES, WEEKS, TASK_ROWS = [f"C{number}" for number in range(400)], 5, 40
 RAW_ROWS = len(CODES) * WEEKS
@@ -130,3 +132,20 @@ def test_a_build_in_pieces_orders_its_rows_only_in_the_pieces(spark, many_countr
     assert build_in_pieces(PriceModels.of(spark, many_countries), Dataset(spark, target), "first") == [1, 2, 3]
     assert ["Sort [" in plan for plan in written_plans] == [False, True, True, True]
     assert Dataset(spark, target)[LONG_TABLE].count() == 2 * RAW_ROWS
+
+
+@pytest.mark.parametrize("max_group_rows", [1, 1000])
+def test_sheets_are_scanned_for_tables_in_tasks_of_bounded_size(spark, setting, sources, monkeypatch, max_group_rows):
+    setting("spark.forecourt.taskRows", TASK_ROWS)
+    setting("spark.forecourt.maxGroupRows", max_group_rows)
+    sheet = [["Date", "Diesel", "Petrol"], *[[str(week(number)), "1.5", "2.5"] for number in range(3)]]
+    rows = [
+        {"workbook_id": book, "sheet": "Prices", "row_idx": at, "cells": cells}
+        for book in range(300)
+        for at, cells in enumerate(sheet)
+    ]
+    scan, scanned = inference.scan, []
+    monkeypatch.setattr(inference, "scan", lambda *given, **named: scanned.append(scan(*given, **named)) or scanned[-1])
+    layout = inference.infer_sheet_layout(spark, sources(sheet_rows=rows, header_aliases=ALIASES))
+    assert rows_of(layout, "header", "data_rows") == {(header, 3): 300 for header in sheet[0]}
+    assert max(scanned[-1].rdd.glom().map(len).collect()) <= 3 * TASK_ROWS
