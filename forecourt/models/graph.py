@@ -20,6 +20,7 @@ from forecourt.models import eras, long_table, sides
 from forecourt.models.country_prices import grid_from_sides
 from forecourt.models.staging import both_sides, raw_keys, stage_archive, stage_recent
 from forecourt.operators.groups import as_lookup, has_hot_group
+from forecourt.operators.parallel import task_count
 from forecourt.sources.tables import ARCHIVE, COUNTRIES, RAW_TABLES, WITH_TAXES, WO_TAXES, Sources, Tables
 
 
@@ -106,7 +107,14 @@ class PriceModels:
 
     @cached_property
     def country_prices(self) -> DataFrame:
-        return grid_from_sides(self.dated_sides, self.countries)
+        """The price grid. The raw keys are counted at once, to give each task a bounded share of the weeks.
+
+        A week that is too large for one task has to be reduced before its shuffle, so then they are left to Spark.
+        """
+        weeks = self.dated_sides
+        if not self.has_hot_key(*eras.COUNTRY_DATE):
+            weeks = weeks.repartition(task_count(raw_keys(self.tables)), *eras.COUNTRY_DATE)
+        return grid_from_sides(weeks, as_lookup(self.countries))
 
     def has_hot_key(self, *key: str) -> bool:
         """Whether too many dated raw rows for one task agree in `date`, `country_code` or both."""

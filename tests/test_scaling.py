@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from forecourt.analytics.trends import smoothed_price_trend
 from forecourt.estimation import sampling
 from forecourt.feed.upsert import upsert_price_updates
-from forecourt.models.graph import PriceModels, harmonize_prices
+from forecourt.models.graph import PriceModels, harmonize_prices, long_to_wide_prices
 from forecourt.models.long_table import LONG_COLUMNS
 from forecourt.operators.groups import first_rows
 from forecourt.plans.build import LONG_TABLE, build_long_prices
@@ -149,3 +149,12 @@ def test_sheets_are_scanned_for_tables_in_tasks_of_bounded_size(spark, setting,
     layout = inference.infer_sheet_layout(spark, sources(sheet_rows=rows, header_aliases=ALIASES))
     assert rows_of(layout, "header", "data_rows") == {(header, 3): 300 for header in sheet[0]}
     assert max(scanned[-1].rdd.glom().map(len).collect()) <= 3 * TASK_ROWS
+
+
+def test_the_grid_is_gathered_in_tasks_of_bounded_size(spark, setting, many_countries):
+    grid = long_to_wide_prices(spark, many_countries)
+    per_task = rows_per_task(grid)
+    assert per_task.total() == RAW_ROWS
+    assert max(per_task.values()) <= 2 * TASK_ROWS
+    setting("spark.forecourt.maxGroupRows", 0)
+    assert rows_of(long_to_wide_prices(spark, many_countries)) == rows_of(grid)
