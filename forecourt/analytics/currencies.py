@@ -12,7 +12,9 @@ from forecourt.models.reshape import product_at
 from forecourt.models.series import by_date
 from forecourt.models.sides import has_price, melt_sides
 from forecourt.operators.groups import attach, has_hot_group, with_group_facts
+from forecourt.operators.parallel import partitioned, task_count
 from forecourt.operators.ranks import MEDIAN, quantile, tally
+from forecourt.sources.scratch import materialize
 
 
 def currency_rates(staged: DataFrame, countries: DataFrame) -> DataFrame:
@@ -39,7 +41,7 @@ def currency_rates(staged: DataFrame, countries: DataFrame) -> DataFrame:
 
 def in_national_currency(labelled_sides: DataFrame, max_age_days: int = 28) -> DataFrame:
     """Each price of a listed country divided by its rate, or by the latest one in the same currency."""
-    listed = labelled_sides.where("country_code IS NOT NULL")
+    listed = materialize(labelled_sides.where("country_code IS NOT NULL"), free_shuffles=True)
     own = F.when(
         F.col("euro_exch_rate") > 0,
         F.struct(F.col("euro_exch_rate").alias("rate_used"), F.col("date").alias("rate_date")),
@@ -52,11 +54,14 @@ def in_national_currency(labelled_sides: DataFrame, max_age_days: int = 28) -> D
     )
     latest_known = F.last(own, ignorenulls=True).over(Window.partitionBy(*money).orderBy("date"))
     borrowed = (
-        days.select(*money, "date", "needed", latest_known.alias("borrowed"))
+        partitioned(days, *money, at_least=task_count(listed))
+        .select(*money, "date", "needed", latest_known.alias("borrowed"))
         .where(F.col("needed") & (F.datediff("date", "borrowed.rate_date") <= max_age_days))
         .drop("needed")
     )
-    rated = attach(listed, borrowed, [*money, "date"]).withColumn("rate", F.coalesce(own, "borrowed"))
+    # Only the few sides without a rate of their own are shuffled to meet a borrowed one.
+    lacking = attach(listed.where(own.isNull()), borrowed, [*money, "date"]).withColumnRenamed("borrowed", "rate")
+    rated = listed.where(own.isNotNull()).withColumn("rate", own).unionByName(lacking)
     return melt_sides(rated, [*money, "date", "taxes", "rate"]).select(
         *COUNTRY_DATE,
         product_at("name").alias("product_name"),
@@ -76,4 +81,4 @@ def weekly_currency_rates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def national_currency_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Express long-table prices in national money, borrowing a recent rate where one is absent."""
-    return in_national_currency(PriceModels.of(spark, source_dir).labelled_sides)
+    return in_national_currency(PriceModels.of(spark, source_dir).with_counted_lookup().labelled_sides)

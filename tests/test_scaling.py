@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.analytics.currencies import national_currency_prices
 from forecourt.analytics.trends import smoothed_price_trend
 from forecourt.estimation import sampling
 from forecourt.feed.upsert import upsert_price_updates
@@ -158,3 +159,9 @@ def test_the_grid_is_gathered_in_tasks_of_bounded_size(spark, setting, many_coun
     assert max(per_task.values()) <= 2 * TASK_ROWS
     setting("spark.forecourt.maxGroupRows", 0)
     assert rows_of(long_to_wide_prices(spark, many_countries)) == rows_of(grid)
+
+
+def test_prices_with_a_rate_of_their_own_are_converted_without_a_join(spark, many_countries):
+    converted = national_currency_prices(spark, many_countries)
+    assert converted.count() == 2 * RAW_ROWS
+    assert "Join" not in plan_of(converted).partition("FileScan")[0]
