@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import SHEET_MISSING_MARKS, day_sql, present_sql
-from forecourt.operators.groups import has_hot_group, with_group_facts
+from forecourt.operators.groups import as_lookup, attach, has_hot_group
 from forecourt.operators.ordered import following, previous, scan, sum_before
 from forecourt.sheets.grid import (
     GROSS,
@@ -24,7 +24,7 @@ from forecourt.sheets.grid import (
 )
 from forecourt.sheets.headers import Alias, column_positions, has_known_header_sql, read_aliases
 from forecourt.sheets.tables import HAS_COUNTRY, TABLE_COLUMNS, join_rows, read_tables
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import Store, materialize
 from forecourt.sources.tables import Sources
 
 # The day in a row's date column, null if the row is not dated.
@@ -33,11 +33,12 @@ ROW_DAY = day_sql("get(cells, 1)")
 ROW_LABEL = by_side_sql(f"if(get(cells, 1) RLIKE '^[A-Z]{{2}}', {cell_sql(1)}, NULL)", cell_sql(0))
 
 
-def _markers(grid: DataFrame, is_header: str) -> DataFrame:
-    """The rows that start a block, hold a label or may hold headers, each placed among the others."""
-    rows = grid.where(IN_BLOCK_SHEET)
-    hot = has_hot_group(rows, SHEET)
-    marks = rows.selectExpr(
+def _markers(grid: DataFrame, is_header: str, store: Store) -> DataFrame:
+    """The rows that start a block, hold a label or may hold headers, each placed among the others.
+
+    Each sheet's first day is found beforehand, so that the other rows, which are nearly all, are never sorted.
+    """
+    marks = grid.where(IN_BLOCK_SHEET).selectExpr(
         *SHEET,
         "row_idx",
         f"{ROW_DAY} AS day",
@@ -45,22 +46,23 @@ def _markers(grid: DataFrame, is_header: str) -> DataFrame:
         f"if({is_header}, cells, NULL) AS cells",
     )
     dated_row = "if(day IS NULL, NULL, row_idx)"
-    marks = with_group_facts(
-        marks,
-        SHEET,
-        hot=hot,
-        first_day=F.expr(f"min_by(day, {dated_row})"),
-        last_dated=F.expr(f"max({dated_row})"),
-    ).selectExpr("*", "if(day = first_day, row_idx, NULL) AS start_row")
+    sheets = marks.groupBy(*SHEET).agg(
+        F.expr(f"min_by(day, {dated_row}) AS first_day"), F.expr(f"max({dated_row}) AS last_dated")
+    )
+    markers = store(
+        attach(marks, as_lookup(store(sheets)), SHEET, filled=["sheet"])
+        .where("day = first_day OR label IS NOT NULL OR cells IS NOT NULL")
+        .selectExpr("* EXCEPT (day, first_day)", "if(day = first_day, row_idx, NULL) AS start_row")
+    )
 
     def placed(name: str, among: str = "true") -> Column:
         return F.expr(f"if({name} IS NOT NULL AND {among}, struct(row_idx, {name}), NULL)")
 
     return scan(
-        marks.where("start_row IS NOT NULL OR label IS NOT NULL OR cells IS NOT NULL"),
+        markers,
         SHEET,
         ["row_idx"],
-        hot=hot,
+        hot=has_hot_group(markers, SHEET),
         starts_before=sum_before(F.isnotnull("start_row")),
         labels_before=sum_before(F.isnotnull("label")),
         next_start=following(F.col("start_row")),
@@ -72,12 +74,12 @@ def _markers(grid: DataFrame, is_header: str) -> DataFrame:
     )
 
 
-def find_blocks(grid: DataFrame, is_header: str = "false") -> DataFrame:
+def find_blocks(grid: DataFrame, is_header: str = "false", store: Store = materialize) -> DataFrame:
     """One row per block: its number, its header row, its first and last row, and its labels.
 
     `label` and `label_row` belong to the label with the block's number; `nearest_label` is the last
     one between the previous block's start and this block's. `cells` are those of the header row, if
-    that meets the SQL condition `is_header`.
+    that meets the SQL condition `is_header`. `store` keeps the small intermediate results.
     """
     gap = by_side_sql(GROSS.rows_between_blocks, NET.rows_between_blocks)
     block = f"""struct(
@@ -94,7 +96,7 @@ def find_blocks(grid: DataFrame, is_header: str = "false") -> DataFrame:
         int(labels_before + 1), NULL, if(label IS NULL, NULL, struct(label, row_idx AS label_row))
     ) AS (block_no, block, labelled)"""
     return (
-        _markers(grid, is_header)
+        _markers(grid, is_header, store)
         .selectExpr(*SHEET, roles)
         .groupBy(*SHEET, "block_no")
         .agg(F.expr("max(block) AS block"), F.expr("max(labelled) AS labelled"))
@@ -110,10 +112,10 @@ def with_dated_rows(blocks: DataFrame, grid: DataFrame) -> DataFrame:
     return joined.groupBy(*blocks.columns).agg(F.count("row_idx").alias("dated_rows"))
 
 
-def block_tables(grid: DataFrame, aliases: list[Alias]) -> DataFrame:
+def block_tables(grid: DataFrame, aliases: list[Alias], store: Store = materialize) -> DataFrame:
     """Every block as a table to read. One that is left without a label has no country."""
     named = {"country_code": F.col("label"), "positions": column_positions(aliases)}
-    return find_blocks(grid, has_known_header_sql(aliases)).withColumns(named).select(*TABLE_COLUMNS)
+    return find_blocks(grid, has_known_header_sql(aliases), store).withColumns(named).select(*TABLE_COLUMNS)
 
 
 def block_cells(grid: DataFrame, header_aliases: DataFrame) -> DataFrame:

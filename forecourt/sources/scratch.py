@@ -1,6 +1,7 @@
 """Intermediate results in the cluster's shared checkpoint folder, safe from executor loss."""
 
 import tempfile
+from collections.abc import Callable
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.session import settings
 from forecourt.sources.files import Folder
 
+# Any way to compute rows once and read them back, such as `materialize`.
+Store = Callable[[DataFrame], DataFrame]
+
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
