@@ -11,7 +11,7 @@ rules of the staging and era models. A side has these columns:
     in_euros        whether they are in euros already
     divisor         if not, national units per euro
     parts           for an old gross side, the net, excise and VAT texts
-    parsed          instead of the texts, euro prices that had to be parsed early
+    parsed          instead of the texts, the position and euro price of one that had to be parsed early
 """
 
 from collections.abc import Sequence
@@ -32,7 +32,7 @@ _RATE_LANE = f"pmod(hash(exchange_rate), {_LANES})"
 _POSITIONS = range(len(PRODUCT_KEYS))
 # The suffixes of the columns that an absent gross price is computed from.
 _PARTS = ("_wo_taxes", "_excise", "_vat")
-_UNPARSED = f"cast(NULL AS array<{NUMBER}>) AS parsed"
+_UNPARSED = f"cast(NULL AS struct<position: int, price: {NUMBER}>) AS parsed"
 
 
 def _texts(suffix: str = "") -> str:
@@ -147,21 +147,36 @@ def has_price() -> Column:
 
 
 def euro_prices() -> Column:
-    """The array of a side's six prices, with null where it has none."""
-    return F.expr(f"coalesce(parsed, transform(prices, (text, at) -> {_price_sql('at')}))")
+    """The array of an unparsed side's six prices, with null where it has none."""
+    return F.expr(f"transform(prices, (text, at) -> {_price_sql('at')})")
 
 
 def melt_sides(sides: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per `price` of the sides, with the product's `position` in the catalogue."""
-    # Ahead of a plain posexplode Spark would test the array for emptiness, computing it again.
+    """One row per `price` of the sides, with the product's `position` in the catalogue.
+
+    The texts are melted first and then read step by step. Spark compiles such expressions, whereas it
+    interprets those within a function over an array.
+    """
+
+    def in_euros(amount: str) -> str:
+        return in_euros_sql(amount, "in_euros", "divisor")
+
+    parts = ("_net", "_excise", "_vat")
+    wanted = [f"if(_published IS NULL, parts[{part}][_at], NULL) AS {name}" for part, name in enumerate(parts)]
+    computed = gross_price_sql(in_euros("_net"), in_euros("_excise"), "_vat")
+    price = f"coalesce(_published, parsed.price, if(_net IS NULL, NULL, {computed}))"
     return (
-        sides.withColumn("euros", euro_prices())
-        .selectExpr(*keep, "posexplode_outer(euros) AS (position, price)")
+        sides.selectExpr("*", "posexplode_outer(prices) AS (_at, _text)")
+        .withColumn("_amount", number("_text"))
+        .withColumn("_published", F.expr(in_euros("_amount")))
+        .selectExpr("*", *wanted)
+        .withColumns({name: number(name) for name in parts})
+        .withColumn("price", once(F.expr(price)))
         .where("price IS NOT NULL")
+        .selectExpr(*keep, "coalesce(_at, parsed.position) AS position", "price")
     )
 
 
 def as_sides(melted: DataFrame) -> DataFrame:
     """Melted prices as sides again, each with just its one price, already `parsed`."""
-    prices = ", ".join(f"if(position = {at}, price, NULL)" for at in _POSITIONS)
-    return melted.selectExpr("* EXCEPT (position, price)", f"array({prices}) AS parsed")
+    return melted.selectExpr("* EXCEPT (position, price)", "struct(position, price) AS parsed")

@@ -165,3 +165,9 @@ def test_prices_with_a_rate_of_their_own_are_converted_without_a_join(spark, man
     converted = national_currency_prices(spark, many_countries)
     assert converted.count() == 2 * RAW_ROWS
     assert "Join" not in plan_of(converted).partition("FileScan")[0]
+
+
+def test_prices_are_parsed_by_compiled_expressions(spark, many_countries, written_plans):
+    assert build_long_prices(spark, many_countries).count() == 2 * RAW_ROWS
+    (melting,) = [plan for plan in written_plans if "product_name" in plan]
+    assert "RLIKE" in melting and "lambdafunction" not in melting
